@@ -1,0 +1,144 @@
+"""What discounts do: to the quantity on a line, and to a customer's later spending."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions import money
+from tillwise.functions.times import days_before, in_days_up_to
+from tillwise.models.linear import Features, LinearModel, fit_least_squares, fit_logistic
+from tillwise.models.snapshots import HORIZON_DAYS, activity_features, customer_snapshot
+from tillwise.operators import purchases
+from tillwise.skew.keyed import first_per_key
+from tillwise.sources.dataset import RetailData
+from tillwise.sources.scratch import materialize
+
+# A customer is exposed by their first receipt in this many days; the rest of the horizon follows.
+EXPOSURE_DAYS = 30
+
+
+def quantity_response(data: RetailData) -> DataFrame:
+    """Per group, the least-squares line of log quantity on discount rate.
+
+    ``quantity_factor`` is the fitted multiplier of quantity for ten more points of discount.
+    """
+    discount = F.col("sku_discount")
+    lines = data.receipt_lines.where(
+        (F.col("sku_amount") > 0) & (F.col("sku_summ") > 0) & discount.between(0, F.col("sku_summ"))
+    )
+    # Dividing as decimals gives equal rates equal doubles, so a constant rate is seen as one.
+    rate = F.when(discount == 0, 0.0).otherwise(money.discount_rate().cast("double"))
+    points = lines.join(data.skus, "sku_id").select(
+        "group_id", rate.alias("x"), F.ln("sku_amount").alias("y")
+    )
+    varies = F.min("x") < F.max("x")
+    fitted = points.groupBy("group_id").agg(
+        F.count("*").alias("line_count"),
+        F.when(varies, F.regr_intercept("y", "x")).alias("intercept"),
+        F.when(varies, F.regr_slope("y", "x")).alias("slope"),
+    )
+    return fitted.withColumn("quantity_factor", F.exp(F.col("slope") / 10))
+
+
+def receipt_summaries(data: RetailData) -> DataFrame:
+    """Each dated receipt with lines: their number, the discounted ones, amount paid and margin."""
+    lines = purchases.with_prices(purchases.dated(purchases.customer_lines(data)), data)
+    margin = money.margin(F.col("sku_summ_paid"), money.line_cost())
+    return lines.groupBy(*purchases.RECEIPT).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("sku_discount") > 0).alias("discounted_lines"),
+        F.sum("sku_summ_paid").alias("paid"),
+        money.or_zero(F.sum(margin)).alias("margin"),
+    )
+
+
+def _profiles(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFrame:
+    """The snapshot at ``cutoff`` with each customer's past use of discounts and margin rate."""
+    habits = (
+        receipts.where(F.col("transaction_datetime") <= cutoff)
+        .groupBy("customer_id")
+        .agg(
+            (F.sum("discounted_lines") / F.sum("lines")).alias("discount_share"),
+            money.ratio(F.sum(F.abs("paid")), F.count("*")).alias("typical_check"),
+            money.ratio(F.sum("margin"), F.sum("paid")).alias("margin_rate"),
+        )
+    )
+    # Spending is modelled as a multiple of this, so that the largest customers don't decide the fit.
+    scale = F.col("usual_spend") + F.col("typical_check") + 1
+    snapshot = customer_snapshot(data, cutoff).drop("next_receipts", "next_spend")
+    return snapshot.join(habits, "customer_id").withColumn("spend_scale", scale)
+
+
+def _effect_features() -> Features:
+    activity = activity_features()
+    return {
+        "constant": F.lit(1.0),
+        "discount_share": F.col("discount_share"),
+        "typical_check": F.log1p("typical_check"),
+        "visits_expected": activity["visits_expected"],
+        "visits_missed": activity["visits_missed"],
+    }
+
+
+def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str) -> None:
+    """Learn how a discount changes later spending, from the horizon before ``cutoff``.
+
+    Customers whose first receipt of the exposure period had a discount are compared with those
+    whose didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that
+    receipt explain is taken out of both the discount and the later spending, and the effect is
+    fitted to the remainders. Without an experiment, it can't rule out causes that were not recorded.
+    """
+    start = days_before(cutoff, HORIZON_DAYS)
+    exposure_end = days_before(start, -EXPOSURE_DAYS)
+    time = F.col("transaction_datetime")
+    exposures = first_per_key(
+        receipts.where(in_days_up_to(time, exposure_end, EXPOSURE_DAYS)),
+        ["customer_id"],
+        [time, "transaction_id"],
+    )
+    later = (
+        receipts.where((time > exposure_end) & (time <= cutoff))
+        .groupBy("customer_id")
+        .agg(money.total("paid").cast("double").alias("later_spend"))
+    )
+    examples = materialize(
+        _profiles(data, receipts, start)
+        .join(exposures, "customer_id")
+        .join(later, "customer_id", "left")
+    )
+    treated = (F.col("discounted_lines") > 0).cast("double")
+    outcome = F.log1p(F.greatest("later_spend", F.lit(0.0)) / F.col("spend_scale"))
+    controls = {
+        **activity_features(),
+        "discount_share": F.col("discount_share"),
+        "typical_check": F.log1p("typical_check"),
+        "exposure_lines": F.log("lines"),
+    }
+    surprise = treated - fit_logistic(examples, controls, treated).probability(controls)
+    unexplained = outcome - fit_least_squares(examples, controls, outcome).value(controls)
+    remainders = examples.withColumns({"surprise": surprise, "unexplained": unexplained})
+    interactions = {name: value * F.col("surprise") for name, value in _effect_features().items()}
+    effect = fit_least_squares(remainders, interactions, F.col("unexplained"), intercept=False)
+    effect.save(data.spark, f"{model_dir}/uplift")
+
+
+def score_uplift(
+    data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str, depth: float
+) -> DataFrame:
+    """Each customer's expected extra spending after a discount, and whether it pays for one.
+
+    An offer is worth making if the margin on the extra spending exceeds ``depth`` percent of one of
+    the customer's typical receipts.
+    """
+    effect = LinearModel.load(data.spark, f"{model_dir}/uplift").value(_effect_features())
+    scored = _profiles(data, receipts, cutoff).withColumn("uplift_score", effect)
+    extra_spend = F.expm1("uplift_score") * F.col("spend_scale")
+    margin_rate = F.least(F.greatest("margin_rate", F.lit(0.0)), F.lit(1.0))
+    return scored.select(
+        "customer_id",
+        "uplift_score",
+        extra_spend.alias("extra_spend"),
+        (extra_spend * margin_rate).alias("extra_margin"),
+        (F.col("typical_check") * depth / 100).alias("discount_cost"),
+    ).withColumn("worth_offer", F.col("extra_margin") > F.col("discount_cost"))

@@ -1,0 +1,11 @@
+"""Making reports available to SQL."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def publish(report: DataFrame, name: str) -> DataFrame:
+    """Register a report as a view of the session, and return it."""
+    report.createOrReplaceTempView(name)
+    return report
