@@ -13,11 +13,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.plans.sql import plain_sql
 from tillwise.schema import AMOUNT, TABLES, TIME
+from tillwise.sources.tables import VersionedFolder
 
 
 def sample_dir(name: str) -> str:
@@ -118,3 +120,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_writing(table_name: str) -> Iterator[None]:
+    """Kill the job inside the block while it writes the named table, leaving a torn folder."""
+    next_version = VersionedFolder.next_version
+
+    def torn(folder: VersionedFolder, *arguments):
+        version = next_version(folder, *arguments)
+        if folder.path.endswith(f"/{table_name}"):
+            Path(version.path).mkdir(parents=True)
+            Path(version.path, "part-0.parquet").write_text("made-up content of a half-written file")
+            raise Stopped(Stopped.__name__)
+        return version
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=Stopped.__name__):
+        patch.setattr(VersionedFolder, "next_version", torn)
+        yield

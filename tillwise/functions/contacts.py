@@ -15,8 +15,8 @@ STRICT_EMAIL_FORMAT = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 PHONE_FORMAT = r"\+7[0-9]{10}"
 
 
-def bad_contacts(*, strict_email: bool = False) -> Column:
-    """An array of (column_name, bad_value), one entry per contact column that breaks its format.
+def contact_breaches(*, strict_email: bool = False) -> dict[str, Column]:
+    """For each contact column, the condition that it breaks its format.
 
     Null passes and empty text fails. ``strict_email`` demands a real dot in the domain.
     """
@@ -26,11 +26,4 @@ def bad_contacts(*, strict_email: bool = False) -> Column:
         "customer_primary_email": STRICT_EMAIL_FORMAT if strict_email else EMAIL_FORMAT,
         "customer_primary_phone": PHONE_FORMAT,
     }
-    findings = [
-        F.when(
-            ~matches(F.col(name), pattern),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value")),
-        )
-        for name, pattern in formats.items()
-    ]
-    return F.array_compact(F.array(*findings))
+    return {name: ~matches(F.col(name), pattern) for name, pattern in formats.items()}

@@ -52,13 +52,13 @@ def margin(paid: Column, cost: Column) -> Column:
     return paid.cast(COST) - cost.cast(COST)
 
 
-def quotient_key(numerator: Column, count: Column) -> Column:
+def quotient_key(numerator: Column, count: Column, places: int = AMOUNT.scale) -> Column:
     """A value that sorts like ``numerator / count`` without rounding the quotient.
 
-    It holds the quotient in units of the last decimal place, then the remaining fraction of a
-    unit. Equal quotients get equal keys however different their counts are.
+    It holds the quotient in ``units`` of the numerator's last decimal place, then the remaining
+    fraction of a unit. Equal quotients get equal keys however different their counts are.
     """
-    units = (numerator * 10**AMOUNT.scale).cast("decimal(38,0)")
+    units = (numerator * 10**places).cast("decimal(38,0)")
     return F.struct(
         F.call_function("div", units, count).alias("units"),
         ratio(units % count, count).alias("fraction"),

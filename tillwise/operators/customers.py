@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
+from tillwise.operators.purchases import customer_receipts, held_cards
+from tillwise.schema import CHECK_LABELS, CHURN_LABELS, FREQUENCY_LABELS
 from tillwise.skew import sliced_window
 from tillwise.skew.keyed import attach, first_per_key, stack
-from tillwise.operators.purchases import customer_receipts, held_cards
+from tillwise.skew.selection import keys_at_places
 from tillwise.skew.sliced_window import SlicedWindow
-from tillwise.schema import CHECK_LABELS, CHURN_LABELS, FREQUENCY_LABELS
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
@@ -120,44 +121,79 @@ def _label(value: Column, limits: Sequence[Column | int], labels: Sequence[str])
     )
 
 
-def _rank_label(rank: str, population: Column | int, labels: Sequence[str]) -> Column:
-    return _label(F.col(rank) * 100, [population * percent for percent in RANK_PERCENTS], labels)
+def _check_key() -> Column:
+    """Sorts buyers by exact average check, largest first."""
+    return money.quotient_key(-F.col("receipts_summ"), F.col("receipt_count"))
 
 
-def _with_rank(
-    visits: DataFrame, name: str, key: Column, within: Sequence[str], row_count: int
-) -> DataFrame:
-    keyed = visits.withColumn("rank_key", key)
-    window = SlicedWindow.fit(
-        keyed, within, ["rank_key"], spread_ties_by="customer_id", row_count=row_count
+def _frequency_key() -> Column:
+    """Sorts customers with a dated receipt by exact time per visit, shortest first."""
+    active = (F.col("last_visit") - F.col("first_visit")).cast("decimal(18,6)")
+    return money.quotient_key(active, F.col("receipt_count"), places=6)
+
+
+def _ranked(visits: DataFrame, key: Column, labels: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` by the key and the ``label`` that this rank has among all the rows."""
+    keyed = materialize(visits.withColumn("key", key))
+    window = SlicedWindow.fit(keyed, [], ["key"], spread_ties_by="customer_id")
+    population = keyed.count()
+    label = _label(F.col("rank") * 100, [population * percent for percent in RANK_PERCENTS], labels)
+    return with_habits(window.apply(keyed, rank=sliced_window.rank())).withColumn("label", label)
+
+
+def check_ranking(data: RetailData) -> DataFrame:
+    """Buyers ranked and labelled by average check."""
+    ranked = _ranked(visit_totals(customer_receipts(data)), _check_key(), CHECK_LABELS)
+    return ranked.withColumnsRenamed(
+        {"rank": "avg_check_rank", "label": "customer_average_check_segment"}
     )
-    return window.apply(keyed, **{name: sliced_window.rank()}).drop("rank_key")
 
 
-def with_check_segment(
-    visits: DataFrame, buyers: Column | int, row_count: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Rank the ``buyers`` by average check, largest first, and label them."""
-    largest_first = money.quotient_key(-F.col("receipts_summ"), F.col("receipt_count"))
-    ranked = _with_rank(visits, "avg_check_rank", largest_first, within, row_count)
-    label = _rank_label("avg_check_rank", buyers, CHECK_LABELS)
-    return ranked.withColumn("customer_average_check_segment", label)
+def frequency_ranking(data: RetailData) -> DataFrame:
+    """All customers ranked by visit frequency; those without one come last and have no label."""
+    undated = F.col("last_visit").isNull()
+    key = F.struct(undated.alias("undated"), _frequency_key().alias("frequency"))
+    visits = for_every_customer(visit_totals(customer_receipts(data)), data)
+    return _ranked(visits, key, FREQUENCY_LABELS).withColumns(
+        {"frequency_rank": F.col("rank"), "customer_frequency_segment": F.when(~undated, F.col("label"))}
+    )
 
 
-def with_frequency_segment(
-    visits: DataFrame, customers: int, row_count: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Rank by days per visit, fewest first, and label against the number of all ``customers``.
+def with_rank_labels(visits: DataFrame, snapshot: str, customer_count: int) -> DataFrame:
+    """Label buyers by check and frequency, separately for each of a few values of ``snapshot``.
 
-    Those without a dated receipt share the last rank and have no label.
+    A rank is within a limit exactly if the value is no worse than the one at that place. So only
+    the four values where labels change are looked for, and the buyers are never sorted.
     """
-    active = (F.col("last_visit") - F.col("first_visit")).cast("decimal(18,6)")
-    fewest_first = F.struct(
-        active.isNull().alias("undated"), (active / F.col("receipt_count")).alias("seconds")
+    keys = {
+        "check": _check_key(),
+        "frequency": F.when(F.col("last_visit").isNotNull(), _frequency_key()),
+    }
+    keyed = visits.withColumns(keys)
+    rankings = keyed.unpivot(snapshot, list(keys), "measure", "key").dropna()
+    population = F.when(F.col("measure") == "check", F.count("*")).otherwise(customer_count)
+    places = [F.call_function("div", population * percent, F.lit(100)) for percent in RANK_PERCENTS]
+    found = keys_at_places(rankings, [snapshot, "measure"], F.col("key.units").cast("double"), places)
+    limits = (
+        found.withColumn("limit", F.concat_ws("_", "measure", "place_index"))
+        .groupBy(snapshot)
+        .pivot("limit", ["check_0", "check_1", "frequency_0", "frequency_1"])
+        .agg(F.min("key"))
+    )
+
+    def label(measure: str, labels: Sequence[str]) -> Column:
+        key = F.col(measure)
+        return (
+            F.when(key <= F.col(f"{measure}_0"), labels[0])
+            .when(key <= F.col(f"{measure}_1"), labels[1])
+            .when(key.isNotNull(), labels[2])
+        )
+
+    return keyed.join(F.broadcast(limits), snapshot).select(
+        *visits.columns,
+        label("check", CHECK_LABELS).alias("customer_average_check_segment"),
+        label("frequency", FREQUENCY_LABELS).alias("customer_frequency_segment"),
     )
-    ranked = _with_rank(visits, "frequency_rank", fewest_first, within, row_count)
-    label = F.when(active.isNotNull(), _rank_label("frequency_rank", customers, FREQUENCY_LABELS))
-    return ranked.withColumn("customer_frequency_segment", label)
 
 
 def with_segment_number(labelled: DataFrame, data: RetailData) -> DataFrame:
@@ -177,10 +213,8 @@ def with_segment_number(labelled: DataFrame, data: RetailData) -> DataFrame:
 
 def segment_buyers(visits: DataFrame, data: RetailData, as_of: Column) -> DataFrame:
     """Add every measure, label and the segment number to the :func:`visit_totals` of all buyers."""
-    visits = materialize(visits)
-    buyers = visits.count()
-    labelled = with_check_segment(visits, buyers, buyers)
-    labelled = with_frequency_segment(labelled, data.customers.count(), buyers)
+    visits = materialize(visits.withColumn("snapshot", F.lit(0)))
+    labelled = with_rank_labels(visits, "snapshot", data.customers.count()).drop("snapshot")
     return with_segment_number(with_churn(with_habits(labelled), as_of), data)
 
 
@@ -190,20 +224,6 @@ def customer_segments(data: RetailData) -> DataFrame:
     return for_every_customer(segment_buyers(visits, data, data.analysis_time), data)
 
 
-def check_ranking(data: RetailData) -> DataFrame:
-    """Buyers ranked and labelled by average check."""
-    visits = materialize(visit_totals(customer_receipts(data)))
-    buyers = visits.count()
-    return with_habits(with_check_segment(visits, buyers, buyers))
-
-
-def frequency_ranking(data: RetailData) -> DataFrame:
-    """All customers ranked and labelled by visit frequency."""
-    visits = materialize(for_every_customer(visit_totals(customer_receipts(data)), data))
-    customers = visits.count()
-    return with_habits(with_frequency_segment(visits, customers, customers))
-
-
 def _recency() -> Column:
     """A value that is largest for the latest receipt; undated receipts count as the latest."""
     time = F.col("transaction_datetime")
@@ -293,15 +313,17 @@ def store_shares(data: RetailData) -> DataFrame:
 
 def numbered_receipts(data: RetailData) -> DataFrame:
     """Each customer's receipts numbered as ``rn``: undated ones first, then newest to oldest."""
-    receipts = customer_receipts(data).withColumns(
-        {
-            "age": time_literal(datetime.max) - F.col("transaction_datetime"),
-            "id_descending": F.bitwise_not("transaction_id"),
-        }
-    )
+    newest_first = {
+        "age": time_literal(datetime.max) - F.col("transaction_datetime"),
+        "id_descending": F.bitwise_not("transaction_id"),
+    }
     window = SlicedWindow.fit(
-        receipts, ["customer_id"], ["age", "id_descending"], row_count=data.receipts.count()
+        data.receipts.withColumns(newest_first),
+        ["customer_id"],
+        list(newest_first),
+        prepare=lambda sample: sample.join(data.cards, "customer_card_id"),
     )
+    receipts = customer_receipts(data).withColumns(newest_first)
     numbered = window.apply(receipts, rn=sliced_window.row_number())
     return stack(
         [

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillwise.functions import money
 from tillwise.functions.times import SECONDS_PER_DAY, days_before, seconds_between
 from tillwise.operators import purchases
-from tillwise.skew import sliced_window
 from tillwise.operators.customers import for_every_customer
-from tillwise.skew.keyed import attach, stack
 from tillwise.operators.purchases import PAIR, dated, fold_tallies, grouped
+from tillwise.skew import sliced_window
+from tillwise.skew.keyed import attach, stack
 from tillwise.sources.dataset import RetailData
 
 MARGIN_BY_PERIOD = 1
@@ -270,7 +270,7 @@ def by_affinity() -> list[Column]:
 
 def paid_over_list() -> Column:
     """What a pair paid beyond the list amount: negative with discounts, exactly 0 without."""
-    return money.margin(F.col("summ_paid"), F.col("group_summ"))
+    return money.or_zero(F.col("paid_over_list"))
 
 
 def place_among_groups(*order: Column) -> Column:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillwise.functions.contacts import bad_contacts
+from tillwise.functions.contacts import contact_breaches
 from tillwise.operators import records as delivered
 from tillwise.operators.records import RECORD_COLUMNS
 from tillwise.schema import (
@@ -33,8 +32,10 @@ FILE = ["file_name", "target_table"]
 LOADED = "loaded"
 
 _ORIGIN = [StructField("file_name", TEXT), StructField("line_no", ID)]
-_QUARANTINE = StructType(
-    [*[IMPORT_RECORDS.schema[name] for name in RECORD_COLUMNS], StructField("verdict", TEXT)]
+_QUARANTINE = (
+    StructType([IMPORT_RECORDS.schema[name] for name in RECORD_COLUMNS])
+    .add("verdict", TEXT)
+    .add("faults", TEXT)
 )
 
 
@@ -79,8 +80,8 @@ class Warehouse:
 
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append parsed records to their table in one step."""
-        if not rows.isEmpty():
-            self.table(spec).append(rows.select(*self.table(spec).schema.names))
+        table = self.table(spec)
+        table.append(rows.select(*table.schema.names))
 
     def set_aside(self, refused: DataFrame, judged: DataFrame) -> None:
         """Put records in quarantine, in place of earlier entries for the files or lines ``judged``."""
@@ -93,7 +94,7 @@ def import_files(records: DataFrame, spec: TableSpec, delimiter: str, warehouse:
 
     Files that the table holds already are skipped, and bad records go to the quarantine.
     """
-    parsed = delivered.parse_records(records, [spec], [delimiter])
+    parsed = delivered.parse_records(records, spec, [delimiter])
     held = warehouse.origins(spec).select(*FILE).distinct()
     pending = materialize(attach(parsed, held, FILE, "left_anti"))
     refused = pending.where(~delivered.is_well_formed()).withColumn("verdict", F.lit("malformed"))
@@ -107,7 +108,7 @@ def _refused_records(
     """One table's bad records, each with the first rule that it breaks as ``verdict``."""
     verdict = F.when(~delivered.is_well_formed(), "malformed")
     if spec is CUSTOMERS:
-        verdict = verdict.when(F.size(bad_contacts()) > 0, "bad_contact")
+        verdict = verdict.when(F.greatest(*contact_breaches().values()), "bad_contact")
     if spec.key:
         rows = rows.join(taken.withColumn("key_taken", F.lit(True)), "record_id", "left")
         verdict = verdict.when(F.col("key_taken"), "duplicate_key")
@@ -115,17 +116,8 @@ def _refused_records(
         rows = flag_present(rows, warehouse.rows(parent), [column], f"in_{parent}")
         reason = "unknown_store" if parent == STORE_PRICES.name else "missing_parent"
         verdict = verdict.when(~F.col(f"in_{parent}"), reason)
-    return rows.select(*RECORD_COLUMNS, verdict.alias("verdict")).dropna(subset=["verdict"])
-
-
-def _load_table(
-    spec: TableSpec, *, pending: DataFrame, taken: DataFrame, warehouse: Warehouse, unit: str
-) -> DataFrame:
-    """Append one table's records, but no ``unit`` that has a bad one; return the bad ones."""
-    rows = pending.where(F.col("target_table") == spec.name)
-    refused = materialize(_refused_records(rows, spec, taken, warehouse))
-    warehouse.add(spec, attach(rows, refused.select(unit).distinct(), [unit], "left_anti"))
-    return refused
+    judged = rows.withColumn("verdict", verdict).select(*_QUARANTINE.names)
+    return judged.where(F.col("verdict").isNotNull())
 
 
 def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> DataFrame:
@@ -137,19 +129,25 @@ def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> Data
     have arrived.
     """
     identity = FILE if whole_files else [*FILE, "line_no"]
-    held = stack(warehouse.origins(spec) for spec in LOADABLE).select(*identity).distinct()
-    parsed = delivered.parse_records(attach(records, held, identity, "left_anti"))
-    pending = materialize(parsed, "target_table")
+    unit = "file_name" if whole_files else "record_id"
+
+    def stage(spec: TableSpec) -> tuple[str, DataFrame]:
+        held = warehouse.origins(spec).select(*identity).distinct()
+        new_records = attach(records, held, identity, "left_anti")
+        return spec.name, materialize(delivered.parse_records(new_records, spec))
+
+    pending = dict(side_by_side(warehouse.spark, stage, LOADABLE))
     stored = RetailData(warehouse.spark, warehouse.rows)
-    load_table = partial(
-        _load_table,
-        pending=pending,
-        taken=materialize(delivered.taken_keys(pending, stored).select("record_id")),
-        warehouse=warehouse,
-        unit="file_name" if whole_files else "record_id",
-    )
+    taken = materialize(delivered.taken_keys(pending, stored).select("record_id"))
+
+    def load_table(spec: TableSpec) -> DataFrame:
+        rows = pending[spec.name]
+        bad = materialize(_refused_records(rows, spec, taken, warehouse))
+        warehouse.add(spec, attach(rows, bad.select(unit).distinct(), [unit], "left_anti"))
+        return bad
+
     refused = stack(
-        frame for level in LOAD_LEVELS for frame in side_by_side(warehouse.spark, load_table, level)
+        bad for level in LOAD_LEVELS for bad in side_by_side(warehouse.spark, load_table, level)
     )
     warehouse.set_aside(refused, records.select(*identity))
     return refused

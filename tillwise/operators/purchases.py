@@ -25,6 +25,7 @@ _TALLY_FOLDS = {
     "line_count": F.sum,
     "group_summ": F.sum,
     "summ_paid": F.sum,
+    "paid_over_list": F.sum,
     "discounted_lines": F.sum,
     "discounted_summ": F.sum,
     "discounted_paid": F.sum,
@@ -63,11 +64,11 @@ def latest_receipts(data: RetailData, count: int) -> DataFrame:
 def customer_timeline(data: RetailData, *tie_breakers: str) -> SlicedWindow:
     """A window over each customer's purchases in time order, sliced for very busy customers."""
     return SlicedWindow.fit(
-        customer_receipts(data),
+        data.receipts,
         ["customer_id"],
         ["transaction_datetime", *tie_breakers],
         spread_ties_by="transaction_id",
-        row_count=data.receipts.count(),
+        prepare=lambda sample: sample.join(data.cards, "customer_card_id"),
     )
 
 
@@ -128,7 +129,8 @@ def purchase_lines(data: RetailData) -> DataFrame:
 def tally_lines(lines: DataFrame) -> DataFrame:
     """Add each line's part in the sums and minimums that the group measures are made of.
 
-    Spark prunes the tallies that a report doesn't read.
+    Spark prunes the tallies that a report doesn't read. Those that most lines add nothing to are
+    null there, because wide decimals are costly to carry and nulls are not.
     """
     summ, paid = F.col("sku_summ"), F.col("sku_summ_paid")
     discounted = F.col("sku_discount") != 0
@@ -139,6 +141,7 @@ def tally_lines(lines: DataFrame) -> DataFrame:
             "line_count": F.lit(1),
             "group_summ": summ.cast(money.TOTAL),
             "summ_paid": paid.cast(money.TOTAL),
+            "paid_over_list": F.when(paid != summ, (paid - summ).cast(money.TOTAL)),
             "discounted_lines": discounted.cast("int"),
             "discounted_summ": F.when(discounted, summ.cast(money.TOTAL)),
             "discounted_paid": F.when(discounted, paid.cast(money.TOTAL)),

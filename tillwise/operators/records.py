@@ -6,19 +6,19 @@ parsed wherever they lie, so one huge file costs no more than many small ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import fields
-from tillwise.functions.contacts import bad_contacts
+from tillwise.functions.contacts import contact_breaches
 from tillwise.functions.fields import DELIMITERS
 from tillwise.functions.times import round_to_second
+from tillwise.schema import CUSTOMERS, ID, LOADABLE, RECEIPTS, TableSpec
 from tillwise.skew import sliced_window
 from tillwise.skew.keyed import attach, flag_present, stack
 from tillwise.skew.sliced_window import SlicedWindow
-from tillwise.schema import CUSTOMERS, ID, LOADABLE, TableSpec
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
@@ -26,6 +26,9 @@ HEADER_LINE = 1
 KEYED = [spec for spec in LOADABLE if spec.key]
 RECORD_COLUMNS = ["record_id", "file_name", "target_table", "line_no", "record_text"]
 
+# Faults of a whole record, which name no column.
+_QUOTING, _FIELD_COUNT = ":quoting", ":field_count"
+
 
 def addressed_to(
     records: DataFrame, specs: Sequence[TableSpec], delimiters: Sequence[str] = DELIMITERS
@@ -42,107 +45,108 @@ def is_data() -> Column:
     return F.col("line_no") != HEADER_LINE
 
 
-def _by_table(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column | int]) -> Column:
-    """The value for the record's target table, null for any other table."""
-    return F.coalesce(*[F.when(F.col("target_table") == spec.name, value(spec)) for spec in specs])
-
-
-def _split(records: DataFrame, specs: Sequence[TableSpec], delimiters: Sequence[str]) -> DataFrame:
+def _split(records: DataFrame, spec: TableSpec, delimiters: Sequence[str]) -> DataFrame:
     split = fields.split_record(F.col("record_text"), F.col("field_delimiter"), delimiters)
-    chosen = addressed_to(records, specs, delimiters).where(is_data())
+    chosen = addressed_to(records, [spec], delimiters).where(is_data())
     return chosen.select(*RECORD_COLUMNS, split.alias("fields"))
 
 
-def _fault(column_name: str, rule: Column | str) -> Column:
-    return F.struct(F.lit(column_name).alias("column_name"), F.lit(rule).alias("rule_name"))
-
-
-def _type_fields(split: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    kinds = {name: kind for spec in specs for name, kind in spec.columns.items()}
-    optional = {name for spec in specs for name in spec.optional}
+def _type_fields(split: DataFrame, spec: TableSpec) -> DataFrame:
     texts, values, column_faults = {}, {}, []
-    for name, kind in kinds.items():
-        owners = [spec for spec in specs if name in spec.columns]
-        position = _by_table(owners, lambda spec, name=name: list(spec.columns).index(name))
+    for position, (name, kind) in enumerate(spec.columns.items()):
         text = F.col(f"{name}_text")
         texts[f"{name}_text"] = fields.unquote(F.get("fields", position))
         values[name] = fields.typed_value(text, kind)
-        expected = text.isNotNull() if name in optional else position.isNotNull()
-        rule = F.when(text.isNull(), "missing").otherwise("invalid")
-        column_faults.append(F.when(expected & F.col(name).isNull(), _fault(name, rule)))
-    field_count = _by_table(specs, lambda spec: len(spec.columns))
+        missing = None if name in spec.optional else f"{name}:missing"
+        column_faults.append(
+            F.when(text.isNull(), missing).when(F.col(name).isNull(), f"{name}:invalid")
+        )
     faults = (
-        F.when(F.col("fields").isNull(), F.array(_fault("", "quoting")))
-        .when(F.size("fields") != field_count, F.array(_fault("", "field_count")))
-        .otherwise(F.array_compact(F.array(*column_faults)))
+        F.when(F.col("fields").isNull(), _QUOTING)
+        .when(F.size("fields") != len(spec.columns), _FIELD_COUNT)
+        .otherwise(F.concat_ws(" ", *column_faults))
     )
     # Going through a generator keeps Spark from copying the whole parse into every later filter.
-    typed = (
-        split.withColumns(texts)
-        .withColumns(values)
-        .select(*split.columns, F.inline(F.array(F.struct(*kinds, faults.alias("faults")))))
-        .drop("fields")
-    )
-    if "transaction_datetime" not in kinds:
+    parsed = F.inline(F.array(F.struct(*spec.columns, faults.alias("faults"))))
+    typed = split.withColumns(texts).withColumns(values).select(*split.columns, parsed)
+    return typed.drop("fields")
+
+
+def _to_stored_precision(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec is not RECEIPTS:
         return typed
     return typed.withColumn("transaction_datetime", round_to_second(F.col("transaction_datetime")))
 
 
 def parse_records(
-    records: DataFrame,
-    specs: Sequence[TableSpec] = LOADABLE,
-    delimiters: Sequence[str] = DELIMITERS,
+    records: DataFrame, spec: TableSpec, delimiters: Sequence[str] = DELIMITERS
 ) -> DataFrame:
-    """The data records of the given tables in one pass, with typed columns and ``faults``.
+    """One table's data records with its typed columns, filled by position, and ``faults``.
 
-    Fields go by position, and columns of other tables are null. ``faults`` is an array of
-    (column_name, rule_name): one ``quoting`` or ``field_count`` entry without a column, or else a
-    ``missing`` or ``invalid`` entry for each failing column.
+    ``faults`` is empty for a well-formed record. Otherwise it is ``:quoting``, ``:field_count``, or
+    ``<column>:missing`` and ``<column>:invalid`` for the failing columns, separated by spaces.
     """
-    return _type_fields(_split(records, specs, delimiters), specs)
+    return _to_stored_precision(_type_fields(_split(records, spec, delimiters), spec), spec)
 
 
 def is_well_formed() -> Column:
-    return F.size("faults") == 0
+    return F.col("faults") == ""
 
 
-def value_faults(records: DataFrame) -> DataFrame:
-    """One row per fault that :func:`parse_records` finds."""
-    return parse_records(records).select("record_id", "target_table", F.inline("faults"))
+def _has_all_fields() -> Column:
+    return ~F.col("faults").isin(_QUOTING, _FIELD_COUNT)
 
 
-def _customer_records(records: DataFrame) -> DataFrame:
-    """Customer records that split into the right number of fields, whatever their id."""
-    return parse_records(records, [CUSTOMERS]).where(~F.array_contains("faults.column_name", ""))
+def value_faults(records: DataFrame) -> DataFrame:
+    """One row per fault that :func:`parse_records` finds in the records of any loadable table."""
+    parsed = stack(
+        parse_records(records, spec).select("record_id", "target_table", "faults")
+        for spec in LOADABLE
+    )
+    return (
+        parsed.where(~is_well_formed())
+        .withColumn("fault", F.explode(F.split("faults", " ")))
+        .select(
+            "record_id",
+            "target_table",
+            F.substring_index("fault", ":", 1).alias("column_name"),
+            F.substring_index("fault", ":", -1).alias("rule_name"),
+        )
+    )
 
 
 def contact_faults(records: DataFrame, *, strict_email: bool = False) -> DataFrame:
     """One row per delivered name, surname, email or phone that breaks its format."""
-    findings = bad_contacts(strict_email=strict_email)
-    return _customer_records(records).select("record_id", F.inline(findings))
+    findings = [
+        F.struct(F.lit(name).alias("column_name"), F.when(breach, F.col(name)).alias("bad_value"))
+        for name, breach in contact_breaches(strict_email=strict_email).items()
+    ]
+    complete = parse_records(records, CUSTOMERS).where(_has_all_fields())
+    return complete.select("record_id", F.inline(F.array(*findings))).dropna()
 
 
-def _key_text(spec: TableSpec) -> Column:
-    return F.concat_ws(":", *[F.col(name).cast("string") for name in spec.key])
+def taken_keys(parsed: Mapping[str, DataFrame], data: RetailData) -> DataFrame:
+    """Well-formed records whose key is ``stored`` already, or ``repeated`` from an earlier record.
 
-
-def taken_keys(parsed: DataFrame, data: RetailData) -> DataFrame:
-    """Well-formed records whose key is ``stored`` already, or ``repeated`` from an earlier record."""
+    ``parsed`` holds the parsed records of each table that has a key.
+    """
     key = ["target_table", "key_value"]
-    claims = materialize(
-        parsed.where(is_well_formed())
-        .select("record_id", "target_table", _by_table(KEYED, _key_text).alias("key_value"))
-        .dropna()
-    )
-    stored = stack(
-        data.table(spec.name).select(F.lit(spec.name), _key_text(spec)).toDF(*key) for spec in KEYED
+
+    def key_of(spec: TableSpec) -> list[Column]:
+        text = F.concat_ws(":", *spec.key)
+        return [F.lit(spec.name).alias("target_table"), text.alias("key_value")]
+
+    stored = stack(data.table(spec.name).select(*key_of(spec)) for spec in KEYED)
+    claims = stack(
+        parsed[spec.name].where(is_well_formed()).select("record_id", *key_of(spec))
+        for spec in KEYED
     )
     first_claims = claims.groupBy(*key).agg(
         F.min("record_id").alias("first_record_id"), F.count("*").alias("claims")
     )
-    contested = flag_present(first_claims, stored, key, "is_stored").where("is_stored OR claims > 1")
+    checked = flag_present(first_claims, stored, key, "is_stored")
     return (
-        attach(claims, contested, key)
+        attach(claims, checked.where("is_stored OR claims > 1"), key)
         .where("is_stored OR record_id > first_record_id")
         .select(
             "record_id",
@@ -156,16 +160,16 @@ def taken_keys(parsed: DataFrame, data: RetailData) -> DataFrame:
 
 def with_defaults(records: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's well-formed records, after amounts left out at the end have become 0."""
-    omitted = len(spec.columns) - F.size("fields")
+    given = F.size("fields")
     fillers = F.lit(["0" if name in spec.zero_by_default else "" for name in spec.columns])
-    filled = F.concat("fields", F.slice(fillers, F.size("fields") + 1, F.greatest(omitted, F.lit(0))))
-    split = _split(records, [spec], DELIMITERS).withColumns(
+    filled = F.concat("fields", F.slice(fillers, given + 1, len(spec.columns)))
+    split = _split(records, spec, DELIMITERS).withColumns(
         {
-            "defaulted_fields": omitted.cast("long"),
+            "defaulted_fields": (len(spec.columns) - given).cast("long"),
             "fields": F.when(F.col("fields").isNotNull(), filled),
         }
     )
-    typed = _type_fields(split, [spec]).where(is_well_formed())
+    typed = _to_stored_precision(_type_fields(split, spec), spec).where(is_well_formed())
     return typed.select("record_id", *spec.columns, "defaulted_fields")
 
 
@@ -174,9 +178,8 @@ def with_new_ids(records: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     if len(spec.key) != 1:
         raise ValueError(f"{spec.name} has no single id column")
     (key,) = spec.key
-    bad_id = F.array_contains("faults", _fault(key, "invalid"))
-    unsplit = F.array_contains("faults.column_name", "")
-    ids = materialize(parse_records(records, [spec]).where(~bad_id & ~unsplit).select("record_id", key))
+    usable = _has_all_fields() & ~F.col("faults").startswith(f"{key}:invalid")
+    ids = materialize(parse_records(records, spec).where(usable).select("record_id", key))
     highest = ids.select(key).union(stored.select(key)).agg(F.max(key)).first()[0]
     lacking = ids.where(F.col(key).isNull())
     numbered = SlicedWindow.fit(lacking, [], ["record_id"]).apply(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.functions import money
 from tillwise.functions.times import month_number, month_start
 from tillwise.operators import customers, purchases
-from tillwise.skew.keyed import attach, stack
 from tillwise.operators.purchases import dated, grouped
 from tillwise.schema import TIME
+from tillwise.skew.keyed import stack
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
@@ -36,12 +36,10 @@ def segment_moves(data: RetailData, months: int) -> DataFrame:
     """How many customers went from each segment to each other at the last ``months`` month starts."""
     cutoff_date = F.add_months(month_start(data.analysis_time), F.col("cutoff") - months)
     visits = materialize(_visits_at_cutoffs(data, months))
-    row_count, everyone = visits.count(), data.customers.count()
+    everyone = data.customers.count()
     buyers = visits.groupBy("cutoff").agg(F.count("*").alias("buyers"))
 
-    labelled = visits.join(F.broadcast(buyers), "cutoff")  # one row per cut-off
-    labelled = customers.with_check_segment(labelled, F.col("buyers"), row_count, ["cutoff"])
-    labelled = customers.with_frequency_segment(labelled, everyone, row_count, ["cutoff"])
+    labelled = customers.with_rank_labels(visits, "cutoff", everyone)
     labelled = customers.with_churn(labelled, cutoff_date.cast(TIME))
     by_month = Window.partitionBy("customer_id").orderBy("cutoff")
     moves = (

@@ -25,7 +25,8 @@ def validate_contacts(
 def validate_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records whose key is stored already or was delivered before."""
     data = RetailData.read(spark, data_dir)
-    return records.taken_keys(records.parse_records(data.import_records, records.KEYED), data)
+    parsed = {spec.name: records.parse_records(data.import_records, spec) for spec in records.KEYED}
+    return records.taken_keys(parsed, data)
 
 
 def validate_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 64
 
 _BAND, _SALT, _ORDER = "_band", "_salt", "_order"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -154,33 +155,36 @@ class SlicedWindow:
         order: Sequence[str],
         *,
         spread_ties_by: str | None = None,
-        row_count: int | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ) -> SlicedWindow:
-        """Choose cuts from a sample of ``rows``.
+        """Choose cuts from a sample of ``rows`` whose size depends only on the number of tasks.
 
         If many rows can tie on ``order``, name a column that tells them apart as
-        ``spread_ties_by``. An estimate of ``row_count`` saves counting the rows.
+        ``spread_ties_by``. ``prepare`` may add the key and order columns to the sample, so that a
+        join needed for them doesn't run on all rows.
         """
         spark = rows.sparkSession
         window = cls(keys, order, spread_ties_by, cuts=(), split_keys=frozenset())
-        row_count = rows.count() if row_count is None else row_count
+        row_count = rows.count()
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
         slice_rows = max(row_count // shuffle_partitions(spark), smallest)
         if row_count <= slice_rows:
             return window
         step = min(SAMPLES_PER_SLICE, slice_rows)
+        sample = prepare(rows.sample(step / slice_rows, seed=0))
+        position = window._position()
         number = F.row_number().over(Window.partitionBy("key").orderBy("position"))
-        cuts = (
-            rows.select(window._key_hash().alias("key"), window._position().alias("position"))
-            .sample(step / slice_rows, seed=0)
+        chosen = (
+            sample.select(window._key_hash().alias("key"), position.alias("position"))
+            .repartition(1)
             .withColumn("number", number)
             .where(F.col("number") % step == 0)
+            .sortWithinPartitions("position")
+            .select("key", F.to_json("position", _JSON_OPTIONS).alias("cut"))
+            .collect()
         )
-        chosen = cuts.agg(
-            F.transform(F.sort_array(F.collect_list("position")), _as_json).alias("cuts"),
-            F.collect_set("key").alias("split_keys"),
-        ).first()
-        return replace(window, cuts=chosen.cuts, split_keys=frozenset(chosen.split_keys))
+        split_keys = frozenset(row.key for row in chosen)
+        return replace(window, cuts=[row.cut for row in chosen], split_keys=split_keys)
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, shuffling ``rows`` once."""
@@ -231,6 +235,9 @@ class SlicedWindow:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.keys)
 
+    def _is_split(self) -> Column:
+        return self._key_hash().isin(*self.split_keys)
+
     def _position(self) -> Column:
         return F.struct(*self.keys, *self.order)
 
@@ -240,27 +247,35 @@ class SlicedWindow:
         A value that was chosen as a cut has a band to itself, so a long run of ties can be salted
         over as many slices as it has cuts. Other keys get a null band and salt.
         """
-        position = self._position()
-        cut_type = ArrayType(rows.select(position).schema[0].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type)
-        is_split = self._key_hash().isin(*self.split_keys)
-        below = _count_leading(cuts, len(self.cuts), lambda cut: cut < position)
-        through = _count_leading(cuts, len(self.cuts), lambda cut: cut <= position)
-        tie_hash = F.xxhash64(self.spread_ties_by) if self.spread_ties_by else F.lit(0)
         located = rows.withColumns(
-            {"_below": F.when(is_split, below), "_through": F.when(is_split, through)}
-        )
-        return located.withColumns(
             {
-                _BAND: F.col("_below") + F.col("_through"),
-                _SALT: F.pmod(tie_hash, F.col("_through") - F.col("_below") + 1),
+                "_position": self._position(),
+                "_below": F.when(self._is_split(), 0),
+                "_through": F.when(self._is_split(), 0),
             }
         )
+        cut_type = ArrayType(located.schema["_position"].dataType)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, _JSON_OPTIONS)
+        position, below, through = F.col("_position"), F.col("_below"), F.col("_through")
+        # Two binary searches, unrolled so that they compile: the cuts below and through the row.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << bit
+            passes_below = F.get(cuts, below + stride - 1) < position
+            passes_through = F.get(cuts, through + stride - 1) <= position
+            located = located.withColumns(
+                {
+                    "_below": below + F.when(passes_below, stride).otherwise(0),
+                    "_through": through + F.when(passes_through, stride).otherwise(0),
+                }
+            )
+        tie_hash = F.xxhash64(self.spread_ties_by) if self.spread_ties_by else F.lit(0)
+        salt = F.pmod(tie_hash, through - below + 1)
+        return located.select(*rows.columns, (below + through).alias(_BAND), salt.alias(_SALT))
 
     def _summarise(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         subkeys = sorted({subkey for level in _levels(measures) for subkey in level})
         summary = (
-            sliced.where(self._key_hash().isin(*self.split_keys))
+            sliced.where(self._is_split())
             .withColumn(_ORDER, F.struct(*self.order))
             .groupBy(*self.keys, *subkeys, _BAND, _SALT)
             .agg(*[each.fold(each.contribution).alias(name) for name, each in measures.items()])
@@ -271,17 +286,3 @@ class SlicedWindow:
 def _levels(measures: dict[str, Measure]) -> list[tuple[str, ...]]:
     """The subkeys in use, coarsest first, so that finer windows reuse the first one's shuffle."""
     return sorted({measure.subkeys for measure in measures.values()}, key=len)
-
-
-def _as_json(position: Column) -> Column:
-    return F.to_json(position, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-
-
-def _count_leading(values: Column, size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search for the number of leading elements of a sorted array that satisfy ``holds``."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
