@@ -81,6 +81,5 @@ def typed_value(text: Column, kind: DataType) -> Column:
 def as_text(value: Column, kind: DataType) -> Column:
     """Write a value so that :func:`typed_value` reads it back: no exponents, no lost places."""
     if kind == AMOUNT:
-        digits = "9" * (AMOUNT.precision - AMOUNT.scale - 1) + "0." + "0" * AMOUNT.scale
-        return F.trim(F.to_char(value, F.lit(f"MI{digits}")))
+        return F.call_function("format_number", value, F.lit("0." + "0" * AMOUNT.scale))
     return value.cast("string")

@@ -52,7 +52,7 @@ class ClusterModel:
         count, means, spreads = measures.agg(
             F.count("*"), F.array(*map(F.avg, AXES)), F.array(*map(F.stddev_pop, AXES))
         ).first()
-        if not count:
+        if not any(spreads):  # nobody, or everybody alike
             origin = [0.0] * len(AXES)
             return cls(origin, origin, [origin])
         point = array_to_vector(F.array(*_standardised(means, spreads).values()))

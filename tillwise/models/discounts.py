@@ -70,12 +70,21 @@ def _profiles(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFram
     return snapshot.join(habits, "customer_id").withColumn("spend_scale", scale)
 
 
+def _habit_features() -> Features:
+    # The square tells those who hunt for discounts from those who happen upon a few.
+    share = F.col("discount_share")
+    return {
+        "discount_share": share,
+        "discount_share_squared": share * share,
+        "typical_check": F.log1p("typical_check"),
+    }
+
+
 def _effect_features() -> Features:
     activity = activity_features()
     return {
         "constant": F.lit(1.0),
-        "discount_share": F.col("discount_share"),
-        "typical_check": F.log1p("typical_check"),
+        **_habit_features(),
         "visits_expected": activity["visits_expected"],
         "visits_missed": activity["visits_missed"],
     }
@@ -109,12 +118,7 @@ def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_di
     )
     treated = (F.col("discounted_lines") > 0).cast("double")
     outcome = F.log1p(F.greatest("later_spend", F.lit(0.0)) / F.col("spend_scale"))
-    controls = {
-        **activity_features(),
-        "discount_share": F.col("discount_share"),
-        "typical_check": F.log1p("typical_check"),
-        "exposure_lines": F.log("lines"),
-    }
+    controls = {**activity_features(), **_habit_features(), "exposure_lines": F.log("lines")}
     surprise = treated - fit_logistic(examples, controls, treated).probability(controls)
     unexplained = outcome - fit_least_squares(examples, controls, outcome).value(controls)
     remainders = examples.withColumns({"surprise": surprise, "unexplained": unexplained})

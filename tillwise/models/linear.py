@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +62,9 @@ def fit_logistic(rows: DataFrame, features: Features, outcome: Column) -> Linear
     yes, no = examples.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
     if not (yes and no):
         return LinearModel({INTERCEPT: math.log((yes + 1) / (no + 1))})
-    return _weights_of(LogisticRegression(regParam=RIDGE).fit(examples), features)
+    # Newton steps need far fewer passes than gradient steps, and don't amplify rounding errors.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
+    return _weights_of(estimator.fit(examples), features)
 
 
 def fit_least_squares(

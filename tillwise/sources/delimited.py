@@ -17,7 +17,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import FULL, VersionedFolder
 
 # A quote that stays open for more lines than this is a fault, not a field with line breaks.
-MAX_RECORD_LINES = 10_000
+MAX_RECORD_LINES = 100_000
 # Files with quoted line breaks can only be read whole, so exports keep each one moderate.
 MAX_EXPORT_FILE_ROWS = 2_000_000
 
