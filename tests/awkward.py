@@ -1,7 +1,8 @@
 """A small random data set that is dense in hard cases.
 
-One card, one moment, one product and one file each hold about a third of their rows; values tie, sit
-on limits, dangle or are missing. All names, contacts and corrupted records are made up for the tests.
+One card, one moment, one product and one file each hold about a third of their rows; values tie,
+sit on limits, dangle or are missing. All names, contacts and corrupted records are made up for the
+tests.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def _record(chance: random.Random, spec: TableSpec, delimiter: str, fault_rate:
             number = chance.randrange(2, 1500) if (name,) == spec.key else chance.randrange(1, 4)
             number = chance.choice([number] * 5 + [chance.randrange(1000, 1004)])
             return chance.choice(["{}", "{}", " +00{} ", '"{}"']).format(number)
-        contacts = {"customer_primary_email": "a@b.example", "customer_primary_phone": "+70000000001"}
+        contacts = {"customer_primary_email": "a@b.test", "customer_primary_phone": "+70000000001"}
         return contacts.get(name) or chance.choice(_GOOD_FIELDS[kind])
 
     fields = [field(name, kind) for name, kind in spec.columns.items()]
@@ -109,12 +110,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return None if chance.random() < 0.08 else value
 
     def contact(pattern: str) -> str | None:
-        return chance.choice([None, "", pattern.format("x"), *[pattern.format(chance.randrange(30))] * 2])
+        own = pattern.format(chance.randrange(30))
+        return chance.choice([None, "", pattern.format("x"), own, own])
 
     def change(number: int) -> tuple:
         kind = chance.choice(["insert", "insert", "update", "delete", "INSERT"])
         time = _time(chance)
-        logged = (time or ANALYSIS) + timedelta(hours=48, microseconds=chance.choice([0, 0, 500_001]))
+        delay = timedelta(hours=48, microseconds=chance.choice([0, 0, 500_001]))
+        logged = (time or ANALYSIS) + delay
         time = time and time + timedelta(microseconds=chance.choice([0, 499_999, 500_000]))
         receipt = chance.choice([7, chance.randrange(460), chance.randrange(380, 460)])
         row = (maybe(_card(chance)), maybe(_amount(chance)), time, maybe(chance.choice(STORES)))
@@ -131,7 +134,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     revisions = [revision(number) for number in range(200)]
     return {
         "customers": [
-            (key, maybe("Ann"), chance.choice(NAMES), contact(chance.choice("aAяЯ") + "{}"), contact("a{}"))
+            (
+                key,
+                maybe("Ann"),
+                chance.choice(NAMES),
+                contact(chance.choice("aAяЯ") + "{}"),
+                contact("a{}"),
+            )
             for key in range(-3, 57)
         ],
         "cards": [(key, chance.randrange(-3, 60) if key > 3 else 1) for key in range(55)],

@@ -37,7 +37,7 @@ def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
 
     columns = TABLES[name].columns
     records = [
-        {column: convert(value, columns[column]) for column, value in zip(columns, row, strict=True)}
+        {name: convert(value, columns[name]) for name, value in zip(columns, row, strict=True)}
         for row in rows
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(TABLES[name].schema))
@@ -77,9 +77,13 @@ def expected(data_dir: str, job: str) -> pa.Table:
     return run_sql(data_dir, plain_sql(job))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in an order that rounding errors in doubles don't disturb."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     doubles = [pa.types.is_floating(kind) for kind in table.schema.types]
     exact_first = sorted(range(table.num_columns), key=doubles.__getitem__)
 
@@ -98,7 +102,7 @@ def _agree(left, right) -> bool:
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    actual, wanted = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, wanted))
+    actual, wanted = _as_arrow(actual), _as_arrow(wanted)
     assert actual.column_names == wanted.column_names, (actual.column_names, wanted.column_names)
     assert actual.schema.types == wanted.schema.types, (actual.schema.types, wanted.schema.types)
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
@@ -135,7 +139,7 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
         version = next_version(folder, *arguments)
         if folder.path.endswith(f"/{table_name}"):
             Path(version.path).mkdir(parents=True)
-            Path(version.path, "part-0.parquet").write_text("made-up content of a half-written file")
+            Path(version.path, "part-0.parquet").write_text("a made-up, half-written file")
             raise Stopped(Stopped.__name__)
         return version
 

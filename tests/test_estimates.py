@@ -68,7 +68,8 @@ def test_control_group_takes_a_tenth_of_each_segment(spark, tmp_path):
     segments = dict(rows_of(expected(data_dir, "customer_segment")))
     offered = [row[0] for row in rows_of(expected(data_dir, "check_offer_period"))]
     sizes = Counter(segments[key] for key in offered)
-    assert [row[:3] for row in drawn] == [(key, segments[key], sizes[segments[key]]) for key in offered]
+    wanted = [(key, segments[key], sizes[segments[key]]) for key in offered]
+    assert [row[:3] for row in drawn] == wanted
     held_back = Counter(segment for _, segment, _, in_control in drawn if in_control)
     assert all(abs(held_back[segment] - size / 10) < 1 for segment, size in sizes.items())
     for name, in_control in (("control_group", True), ("offers_to_send", False)):
@@ -78,7 +79,8 @@ def test_control_group_takes_a_tenth_of_each_segment(spark, tmp_path):
 
 def test_the_draw_depends_on_the_seed_but_not_on_ids_or_row_order(spark, sliced):
     offered = spark.range(5000).select(
-        F.col("id").alias("customer_id"), F.nullif(F.col("id") % 3, F.lit(0)).alias("customer_segment")
+        F.col("id").alias("customer_id"),
+        F.nullif(F.col("id") % 3, F.lit(0)).alias("customer_segment"),
     )
 
     def held_back(rows, seed):

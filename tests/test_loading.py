@@ -44,7 +44,8 @@ def test_a_stopped_load_resumes_without_loading_twice(spark, awkward_dir, tmp_pa
 def test_every_record_ends_in_one_place_however_often_it_runs(spark, awkward_dir, tmp_path):
     wanted = expected(awkward_dir, "load_with_quarantine")
     for _ in range(2):
-        assert_same(loading.load_with_quarantine(spark, awkward_dir, output_dir=str(tmp_path)), wanted)
+        judged = loading.load_with_quarantine(spark, awkward_dir, output_dir=str(tmp_path))
+        assert_same(judged, wanted)
     warehouse, verdicts = Warehouse(spark, str(tmp_path)), rows_of(wanted)
     set_aside = warehouse.quarantine.read().select(*wanted.column_names)
     assert rows_of(set_aside) == [row for row in verdicts if row[2] != "loaded"]
@@ -60,7 +61,9 @@ def test_files_load_from_nothing_once_their_parents_arrive(spark, tmp_path):
         (inbox / drop).mkdir(parents=True)
         for name, body in files.items():
             (inbox / drop / name).write_text(f"header\n{body}")
-        report = loading.load_dataset(spark, str(tmp_path), delivery_dir=str(inbox), output_dir=output)
+        report = loading.load_dataset(
+            spark, str(tmp_path), delivery_dir=str(inbox), output_dir=output
+        )
         return {Path(row.file_name).name for row in report.collect() if not row.loaded}
 
     first_drop = {

@@ -27,9 +27,11 @@ def with_age(data_dir, name):
 
 
 def rewound(data_dir, folder, days):
-    """The data folder as it was ``days`` before its analysis date, with its rows in another order."""
+    """The data folder as it was ``days`` before its analysis date, in another row order."""
     cutoff = f"SELECT max(analysis_formation) - INTERVAL {days} DAY FROM analysis_date"
-    receipts = f"FROM receipts WHERE transaction_datetime <= ({cutoff}) ORDER BY hash(transaction_id)"
+    receipts = (
+        f"FROM receipts WHERE transaction_datetime <= ({cutoff}) ORDER BY hash(transaction_id)"
+    )
     date = run_sql(data_dir, cutoff).rename_columns(["analysis_formation"])
     return vary(data_dir, folder, receipts=run_sql(data_dir, receipts), analysis_date=date)
 
@@ -60,14 +62,16 @@ def test_churn_model(spark, data_dir, tmp_path):
     assert set(scored.customer_id) == known
     assert set(scored.query("churned").customer_id) == known - returned
     rates = expected(str(tmp_path / "past"), "churn_rate").to_pandas().set_index("customer_id")
-    assert list(scored.baseline_rate) == pytest.approx(list(rates.customer_churn_rate[scored.customer_id]))
+    fixed_rates = list(rates.customer_churn_rate[scored.customer_id])
+    assert list(scored.baseline_rate) == pytest.approx(fixed_rates)
     baseline = area_under_curve(scored.churned, scored.baseline_rate)
     assert area_under_curve(scored.churned, scored.churn_score) > baseline
     assert scored.churn_score.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 
 def test_spend_forecast(spark, data_dir, tmp_path):
-    scored = backtest(spark, data_dir, tmp_path, predictions.spend_forecast, scoring.score_spend, 90)
+    job, scorer = predictions.spend_forecast, scoring.score_spend
+    scored = backtest(spark, data_dir, tmp_path, job, scorer, 90)
     receipts = with_age(data_dir, "owned_receipts")
     for column, ages in (("actual_spend", "0 <= age < 90"), ("previous_spend", "90 <= age < 180")):
         spent = receipts.query(ages).groupby("customer_id").transaction_summ.sum().astype(float)

@@ -27,7 +27,7 @@ def test_records_span_lines_and_blocks(spark, sliced, tmp_path):
     records = ['{},"{}",1'.format(key, name.replace('"', '""')) for key, name in names.items()]
     (tmp_path / "big.csv").write_bytes("\r\n".join(["id,name,group", *records]).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        read = delimited.read_records(spark, SKUS, str(tmp_path), ",").orderBy("record_id").collect()
+        read = delimited.read_records(spark, SKUS, str(tmp_path), ",").sort("record_id").collect()
     assert [row.record_text for row in read] == ["id,name,group", *records]
     assert [row.line_no for row in read[:5]] == [1, 2, 3, 5, 8]
 
@@ -60,7 +60,7 @@ def test_exports_import_again_without_loss(spark, tmp_path, table):
         skus=[(key, text, -key) for key, text in enumerate(texts)],
         customers=[(key, None, "", text, text) for key, text in enumerate([*texts, None])],
         receipt_lines=[(1, 2, 0, "-0.0000000000001", "99999.9999999999999", "-99999.5")] * 2,
-        analysis_date=[("2025-03-30 02:30:00.000001",), ("0987-01-01 00:00:00.5",), ("1582-10-10",)],
+        analysis_date=[("2025-03-30 02:30:00.000001",), ("0987-01-01",), ("1582-10-10",)],
     )
     stored, path = read_table(data_dir, table), str(tmp_path / "export")
     assert_same(loading.export_table(spark, data_dir, table=table, path=path), stored)

@@ -57,7 +57,7 @@ def _chosen(options: Mapping[str, Any], defaults: Mapping[str, Any], prefix: str
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Loyalty-card analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillwise", description="Loyalty-card analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import customers, purchases
 from tillwise.sources.dataset import RetailData
-from tillwise.sources.tables import Table
+from tillwise.sources.tables import Table, one_row
 
 # Each axis of the cluster space and the profile measure that it is scaled from.
 AXES = {
@@ -38,6 +38,10 @@ def _standardised(means: list[float], spreads: list[float]) -> dict[str, Column]
     }
 
 
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, centre))
+
+
 @dataclass(frozen=True)
 class ClusterModel:
     """The scaling of each axis, and the cluster centres in the order of their ids."""
@@ -69,7 +73,7 @@ class ClusterModel:
         """Scale :func:`log_measures` and add the ``cluster_id`` of the nearest centre."""
         choices = [
             F.struct(
-                sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, centre)).alias("distance"),
+                _squared_distance(centre).alias("distance"),
                 F.lit(number).cast("long").alias("number"),
             )
             for number, centre in enumerate(self.centres)
@@ -79,7 +83,7 @@ class ClusterModel:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         fields = [F.lit(value).alias(name) for name, value in asdict(self).items()]
-        Table(spark, f"{model_dir}/clusters").replace(spark.range(1, numPartitions=1).select(fields))
+        Table(spark, f"{model_dir}/clusters").replace(one_row(spark, *fields))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> ClusterModel:

@@ -64,30 +64,27 @@ def _profiles(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFram
             money.ratio(F.sum("margin"), F.sum("paid")).alias("margin_rate"),
         )
     )
-    # Spending is modelled as a multiple of this, so that the largest customers don't decide the fit.
+    # Spending is modelled as a multiple of this, so that the largest customers don't rule the fit.
     scale = F.col("usual_spend") + F.col("typical_check") + 1
     snapshot = customer_snapshot(data, cutoff).drop("next_receipts", "next_spend")
     return snapshot.join(habits, "customer_id").withColumn("spend_scale", scale)
 
 
 def _habit_features() -> Features:
-    # The square tells those who hunt for discounts from those who happen upon a few.
-    share = F.col("discount_share")
-    return {
-        "discount_share": share,
-        "discount_share_squared": share * share,
-        "typical_check": F.log1p("typical_check"),
-    }
+    return {"discount_share": F.col("discount_share"), "typical_check": F.log1p("typical_check")}
 
 
 def _effect_features() -> Features:
+    """What the effect may depend on, each alone and in proportion to the use of discounts."""
     activity = activity_features()
-    return {
+    traits = {
         "constant": F.lit(1.0),
-        **_habit_features(),
+        "typical_check": F.log1p("typical_check"),
         "visits_expected": activity["visits_expected"],
         "visits_missed": activity["visits_missed"],
     }
+    share = F.col("discount_share")
+    return traits | {f"{name}_by_discount_share": value * share for name, value in traits.items()}
 
 
 def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str) -> None:
@@ -96,7 +93,7 @@ def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_di
     Customers whose first receipt of the exposure period had a discount are compared with those
     whose didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that
     receipt explain is taken out of both the discount and the later spending, and the effect is
-    fitted to the remainders. Without an experiment, it can't rule out causes that were not recorded.
+    fitted to the remainders. Without an experiment, it can't rule out unrecorded causes.
     """
     start = days_before(cutoff, HORIZON_DAYS)
     exposure_end = days_before(start, -EXPOSURE_DAYS)

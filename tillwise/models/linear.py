@@ -6,14 +6,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Table
+from tillwise.sources.tables import Table, one_row
 
 Features = Mapping[str, Column]
 
@@ -37,8 +36,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         entries = F.create_map(*[F.lit(part) for entry in self.weights.items() for part in entry])
-        weights = spark.range(1, numPartitions=1).select(F.explode(entries).alias("feature", "weight"))
-        Table(spark, path).replace(weights)
+        Table(spark, path).replace(one_row(spark, F.explode(entries).alias("feature", "weight")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
@@ -47,7 +45,9 @@ class LinearModel:
 
 def _examples(rows: DataFrame, features: Features, label: Column, weight: Column) -> DataFrame:
     values = F.array(*features.values()).cast("array<double>")
-    stored = materialize(rows.select(values, label.cast("double"), weight).toDF("x", "label", "weight"))
+    stored = materialize(
+        rows.select(values.alias("x"), label.cast("double").alias("label"), weight.alias("weight"))
+    )
     return stored.withColumn("features", array_to_vector("x"))
 
 

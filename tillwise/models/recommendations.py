@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators import purchases
 from tillwise.operators.similarity import product_sets
@@ -92,10 +93,11 @@ def train(sets: DataFrame, model_dir: str, seed: int) -> None:
 
 
 def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
-    """Each customer's ``count`` best-scoring products among the model's that aren't in their set."""
+    """Each customer's ``count`` best-scoring products of the model that aren't in their set."""
     model = Table(sets.sparkSession, f"{model_dir}/product_factors").read()
     skus, both = _by_product(model.withColumn("both", F.concat("as_bought", "as_offered")), "both")
     shared = sets.sparkSession.sparkContext.broadcast((skus, *np.hsplit(both, 2)))
+    schema = StructType.fromDDL("customer_id long, sku_rank long, sku_id long, score double")
 
     def best_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         skus, as_bought, as_offered = shared.value
@@ -117,8 +119,7 @@ def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
                     best = scores.argmax(axis=1)
                     places = np.full(len(part), place)
                     columns = [part["customer_id"], places, skus[best], scores[everyone, best]]
-                    yield pa.record_batch(columns, names=["customer_id", "sku_rank", "sku_id", "score"])
+                    yield pa.record_batch(columns, names=schema.names)
                     scores[everyone, best] = -np.inf
 
-    ranked = sets.mapInArrow(best_products, "customer_id long, sku_rank long, sku_id long, score double")
-    return ranked.where(F.col("score") > float("-inf"))
+    return sets.mapInArrow(best_products, schema).where(F.col("score") > float("-inf"))

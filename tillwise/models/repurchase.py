@@ -58,4 +58,5 @@ def train(data: RetailData, cutoff: Column, model_dir: str) -> None:
 def score(data: RetailData, cutoff: Column, model_dir: str) -> DataFrame:
     """The snapshot at ``cutoff`` with the saved model's ``repurchase_score``."""
     model = LinearModel.load(data.spark, f"{model_dir}/repurchase")
-    return pair_snapshot(data, cutoff).withColumn("repurchase_score", model.probability(_features()))
+    snapshot = pair_snapshot(data, cutoff)
+    return snapshot.withColumn("repurchase_score", model.probability(_features()))

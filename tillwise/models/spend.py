@@ -33,7 +33,8 @@ def train(data: RetailData, cutoff: Column, model_dir: str) -> None:
     scored = snapshot.withColumn("churn_score", leaving.probability(activity_features()))
     # Spending varies in proportion to its level, and the weight evens that out.
     weight = 1 / (F.col("usual_spend") + 1)
-    blend = fit_least_squares(scored, _features(), F.col("next_spend"), weight=weight, intercept=False)
+    target = F.col("next_spend")
+    blend = fit_least_squares(scored, _features(), target, weight=weight, intercept=False)
     leaving.save(data.spark, f"{model_dir}/churn")
     blend.save(data.spark, f"{model_dir}/spend")
 

@@ -55,7 +55,8 @@ def joint_counts(baskets: DataFrame) -> DataFrame:
                 left = np.repeat(rows, entries[rows])
                 row_starts = np.repeat(np.cumsum(entries[rows]) - entries[rows], entries[rows])
                 right = left + 1 + np.arange(len(left)) - row_starts
-                cells, counts = np.unique(codes[left] * len(skus) + codes[right], return_counts=True)
+                cells = codes[left] * len(skus) + codes[right]
+                cells, counts = np.unique(cells, return_counts=True)
                 columns = [skus[cells // len(skus)], skus[cells % len(skus)], counts]
                 yield pa.record_batch(columns, names=["sku_a", "sku_b", "joint_baskets"])
 
@@ -78,7 +79,7 @@ def joint_counts(baskets: DataFrame) -> DataFrame:
 def both_ways(joint: DataFrame) -> DataFrame:
     """:func:`joint_counts` from the side of each product: ``sku_id`` and ``companion_sku_id``."""
 
-    def side(own: str, other: str):
+    def side(own: str, other: str) -> Column:
         return F.struct(F.col(own).alias("sku_id"), F.col(other).alias("companion_sku_id"))
 
     sides = F.array(side("sku_a", "sku_b"), side("sku_b", "sku_a"))
@@ -86,7 +87,7 @@ def both_ways(joint: DataFrame) -> DataFrame:
 
 
 def top_companions(data: RetailData, count: int) -> DataFrame:
-    """For each product, the ``count`` others most often bought with it, with confidence and lift."""
+    """Each product's ``count`` most frequent companions, with confidence and lift."""
     baskets = materialize(baskets_of(data.receipt_lines, "sku_id"))
     own = basket_counts(baskets)
     companions = own.toDF("companion_sku_id", "companion_baskets")
@@ -125,9 +126,12 @@ def frequent_group_sets(data: RetailData, min_support: float) -> DataFrame:
     baskets = materialize(baskets_of(data.receipt_lines.join(data.skus, "sku_id"), "group_id"))
     total = baskets.count()
     # FP-growth rounds its threshold in floating point, so ask for a little more and cut exactly.
-    miner = FPGrowth(minSupport=min_support * (1 - 1e-9), numPartitions=shuffle_partitions(data.spark))
+    miner = FPGrowth(
+        minSupport=min_support * (1 - 1e-9), numPartitions=shuffle_partitions(data.spark)
+    )
     sets = miner.fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= money.exact(min_support) * total)).select(
+    frequent = F.col("freq") >= money.exact(min_support) * total
+    return sets.where(frequent & (F.size("items") > 1)).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("group_ids"),
         F.size("items").cast("long").alias("set_size"),
         F.col("freq").alias("basket_count"),

@@ -18,6 +18,7 @@ from tillwise.skew.keyed import first_per_key, stack
 from tillwise.skew.sliced_window import SlicedWindow
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import one_row
 
 SCENARIO = ["churn_limit", "margin_share"]
 
@@ -48,7 +49,7 @@ def budget_grid(
     rewards = first_per_key(qualifying, ["customer_id", *SCENARIO], groups.by_affinity())
     depth = F.col("offer_discount_depth")
     return (
-        stack([rewards, data.spark.range(1, numPartitions=1).select(scenarios)])
+        stack([rewards, one_row(data.spark, scenarios)])
         .groupBy(*SCENARIO)
         .agg(
             F.count(depth).alias("offers"),
@@ -76,7 +77,7 @@ def draw_control_group(offered: DataFrame, one_in: int, seed: int) -> DataFrame:
 
 
 def lapsed_groups(data: RetailData, churn_above: float, min_receipts: int) -> DataFrame:
-    """Groups that customers at low churn risk used to buy but dropped, by the margin they earned."""
+    """Groups that customers at low churn risk have dropped, by the margin they used to earn."""
     as_of = data.analysis_time
     visits = customers.with_churn(customers.visit_totals(purchases.customer_receipts(data)), as_of)
     active = visits.where(F.col("customer_churn_segment") == CHURN_LABELS[0])
@@ -107,7 +108,8 @@ def segment_sizes(data: RetailData, limits: offers.RewardLimits) -> DataFrame:
     """Customers, takings, margin and the number of check offers in each customer segment."""
     history = purchases.receipt_history(data, priced=True)
     metrics = offers.with_depth(groups.pair_metrics(data, history, margin=F.sum("margin")))
-    reward_place = F.when(offers.qualifies(limits), groups.place_among_groups(*groups.by_affinity()))
+    place = groups.place_among_groups(*groups.by_affinity())
+    reward_place = F.when(offers.qualifies(limits), place)
     per_customer = (
         metrics.withColumn("reward_place", reward_place)
         .groupBy("customer_id")

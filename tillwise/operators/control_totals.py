@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillwise.functions import money
 from tillwise.schema import AMOUNT, TEXT, TIME, TableSpec
 
 
 def control_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row with a table's rows, null cells, characters of text, sum of amounts and latest time."""
+    """A table's rows, null cells, characters of text, sum of amounts and latest time."""
 
-    def of_kind(wanted):
+    def of_kind(wanted: DataType) -> list[Column]:
         return [F.col(name) for name, kind in spec.columns.items() if kind == wanted]
 
     nulls = sum(F.col(name).isNull().cast("int") for name in spec.columns)

@@ -133,7 +133,7 @@ def _frequency_key() -> Column:
 
 
 def _ranked(visits: DataFrame, key: Column, labels: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` by the key and the ``label`` that this rank has among all the rows."""
+    """Add each row's ``rank`` by the key, and the ``label`` of that rank among all the rows."""
     keyed = materialize(visits.withColumn("key", key))
     window = SlicedWindow.fit(keyed, [], ["key"], spread_ties_by="customer_id")
     population = keyed.count()
@@ -155,7 +155,10 @@ def frequency_ranking(data: RetailData) -> DataFrame:
     key = F.struct(undated.alias("undated"), _frequency_key().alias("frequency"))
     visits = for_every_customer(visit_totals(customer_receipts(data)), data)
     return _ranked(visits, key, FREQUENCY_LABELS).withColumns(
-        {"frequency_rank": F.col("rank"), "customer_frequency_segment": F.when(~undated, F.col("label"))}
+        {
+            "frequency_rank": F.col("rank"),
+            "customer_frequency_segment": F.when(~undated, F.col("label")),
+        }
     )
 
 
@@ -173,7 +176,8 @@ def with_rank_labels(visits: DataFrame, snapshot: str, customer_count: int) -> D
     rankings = keyed.unpivot(snapshot, list(keys), "measure", "key").dropna()
     population = F.when(F.col("measure") == "check", F.count("*")).otherwise(customer_count)
     places = [F.call_function("div", population * percent, F.lit(100)) for percent in RANK_PERCENTS]
-    found = keys_at_places(rankings, [snapshot, "measure"], F.col("key.units").cast("double"), places)
+    rough = F.col("key.units").cast("double")
+    found = keys_at_places(rankings, [snapshot, "measure"], rough, places)
     limits = (
         found.withColumn("limit", F.concat_ws("_", "measure", "place_index"))
         .groupBy(snapshot)
@@ -197,7 +201,7 @@ def with_rank_labels(visits: DataFrame, snapshot: str, customer_count: int) -> D
 
 
 def with_segment_number(labelled: DataFrame, data: RetailData) -> DataFrame:
-    """Look up the number of each customer's three labels; the smallest wins if there are several."""
+    """Look up the number of each customer's three labels; the smallest of several wins."""
     labels = {
         "average_check": "customer_average_check_segment",
         "frequency_of_purchases": "customer_frequency_segment",

@@ -23,7 +23,9 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
     edges = materialize(edges)
     nodes = materialize(
-        edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        edges.groupBy("node").agg(
+            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+        )
     )
     node_count, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not node_count:

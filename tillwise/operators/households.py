@@ -29,8 +29,8 @@ def contact_links(data: RetailData, most_holders: int) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("neighbour"))
         .where(F.col("holders").between(2, most_holders))
     )
-    links = attach(contacts, shared, contact).select(F.col("customer_id").alias("node"), "neighbour")
-    return links.where("node <> neighbour")
+    links = attach(contacts, shared, contact).where("customer_id <> neighbour")
+    return links.select(F.col("customer_id").alias("node"), "neighbour")
 
 
 def link_households(data: RetailData, most_holders: int) -> DataFrame:
@@ -50,6 +50,8 @@ def link_households(data: RetailData, most_holders: int) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("customer_id").alias("household_id"),
         F.count("*").alias("household_size"),
-        money.ratio(F.sum("receipts_summ"), F.sum("receipt_count")).alias("household_average_check"),
+        money.ratio(F.sum("receipts_summ"), F.sum("receipt_count")).alias(
+            "household_average_check"
+        ),
     )
-    return attach(members.select("customer_id", "component"), totals, ["component"]).drop("component")
+    return attach(members, totals, ["component"]).select("customer_id", *totals.columns[1:])

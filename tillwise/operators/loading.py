@@ -84,7 +84,7 @@ class Warehouse:
         table.append(rows.select(*table.schema.names))
 
     def set_aside(self, refused: DataFrame, judged: DataFrame) -> None:
-        """Put records in quarantine, in place of earlier entries for the files or lines ``judged``."""
+        """Quarantine records, in place of earlier entries for the files or lines ``judged``."""
         earlier = self.quarantine.read().join(judged.distinct(), judged.columns, "left_anti")
         self.quarantine.replace(refused.select(*_QUARANTINE.names).unionByName(earlier))
 
@@ -191,6 +191,7 @@ def file_report(records: DataFrame, refused: DataFrame, warehouse: Warehouse) ->
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """One row for each of the eight tables that isn't empty, with its number of rows."""
     names = stack(
-        warehouse.rows(spec.name).select(F.lit(spec.name).alias("target_table")) for spec in LOADABLE
+        warehouse.rows(spec.name).select(F.lit(spec.name).alias("target_table"))
+        for spec in LOADABLE
     )
     return names.groupBy("target_table").agg(F.count("*").alias("table_rows"))

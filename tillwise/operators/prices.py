@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
@@ -62,12 +62,13 @@ def merge_revisions(data: RetailData, folder: str) -> Table:
 
 def _price_versions(data: RetailData) -> DataFrame:
     """The listed prices, without a ``valid_from``, and the last word on each revision date."""
-    revisions = first_per_key(_valid_revisions(data), [*LISTING, "valid_from"], [F.desc("change_id")])
+    version = [*LISTING, "valid_from"]
+    revisions = first_per_key(_valid_revisions(data), version, [F.desc("change_id")])
     return stack([data.store_prices, revisions])
 
 
 def price_periods(data: RetailData) -> DataFrame:
-    """Gapless periods of validity per store and product; revisions that change nothing are dropped."""
+    """Gapless periods of validity per store and product, each with other prices than the last."""
     versions = materialize(_price_versions(data))
     timeline = SlicedWindow.fit(versions, LISTING, ["valid_from"])
     both_prices = F.struct(*PRICES)
@@ -107,7 +108,7 @@ def margins_at_sale_price(data: RetailData) -> DataFrame:
     )
     cost = (F.col("sku_purchase_price") * F.col("units")).cast(money.COST)
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     return (

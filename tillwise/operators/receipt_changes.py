@@ -52,7 +52,7 @@ def with_refusals(changes: DataFrame, data: RetailData) -> DataFrame:
 
 
 def deciding_changes(judged: DataFrame, states: DataFrame) -> DataFrame:
-    """The new state of each receipt whose latest accepted change is newer than its present state."""
+    """The new state of each receipt whose latest accepted change is newer than its state."""
     accepted = judged.where(F.col("reason").isNull())
     latest = first_per_key(accepted, ["transaction_id"], [F.desc("change_id")])
     applied = states.select("transaction_id", F.col("change_id").alias("applied_id")).dropna()

@@ -70,7 +70,8 @@ def _stored_profiles(visits: DataFrame, data: RetailData, moment) -> DataFrame:
     """Profiles together with the visit totals and the date that they were computed from."""
     as_of = time_literal(moment)
     profiles = customers.for_every_customer(customers.segment_buyers(visits, data, as_of), data)
-    return profiles.select(*customers.PROFILE_COLUMNS, *customers.VISIT_TOTALS, as_of.alias("as_of"))
+    columns = [*customers.PROFILE_COLUMNS, *customers.VISIT_TOTALS]
+    return profiles.select(*columns, as_of.alias("as_of"))
 
 
 def refresh_profiles(data: RetailData, folder: str) -> Table:
@@ -94,7 +95,8 @@ def refresh_profiles(data: RetailData, folder: str) -> Table:
     moments = stored.select("as_of").union(data.receipt_changes.select("changed_at"))
     latest = moments.union(data.analysis_date).agg(F.max("as_of")).first()[0]
     profiles = _stored_profiles(untouched.select(*recounted.columns).union(recounted), data, latest)
-    table.replace(profiles.join(stored.select("customer_id", "old_segment", "old_store"), "customer_id"))
+    first_stored = stored.select("customer_id", "old_segment", "old_store")
+    table.replace(profiles.join(first_stored, "customer_id"))
     backlog.mark_applied()
     return table
 

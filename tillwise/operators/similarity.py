@@ -35,7 +35,8 @@ def _band_buckets(set_count: int, threshold: float, seed: int) -> Column:
     hashes_per_band = max(3, round(math.log10(max(set_count, 1))))
     band_match = min(threshold**hashes_per_band, 1 - MISS_CHANCE)
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - band_match))
-    salts = np.random.default_rng(seed).integers(2**64, size=(bands, hashes_per_band), dtype="uint64")
+    shape = (bands, hashes_per_band)
+    salts = np.random.default_rng(seed).integers(2**64, size=shape, dtype="uint64")
 
     def scramble(values: np.ndarray) -> np.ndarray:
         # The finaliser of the SplitMix64 generator.
@@ -100,7 +101,7 @@ def _similar_sets(distinct_sets: DataFrame, threshold: float, seed: int) -> Data
 
 
 def similar_customers(data: RetailData, min_skus: int, threshold: float, seed: int) -> DataFrame:
-    """Pairs of customers with ``min_skus`` products or more whose Jaccard index reaches ``threshold``."""
+    """Pairs of customers with at least ``min_skus`` products whose Jaccard index is high enough."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     sets = product_sets(purchases.grouped(purchases.customer_lines(data)))

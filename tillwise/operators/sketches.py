@@ -83,7 +83,8 @@ def sku_share_estimates(data: RetailData) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("group_receipts")
     )
     sku_receipts = F.hll_sketch_estimate("sketch")
-    return per_sku.select("sku_id", "group_id", sku_receipts.alias("sku_receipts")).join(per_group, "group_id").select(
+    estimates = per_sku.select("sku_id", "group_id", sku_receipts.alias("sku_receipts"))
+    return estimates.join(per_group, "group_id").select(
         "sku_id",
         "group_id",
         "sku_receipts",

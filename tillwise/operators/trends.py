@@ -33,7 +33,7 @@ def _visits_at_cutoffs(data: RetailData, months: int) -> DataFrame:
 
 
 def segment_moves(data: RetailData, months: int) -> DataFrame:
-    """How many customers went from each segment to each other at the last ``months`` month starts."""
+    """How many customers went from one segment to another at the last ``months`` month starts."""
     cutoff_date = F.add_months(month_start(data.analysis_time), F.col("cutoff") - months)
     visits = materialize(_visits_at_cutoffs(data, months))
     everyone = data.customers.count()

@@ -49,6 +49,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     """Merge pieces or whole trips that overlap or follow each other closely enough."""
     in_order = Window.partitionBy(*SHOPPER).orderBy("trip_start")
     busy_until = F.max("trip_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_pause", F.col("trip_start") > busy_until + F.lit(LONGEST_PAUSE))
+    after_pause = F.col("trip_start") > busy_until + F.lit(LONGEST_PAUSE)
+    marked = pieces.withColumn("after_pause", after_pause)
     numbered = marked.withColumn("pauses", F.count_if("after_pause").over(in_order))
     return _combine(numbered, F.col("pauses"))

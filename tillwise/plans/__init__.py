@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of this package's modules, by name."""
-    modules = [import_module(f"{__name__}.{entry.name}") for entry in pkgutil.iter_modules(__path__) if not entry.ispkg]
+    entries = [entry for entry in pkgutil.iter_modules(__path__) if not entry.ispkg]
+    modules = [import_module(f"{__name__}.{entry.name}") for entry in entries]
     return {
         name: member
         for module in modules

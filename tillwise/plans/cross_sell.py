@@ -31,12 +31,12 @@ def any_store_sku_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_store_sku_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every priced product that each customer has bought in their primary store, with its margin."""
+    """Every priced product that a customer has bought in their primary store, with its margin."""
     return cross_sell.primary_store_products(RetailData.read(spark, data_dir))
 
 
 def sku_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each candidate at a customer's primary store, the share of its group's receipts with it."""
+    """For each candidate at a primary store, the share of its group's receipts that hold it."""
     data = RetailData.read(spark, data_dir)
     return cross_sell.sku_shares(cross_sell.primary_store_products(data), data)
 
@@ -55,7 +55,7 @@ def cross_sell_primary_store(
 ) -> DataFrame:
     """Offers on products from regularly bought groups at the customer's primary store.
 
-    ``limits.groups`` counts pairs over the whole chain; ``cross_sell_best_sku`` counts per customer.
+    ``limits.groups`` counts pairs over the whole chain; in ``cross_sell_best_sku``, per customer.
     """
     data = RetailData.read(spark, data_dir)
     return cross_sell.primary_store_offers(data, groups.pair_metrics(data), limits)

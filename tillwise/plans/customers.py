@@ -53,7 +53,7 @@ def visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_frequency_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers ranked by days per visit: the top 10% Often, the top 35% Occasionally, else Rarely."""
+    """Customers ranked by days per visit: top 10% Often, top 35% Occasionally, the rest Rarely."""
     ranking = customers.frequency_ranking(RetailData.read(spark, data_dir))
     return ranking.select(*_FREQUENCY, "frequency_rank", "customer_frequency_segment")
 

@@ -21,7 +21,8 @@ def group_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_nonzero_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's smallest non-zero discount rate per group; a surcharge is negative."""
-    return groups.with_periods(_pair_totals(spark, data_dir)).select(*PAIR, "group_minimum_discount")
+    periods = groups.with_periods(_pair_totals(spark, data_dir))
+    return periods.select(*PAIR, "group_minimum_discount")
 
 
 def groups_report(

@@ -33,7 +33,9 @@ def refresh_purchase_history(
     return refresh.refresh_history(data, folder).read()
 
 
-def price_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def price_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write the price list and its revisions as periods of validity per store and product."""
     table = Table(spark, f"{output_dir or scratch_folder(spark)}/price_history")
     table.replace(prices.price_periods(RetailData.read(spark, data_dir)))

@@ -74,7 +74,7 @@ def load_dataset(
     delivery_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load delivered files into copies of the eight stored tables; a file loads whole or not at all.
+    """Load delivered files into copies of the eight stored tables, each whole or not at all.
 
     The files are those under ``delivery_dir``, or else those in ``import_records``. Returns one row
     per file; the table ``load_report`` adds the reasons, and ``quarantine`` the bad records.

@@ -32,7 +32,7 @@ def frequent_group_sets(
 def anchor_skus(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Products scored by PageRank in the network of joint purchases, as anchors for cross-selling."""
+    """Products scored by PageRank in the network of joint purchases, as cross-sell anchors."""
     lines = RetailData.read(spark, data_dir).receipt_lines
     joint = baskets.joint_counts(materialize(baskets.baskets_of(lines, "sku_id")))
     edges = baskets.both_ways(joint).toDF("node", "neighbour", "weight")
@@ -40,7 +40,7 @@ def anchor_skus(
 
 
 def households(spark: SparkSession, data_dir: str, *, most_holders: int = 10) -> DataFrame:
-    """Customers linked into households by shared emails and phones, with each one's average check."""
+    """Customers linked into households by shared emails and phones, with their average check."""
     return link_households(RetailData.read(spark, data_dir), most_holders)
 
 
@@ -49,7 +49,7 @@ def similar_customers(
 ) -> DataFrame:
     """Customers who buy nearly the same products: look-alikes, or duplicate accounts.
 
-    Every pair returned is exact. About one in fifty of those right at the threshold is missed, fewer
-    of the closer ones, and none with identical products.
+    Every pair returned is exact. About one in fifty of those right at the threshold is missed,
+    fewer of the closer ones, and none with identical products.
     """
     return similarity.similar_customers(RetailData.read(spark, data_dir), min_skus, threshold, seed)

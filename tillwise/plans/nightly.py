@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,11 @@ from tillwise.operators.cross_sell import ANY_STORE_LIMITS, PRIMARY_STORE_LIMITS
 from tillwise.operators.loading import Warehouse
 from tillwise.operators.offers import MULTIPLIER, PERIOD, REWARD_LIMITS, RewardLimits
 from tillwise.plans.loading import load_dataset
+from tillwise.session import once, side_by_side
 from tillwise.skew.keyed import stack
 from tillwise.sources.dataset import RetailData
-from tillwise.sources.scratch import materialize, scratch_folder
-from tillwise.sources.tables import Table
+from tillwise.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillwise.sources.tables import Table, one_row
 from tillwise.sources.views import publish
 
 
@@ -35,49 +35,60 @@ class RunSettings:
     any_store: CrossSellLimits = ANY_STORE_LIMITS
 
 
-@dataclass(frozen=True)
-class _Outputs:
-    """The run's reports, which share one pass over the lines and one set of pair measures."""
-
-    data: RetailData
-    settings: RunSettings
-
-    @cached_property
-    def history(self) -> DataFrame:
-        return materialize(purchases.receipt_history(self.data, priced=True))
-
-    @cached_property
-    def metrics(self) -> DataFrame:
-        margin = groups.period_margin(self.data, self.settings.margin_days)
-        return materialize(groups.pair_metrics(self.data, self.history, group_margin=margin))
-
-    def builders(self) -> dict[str, Callable[[], DataFrame]]:
-        data, settings = self.data, self.settings
-        terms = (settings.multiplier, settings.reward)
-        return {
-            "customer_profile": lambda: customers.customer_profiles(data),
-            "purchase_history": lambda: purchases.history_report(
-                purchases.with_idle_holders(self.history, data)
-            ),
-            "group_periods": lambda: groups.periods_from_history(self.history, data),
-            "groups_report": lambda: groups.report_columns(self.metrics, data),
-            "check_offer_period": lambda: offers.offer_list(
-                offers.whole_history_offers(data, self.metrics, *terms)
-            ),
-            "check_offer_recent": lambda: offers.offer_list(
-                offers.newest_history_offers(data, self.metrics, settings.recent_rows, *terms)
-            ),
-            "cross_sell_primary_store": lambda: cross_sell.primary_store_offers(
-                data, self.metrics, settings.primary_store
-            ),
-            "cross_sell_any_store": lambda: cross_sell.any_store_offers(
-                data, self.metrics, settings.any_store
-            ),
-        }
-
-
-def _run_tag(warehouse: Warehouse, segments: DataFrame, settings: RunSettings) -> str:
-    """Names what the outputs depend on. Loads only add rows, so sizes identify the tables' state."""
+USUAL_SETTINGS = RunSettings()
+
+
+def _outputs(data: RetailData, settings: RunSettings) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each output. They share one pass over the lines and one set of pair measures."""
+
+    @once
+    def history() -> DataFrame:
+        return materialize(purchases.receipt_history(data, priced=True))
+
+    @once
+    def metrics() -> DataFrame:
+        margin = groups.period_margin(data, settings.margin_days)
+        return materialize(groups.pair_metrics(data, history(), group_margin=margin))
+
+    terms = (settings.multiplier, settings.reward)
+    return {
+        "customer_profile": lambda: customers.customer_profiles(data),
+        "purchase_history": lambda: purchases.history_report(
+            purchases.with_idle_holders(history(), data)
+        ),
+        "group_periods": lambda: groups.periods_from_history(history(), data),
+        "groups_report": lambda: groups.report_columns(metrics(), data),
+        "check_offer_period": lambda: offers.offer_list(
+            offers.whole_history_offers(data, metrics(), *terms)
+        ),
+        "check_offer_recent": lambda: offers.offer_list(
+            offers.newest_history_offers(data, metrics(), settings.recent_rows, *terms)
+        ),
+        "cross_sell_primary_store": lambda: cross_sell.primary_store_offers(
+            data, metrics(), settings.primary_store
+        ),
+        "cross_sell_any_store": lambda: cross_sell.any_store_offers(
+            data, metrics(), settings.any_store
+        ),
+    }
+
+
+def _write_outputs(data: RetailData, settings: RunSettings, folder: str) -> dict[str, DataFrame]:
+    """Write the outputs that the folder lacks, and publish all of them."""
+    outputs = _outputs(data, settings)
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        table = Table(data.spark, f"{folder}/{name}")
+        if not table.current():
+            table.replace(outputs[name]())
+        return name, publish(table.read(), name)
+
+    with scratch_scope(data.spark):
+        return dict(side_by_side(data.spark, write, outputs))
+
+
+def _run_name(warehouse: Warehouse, segments: DataFrame, settings: RunSettings) -> str:
+    """Names what the outputs depend on. Loads only add rows, so sizes identify the tables."""
     sizes = sorted(loading.table_sizes(warehouse).collect())
     numbering = segments.agg(F.bit_xor(F.xxhash64(*segments.columns))).first()[0]
     return hashlib.sha256(repr((sizes, numbering, settings)).encode()).hexdigest()[:16]
@@ -110,29 +121,24 @@ def files_to_offers(
     *,
     delivery_dir: str | None = None,
     output_dir: str | None = None,
-    settings: RunSettings = RunSettings(),
+    settings: RunSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Load the delivered files, write four reports and four offer lists, and sum up each customer.
 
-    The outputs become SQL views under their own names. An output that was finished for the same data
-    and settings isn't made again, and the table ``completed_run`` is written only after all eight.
+    The outputs become SQL views under their own names. One that was finished for the same data and
+    settings isn't made again. The table ``completed_run`` names their folder, and is written only
+    after all eight.
     """
     offers.parse_period(settings.period)
     folder = output_dir or scratch_folder(spark)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    load_dataset(spark, data_dir, delivery_dir=delivery_dir, output_dir=warehouse.path)
+    with scratch_scope(spark):
+        load_dataset(spark, data_dir, delivery_dir=delivery_dir, output_dir=warehouse.path)
     segments = RetailData.read(spark, data_dir).segments
     data = RetailData(spark, warehouse.rows).replace(segments=segments)
 
-    tag = _run_tag(warehouse, segments, settings)
-    written = {}
-    for name, build in _Outputs(data, settings).builders().items():
-        table = Table(spark, f"{folder}/reports/{tag}/{name}")
-        if not table.current():
-            table.replace(build())
-        written[name] = publish(table.read(), name)
-    marker = spark.range(1, numPartitions=1).select(
-        F.lit(f"{folder}/reports/{tag}").alias("reports"), F.lit(repr(settings)).alias("settings")
-    )
+    reports = f"{folder}/reports/{_run_name(warehouse, segments, settings)}"
+    written = _write_outputs(data, settings, reports)
+    marker = one_row(spark, F.lit(reports), F.lit(repr(settings))).toDF("reports", "settings")
     Table(spark, f"{folder}/completed_run").replace(marker)
     return _customer_overview(written)

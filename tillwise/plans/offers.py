@@ -47,12 +47,17 @@ def _reported_targets(history: DataFrame, multiplier: float) -> DataFrame:
 
 
 def check_target_period(
-    spark: SparkSession, data_dir: str, *, period: str | None = PERIOD, multiplier: float = MULTIPLIER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: str | None = PERIOD,
+    multiplier: float = MULTIPLIER,
 ) -> DataFrame:
     """Every customer's spending target over their whole history; the period is only checked."""
     offers.parse_period(period)
     data = RetailData.read(spark, data_dir)
-    return customers.for_every_customer(_reported_targets(purchases.purchases(data), multiplier), data)
+    targets = _reported_targets(purchases.purchases(data), multiplier)
+    return customers.for_every_customer(targets, data)
 
 
 def check_target_recent(

@@ -14,7 +14,12 @@ from tillwise.sources.scratch import materialize, scratch_folder
 
 
 def customer_clusters(
-    spark: SparkSession, data_dir: str, *, count: int = 8, seed: int = 0, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 8,
+    seed: int = 0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Customer segments learned from check, frequency and churn, instead of cut at fixed limits."""
     measures = materialize(clusters.log_measures(RetailData.read(spark, data_dir)))
@@ -24,7 +29,7 @@ def customer_clusters(
 
 
 def churn_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Learn the chance of staying away 90 days, and test it against the churn rate on the last 90."""
+    """Learn the chance of staying away 90 days; test it against the churn rate on the last 90."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     cutoff = days_before(data.analysis_time, HORIZON_DAYS)
     churn.train(data, cutoff, folder)
@@ -36,13 +41,18 @@ def churn_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = N
     )
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Learn what each customer will spend in 90 days, and test it on the last 90."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     cutoff = days_before(data.analysis_time, HORIZON_DAYS)
     spend.train(data, cutoff, folder)
     return spend.score(data, cutoff, folder).select(
-        "customer_id", "previous_spend", F.col("next_spend").alias("actual_spend"), "predicted_spend"
+        "customer_id",
+        "previous_spend",
+        F.col("next_spend").alias("actual_spend"),
+        "predicted_spend",
     )
 
 
@@ -58,12 +68,18 @@ def group_repurchase_model(
 
 
 def sku_recommendations(
-    spark: SparkSession, data_dir: str, *, count: int = 10, seed: int = 0, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 10,
+    seed: int = 0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn which new products each customer is likely to buy, and test it on the last 90 days."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     time, as_of = F.col("transaction_datetime"), data.analysis_time
-    known = materialize(recommendations.purchase_sets(data, time <= days_before(as_of, HORIZON_DAYS)))
+    cutoff = days_before(as_of, HORIZON_DAYS)
+    known = materialize(recommendations.purchase_sets(data, time <= cutoff))
     later = recommendations.purchase_sets(data, in_days_up_to(time, as_of, HORIZON_DAYS))
     recommendations.train(known, folder, seed)
     bought_later = F.coalesce(F.array_contains("skus", F.col("sku_id")), F.lit(False))
@@ -83,7 +99,7 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_uplift_model(
     spark: SparkSession, data_dir: str, *, depth: float = 5, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn who spends more because of a discount, and for whom one of ``depth`` percent pays off."""
+    """Learn who spends more because of a discount, and for whom ``depth`` percent pays off."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     receipts = materialize(discounts.receipt_summaries(data))
     discounts.train_uplift(data, receipts, data.analysis_time, folder)

@@ -10,7 +10,7 @@ from tillwise.sources.dataset import RetailData
 
 
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered records that can't be split, lack a required value or hold one of the wrong type."""
+    """Delivered records that can't be split, lack a required value or hold an unreadable one."""
     return records.value_faults(RetailData.read(spark, data_dir).import_records)
 
 

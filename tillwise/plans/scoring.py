@@ -17,7 +17,7 @@ def score_clusters(spark: SparkSession, data_dir: str, *, model_dir: str) -> Dat
 
 
 def score_churn(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Each customer's chance of staying away for 90 days, by the model that ``churn_model`` saved."""
+    """The chance of staying away for 90 days, by the model that ``churn_model`` saved."""
     data = RetailData.read(spark, data_dir)
     return churn.score(data, data.analysis_time, model_dir).select("customer_id", "churn_score")
 
@@ -39,5 +39,6 @@ def score_products(
 ) -> DataFrame:
     """Each customer's likeliest new products, by the model that ``sku_recommendations`` saved."""
     data = RetailData.read(spark, data_dir)
-    bought = recommendations.purchase_sets(data, F.col("transaction_datetime") <= data.analysis_time)
+    so_far = F.col("transaction_datetime") <= data.analysis_time
+    bought = recommendations.purchase_sets(data, so_far)
     return recommendations.recommend(bought, model_dir, count)

@@ -1,9 +1,9 @@
 """What the jobs return, stated as plain DuckDB SQL over tables of the same names.
 
 These statements use the obvious forms (global ranks, range joins, self joins) that the jobs avoid,
-so they document the results and test the distributed versions. A file named after a job defines that
-job at its default parameters; the others are shared steps. A ``-- uses:`` line names the files that
-a statement reads from.
+so they document the results and test the distributed versions. A file named after a job defines
+that job at its default parameters; the others are shared steps. A ``-- uses:`` line names the files
+that a statement reads from.
 """
 
 from __future__ import annotations

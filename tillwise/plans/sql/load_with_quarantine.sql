@@ -22,7 +22,9 @@ WITH sound AS (
     UNION
     SELECT ids[1]
     FROM sound
-    WHERE target_table = 'receipts' AND ids[2] IN (FROM known_cards) AND ids[5] IN (FROM known_stores)
+    WHERE target_table = 'receipts'
+        AND ids[2] IN (FROM known_cards)
+        AND ids[5] IN (FROM known_stores)
 )
 SELECT record_id, target_table, CASE
     WHEN fault IS NOT NULL THEN fault

@@ -1,7 +1,8 @@
 -- uses: owned_receipts
 WITH cutoffs AS (
-    SELECT customer_id, unnest(generate_series(latest - INTERVAL 12 MONTH, latest, INTERVAL 1 MONTH))
-        AS cutoff
+    SELECT
+        customer_id,
+        unnest(generate_series(latest - INTERVAL 12 MONTH, latest, INTERVAL 1 MONTH)) AS cutoff
     FROM (
         SELECT *, (SELECT date_trunc('month', max(analysis_formation)) FROM analysis_date) AS latest
         FROM customers

@@ -4,7 +4,8 @@ SELECT
     *,
     if(regexp_full_match(bare, '[+-]?[0-9]+'), try_cast(bare AS BIGINT), NULL) AS id_value,
     if(regexp_full_match(bare, '[+-]?[0-9]+(\.[0-9]+)?'), try_cast(
-        try_cast(regexp_extract(bare, '[^.]*(\.[0-9]{1,14})?') AS DECIMAL(38, 14)) AS DECIMAL(19, 13)
+        try_cast(regexp_extract(bare, '[^.]*(\.[0-9]{1,14})?') AS DECIMAL(38, 14))
+        AS DECIMAL(19, 13)
     ), NULL) AS amount_value,
     if(
         regexp_full_match(iso, '\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')

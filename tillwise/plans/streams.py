@@ -23,7 +23,7 @@ def stream_import_receipts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in delivered receipt records, setting bad ones aside and keeping each new receipt once."""
+    """Take in delivered receipt records, set bad ones aside and keep each new receipt once."""
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     feed = table_feed(spark, data_dir, "import_records", files_per_batch)
     return intake.new_receipts(feed, data, folder).catch_up()
@@ -49,7 +49,7 @@ def stream_store_daily_takings(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each store's daily receipts, takings and average check, despite repeats and late rows."""
+    """Keep each store's daily receipts, takings and average check, despite repeats and delays."""
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     feed = table_feed(spark, data_dir, "receipt_changes", files_per_batch)
     return takings.store_days(feed, data, folder).catch_up()
@@ -101,7 +101,7 @@ def stream_purchase_history(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Build the purchase history from receipts and lines that arrive separately, in either order."""
+    """Build the purchase history from receipts and lines that arrive apart, in either order."""
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     receipts = table_feed(spark, data_dir, "receipts", files_per_batch)
     lines = table_feed(spark, data_dir, "receipt_lines", files_per_batch)

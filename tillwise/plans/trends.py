@@ -21,7 +21,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Takings, discounts, margin and distinct shoppers by month, store and group, with subtotals."""
+    """Takings, discounts, margin and shoppers by month, store and group, with subtotals."""
     return trends.margin_levels(RetailData.read(spark, data_dir))
 
 

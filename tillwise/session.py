@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,3 +58,14 @@ def side_by_side(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a result among actions that run side by side: the first to need it computes it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

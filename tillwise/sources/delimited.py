@@ -31,7 +31,9 @@ def _numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*") ->
     Spark cuts large files into blocks and reads them in parallel. Lines are numbered inside their
     block, and shifted by a running count over the list of blocks.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    text = spark.read.text(
+        path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
+    )
     lines = materialize(
         text.select(
             F.col("_metadata.file_modification_time").cast(TIME).alias("arrived_at"),
@@ -109,7 +111,9 @@ def _broken_records(lines: DataFrame, delimiters: Sequence[str]) -> DataFrame:
     )
 
 
-def _as_records(lines: DataFrame, specs: Sequence[TableSpec], delimiters: Sequence[str]):
+def _as_records(
+    lines: DataFrame, specs: Sequence[TableSpec], delimiters: Sequence[str]
+) -> DataFrame:
     """Lines as records. Only tables with a text column can have records of several lines."""
     with_text = [spec.name for spec in specs if TEXT in spec.columns.values()]
     if with_text:

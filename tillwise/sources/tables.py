@@ -1,9 +1,9 @@
 """Output tables that a stopped job never leaves half written.
 
 A table is a folder of numbered Parquet folders. Each is either a ``full`` copy or a ``part`` that
-adds to the ones before it, and counts only once Spark has put its ``_SUCCESS`` marker in it. Nothing
-is renamed, overwritten or deleted, so readers see the old table or the new one on any storage. A
-table has one writer at a time.
+adds to the ones before it, and counts only once Spark has put its ``_SUCCESS`` marker in it.
+Nothing is renamed, overwritten or deleted, so readers see the old table or the new one on any
+storage. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -28,7 +28,14 @@ _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{PART})(?:-(.+))?")
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
+def one_row(spark: SparkSession, *values: Column) -> DataFrame:
+    """Constants as a frame, for small tables such as a model's weights."""
+    return spark.range(1, numPartitions=1).select(*values)
+
+
 class Version(NamedTuple):
+    """One numbered subfolder."""
+
     number: int
     kind: str
     tag: str | None
@@ -142,6 +149,7 @@ class Table(VersionedFolder):
             gone = instead_of.select(*self.key).subtract(rows.select(*self.key))
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
         version = self.next_version(PART, tag)
-        changes.withColumn("_version", F.lit(version.number).cast("long")).write.parquet(version.path)
+        changes = changes.withColumn("_version", F.lit(version.number).cast("long"))
+        changes.write.parquet(version.path)
         if len(self.current()) > MAX_PARTS:
             self.replace(self.read())

@@ -44,7 +44,8 @@ def purchase_history(
         lines = waiting_lines.read().union(arrived(RECEIPT_LINES))
         known = data.replace(receipts=receipts, receipt_lines=lines)
         # Each write reads only tables that are written no earlier, so a batch can resume midway.
-        accumulate(history, purchases.purchases(known, priced=True).select(*schema.names), merge, tag)
+        matched = purchases.purchases(known, priced=True).select(*schema.names)
+        accumulate(history, matched, merge, tag)
         waiting_lines.replace(lines.join(receipts, "transaction_id", "left_anti"), tag)
         seen_receipts.append(arrived(RECEIPTS), tag)
 

@@ -34,7 +34,8 @@ def new_receipts(record_feed: DataFrame, data: RetailData, folder: str) -> Strea
         judged = materialize(checked.withColumn("verdict", verdict))
         refused = judged.where(F.col("verdict").isNotNull())
         quarantine.append(refused.select(*records.RECORD_COLUMNS, "verdict", "faults"), tag)
-        earliest = first_per_key(judged.where(F.col("verdict").isNull()), RECEIPTS.key, ["record_id"])
+        sound = judged.where(F.col("verdict").isNull())
+        earliest = first_per_key(sound, RECEIPTS.key, ["record_id"])
         held = kept.read().select("transaction_id", F.col("record_id").alias("held_id"))
         winners = earliest.join(held, "transaction_id", "left").where(
             "held_id IS NULL OR record_id < held_id"

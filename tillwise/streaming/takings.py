@@ -42,7 +42,8 @@ def _average_check() -> Column:
 def store_days(change_feed: DataFrame, data: RetailData, folder: str) -> StreamJob:
     """Keep each known store's receipts, takings and average check per calendar day."""
     key = ["transaction_store_id", "sale_date"]
-    days = _sales(change_feed).groupBy(*key).agg(*_count_and_takings()).select("*", _average_check())
+    totals = _sales(change_feed).groupBy(*key).agg(*_count_and_takings())
+    days = totals.select("*", _average_check())
     table = Table(data.spark, f"{folder}/daily_takings", days.schema, key)
     stores = data.store_prices.select("transaction_store_id").distinct()
 

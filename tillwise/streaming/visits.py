@@ -85,8 +85,8 @@ def offer_hits(
     open_offers = Table(data.spark, f"{folder}/offers")
     if not open_offers.current():
         made = offers.whole_history_offers(data, groups.pair_metrics(data), multiplier, limits)
-        terms = ["required_check_measure", "offer_discount_depth", data.analysis_time.alias("made_at")]
-        open_offers.replace(made.select(*purchases.PAIR, *terms))
+        terms = made.select(*purchases.PAIR, "required_check_measure", "offer_discount_depth")
+        open_offers.replace(terms.withColumn("made_at", data.analysis_time))
     hits = Table(data.spark, f"{folder}/offer_hits", StructType.fromDDL(_HITS))
     lines = data.receipt_lines.join(data.skus, "sku_id")
 
