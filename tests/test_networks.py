@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_same, expected, rows_of, run_sql, sample_dir, write_tables
 from tillwise import RetailData
-from tillwise.operators import baskets, similarity
+from tillwise.operators import baskets, group_sets, similarity
 from tillwise.plans import networks
 from tillwise.plans.sql import plain_sql
 
@@ -23,6 +23,12 @@ def test_joint_counts_in_narrow_strips_and_small_steps(spark, awkward_dir, monke
     assert_same(counts, expected(awkward_dir, "product_pairs"))
 
 
+def test_group_sets_counted_in_several_passes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(group_sets, "CANDIDATES_PER_PASS", 14)
+    found = networks.frequent_group_sets(spark, awkward_dir)
+    assert_same(found, expected(awkward_dir, "frequent_group_sets"))
+
+
 def assert_page_rank(spark, data_dir):
     edges = np.array(rows_of(expected(data_dir, "product_pairs")))
     skus, ends = np.unique(edges[:, :2], return_inverse=True)

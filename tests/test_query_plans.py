@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir, settings
+from tests.support import assert_same, sample_dir, settings
 from tillwise import RetailData
 from tillwise.operators import customers, purchases
 from tillwise.plans import all_jobs
+from tillwise.sources.catalog import with_bucketed_lines
 from tillwise.sources.scratch import materialize
 
 # Makes Spark plan and split the small sample data as it would large data.
@@ -80,3 +81,12 @@ def test_joins_on_hot_keys_are_split(spark, build, hot_joins):
         plan = executed_plan(build(data))
     for key in hot_joins:
         assert re.search(rf"Join\(skew=true\) \[{key}#", plan), key
+
+
+def test_bucketed_lines_are_not_shuffled(spark, awkward_dir):
+    data = RetailData.read(spark, awkward_dir)
+    bucketed = with_bucketed_lines(data, "bucketed_lines", buckets=8)
+    plain, colocated = (purchases.purchases(each) for each in (data, bucketed))
+    assert executed_plan(plain).count("Exchange hashpartitioning") == 2
+    assert executed_plan(colocated).count("Exchange hashpartitioning") == 1
+    assert_same(colocated, plain)

@@ -80,6 +80,12 @@ def typed_value(text: Column, kind: DataType) -> Column:
 
 def as_text(value: Column, kind: DataType) -> Column:
     """Write a value so that :func:`typed_value` reads it back: no exponents, no lost places."""
-    if kind == AMOUNT:
-        return F.call_function("format_number", value, F.lit("0." + "0" * AMOUNT.scale))
-    return value.cast("string")
+    if kind != AMOUNT:
+        return value.cast("string")
+    # A cast may write amounts near 0 with an exponent; formatting doesn't, but is much slower.
+    zero = "0." + "0" * AMOUNT.scale
+    return (
+        F.when(F.abs(value) >= 1, value.cast("string"))
+        .when(value == 0, zero)
+        .otherwise(F.call_function("format_number", value, F.lit(zero)))
+    )

@@ -58,11 +58,10 @@ def quotient_key(numerator: Column, count: Column, places: int = AMOUNT.scale) -
     It holds the quotient in ``units`` of the numerator's last decimal place, then the remaining
     fraction of a unit. Equal quotients get equal keys however different their counts are.
     """
-    units = (numerator * 10**places).cast("decimal(38,0)")
-    return F.struct(
-        F.call_function("div", units, count).alias("units"),
-        ratio(units % count, count).alias("fraction"),
-    )
+    scaled = (numerator * 10**places).cast("decimal(32,0)")
+    units = (scaled / count).cast("long")
+    remainder = scaled - units.cast("decimal(19,0)") * count
+    return F.struct(units.alias("units"), ratio(remainder, count).alias("fraction"))
 
 
 def ceil_quotient(numerator: Column, denominator: Column) -> Column:

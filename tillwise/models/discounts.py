@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +76,19 @@ def _habit_features() -> Features:
     return {"discount_share": F.col("discount_share"), "typical_check": F.log1p("typical_check")}
 
 
-def _effect_features() -> Features:
-    """What the effect may depend on, each alone and in proportion to the use of discounts."""
-    activity = activity_features()
-    traits = {
-        "constant": F.lit(1.0),
-        "typical_check": F.log1p("typical_check"),
-        "visits_expected": activity["visits_expected"],
-        "visits_missed": activity["visits_missed"],
-    }
+def _traits() -> Features:
+    """What the effect of a discount may depend on, besides the customer's use of discounts."""
+    known = {**activity_features(), **_habit_features()}
+    return {name: known[name] for name in ("typical_check", "visits_expected", "visits_missed")}
+
+
+def _effect_features(means: Mapping[str, float]) -> Features:
+    """Each trait's distance from its mean, alone and in proportion to the use of discounts.
+
+    Measured from its mean, a trait that didn't vary in training can't pick up a weight.
+    """
+    traits = {name: F.round(value - means[name], 9) for name, value in _traits().items()}
+    traits["constant"] = F.lit(1.0)
     share = F.col("discount_share")
     return traits | {f"{name}_by_discount_share": value * share for name, value in traits.items()}
 
@@ -119,9 +125,12 @@ def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_di
     surprise = treated - fit_logistic(examples, controls, treated).probability(controls)
     unexplained = outcome - fit_least_squares(examples, controls, outcome).value(controls)
     remainders = examples.withColumns({"surprise": surprise, "unexplained": unexplained})
-    interactions = {name: value * F.col("surprise") for name, value in _effect_features().items()}
-    effect = fit_least_squares(remainders, interactions, F.col("unexplained"), intercept=False)
-    effect.save(data.spark, f"{model_dir}/uplift")
+    averages = [money.or_zero(F.avg(value)).alias(name) for name, value in _traits().items()]
+    means = examples.agg(*averages).first().asDict()
+    terms = {name: value * F.col("surprise") for name, value in _effect_features(means).items()}
+    effect = fit_least_squares(remainders, terms, F.col("unexplained"), intercept=False)
+    mean_entries = {f"mean_{name}": mean for name, mean in means.items()}
+    LinearModel({**effect.weights, **mean_entries}).save(data.spark, f"{model_dir}/uplift")
 
 
 def score_uplift(
@@ -132,7 +141,9 @@ def score_uplift(
     An offer is worth making if the margin on the extra spending exceeds ``depth`` percent of one of
     the customer's typical receipts.
     """
-    effect = LinearModel.load(data.spark, f"{model_dir}/uplift").value(_effect_features())
+    model = LinearModel.load(data.spark, f"{model_dir}/uplift")
+    means = {name: model.weights[f"mean_{name}"] for name in _traits()}
+    effect = model.value(_effect_features(means))
     scored = _profiles(data, receipts, cutoff).withColumn("uplift_score", effect)
     extra_spend = F.expm1("uplift_score") * F.col("spend_scale")
     margin_rate = F.least(F.greatest("margin_rate", F.lit(0.0)), F.lit(1.0))

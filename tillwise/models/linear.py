@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,28 +44,42 @@ class LinearModel:
         return cls(dict(Table(spark, path).read().collect()))
 
 
-def _examples(rows: DataFrame, features: Features, label: Column, weight: Column) -> DataFrame:
-    values = F.array(*features.values()).cast("array<double>")
-    stored = materialize(
-        rows.select(values.alias("x"), label.cast("double").alias("label"), weight.alias("weight"))
+def _fit(
+    estimator: Estimator,
+    rows: DataFrame,
+    features: Features,
+    label: Column,
+    weight: Column,
+    constant: Callable[[float, int], float],
+) -> LinearModel:
+    """Fit to the features that vary, as constant ones derail MLlib's normal-equation solver.
+
+    If none varies, or the label doesn't, the model is ``constant`` of the label's sum and count.
+    """
+    columns = {**features, "label": label, "weight": weight}
+    examples = materialize(
+        rows.select(*[column.cast("double").alias(name) for name, column in columns.items()])
     )
-    return stored.withColumn("features", array_to_vector("x"))
+    varies = [(F.min(name) < F.max(name)).alias(name) for name in columns]
+    totals = [F.sum("label").alias("total"), F.count("*").alias("size")]
+    summary = examples.agg(*varies, *totals).first()
+    names = [name for name in features if summary[name]]
+    if not (names and summary["label"]):
+        return LinearModel({INTERCEPT: constant(summary["total"] or 0.0, summary["size"])})
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*names))))
+    weights = zip(names, fitted.coefficients.toArray().tolist())
+    return LinearModel({INTERCEPT: fitted.intercept, **dict(weights)})
 
 
-def _weights_of(fitted, features: Features) -> LinearModel:
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return LinearModel({INTERCEPT: fitted.intercept, **weights})
+def fit_logistic(rows: DataFrame, features: Features, outcome: Column) -> LinearModel:
+    """Logistic regression, or the outcome's smoothed frequency if there is nothing to learn."""
 
+    def log_odds(hits: float, size: int) -> float:
+        return math.log((hits + 1) / (size - hits + 1))
 
-def fit_logistic(rows: DataFrame, features: Features, outcome: Column) -> LinearModel:
-    """Logistic regression; without both outcomes to learn from, just their smoothed frequency."""
-    examples = _examples(rows, features, outcome, F.lit(1.0))
-    yes, no = examples.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
-    if not (yes and no):
-        return LinearModel({INTERCEPT: math.log((yes + 1) / (no + 1))})
     # Newton steps need far fewer passes than gradient steps, and don't amplify rounding errors.
     estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
-    return _weights_of(estimator.fit(examples), features)
+    return _fit(estimator, rows, features, outcome, F.lit(1), log_odds)
 
 
 def fit_least_squares(
@@ -72,15 +87,15 @@ def fit_least_squares(
     features: Features,
     target: Column,
     *,
-    weight: Column | None = None,
+    weight: Column | float = 1,
     intercept: bool = True,
 ) -> LinearModel:
-    """Weighted least squares in one pass; without a varying target, just its value."""
-    examples = _examples(rows, features, target, F.lit(1.0) if weight is None else weight)
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return LinearModel({INTERCEPT: lowest or 0.0})
+    """Weighted least squares in one pass, or the mean if there is nothing to learn."""
+
+    def mean(total: float, size: int) -> float:
+        return total / size if intercept and size else 0.0
+
     estimator = LinearRegression(
         regParam=RIDGE, weightCol="weight", fitIntercept=intercept, solver="normal"
     )
-    return _weights_of(estimator.fit(examples), features)
+    return _fit(estimator, rows, features, target, F.lit(weight), mean)

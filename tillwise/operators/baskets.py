@@ -1,4 +1,4 @@
-"""What is bought together: product pairs, companions and sets of product groups."""
+"""What is bought together: joint counts of products, their companions and frequent pairs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
@@ -119,21 +118,3 @@ def frequent_pairs(data: RetailData, min_support: float) -> DataFrame:
     pruned = baskets.select(F.expr(f"filter(items, sku -> sku IN ({listed}))").alias("items"))
     pairs = joint_counts(pruned).where(F.col("joint_baskets") >= needed)
     return pairs.withColumn("total_baskets", F.lit(total).cast("long"))
-
-
-def frequent_group_sets(data: RetailData, min_support: float) -> DataFrame:
-    """Sets of two or more product groups that share at least ``min_support`` of all receipts."""
-    baskets = materialize(baskets_of(data.receipt_lines.join(data.skus, "sku_id"), "group_id"))
-    total = baskets.count()
-    # FP-growth rounds its threshold in floating point, so ask for a little more and cut exactly.
-    miner = FPGrowth(
-        minSupport=min_support * (1 - 1e-9), numPartitions=shuffle_partitions(data.spark)
-    )
-    sets = miner.fit(baskets).freqItemsets
-    frequent = F.col("freq") >= money.exact(min_support) * total
-    return sets.where(frequent & (F.size("items") > 1)).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("group_ids"),
-        F.size("items").cast("long").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
-    )

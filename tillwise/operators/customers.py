@@ -172,7 +172,7 @@ def with_rank_labels(visits: DataFrame, snapshot: str, customer_count: int) -> D
         "check": _check_key(),
         "frequency": F.when(F.col("last_visit").isNotNull(), _frequency_key()),
     }
-    keyed = visits.withColumns(keys)
+    keyed = materialize(visits.withColumns(keys))
     rankings = keyed.unpivot(snapshot, list(keys), "measure", "key").dropna()
     population = F.when(F.col("measure") == "check", F.count("*")).otherwise(customer_count)
     places = [F.call_function("div", population * percent, F.lit(100)) for percent in RANK_PERCENTS]
@@ -217,7 +217,7 @@ def with_segment_number(labelled: DataFrame, data: RetailData) -> DataFrame:
 
 def segment_buyers(visits: DataFrame, data: RetailData, as_of: Column) -> DataFrame:
     """Add every measure, label and the segment number to the :func:`visit_totals` of all buyers."""
-    visits = materialize(visits.withColumn("snapshot", F.lit(0)))
+    visits = visits.withColumn("snapshot", F.lit(0))
     labelled = with_rank_labels(visits, "snapshot", data.customers.count()).drop("snapshot")
     return with_segment_number(with_churn(with_habits(labelled), as_of), data)
 

@@ -13,6 +13,7 @@ from tillwise.schema import TIME
 from tillwise.skew.keyed import stack
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import one_row
 
 
 def _visits_at_cutoffs(data: RetailData, months: int) -> DataFrame:
@@ -35,33 +36,26 @@ def _visits_at_cutoffs(data: RetailData, months: int) -> DataFrame:
 def segment_moves(data: RetailData, months: int) -> DataFrame:
     """How many customers went from one segment to another at the last ``months`` month starts."""
     cutoff_date = F.add_months(month_start(data.analysis_time), F.col("cutoff") - months)
-    visits = materialize(_visits_at_cutoffs(data, months))
     everyone = data.customers.count()
-    buyers = visits.groupBy("cutoff").agg(F.count("*").alias("buyers"))
-
-    labelled = customers.with_rank_labels(visits, "cutoff", everyone)
+    labelled = customers.with_rank_labels(_visits_at_cutoffs(data, months), "cutoff", everyone)
     labelled = customers.with_churn(labelled, cutoff_date.cast(TIME))
-    by_month = Window.partitionBy("customer_id").orderBy("cutoff")
-    moves = (
+    previous = F.lag("customer_segment").over(Window.partitionBy("customer_id").orderBy("cutoff"))
+    buyers_moves = materialize(
         customers.with_segment_number(labelled, data)
-        .withColumn("previous_segment", F.lag("customer_segment").over(by_month))
-        .select("cutoff", "previous_segment", "customer_segment", F.lit(1).alias("customers"))
-    )
-    yet_to_buy = (
-        data.spark.range(months + 1, numPartitions=1)
-        .select(F.col("id").cast("int").alias("cutoff"))
-        .join(F.broadcast(buyers), "cutoff", "left")
-        .select("cutoff", (everyone - money.or_zero(F.col("buyers"))).alias("customers"))
+        .withColumn("previous_segment", previous)
+        .groupBy("cutoff", "previous_segment", F.col("customer_segment").alias("current_segment"))
+        .count()
     )
+    # Those who have yet to buy stay without a segment: everyone, less the buyers.
+    cutoffs = F.explode(F.sequence(F.lit(0), F.lit(months))).alias("cutoff")
+    all_customers = one_row(data.spark, cutoffs, F.lit(everyone).alias("count"))
+    less_buyers = buyers_moves.select("cutoff", (-F.col("count")).alias("count"))
     return (
-        stack([moves, yet_to_buy])
-        .where((F.col("cutoff") > 0) & (F.col("customers") > 0))
-        .groupBy(
-            cutoff_date.alias("month_start"),
-            "previous_segment",
-            F.col("customer_segment").alias("current_segment"),
-        )
-        .agg(F.sum("customers").alias("customer_count"))
+        stack([buyers_moves, all_customers, less_buyers])
+        .where(F.col("cutoff") > 0)
+        .groupBy(cutoff_date.alias("month_start"), "previous_segment", "current_segment")
+        .agg(F.sum("count").alias("customer_count"))
+        .where(F.col("customer_count") > 0)
     )
 
 

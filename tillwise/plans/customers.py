@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customers, refresh
 from tillwise.operators.purchases import customer_receipts
+from tillwise.sources.catalog import publish
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import scratch_folder
-from tillwise.sources.views import publish
 
 _CHECK = ["customer_id", "customer_average_check"]
 _FREQUENCY = ["customer_id", "customer_frequency"]

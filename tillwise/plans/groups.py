@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import groups, purchases
 from tillwise.operators.purchases import PAIR, grouped
+from tillwise.sources.catalog import publish
 from tillwise.sources.dataset import RetailData
-from tillwise.sources.views import publish
 
 
 def _pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import prices, purchases, refresh
+from tillwise.sources.catalog import publish
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import Table
-from tillwise.sources.views import publish
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:

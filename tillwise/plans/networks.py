@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, graphs, similarity
+from tillwise.operators import baskets, graphs, group_sets, similarity
 from tillwise.operators.households import link_households
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
@@ -26,7 +26,7 @@ def frequent_group_sets(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.01
 ) -> DataFrame:
     """All combinations of product groups that often share a receipt, for bundle offers."""
-    return baskets.frequent_group_sets(RetailData.read(spark, data_dir), min_support)
+    return group_sets.frequent_group_sets(RetailData.read(spark, data_dir), min_support)
 
 
 def anchor_skus(

@@ -16,10 +16,10 @@ from tillwise.operators.offers import MULTIPLIER, PERIOD, REWARD_LIMITS, RewardL
 from tillwise.plans.loading import load_dataset
 from tillwise.session import once, side_by_side
 from tillwise.skew.keyed import stack
+from tillwise.sources.catalog import publish
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwise.sources.tables import Table, one_row
-from tillwise.sources.views import publish
 
 
 @dataclass(frozen=True)
