@@ -18,8 +18,9 @@ from tillwise.sources.tables import Table, one_row
 Features = Mapping[str, Column]
 
 INTERCEPT = "intercept"
-# A light ridge penalty keeps the fit unique when features are collinear or outcomes separable.
-RIDGE = 1e-3
+# Ridge penalties: one keeps separable outcomes finite, the other only makes collinear fits unique.
+LOGISTIC_RIDGE = 1e-3
+LEAST_SQUARES_RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def fit_logistic(rows: DataFrame, features: Features, outcome: Column) -> Linear
         return math.log((hits + 1) / (size - hits + 1))
 
     # Newton steps need far fewer passes than gradient steps, and don't amplify rounding errors.
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=LOGISTIC_RIDGE, tol=1e-3)
     return _fit(estimator, rows, features, outcome, F.lit(1), log_odds)
 
 
@@ -96,6 +97,6 @@ def fit_least_squares(
         return total / size if intercept and size else 0.0
 
     estimator = LinearRegression(
-        regParam=RIDGE, weightCol="weight", fitIntercept=intercept, solver="normal"
+        regParam=LEAST_SQUARES_RIDGE, weightCol="weight", fitIntercept=intercept, solver="normal"
     )
     return _fit(estimator, rows, features, target, F.lit(weight), mean)

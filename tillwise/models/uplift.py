@@ -1,4 +1,10 @@
-"""What discounts do: to the quantity on a line, and to a customer's later spending."""
+"""Which customers spend more because of a discount.
+
+Customers whose first receipt of an exposure period had a discount are compared with those whose
+didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that receipt
+explain is taken out of both the discount and the later spending, and the effect is fitted to the
+remainders. Without an experiment, it can't rule out causes that were never recorded.
+"""
 
 from __future__ import annotations
 
@@ -18,29 +24,10 @@ from tillwise.sources.scratch import materialize
 
 # A customer is exposed by their first receipt in this many days; the rest of the horizon follows.
 EXPOSURE_DAYS = 30
-
-
-def quantity_response(data: RetailData) -> DataFrame:
-    """Per group, the least-squares line of log quantity on discount rate.
-
-    ``quantity_factor`` is the fitted multiplier of quantity for ten more points of discount.
-    """
-    discount = F.col("sku_discount")
-    lines = data.receipt_lines.where(
-        (F.col("sku_amount") > 0) & (F.col("sku_summ") > 0) & discount.between(0, F.col("sku_summ"))
-    )
-    # Dividing as decimals gives equal rates equal doubles, so a constant rate is seen as one.
-    rate = F.when(discount == 0, 0.0).otherwise(money.discount_rate().cast("double"))
-    points = lines.join(data.skus, "sku_id").select(
-        "group_id", rate.alias("x"), F.ln("sku_amount").alias("y")
-    )
-    varies = F.min("x") < F.max("x")
-    fitted = points.groupBy("group_id").agg(
-        F.count("*").alias("line_count"),
-        F.when(varies, F.regr_intercept("y", "x")).alias("intercept"),
-        F.when(varies, F.regr_slope("y", "x")).alias("slope"),
-    )
-    return fitted.withColumn("quantity_factor", F.exp(F.col("slope") / 10))
+# An offer must still pay off if its effect is this many standard errors below the estimate.
+CAUTION = 1.645
+# The effect is fitted apart for customers who rarely, sometimes and mostly buy on discount.
+HABITS = range(3)
 
 
 def receipt_summaries(data: RetailData) -> DataFrame:
@@ -82,25 +69,27 @@ def _traits() -> Features:
     return {name: known[name] for name in ("typical_check", "visits_expected", "visits_missed")}
 
 
+def _has_habit(habit: int) -> Column:
+    """1 for customers whose share of discounted lines falls into this band, otherwise 0."""
+    band = F.least(F.floor(F.col("discount_share") * len(HABITS)), F.lit(HABITS[-1]))
+    return (band == habit).cast("double")
+
+
 def _effect_features(means: Mapping[str, float]) -> Features:
-    """Each trait's distance from its mean, alone and in proportion to the use of discounts.
+    """For each habit, a constant and every trait's distance from its mean.
 
     Measured from its mean, a trait that didn't vary in training can't pick up a weight.
     """
-    traits = {name: F.round(value - means[name], 9) for name, value in _traits().items()}
-    traits["constant"] = F.lit(1.0)
-    share = F.col("discount_share")
-    return traits | {f"{name}_by_discount_share": value * share for name, value in traits.items()}
+    traits = {name: F.round(value - means[f"mean_{name}"], 9) for name, value in _traits().items()}
+    return {
+        f"{name}_{habit}": _has_habit(habit) * value
+        for habit in HABITS
+        for name, value in {"constant": 1, **traits}.items()
+    }
 
 
-def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str) -> None:
-    """Learn how a discount changes later spending, from the horizon before ``cutoff``.
-
-    Customers whose first receipt of the exposure period had a discount are compared with those
-    whose didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that
-    receipt explain is taken out of both the discount and the later spending, and the effect is
-    fitted to the remainders. Without an experiment, it can't rule out unrecorded causes.
-    """
+def _examples(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFrame:
+    """Customers exposed in the horizon before ``cutoff``, with that receipt and what followed."""
     start = days_before(cutoff, HORIZON_DAYS)
     exposure_end = days_before(start, -EXPOSURE_DAYS)
     time = F.col("transaction_datetime")
@@ -114,43 +103,57 @@ def train_uplift(data: RetailData, receipts: DataFrame, cutoff: Column, model_di
         .groupBy("customer_id")
         .agg(money.total("paid").cast("double").alias("later_spend"))
     )
-    examples = materialize(
-        _profiles(data, receipts, start)
-        .join(exposures, "customer_id")
-        .join(later, "customer_id", "left")
-    )
+    profiles = _profiles(data, receipts, start)
+    return profiles.join(exposures, "customer_id").join(later, "customer_id", "left")
+
+
+def train(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str) -> None:
+    """Learn the effect from the horizon before ``cutoff``, and save it with standard errors."""
+    examples = materialize(_examples(data, receipts, cutoff))
     treated = (F.col("discounted_lines") > 0).cast("double")
     outcome = F.log1p(F.greatest("later_spend", F.lit(0.0)) / F.col("spend_scale"))
     controls = {**activity_features(), **_habit_features(), "exposure_lines": F.log("lines")}
     surprise = treated - fit_logistic(examples, controls, treated).probability(controls)
     unexplained = outcome - fit_least_squares(examples, controls, outcome).value(controls)
     remainders = examples.withColumns({"surprise": surprise, "unexplained": unexplained})
-    averages = [money.or_zero(F.avg(value)).alias(name) for name, value in _traits().items()]
-    means = examples.agg(*averages).first().asDict()
-    terms = {name: value * F.col("surprise") for name, value in _effect_features(means).items()}
+
+    variance = F.var_pop("unexplained") * (len(_traits()) + 1)
+    statistics = {f"mean_{name}": F.avg(value) for name, value in _traits().items()}
+    for habit in HABITS:
+        evidence = F.sum(_has_habit(habit) * F.col("surprise") ** 2)
+        statistics[f"standard_error_{habit}"] = F.sqrt(F.try_divide(variance, evidence))
+    aggregates = [money.or_zero(value).alias(name) for name, value in statistics.items()]
+    measured = remainders.agg(*aggregates).first().asDict()
+
+    terms = {name: value * F.col("surprise") for name, value in _effect_features(measured).items()}
     effect = fit_least_squares(remainders, terms, F.col("unexplained"), intercept=False)
-    mean_entries = {f"mean_{name}": mean for name, mean in means.items()}
-    LinearModel({**effect.weights, **mean_entries}).save(data.spark, f"{model_dir}/uplift")
+    LinearModel({**effect.weights, **measured}).save(data.spark, f"{model_dir}/uplift")
 
 
-def score_uplift(
+def score(
     data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str, depth: float
 ) -> DataFrame:
     """Each customer's expected extra spending after a discount, and whether it pays for one.
 
-    An offer is worth making if the margin on the extra spending exceeds ``depth`` percent of one of
-    the customer's typical receipts.
+    An offer is worth making if, on a cautious estimate, the margin on the extra spending exceeds
+    ``depth`` percent of one of the customer's typical receipts.
     """
     model = LinearModel.load(data.spark, f"{model_dir}/uplift")
-    means = {name: model.weights[f"mean_{name}"] for name in _traits()}
-    effect = model.value(_effect_features(means))
+    effect = model.value(_effect_features(model.weights))
+    error = model.value({f"standard_error_{habit}": _has_habit(habit) for habit in HABITS})
     scored = _profiles(data, receipts, cutoff).withColumn("uplift_score", effect)
-    extra_spend = F.expm1("uplift_score") * F.col("spend_scale")
+
+    def extra_spend(shortfall: Column | float) -> Column:
+        return F.expm1(F.col("uplift_score") - shortfall) * F.col("spend_scale")
+
     margin_rate = F.least(F.greatest("margin_rate", F.lit(0.0)), F.lit(1.0))
+    cost = F.col("typical_check") * depth / 100
+    cautious_margin = extra_spend(CAUTION * error) * margin_rate
     return scored.select(
         "customer_id",
         "uplift_score",
-        extra_spend.alias("extra_spend"),
-        (extra_spend * margin_rate).alias("extra_margin"),
-        (F.col("typical_check") * depth / 100).alias("discount_cost"),
-    ).withColumn("worth_offer", F.col("extra_margin") > F.col("discount_cost"))
+        extra_spend(0).alias("extra_spend"),
+        (extra_spend(0) * margin_rate).alias("extra_margin"),
+        cost.alias("discount_cost"),
+        (cautious_margin > cost).alias("worth_offer"),
+    )

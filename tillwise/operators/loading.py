@@ -75,7 +75,7 @@ class Warehouse:
 
     def origins(self, spec: TableSpec) -> DataFrame:
         """The file and line of every row that a load has added to a table."""
-        rows = self.table(spec).read().where(F.col("file_name").isNotNull())
+        rows = self.table(spec).read_appended()
         return rows.select("file_name", F.lit(spec.name).alias("target_table"), "line_no")
 
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -113,8 +113,10 @@ def _refused_records(
         rows = rows.join(taken.withColumn("key_taken", F.lit(True)), "record_id", "left")
         verdict = verdict.when(F.col("key_taken"), "duplicate_key")
     for column, parent in spec.parents.items():
-        rows = flag_present(rows, warehouse.rows(parent), [column], f"in_{parent}")
-        reason = "unknown_store" if parent == STORE_PRICES.name else "missing_parent"
+        known, reason = warehouse.rows(parent).select(column), "missing_parent"
+        if parent == STORE_PRICES.name:
+            known, reason = known.distinct(), "unknown_store"
+        rows = flag_present(rows, known, f"in_{parent}")
         verdict = verdict.when(~F.col(f"in_{parent}"), reason)
     judged = rows.withColumn("verdict", verdict).select(*_QUARANTINE.names)
     return judged.where(F.col("verdict").isNotNull())

@@ -27,7 +27,7 @@ def _with_refusals(data: RetailData) -> DataFrame:
         .when(F.col("valid_from").isNull(), "missing_date")
         .when(~F.col("sku_known"), "unknown_sku")
     )
-    checked = flag_present(data.price_changes, data.skus, ["sku_id"], "sku_known")
+    checked = flag_present(data.price_changes, data.skus.select("sku_id"), "sku_known")
     return checked.select(*PRICE_CHANGES.columns, reason.alias("reason"))
 
 

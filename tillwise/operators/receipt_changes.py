@@ -37,10 +37,11 @@ def with_refusals(changes: DataFrame, data: RetailData) -> DataFrame:
     """Add the ``reason`` for refusing each change, null if it is accepted."""
     kind = F.col("change_kind")
     deletions = changes.where(kind == "delete").select("transaction_id").distinct()
-    lines_at_risk = data.receipt_lines.join(deletions, "transaction_id", "left_semi")
-    checked = flag_present(changes, data.cards, ["customer_card_id"], "card_known")
-    checked = flag_present(checked, data.store_prices, ["transaction_store_id"], "store_known")
-    checked = flag_present(checked, lines_at_risk, ["transaction_id"], "has_lines")
+    with_lines = data.receipt_lines.join(deletions, "transaction_id").select("transaction_id")
+    stores = data.store_prices.select("transaction_store_id")
+    checked = flag_present(changes, data.cards.select("customer_card_id"), "card_known")
+    checked = flag_present(checked, stores.distinct(), "store_known")
+    checked = flag_present(checked, with_lines.distinct(), "has_lines")
     reason = (
         F.when(kind == "delete", F.when(F.col("has_lines"), "has_lines"))
         .when(~kind.isin("insert", "update"), "unknown_kind")

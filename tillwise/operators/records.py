@@ -144,7 +144,7 @@ def taken_keys(parsed: Mapping[str, DataFrame], data: RetailData) -> DataFrame:
     first_claims = claims.groupBy(*key).agg(
         F.min("record_id").alias("first_record_id"), F.count("*").alias("claims")
     )
-    checked = flag_present(first_claims, stored, key, "is_stored")
+    checked = flag_present(first_claims, stored, "is_stored")
     return (
         attach(claims, checked.where("is_stored OR claims > 1"), key)
         .where("is_stored OR record_id > first_record_id")

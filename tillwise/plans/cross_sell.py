@@ -37,8 +37,7 @@ def primary_store_sku_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate at a primary store, the share of its group's receipts that hold it."""
-    data = RetailData.read(spark, data_dir)
-    return cross_sell.sku_shares(cross_sell.primary_store_products(data), data)
+    return cross_sell.primary_store_shares(RetailData.read(spark, data_dir))
 
 
 def sku_share_integer(

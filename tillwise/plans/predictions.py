@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import days_before, in_days_up_to
-from tillwise.models import churn, clusters, discounts, recommendations, repurchase, spend
+from tillwise.models import churn, clusters, recommendations, repurchase, spend, uplift
+from tillwise.models.discount_response import quantity_response
 from tillwise.models.snapshots import HORIZON_DAYS
 from tillwise.operators.purchases import PAIR
 from tillwise.sources.dataset import RetailData
@@ -93,7 +94,7 @@ def sku_recommendations(
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product group, how the quantity bought rises with the discount."""
-    return discounts.quantity_response(RetailData.read(spark, data_dir))
+    return quantity_response(RetailData.read(spark, data_dir))
 
 
 def offer_uplift_model(
@@ -101,6 +102,6 @@ def offer_uplift_model(
 ) -> DataFrame:
     """Learn who spends more because of a discount, and for whom ``depth`` percent pays off."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
-    receipts = materialize(discounts.receipt_summaries(data))
-    discounts.train_uplift(data, receipts, data.analysis_time, folder)
-    return discounts.score_uplift(data, receipts, data.analysis_time, folder, depth)
+    receipts = materialize(uplift.receipt_summaries(data))
+    uplift.train(data, receipts, data.analysis_time, folder)
+    return uplift.score(data, receipts, data.analysis_time, folder, depth)

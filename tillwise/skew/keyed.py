@@ -43,10 +43,10 @@ def first_per_key(
     return kept.drop("_position")
 
 
-def flag_present(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether any row of ``other`` has the row's keys."""
-    present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return attach(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+def flag_present(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the row matches one of the distinct ``keys``."""
+    marked = attach(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -114,7 +114,13 @@ class Table(VersionedFolder):
         return attach(copy, changes.select(*self.key), self.key, "left_anti").union(changed)
 
     def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+        rows = self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+        # The limit tells Spark that there are no rows, so it can drop any join with them.
+        return rows if versions else rows.limit(0)
+
+    def read_appended(self) -> DataFrame:
+        """The rows appended since the last full copy, for a table with a schema and no key."""
+        return self._scan([each for each in self.current() if each.kind == PART], self.schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows, unless the table exists already."""

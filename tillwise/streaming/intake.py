@@ -27,7 +27,7 @@ def new_receipts(record_feed: DataFrame, data: RetailData, folder: str) -> Strea
     def write_batch(batch: DataFrame, tag: str) -> None:
         parsed = records.parse_records(batch, RECEIPTS)
         # Malformed records may all lack an id, which adaptive execution splits like any hot key.
-        checked = flag_present(parsed, data.receipts, RECEIPTS.key, "is_stored")
+        checked = flag_present(parsed, data.receipts.select("transaction_id"), "is_stored")
         verdict = F.when(~records.is_well_formed(), "malformed").when(
             F.col("is_stored"), "duplicate_key"
         )
