@@ -8,6 +8,7 @@ from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 from tillwise import build_session
 from tillwise.skew.sliced_window import MIN_SLICE_ROWS_SETTING
+from tillwise.sources.scratch import scratch_scope
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the zone, so the tests run in one with daylight saving.
@@ -24,7 +27,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Offers that raise the average check: spend a target amount and get a discount on one group."""
+"""Offers with a target: spend more, or come more often, and get a discount on one group."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
-from tillwise.operators import groups, purchases
+from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
+from tillwise.operators import customers, groups, purchases
 from tillwise.skew.keyed import first_per_key
 from tillwise.sources.dataset import RetailData
 
@@ -217,3 +218,22 @@ def last_receipts_offers(
         )
     )
     return _offers_on(targets, data, metrics, limits)
+
+
+def visit_offers(
+    data: RetailData, metrics: DataFrame, days: int, added_visits: int, limits: RewardLimits
+) -> DataFrame:
+    """Offers whose target is the visits that a customer usually makes in ``days``, plus some more.
+
+    Customers who have shopped for less than that long have no usual number yet, and get no offer.
+    """
+    active = seconds_between(F.col("first_visit"), F.col("last_visit"))
+    period = days * SECONDS_PER_DAY
+    usual = F.round(F.col("receipt_count") * period / active).cast("long")
+    targets = (
+        customers.visit_totals(purchases.customer_receipts(data))
+        .where(active >= max(period, 1))
+        .select("customer_id", usual.alias("usual_visits"))
+        .withColumn("required_visits", F.col("usual_visits") + added_visits)
+    )
+    return _offers_on(targets, data, metrics, limits)

@@ -1,4 +1,4 @@
-"""Jobs that make offers to raise the average check, and plan campaigns with them."""
+"""Jobs that make offers to raise the check or the visits, and plan campaigns with them."""
 
 from __future__ import annotations
 
@@ -135,6 +135,22 @@ def check_offer_last_receipts(
     return offers.offer_list(made, "receipts_used")
 
 
+def visit_offer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 30,
+    added_visits: int = 1,
+    limits: RewardLimits = REWARD_LIMITS,
+) -> DataFrame:
+    """Personal offers to come more often: a number of visits, a reward group and a discount."""
+    data = RetailData.read(spark, data_dir)
+    made = offers.visit_offers(data, groups.pair_metrics(data), days, added_visits, limits)
+    return made.select(
+        "customer_id", "usual_visits", "required_visits", "group_name", "offer_discount_depth"
+    )
+
+
 def offer_budget(
     spark: SparkSession,
     data_dir: str,

@@ -187,7 +187,10 @@ class SlicedWindow:
         return replace(window, cuts=[row.cut for row in chosen], split_keys=split_keys)
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure, shuffling ``rows`` once."""
+        """Add one column per measure, shuffling ``rows`` once.
+
+        The rows of split keys are read a second time for the summary, so they must be repeatable.
+        """
         if not self.cuts:
             return self._evaluate(rows, measures, [], lambda name: F.lit(None))
         sliced = self._assign_slices(rows)

@@ -77,9 +77,11 @@ def segment_weeks(change_feed: DataFrame, data: RetailData, folder: str) -> Stre
         sales = materialize(batch)
         too_late.append(sales.where(is_late), tag)
         starts = F.array(*[F.date_sub("sale_date", days) for days in range(WINDOW_DAYS)])
+        # A stateful stream's own session has no adaptive execution. Starting from the static table
+        # runs the join in the caller's session, which can split a hot card.
         increments = (
-            sales.where(~is_late)
-            .join(card_segments.read(), "customer_card_id")
+            card_segments.read()
+            .join(sales.where(~is_late), "customer_card_id")
             .groupBy("sale_date", "customer_segment")
             .agg(*_count_and_takings())
             .withColumn("window_start", F.explode(starts))
