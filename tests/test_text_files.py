@@ -36,7 +36,7 @@ def test_a_bad_record_refuses_only_its_file(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     (inbox / "good.csv.gz").write_bytes(gzip.compress(b'any header\n1;"";2\n1;NULL;2\n'))
-    (inbox / "bad.csv").write_text('h\n5;ok;1\n6;5" nail;1\n7;ok;1\n\n8;2" nail;1\n')
+    (inbox / "bad.csv").write_bytes(b'h\n5;ok;1\n6;5" nail;1\n7;ok;1\n\n8;2" nail;1\n9;caf\xe9;1\n')
 
     def run():
         table = loading.import_csv(spark, "", path=str(inbox), delimiter=";", output_dir=output)
@@ -45,7 +45,12 @@ def test_a_bad_record_refuses_only_its_file(spark, tmp_path):
     assert run() == [(1, "", 2), (1, "NULL", 2)]
     quarantine = Warehouse(spark, output).quarantine
     faults = quarantine.read().select("line_no", "faults")
-    assert rows_of(faults) == [(3, ":quoting"), (5, ":field_count"), (6, ":quoting")]
+    assert rows_of(faults) == [
+        (3, ":quoting"),
+        (5, ":field_count"),
+        (6, ":quoting"),
+        (7, ":encoding"),
+    ]
 
     (inbox / "bad.csv").write_text("h\n5;mended;1\n")
     assert run() == [(1, "", 2), (1, "NULL", 2), (5, "mended", 1)]

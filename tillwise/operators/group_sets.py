@@ -9,7 +9,7 @@ support threshold, not on the number of receipts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,13 @@ from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
 # The most candidates that are broadcast at once; any further ones are counted in further passes.
-CANDIDATES_PER_PASS = 100_000
+CANDIDATES_PER_PASS = 50_000
 
 
-def _larger_candidates(frequent: set[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
-    """The sets with one more group all of whose subsets are frequent."""
-    for _, siblings in groupby(sorted(frequent), key=lambda items: items[:-1]):
-        for first, second in combinations(siblings, 2):
-            candidate = (*first, second[-1])
-            if frequent.issuperset(combinations(candidate, len(first))):
-                yield candidate
+def _extensions(frequent: DataFrame, groups: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """Each frequent set with one more frequent group after its last, fetched piece by piece."""
+    for (items,) in frequent.select("items").toLocalIterator():
+        yield from ((*items, group) for group in groups if group > items[-1])
 
 
 def _count_sets(baskets: DataFrame, candidates: Sequence[tuple[int, ...]]) -> DataFrame:
@@ -67,12 +64,13 @@ def frequent_group_sets(data: RetailData, min_support: float) -> DataFrame:
     total = baskets.count()
     is_frequent = F.col("count") >= money.exact(min_support) * total
     singles = baskets.select(F.explode("items").alias("group_id")).groupBy("group_id").count()
-    singles = singles.select(F.array("group_id").alias("items"), "count")
-    level = [materialize(singles.where(is_frequent))]
-    found = []
+    singles = materialize(singles.where(is_frequent))
+    # At most (mean basket size / min_support) groups pass, however many baskets there are.
+    groups = [row.group_id for row in singles.collect()]
+    level, found = [singles.select(F.array("group_id").alias("items"), "count")], []
     while level:
         found += level
-        candidates = _larger_candidates({tuple(row["items"]) for row in stack(level).collect()})
+        candidates = _extensions(stack(level), groups)
         level = []
         while chosen := list(islice(candidates, CANDIDATES_PER_PASS)):
             level.append(materialize(_count_sets(baskets, chosen).where(is_frequent)))

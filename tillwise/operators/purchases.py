@@ -193,6 +193,12 @@ def purchase_history(data: RetailData) -> DataFrame:
     return history_report(with_idle_holders(receipt_history(data, priced=True), data))
 
 
+def only_lines(data: RetailData, lines: DataFrame) -> RetailData:
+    """The data set with just the given lines and their receipts."""
+    receipt_ids = lines.select("transaction_id").distinct()
+    return data.replace(receipt_lines=lines).narrow(receipt_ids, "receipts")
+
+
 def only_receipts(data: RetailData, receipts: DataFrame) -> RetailData:
     """The data set cut down to the given receipts and their lines."""
     return data.narrow(receipts.select("transaction_id"), "receipts", "receipt_lines")

@@ -27,7 +27,7 @@ KEYED = [spec for spec in LOADABLE if spec.key]
 RECORD_COLUMNS = ["record_id", "file_name", "target_table", "line_no", "record_text"]
 
 # Faults of a whole record, which name no column.
-_QUOTING, _FIELD_COUNT = ":quoting", ":field_count"
+_ENCODING, _QUOTING, _FIELD_COUNT = ":encoding", ":quoting", ":field_count"
 
 
 def addressed_to(
@@ -62,7 +62,8 @@ def _type_fields(split: DataFrame, spec: TableSpec) -> DataFrame:
             F.when(text.isNull(), missing).when(F.col(name).isNull(), f"{name}:invalid")
         )
     faults = (
-        F.when(F.col("fields").isNull(), _QUOTING)
+        F.when(~F.is_valid_utf8("record_text"), _ENCODING)
+        .when(F.col("fields").isNull(), _QUOTING)
         .when(F.size("fields") != len(spec.columns), _FIELD_COUNT)
         .otherwise(F.concat_ws(" ", *column_faults))
     )
@@ -83,8 +84,8 @@ def parse_records(
 ) -> DataFrame:
     """One table's data records with its typed columns, filled by position, and ``faults``.
 
-    ``faults`` is empty for a well-formed record. Otherwise it is ``:quoting``, ``:field_count``, or
-    ``<column>:missing`` and ``<column>:invalid`` for the failing columns, separated by spaces.
+    ``faults`` is empty for a well-formed record. Otherwise it is ``:encoding``, ``:quoting`` or
+    ``:field_count``, or lists the failing columns as ``<column>:missing`` and ``<column>:invalid``.
     """
     return _to_stored_precision(_type_fields(_split(records, spec, delimiters), spec), spec)
 
@@ -94,7 +95,7 @@ def is_well_formed() -> Column:
 
 
 def _has_all_fields() -> Column:
-    return ~F.col("faults").isin(_QUOTING, _FIELD_COUNT)
+    return ~F.col("faults").isin(_ENCODING, _QUOTING, _FIELD_COUNT)
 
 
 def value_faults(records: DataFrame) -> DataFrame:

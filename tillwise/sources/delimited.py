@@ -84,7 +84,8 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
 
 
 def _without_line_end() -> Column:
-    return F.regexp_replace("record_text", r"\r\z", "")
+    text = F.col("record_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _broken_records(lines: DataFrame, delimiters: Sequence[str]) -> DataFrame:

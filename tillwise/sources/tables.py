@@ -150,6 +150,9 @@ class Table(VersionedFolder):
             raise ValueError("an upsert needs a table with a key")
         if tag and self.has_written(tag):
             return
+        if not self.current():
+            self.replace(rows, tag)
+            return
         changes = rows.withColumn("_deleted", F.lit(False))
         if instead_of is not None:
             gone = instead_of.select(*self.key).subtract(rows.select(*self.key))

@@ -42,11 +42,11 @@ def purchase_history(
 
         receipts = seen_receipts.read().union(arrived(RECEIPTS))
         lines = waiting_lines.read().union(arrived(RECEIPT_LINES))
-        known = data.replace(receipts=receipts, receipt_lines=lines)
+        known = purchases.only_lines(data.replace(receipts=receipts), lines)
         # Each write reads only tables that are written no earlier, so a batch can resume midway.
         matched = purchases.purchases(known, priced=True).select(*schema.names)
         accumulate(history, matched, merge, tag)
-        waiting_lines.replace(lines.join(receipts, "transaction_id", "left_anti"), tag)
+        waiting_lines.replace(lines.join(known.receipts, "transaction_id", "left_anti"), tag)
         seen_receipts.append(arrived(RECEIPTS), tag)
 
     both = stack(

@@ -48,7 +48,7 @@ def group_periods(line_feed: DataFrame, data: RetailData, folder: str) -> Stream
     """Keep each pair's purchase period, frequency and use of discounts."""
 
     def totals(lines: DataFrame) -> DataFrame:
-        own_lines = purchases.customer_lines(data.replace(receipt_lines=lines))
+        own_lines = purchases.customer_lines(purchases.only_lines(data, lines))
         return groups.pair_totals(purchases.grouped(own_lines), *_PERIOD_TALLIES)
 
     table = Table(data.spark, f"{folder}/pairs", totals(line_feed).schema, PAIR)

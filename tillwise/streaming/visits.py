@@ -91,10 +91,9 @@ def offer_hits(
     lines = data.receipt_lines.join(data.skus, "sku_id")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        offered = (
-            batch.join(data.cards.join(open_offers.read(), "customer_id"), "customer_card_id")
-            .where(F.col("transaction_datetime") > F.col("made_at"))
-        )
-        hits.append(_offer_hits(materialize(offered), lines), tag)
+        card_offers = data.cards.join(open_offers.read(), "customer_id")
+        offered = batch.join(card_offers, "customer_card_id")
+        in_time = materialize(offered.where("transaction_datetime > made_at"))
+        hits.append(_offer_hits(in_time, lines), tag)
 
     return StreamJob(receipt_feed, folder, write_batch, hits.read)
