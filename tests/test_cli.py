@@ -29,6 +29,20 @@ def test_results_are_shown_and_scratch_is_removed(spark, awkward_dir, capsys):
     assert set(root.glob("tillwise-*")) == before
 
 
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["check_offer_period", "--method", "2"], "goes with method 1"),
+        (["export_table", "--table", "tills"], "unknown table"),
+        (["load_dataset", "--delivery-dir", "inbox"], "no data folder"),
+    ],
+)
+def test_refusals_are_reported_as_usage_errors(spark, tmp_path, capsys, arguments, message):
+    with pytest.raises(SystemExit):
+        main([*arguments, str(tmp_path / "absent")])
+    assert message in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -47,9 +47,14 @@ def test_affinity_reads_no_amounts_and_no_prices(spark):
     assert "sku_id" in scanned and "decimal" not in scanned
 
 
-def test_period_reaches_the_scan_of_receipts(spark):
-    plan = plan_of(spark, "check_offer_within_period")
-    assert "GreaterThanOrEqual(transaction_datetime" in plan
+def test_filters_reach_the_scans(spark):
+    assert "Not(EqualTo(sku_discount" in plan_of(spark, "line_paid_ratio")
+    assert "EqualTo(target_table,customers)" in plan_of(spark, "validate_contacts")
+
+
+@pytest.mark.parametrize("job", ["check_offer_period", "check_offer_within_period", "offer_budget"])
+def test_offers_read_the_amounts_of_the_lines_once(spark, job):
+    assert len(re.findall(r"ReadSchema: \S*sku_summ", plan_of(spark, job))) == 1
 
 
 def test_last_receipts_are_limited_before_the_shuffle(spark):

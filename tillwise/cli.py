@@ -69,9 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = build_parser().parse_args(arguments)
+def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     spark = build_session()
     with scratch_scope(spark):
@@ -79,4 +77,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.save:
             result.write.parquet(options.save)
         else:
-            result.show()
+            result.show(truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and save its result or show the first rows."""
+    parser = build_parser()
+    try:
+        _run(parser.parse_args(arguments))
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))

@@ -35,6 +35,10 @@ def days_before(moment: Column, days: float) -> Column:
     return moment - F.lit(timedelta(days=days))
 
 
+def days_after(moment: Column, days: float) -> Column:
+    return moment + F.lit(timedelta(days=days))
+
+
 def in_days_up_to(time: Column, end: Column, days: float) -> Column:
     """Whether ``time`` lies after ``end`` minus ``days``, and at or before ``end``."""
     return (time > days_before(end, days)) & (time <= end)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.functions.times import days_after
+from tillwise.models.snapshots import HORIZON_DAYS
 from tillwise.operators import purchases
-from tillwise.operators.similarity import product_sets
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.tables import Table
 
@@ -30,9 +31,11 @@ MAX_FACTOR_VALUES = 16_000_000
 VALUES_PER_STEP = 4_000_000
 
 
-def purchase_sets(data: RetailData, when: Column) -> DataFrame:
-    """Each customer's distinct known products over the lines that meet a condition on time."""
-    return product_sets(purchases.grouped(purchases.customer_lines(data)).where(when))
+def purchase_sets(data: RetailData, cutoff: Column) -> DataFrame:
+    """The ``skus`` that each customer had bought by ``cutoff``, and those bought ``later``."""
+    time = F.col("transaction_datetime")
+    later = (time > cutoff) & (time <= days_after(cutoff, HORIZON_DAYS))
+    return purchases.product_sets(data, skus=time <= cutoff, later=later).where(F.size("skus") > 0)
 
 
 def _by_product(rows: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -122,4 +125,5 @@ def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
                     yield pa.record_batch(columns, names=schema.names)
                     scores[everyone, best] = -np.inf
 
-    return sets.mapInArrow(best_products, schema).where(F.col("score") > float("-inf"))
+    ranked = sets.select("customer_id", "skus").mapInArrow(best_products, schema)
+    return ranked.where(F.col("score") > float("-inf"))

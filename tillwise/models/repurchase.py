@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import days_before, days_between, in_days_up_to
+from tillwise.functions.times import days_after, days_before, days_between, in_days_up_to
 from tillwise.models.linear import Features, LinearModel, fit_logistic
 from tillwise.operators import purchases
 from tillwise.operators.purchases import PAIR
@@ -22,7 +22,7 @@ def pair_snapshot(data: RetailData, cutoff: Column) -> DataFrame:
     time = F.col("transaction_datetime")
     pairs = (
         purchases.grouped(purchases.customer_lines(data))
-        .where(time <= days_before(cutoff, -HORIZON_DAYS))
+        .where(time <= days_after(cutoff, HORIZON_DAYS))
         .groupBy(*PAIR)
         .agg(
             F.count_if(time <= cutoff).alias("past_lines"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
-from tillwise.functions.times import days_before, days_between, in_days_up_to
+from tillwise.functions.times import days_after, days_between, in_days_up_to
 from tillwise.models.linear import Features
 from tillwise.operators import customers, purchases
 from tillwise.sources.dataset import RetailData
@@ -30,7 +30,7 @@ def customer_snapshot(data: RetailData, cutoff: Column) -> DataFrame:
 
     totals = (
         purchases.customer_receipts(data)
-        .where(time <= days_before(cutoff, -HORIZON_DAYS))
+        .where(time <= days_after(cutoff, HORIZON_DAYS))
         .groupBy("customer_id")
         .agg(
             F.count_if(known).alias("receipt_count"),

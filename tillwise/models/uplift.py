@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
-from tillwise.functions.times import days_before, in_days_up_to
+from tillwise.functions.times import days_after, days_before, in_days_up_to
 from tillwise.models.linear import Features, LinearModel, fit_least_squares, fit_logistic
 from tillwise.models.snapshots import HORIZON_DAYS, activity_features, customer_snapshot
 from tillwise.operators import purchases
@@ -91,7 +91,7 @@ def _effect_features(means: Mapping[str, float]) -> Features:
 def _examples(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFrame:
     """Customers exposed in the horizon before ``cutoff``, with that receipt and what followed."""
     start = days_before(cutoff, HORIZON_DAYS)
-    exposure_end = days_before(start, -EXPOSURE_DAYS)
+    exposure_end = days_after(start, EXPOSURE_DAYS)
     time = F.col("transaction_datetime")
     exposures = first_per_key(
         receipts.where(in_days_up_to(time, exposure_end, EXPOSURE_DAYS)),

@@ -247,28 +247,36 @@ def _streak_stores(receipts: DataFrame) -> DataFrame:
 
 
 def _store_moments(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy("customer_id", "transaction_store_id", "transaction_datetime").count()
+    return visit_totals(receipts, "transaction_store_id", "transaction_datetime")
 
 
-def primary_stores(receipts: DataFrame) -> DataFrame:
-    """Each buyer's primary store: that of their last three receipts, if they share one.
+def visits_with_store(data: RetailData) -> DataFrame:
+    """All that a buyer's profile needs from their own receipts: visit totals and primary store.
 
-    Otherwise receipts are counted per store and exact time, and the largest count wins, then the
-    latest time, then the largest store id. In practice that is the store visited last.
+    The primary store is that of the last three receipts, if they share one. Otherwise receipts are
+    counted per store and exact time, and the largest count wins, then the latest time, then the
+    largest store id. In practice that is the store visited last.
     """
-    strength = F.struct("count", _recency().alias("recency"), "transaction_store_id")
-    busiest = (
+    receipts = customer_receipts(data)
+    strength = F.struct("receipt_count", _recency().alias("recency"), "transaction_store_id")
+    store = F.coalesce("streak_store", "busiest.transaction_store_id")
+    return (
         _store_moments(receipts)
         .groupBy("customer_id")
-        .agg(F.max(strength)["transaction_store_id"].alias("busiest_store"))
-    )
-    return busiest.join(_streak_stores(receipts), "customer_id").select(
-        "customer_id", F.coalesce("streak_store", "busiest_store").alias("customer_primary_store")
+        .agg(*merged_visits(), F.max(strength).alias("busiest"))
+        .join(_streak_stores(receipts), "customer_id")
+        .select("customer_id", *VISIT_TOTALS, store.alias("customer_primary_store"))
     )
 
 
-def primary_stores_by_visits(receipts: DataFrame) -> DataFrame:
+def primary_stores(data: RetailData) -> DataFrame:
+    """Each buyer's primary store, as chosen by :func:`visits_with_store`."""
+    return visits_with_store(data).drop(*VISIT_TOTALS)
+
+
+def primary_stores_by_visits(data: RetailData) -> DataFrame:
     """Like :func:`primary_stores`, but falling back on the store with the most visits."""
+    receipts = customer_receipts(data)
     stores = receipts.groupBy("customer_id", "transaction_store_id").agg(
         F.count("*").alias("visits"),
         F.max(F.struct(_recency().alias("recency"), "transaction_id")).alias("latest"),
@@ -290,12 +298,6 @@ def primary_stores_by_visits(receipts: DataFrame) -> DataFrame:
     )
 
 
-def visits_with_store(data: RetailData) -> DataFrame:
-    """All that a buyer's profile needs from their own receipts: visit totals and primary store."""
-    receipts = customer_receipts(data)
-    return visit_totals(receipts).join(primary_stores(receipts), "customer_id")
-
-
 def customer_profiles(data: RetailData) -> DataFrame:
     """Every customer's measures, segments and primary store; non-buyers have only nulls."""
     buyers = segment_buyers(visits_with_store(data), data, data.analysis_time)
@@ -305,12 +307,12 @@ def customer_profiles(data: RetailData) -> DataFrame:
 def store_shares(data: RetailData) -> DataFrame:
     """The share of a customer's receipts at each store and moment; a null row for non-buyers."""
     moments = _store_moments(customer_receipts(data))
-    totals = moments.groupBy("customer_id").agg(F.sum("count").alias("receipt_count"))
+    totals = moments.groupBy("customer_id").agg(F.sum("receipt_count").alias("all_receipts"))
     shares = attach(moments, totals, ["customer_id"]).select(
         "customer_id",
         "transaction_store_id",
         "transaction_datetime",
-        (F.col("count") / F.col("receipt_count")).alias("transaction_share"),
+        (F.col("receipt_count") / F.col("all_receipts")).alias("transaction_share"),
     )
     return stack([shares, non_buyers(data)])
 

@@ -164,18 +164,36 @@ def offer_list(offers: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def whole_history_offers(
+def _offers_from_pair_totals(
     data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits
 ) -> DataFrame:
-    """Offers with targets from each customer's whole history.
+    """Offers whose targets add up each pair's ``target_summ`` and ``target_rows``.
 
-    The target comes from the same pair rows as the reward, so the history is read once.
+    The target comes from the same rows as the reward, so the history is read once.
     """
     own_pairs = Window.partitionBy("customer_id")
-    target = _target(
-        F.sum("group_summ").over(own_pairs), F.sum("receipt_count").over(own_pairs), multiplier
-    )
-    return with_group_name(rewards(metrics.select("*", target), limits), data)
+    summ, rows = (F.sum(name).over(own_pairs) for name in ("target_summ", "target_rows"))
+    targeted = metrics.select("*", _target(summ, rows, multiplier))
+    return with_group_name(rewards(targeted, limits).dropna(subset="required_check_measure"), data)
+
+
+def whole_history_offers(
+    data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits
+) -> DataFrame:
+    """Offers with targets from each customer's whole history."""
+    totals = {"target_summ": F.col("group_summ"), "target_rows": F.col("receipt_count")}
+    return _offers_from_pair_totals(data, metrics.withColumns(totals), multiplier, limits)
+
+
+def period_offers(
+    data: RetailData, period: str | None, multiplier: float, limits: RewardLimits
+) -> DataFrame:
+    """Offers with targets from the purchases inside a period, both end days included."""
+    day = F.col("transaction_datetime").cast("date")
+    inside = day.isNotNull() if period is None else day.between(*parse_period(period))
+    summ = F.when(inside, F.col("group_summ"))
+    metrics = groups.pair_metrics(data, target_summ=F.sum(summ), target_rows=F.count(summ))
+    return _offers_from_pair_totals(data, metrics, multiplier, limits)
 
 
 def _offers_on(
@@ -191,20 +209,6 @@ def newest_history_offers(
     return _offers_on(check_targets(newest_history(data, count), multiplier), data, metrics, limits)
 
 
-def period_offers(
-    data: RetailData,
-    metrics: DataFrame,
-    period: tuple[date | None, date | None],
-    multiplier: float,
-    limits: RewardLimits,
-) -> DataFrame:
-    """Offers with targets from the purchases inside a period, both end days included."""
-    start, end = period
-    inside = F.col("transaction_datetime").cast("date").between(start or date.min, end or date.max)
-    history = purchases.purchases(data.replace(receipts=data.receipts.where(inside)))
-    return _offers_on(check_targets(history, multiplier), data, metrics, limits)
-
-
 def last_receipts_offers(
     data: RetailData, metrics: DataFrame, count: int, multiplier: float, limits: RewardLimits
 ) -> DataFrame:

@@ -85,6 +85,15 @@ def with_prices(lines: DataFrame, data: RetailData) -> DataFrame:
     return lines.join(prices, ["transaction_store_id", "sku_id"], "left")
 
 
+def product_sets(data: RetailData, **conditions: Column) -> DataFrame:
+    """Per customer and named condition, the sorted set of known products on lines meeting it."""
+    sets = [
+        F.sort_array(F.collect_set(F.when(condition, F.col("sku_id")))).alias(name)
+        for name, condition in conditions.items()
+    ]
+    return grouped(customer_lines(data)).groupBy("customer_id").agg(*sets)
+
+
 def empty_receipts(data: RetailData) -> DataFrame:
     """Customers' receipts that have no lines."""
     with_lines = data.receipt_lines.select("transaction_id").distinct()

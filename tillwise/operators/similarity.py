@@ -25,11 +25,6 @@ MISS_CHANCE = 0.02
 TILE_SIZE = 256
 
 
-def product_sets(lines: DataFrame) -> DataFrame:
-    """Each customer's distinct products as the sorted array ``skus``."""
-    return lines.groupBy("customer_id").agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
-
-
 def _band_buckets(set_count: int, threshold: float, seed: int) -> Column:
     """The array of buckets that a set falls into, one per band."""
     hashes_per_band = max(3, round(math.log10(max(set_count, 1))))
@@ -83,8 +78,7 @@ def _matches_within(rows: DataFrame, key: str, condition: Column) -> DataFrame:
 def _similar_sets(distinct_sets: DataFrame, threshold: float, seed: int) -> DataFrame:
     """Pairs of different sets, each named by a customer, that overlap enough."""
     buckets = _band_buckets(distinct_sets.count(), threshold, seed)
-    placed = distinct_sets.select("customer_id", F.explode(buckets).alias("bucket"))
-    placed = materialize(placed)
+    placed = materialize(distinct_sets.select("customer_id", F.explode(buckets).alias("bucket")))
     crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = attach(placed, crowds, ["bucket"]).join(distinct_sets, "customer_id")
 
@@ -104,7 +98,7 @@ def similar_customers(data: RetailData, min_skus: int, threshold: float, seed: i
     """Pairs of customers with at least ``min_skus`` products whose Jaccard index is high enough."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = product_sets(purchases.grouped(purchases.customer_lines(data)))
+    sets = purchases.product_sets(data, skus=F.lit(True))
     sets = materialize(sets.where(F.size("skus") >= min_skus))
     first_holders = sets.groupBy("skus").agg(
         F.min("customer_id").alias("set_id"), F.count("*").alias("crowd")

@@ -115,15 +115,12 @@ def margin_levels(data: RetailData) -> DataFrame:
     month, store, group = level = ["month_start", "transaction_store_id", "group_id"]
     receipt = ["customer_id", "transaction_id", month, store]
     per_receipt = lines.groupingSets([[*receipt, group], receipt], *receipt, group).agg(*sums)
-    per_customer = per_receipt.groupBy("customer_id", *level).agg(
-        F.count("*").alias("receipt_count"), *sums
-    )
     # A receipt has one month and one store, so the rows without a group add up to higher levels.
     grains = F.when(F.col(group).isNotNull(), F.lit(["group"])).otherwise(
         F.lit(["store", "month", "total"])
     )
     return (
-        per_customer.withColumn("grain", F.explode(grains))
+        per_receipt.withColumn("grain", F.explode(grains))
         .groupBy(
             "customer_id",
             "grain",
@@ -131,7 +128,7 @@ def margin_levels(data: RetailData) -> DataFrame:
             F.when(F.col("grain").isin("group", "store"), F.col(store)).alias(store),
             group,
         )
-        .agg(F.sum("receipt_count").alias("receipt_count"), *sums)
+        .agg(F.count("*").alias("receipt_count"), *sums)
         .groupBy("grain", *level)
         .agg(
             F.sum("receipt_count").alias("receipt_count"),

@@ -101,12 +101,12 @@ def transaction_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of each customer's last three receipts, or else of their busiest, latest moment."""
     data = RetailData.read(spark, data_dir)
-    return customers.for_every_customer(customers.primary_stores(customer_receipts(data)), data)
+    return customers.for_every_customer(customers.primary_stores(data), data)
 
 
 def primary_store_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of each buyer's last three receipts, or else the one they visit most."""
-    return customers.primary_stores_by_visits(customer_receipts(RetailData.read(spark, data_dir)))
+    return customers.primary_stores_by_visits(RetailData.read(spark, data_dir))
 
 
 def refresh_customer_profile(

@@ -11,7 +11,7 @@ from tillwise.operators.loading import Warehouse
 from tillwise.schema import LOADABLE, RECEIPTS, SKUS, TableSpec, table_spec
 from tillwise.session import side_by_side
 from tillwise.skew.keyed import stack
-from tillwise.sources import delimited
+from tillwise.sources import delimited, folders
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import Table
@@ -60,6 +60,8 @@ def import_tsv_dmy(
 def _prepare_load(
     spark: SparkSession, data_dir: str, delivery_dir: str | None, output_dir: str | None
 ) -> tuple[DataFrame, Warehouse]:
+    if not folders.exists(spark, data_dir):
+        raise FileNotFoundError(f"no data folder {data_dir}; a first load needs an empty one")
     data = RetailData.read(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     records = delimited.read_delivery(spark, delivery_dir) if delivery_dir else data.import_records

@@ -115,9 +115,7 @@ def check_offer_within_period(
     limits: RewardLimits = REWARD_LIMITS,
 ) -> DataFrame:
     """Personal offers with targets taken only from the purchases inside the period."""
-    dates = offers.parse_period(period)
-    data = RetailData.read(spark, data_dir)
-    made = offers.period_offers(data, groups.pair_metrics(data), dates, multiplier, limits)
+    made = offers.period_offers(RetailData.read(spark, data_dir), period, multiplier, limits)
     return offers.offer_list(made)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import days_before, in_days_up_to
+from tillwise.functions.times import days_before
 from tillwise.models import churn, clusters, recommendations, repurchase, spend, uplift
 from tillwise.models.discount_response import quantity_response
 from tillwise.models.snapshots import HORIZON_DAYS
@@ -78,17 +78,14 @@ def sku_recommendations(
 ) -> DataFrame:
     """Learn which new products each customer is likely to buy, and test it on the last 90 days."""
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
-    time, as_of = F.col("transaction_datetime"), data.analysis_time
-    cutoff = days_before(as_of, HORIZON_DAYS)
-    known = materialize(recommendations.purchase_sets(data, time <= cutoff))
-    later = recommendations.purchase_sets(data, in_days_up_to(time, as_of, HORIZON_DAYS))
-    recommendations.train(known, folder, seed)
-    bought_later = F.coalesce(F.array_contains("skus", F.col("sku_id")), F.lit(False))
+    cutoff = days_before(data.analysis_time, HORIZON_DAYS)
+    sets = materialize(recommendations.purchase_sets(data, cutoff))
+    recommendations.train(sets, folder, seed)
     return (
-        recommendations.recommend(known, folder, count)
-        .join(later, "customer_id", "left")
-        .withColumn("bought_later", bought_later)
-        .drop("skus")
+        recommendations.recommend(sets, folder, count)
+        .join(sets, "customer_id")
+        .withColumn("bought_later", F.array_contains("later", F.col("sku_id")))
+        .drop("skus", "later")
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.models import churn, clusters, recommendations, repurchase, spend
 from tillwise.operators.purchases import PAIR
@@ -39,6 +38,5 @@ def score_products(
 ) -> DataFrame:
     """Each customer's likeliest new products, by the model that ``sku_recommendations`` saved."""
     data = RetailData.read(spark, data_dir)
-    so_far = F.col("transaction_datetime") <= data.analysis_time
-    bought = recommendations.purchase_sets(data, so_far)
+    bought = recommendations.purchase_sets(data, data.analysis_time)
     return recommendations.recommend(bought, model_dir, count)
