@@ -8,19 +8,28 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import assert_same, expected, rows_of, run_sql, sample_dir, write_tables
-from tillwise import RetailData
+from tests.support import (
+    assert_same,
+    expected,
+    rows_of,
+    run_sql,
+    sample_dir,
+    settings,
+    write_tables,
+)
 from tillwise.operators import baskets, group_sets, similarity
 from tillwise.plans import networks
 from tillwise.plans.sql import plain_sql
 
 
-def test_joint_counts_in_narrow_strips_and_small_steps(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(baskets, "STRIP_WIDTH", 3)
+@pytest.mark.parametrize("long_basket", [3, 1000])
+def test_long_and_ordinary_baskets_count_alike(spark, awkward_dir, monkeypatch, long_basket):
+    monkeypatch.setattr(baskets, "LONG_BASKET", long_basket)
     monkeypatch.setattr(baskets, "ENTRIES_PER_STEP", 50)
-    lines = RetailData.read(spark, awkward_dir).receipt_lines
-    counts = baskets.both_ways(baskets.joint_counts(baskets.baskets_of(lines, "sku_id")))
-    assert_same(counts, expected(awkward_dir, "product_pairs"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        rules = networks.sku_pair_rules(spark, awkward_dir)
+        assert_same(rules, expected(awkward_dir, "sku_pair_rules"))
+        assert_page_rank(spark, awkward_dir)
 
 
 def test_group_sets_counted_in_several_passes(spark, awkward_dir, monkeypatch):

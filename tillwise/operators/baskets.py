@@ -1,4 +1,10 @@
-"""What is bought together: joint counts of products, their companions and frequent pairs."""
+"""What is bought together: each product's companions, frequent pairs and anchor products.
+
+All three rest on the joint counts of products, the product of the basket-by-product matrix with its
+transpose. No step emits the pairs in a basket. Ordinary baskets are multiplied where they lie, and
+only each task's summed entries are shuffled. Long baskets never enter that matrix: they stay whole,
+and are added to a product's row only in the task that reduces the row to its summary.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
-from tillwise.session import shuffle_partitions
-from tillwise.skew.keyed import attach, first_per_key
+from tillwise.operators import graphs
+from tillwise.skew.keyed import attach
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
-# A basket with more products than this is spread over several tasks, this many products to each.
-STRIP_WIDTH = 64
+# A basket with more distinct products than this is long.
+LONG_BASKET = 128
 # The number of matrix entries that a task adds up at a time, which bounds its memory.
 ENTRIES_PER_STEP = 4_000_000
+# About this many products have their matrix rows put together by one task.
+ROWS_PER_BLOCK = 64
 
 
 def baskets_of(lines: DataFrame, item: str) -> DataFrame:
     """Each receipt's distinct values of ``item``, sorted; no longer than the product range."""
-    items = F.sort_array(F.collect_set(item)).alias("items")
-    return lines.groupBy("transaction_id").agg(items).select("items")
+    return lines.groupBy("transaction_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def _is_long() -> Column:
+    return F.size("items") > LONG_BASKET
 
 
 def basket_counts(baskets: DataFrame) -> DataFrame:
@@ -34,81 +45,134 @@ def basket_counts(baskets: DataFrame) -> DataFrame:
 
 
 def joint_counts(baskets: DataFrame) -> DataFrame:
-    """For ``sku_a`` below ``sku_b``, the number of baskets that hold both.
-
-    This is the upper triangle of the product of the basket-by-product matrix with its transpose.
-    Each task multiplies its own baskets and passes on only the summed entries, so what is shuffled
-    is bounded by the product range, not by the pairs in the baskets. Long baskets are cut into
-    strips of matrix rows that go to different tasks.
-    """
+    """For ``sku_a`` below ``sku_b``, how many of these baskets of bounded length hold both."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["items"].value_lengths().to_numpy()
             skus, codes = np.unique(batch["items"].flatten().to_numpy(), return_inverse=True)
             following = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
-            in_strip = np.repeat(sizes, sizes) - following <= STRIP_WIDTH
-            entries = following * in_strip
-            step_ends = np.flatnonzero(np.diff(np.cumsum(entries) // ENTRIES_PER_STEP)) + 1
-            for rows in np.split(np.arange(len(codes)), step_ends):
-                left = np.repeat(rows, entries[rows])
-                row_starts = np.repeat(np.cumsum(entries[rows]) - entries[rows], entries[rows])
-                right = left + 1 + np.arange(len(left)) - row_starts
+            step_ends = np.flatnonzero(np.diff(np.cumsum(following) // ENTRIES_PER_STEP)) + 1
+            for step in np.split(np.arange(len(codes)), step_ends):
+                runs = following[step]
+                left = np.repeat(step, runs)
+                right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(runs) - runs, runs)
                 cells = codes[left] * len(skus) + codes[right]
                 cells, counts = np.unique(cells, return_counts=True)
                 columns = [skus[cells // len(skus)], skus[cells % len(skus)], counts]
                 yield pa.record_batch(columns, names=["sku_a", "sku_b", "joint_baskets"])
 
-    size = F.size("items")
-    strips = (
-        baskets.where(size > STRIP_WIDTH)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(STRIP_WIDTH))))
-        .select(F.slice("items", F.col("start"), size).alias("items"))
-        .repartition(shuffle_partitions(baskets.sparkSession))
-    )
     return (
-        baskets.where(size.between(2, STRIP_WIDTH))
-        .union(strips)
+        baskets.select("items")
+        .where(F.size("items") > 1)
         .mapInArrow(multiply, "sku_a long, sku_b long, joint_baskets long")
         .groupBy("sku_a", "sku_b")
         .agg(F.sum("joint_baskets").alias("joint_baskets"))
     )
 
 
-def both_ways(joint: DataFrame) -> DataFrame:
-    """:func:`joint_counts` from the side of each product: ``sku_id`` and ``companion_sku_id``."""
+def _ordinary_edges(baskets: DataFrame) -> DataFrame:
+    """The joint counts of the baskets that aren't long, as weighted edges in both directions."""
+
+    def edge(own: str, other: str) -> Column:
+        return F.struct(F.col(own).alias("node"), F.col(other).alias("neighbour"))
+
+    edges = F.inline(F.array(edge("sku_a", "sku_b"), edge("sku_b", "sku_a")))
+    joint = joint_counts(baskets.where(~_is_long()))
+    return joint.select(edges, F.col("joint_baskets").alias("weight"))
 
-    def side(own: str, other: str) -> Column:
-        return F.struct(F.col(own).alias("sku_id"), F.col(other).alias("companion_sku_id"))
 
-    sides = F.array(side("sku_a", "sku_b"), side("sku_b", "sku_a"))
-    return joint.select(F.inline(sides), "joint_baskets")
+def _row_fragments(edges: DataFrame, baskets: DataFrame, product_count: int) -> DataFrame:
+    """Additions to the matrix by ``block``: ``weight`` for all ``owners`` against all ``items``."""
+
+    def block_of(sku: str) -> Column:
+        return F.pmod(F.xxhash64(sku), F.lit(product_count // ROWS_PER_BLOCK + 1)).alias("block")
+
+    long_baskets = baskets.where(_is_long())
+    whole = (
+        long_baskets.select("transaction_id", F.explode("items").alias("sku_id"))
+        .groupBy("transaction_id", block_of("sku_id"))
+        .agg(F.collect_list("sku_id").alias("owners"))
+        .join(long_baskets, "transaction_id")
+        .select("block", "owners", "items", F.lit(1).alias("weight"))
+    )
+    single = edges.select(block_of("node"), F.array("node"), F.array("neighbour"), "weight")
+    return whole.union(single)
+
+
+def _row_summaries(fragments: DataFrame, count: int) -> DataFrame:
+    """For each product, its ``neighbours`` and its ``count`` top ``companions`` with ``joint``."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skus = others = np.empty(0, "int64")
+        matrix = np.zeros((0, 0), "int64")
+        for batch in batches:
+            owners, items = (batch[name].flatten().to_numpy() for name in ("owners", "items"))
+            more_skus, more_others = np.union1d(skus, owners), np.union1d(others, items)
+            grown = np.zeros((len(more_skus), len(more_others)), "int64")
+            grown[np.ix_(more_skus.searchsorted(skus), more_others.searchsorted(others))] = matrix
+            skus, others, matrix = more_skus, more_others, grown
+            fragment = np.repeat(np.arange(len(batch)), batch["owners"].value_lengths().to_numpy())
+            for sku, row in zip(skus, matrix):
+                own = batch.take(fragment[owners == sku])
+                weights = np.repeat(own["weight"].to_numpy(), own["items"].value_lengths())
+                np.add.at(row, others.searchsorted(own["items"].flatten()), weights)
+        matrix[skus[:, None] == others] = 0
+        best = np.argsort(-matrix, axis=1, kind="stable")[:, :count]
+        summaries = {
+            "sku_id": skus,
+            "neighbours": np.count_nonzero(matrix, axis=1),
+            "companions": pa.array(list(others[best]), pa.list_(pa.int64())),
+            "joint": pa.array(list(np.take_along_axis(matrix, best, 1)), pa.list_(pa.int64())),
+        }
+        yield pa.record_batch(summaries)
+
+    schema = "sku_id long, neighbours long, companions array<long>, joint array<long>"
+    return fragments.groupBy("block").applyInArrow(summarise, schema)
 
 
 def top_companions(data: RetailData, count: int) -> DataFrame:
     """Each product's ``count`` most frequent companions, with confidence and lift."""
     baskets = materialize(baskets_of(data.receipt_lines, "sku_id"))
-    own = basket_counts(baskets)
+    own = materialize(basket_counts(baskets))
+    fragments = _row_fragments(_ordinary_edges(baskets), baskets, own.count())
+    best = (
+        _row_summaries(fragments, count)
+        .join(own, "sku_id")
+        .select("*", F.posexplode("companions").alias("place", "companion_sku_id"))
+        .withColumn("joint_baskets", F.get("joint", "place"))
+        .where(F.col("joint_baskets") > 0)
+    )
     companions = own.toDF("companion_sku_id", "companion_baskets")
-    most_often = [F.desc("joint_baskets"), "companion_sku_id"]
-    best = first_per_key(both_ways(joint_counts(baskets)), ["sku_id"], most_often, count, "place")
     confidence = F.col("joint_baskets") / F.col("baskets")
-    return attach(best.join(own, "sku_id"), companions, ["companion_sku_id"]).select(
+    return attach(best, companions, ["companion_sku_id"]).select(
         "sku_id",
         "companion_sku_id",
-        F.col("place").alias("companion_rank"),
+        (F.col("place") + 1).cast("long").alias("companion_rank"),
         "joint_baskets",
         confidence.alias("confidence"),
         (confidence * baskets.count() / F.col("companion_baskets")).alias("lift"),
     )
 
 
+def anchor_scores(data: RetailData, damping: float, tolerance: float) -> DataFrame:
+    """Each product's neighbours and PageRank in the network of joint purchases."""
+    baskets = materialize(baskets_of(data.receipt_lines, "sku_id"))
+    edges = materialize(_ordinary_edges(baskets))
+    cliques = baskets.where(_is_long()).toDF("clique", "nodes")
+    scores = graphs.page_rank(edges, cliques, damping, tolerance).toDF("sku_id", "score")
+    summaries = _row_summaries(_row_fragments(edges, baskets, scores.count()), count=0)
+    return summaries.select("sku_id", "neighbours").join(scores, "sku_id")
+
+
 def frequent_pairs(data: RetailData, min_support: float) -> DataFrame:
     """Product pairs that are in at least the fraction ``min_support`` of all baskets.
 
     Both products of such a pair must be that frequent themselves, and few products can be. Leaving
     the others out makes the matrix so small that the counts can be exact rather than estimated.
     """
+    if min_support <= 0:
+        raise ValueError("min_support must be positive")
     baskets = materialize(baskets_of(data.receipt_lines, "sku_id"))
     total = baskets.count()
     needed = money.exact(min_support) * total

@@ -11,49 +11,70 @@ from tillwise.sources.scratch import materialize
 # PageRank chains this many steps into one plan before it writes the scores and tests them.
 STEPS_PER_PASS = 4
 
+_CARRIED = ("strength", "score")
 
-def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """``node``, ``neighbours`` and weighted PageRank ``score`` of an undirected graph.
 
-    ``edges`` has ``node``, ``neighbour`` and ``weight``, with every edge in both directions.
+def _step(scores: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Each node's ``inflow``, along with its ``strength`` and present ``score``.
+
+    The last two travel on the node's link to itself, which saves joining them back.
+    """
+    on_loop = F.col("node") == F.col("neighbour")
+    folds = [F.sum("inflow").alias("inflow"), *[F.max(each).alias(each) for each in _CARRIED]]
+    arrived = (
+        links.join(scores, "node")
+        .select(
+            F.col("neighbour").alias("node"),
+            "clique",
+            (F.col("score") * F.col("weight") / F.col("strength")).alias("inflow"),
+            *[F.when(on_loop, F.col(each)).alias(each) for each in _CARRIED],
+        )
+        .groupBy("node", "clique")
+        .agg(*folds)
+    )
+    if members is None:
+        return arrived
+    spread = arrived.join(members.select("clique", F.col("node").alias("member")), "clique", "left")
+    return spread.groupBy(F.coalesce("node", "member").alias("node")).agg(*folds)
+
+
+def page_rank(edges: DataFrame, cliques: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node`` of an undirected graph.
+
+    ``edges`` has ``node``, ``neighbour`` and ``weight``, with every edge in both directions. Each
+    row of ``cliques`` adds weight 1 between any two of its ``nodes``. Those edges are never made:
+    members pay into the clique, and each gets back the total less its own payment.
+
     Iteration stops when no score moves by more than ``tolerance`` times the smallest possible
     score, which proves that each is within that relative error of the solution.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
-    edges = materialize(edges)
+    partners = (F.size("nodes") - 1).alias("weight")
+    members = materialize(cliques.select("clique", partners, F.explode("nodes").alias("node")))
     nodes = materialize(
-        edges.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
+        stack([edges, members])
+        .groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.count("clique").alias("cliques"))
     )
-    node_count, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    totals = nodes.agg(F.count("*"), F.sum("strength"), F.sum("cliques"))
+    node_count, all_strength, memberships = totals.first()
     if not node_count:
-        return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
-    floor = (1 - damping) / node_count
-    # A weightless loop hands each node its own last score, which saves a join to compare the two.
-    links = stack([edges, nodes.select("node", F.col("node").alias("neighbour"))])
-    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-
-    def step(scores: DataFrame) -> DataFrame:
-        return (
-            links.join(scores, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                F.count("weight").alias("neighbours"),
-                F.sum("weight").alias("strength"),
-                (floor + damping * inflow).alias("score"),
-                F.max(F.when(F.col("weight").isNull(), F.col("score"))).alias("last_score"),
-            )
-        )
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    loops = nodes.selectExpr("node", "node AS neighbour", "-cliques AS weight")
+    links = stack([edges, loops, members.withColumn("weight", F.lit(1))])
 
+    floor = (1 - damping) / node_count
     scores = nodes.withColumn("score", floor + damping * F.col("strength") / all_strength)
+    new_score = floor + damping * F.col("inflow")
+    move = F.abs(new_score - F.col("score")).alias("move")
     while True:
         for _ in range(STEPS_PER_PASS):
-            scores = step(scores)
+            flows = _step(scores, links, members if memberships else None)
+            scores = flows.select("node", "strength", move, new_score.alias("score"))
         scores = materialize(scores)
-        if scores.where(F.abs(F.col("score") - F.col("last_score")) > tolerance * floor).isEmpty():
-            return scores.select("node", "neighbours", "score")
+        if scores.where(F.col("move") > tolerance * floor).isEmpty():
+            return scores.select("node", "score")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

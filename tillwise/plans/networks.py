@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, graphs, group_sets, similarity
+from tillwise.operators import baskets, group_sets, similarity
 from tillwise.operators.households import link_households
 from tillwise.sources.dataset import RetailData
-from tillwise.sources.scratch import materialize
 
 
 def sku_pair_rules(spark: SparkSession, data_dir: str, *, companions: int = 5) -> DataFrame:
@@ -33,10 +32,7 @@ def anchor_skus(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
     """Products scored by PageRank in the network of joint purchases, as cross-sell anchors."""
-    lines = RetailData.read(spark, data_dir).receipt_lines
-    joint = baskets.joint_counts(materialize(baskets.baskets_of(lines, "sku_id")))
-    edges = baskets.both_ways(joint).toDF("node", "neighbour", "weight")
-    return graphs.page_rank(edges, damping, tolerance).withColumnRenamed("node", "sku_id")
+    return baskets.anchor_scores(RetailData.read(spark, data_dir), damping, tolerance)
 
 
 def households(spark: SparkSession, data_dir: str, *, most_holders: int = 10) -> DataFrame:
