@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
 from tillwise.skew import sliced_window
-from tillwise.skew.keyed import attach
+from tillwise.skew.keyed import attach, salted_join
 from tillwise.skew.selection import keys_at_places
 from tillwise.skew.sliced_window import Measure, SlicedWindow
 from tillwise.sources.scratch import materialize
@@ -95,6 +95,14 @@ def test_attach_matches_null_keys(events):
     assert attach(events, sizes, ["key"]).count() == ROWS
 
 
+def test_a_salted_join_spreads_a_key_that_is_hot_on_both_sides(events):
+    kinds = events.select("key", F.col("kind").alias("other")).where("length(other) = 1").distinct()
+    joined = salted_join(events, kinds, "key")
+    assert_same(joined, events.join(kinds, "key"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 1").select("task")
+    assert tasks.distinct().count() >= 6
+
+
 def test_keys_at_places_are_exact_where_quantiles_are_not(spark):
     size = 200_000
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64("id") % 1_000_000)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import shuffle_partitions
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
     """Join rows to a per-key aggregate so that adaptive execution can split a hot key.
@@ -24,6 +26,19 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how="inner"
     )
 
 
+def salted_join(large: DataFrame, small: DataFrame, key: str, salts: int = 16) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Such a key is much work in few bytes, which adaptive execution doesn't notice. Its rows of
+    ``large`` are dealt to ``salts`` tasks, each of which gets a copy of its rows of ``small``.
+    """
+    partitions = shuffle_partitions(large.sparkSession)
+    dealt = large.withColumn("_salt", F.pmod(F.hash(*large.columns), F.lit(salts)))
+    copied = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    left, right = (side.repartition(partitions, key, "_salt") for side in (dealt, copied))
+    return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def first_per_key(
     rows: DataFrame,
     keys: Sequence[str],
