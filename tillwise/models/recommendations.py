@@ -101,29 +101,34 @@ def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
     skus, both = _by_product(model.withColumn("both", F.concat("as_bought", "as_offered")), "both")
     shared = sets.sparkSession.sparkContext.broadcast((skus, *np.hsplit(both, 2)))
     schema = StructType.fromDDL("customer_id long, sku_rank long, sku_id long, score double")
+    step = max(VALUES_PER_STEP // max(len(skus), 1), 1)
+    places = range(1, min(count, len(skus)) + 1)
 
-    def best_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(customers: pa.RecordBatch) -> np.ndarray:
+        """A row of product scores per customer, with minus infinity for what they have bought."""
         skus, as_bought, as_offered = shared.value
-        step = max(VALUES_PER_STEP // max(len(skus), 1), 1)
-        for batch in batches if len(skus) else ():
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                bought = part["skus"].flatten().to_numpy()
-                owners = np.repeat(np.arange(len(part)), part["skus"].value_lengths().to_numpy())
-                known = np.isin(bought, skus)
-                owners, codes = owners[known], np.searchsorted(skus, bought[known])
-                tastes = np.zeros((len(part), as_bought.shape[1]))
-                np.add.at(tastes, owners, as_bought[codes])
-                # Rounding makes true ties equal again, so that they go to the smaller id.
-                scores = np.round(tastes @ as_offered.T, 9)
-                scores[owners, codes] = -np.inf
-                everyone = np.arange(len(part))
-                for place in range(1, min(count, len(skus)) + 1):
-                    best = scores.argmax(axis=1)
-                    places = np.full(len(part), place)
-                    columns = [part["customer_id"], places, skus[best], scores[everyone, best]]
-                    yield pa.record_batch(columns, names=schema.names)
-                    scores[everyone, best] = -np.inf
+        bought = customers["skus"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(customers)), customers["skus"].value_lengths())
+        known = np.isin(bought, skus)
+        owners, codes = owners[known], np.searchsorted(skus, bought[known])
+        tastes = np.zeros((len(customers), as_bought.shape[1]))
+        np.add.at(tastes, owners, as_bought[codes])
+        # Rounding makes true ties equal again, so that they go to the smaller id.
+        scores = np.round(tastes @ as_offered.T, 9)
+        scores[owners, codes] = -np.inf
+        return scores
+
+    def best_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skus = shared.value[0]
+        parts = (each.slice(start, step) for each in batches for start in range(0, len(each), step))
+        for part in parts:
+            scores, rows = score(part), np.arange(len(part))
+            for place in places:
+                best = scores.argmax(axis=1)
+                ranks = np.full(len(part), place)
+                columns = [part["customer_id"], ranks, skus[best], scores[rows, best]]
+                yield pa.record_batch(columns, names=schema.names)
+                scores[rows, best] = -np.inf
 
     ranked = sets.select("customer_id", "skus").mapInArrow(best_products, schema)
     return ranked.where(F.col("score") > float("-inf"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import time_literal
 from tillwise.schema import CHECK_LABELS, CHURN_LABELS, FREQUENCY_LABELS, SEGMENTS, table_spec
 from tillwise.sources import folders
-from tillwise.sources.tables import Table
+from tillwise.sources.tables import Table, one_row
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,8 +24,9 @@ def table_path(data_dir: str, name: str) -> str:
 def standard_segments(spark: SparkSession) -> DataFrame:
     """All combinations of labels, numbered from low check, rare visits and low churn upwards."""
     labels = product(reversed(CHECK_LABELS), reversed(FREQUENCY_LABELS), CHURN_LABELS)
-    rows = [(number, *combination) for number, combination in enumerate(labels, start=1)]
-    return spark.createDataFrame(rows, SEGMENTS.schema)
+    rows = [F.struct(*map(F.lit, (number, *each))) for number, each in enumerate(labels, start=1)]
+    numbered = one_row(spark, F.inline(F.array(*rows))).toDF(*SEGMENTS.columns)
+    return numbered.to(SEGMENTS.schema)
 
 
 def _table(name: str) -> property:
