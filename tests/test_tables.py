@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import rows_of, stop_before_writing
+from tests.support import rows_of, settings, stop_before_writing
 from tillwise.session import side_by_side
 from tillwise.sources import tables
 from tillwise.sources.scratch import materialize, scratch_scope, shared_root
@@ -43,6 +43,12 @@ def test_a_torn_write_is_never_read(keyed, frame):
     assert [Path(path).exists() for path in keyed.superseded()] == [True, True]
 
 
+def test_writes_count_where_the_cluster_turns_markers_off(spark, keyed, frame):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        keyed.replace(frame((1, "a")))
+    assert rows_of(keyed.read()) == [(1, "a")]
+
+
 def test_upserts_set_and_delete_keys(keyed, frame):
     keyed.create(frame((1, "a"), (2, "b"), (3, "c"), (None, "d")))
     keyed.create(frame((9, "ignored")))

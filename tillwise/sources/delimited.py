@@ -14,7 +14,7 @@ from tillwise.skew import sliced_window
 from tillwise.skew.keyed import attach
 from tillwise.skew.sliced_window import SlicedWindow
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import FULL, VersionedFolder
+from tillwise.sources.tables import FULL, VersionedFolder, marking_writer
 
 # A quote that stays open for more lines than this is a fault, not a field with line breaks.
 MAX_RECORD_LINES = 100_000
@@ -158,7 +158,7 @@ def write_export(rows: DataFrame, spec: TableSpec, path: str, delimiter: str) ->
     fields.check_delimiter(delimiter)
     folder = VersionedFolder(rows.sparkSession, path).next_version(FULL).path
     as_text = [fields.as_text(F.col(name), kind).alias(name) for name, kind in spec.columns.items()]
-    rows.select(*as_text).write.option("maxRecordsPerFile", MAX_EXPORT_FILE_ROWS).csv(
+    marking_writer(rows.select(*as_text)).option("maxRecordsPerFile", MAX_EXPORT_FILE_ROWS).csv(
         folder,
         sep=delimiter,
         ignoreLeadingWhiteSpace=False,

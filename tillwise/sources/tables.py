@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -33,6 +33,11 @@ def one_row(spark: SparkSession, *values: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*values)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the ``_SUCCESS`` marker even on a cluster that has turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 class Version(NamedTuple):
     """One numbered subfolder."""
 
@@ -130,14 +135,14 @@ class Table(VersionedFolder):
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not (tag and self.has_written(tag)):
-            rows.write.parquet(self.next_version(FULL, tag).path)
+            marking_writer(rows).parquet(self.next_version(FULL, tag).path)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("a keyed table takes upserts, not appends")
         if not (tag and self.has_written(tag)):
-            rows.write.parquet(self.next_version(PART, tag).path)
+            marking_writer(rows).parquet(self.next_version(PART, tag).path)
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, *, instead_of: DataFrame | None = None
@@ -159,6 +164,6 @@ class Table(VersionedFolder):
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
         version = self.next_version(PART, tag)
         changes = changes.withColumn("_version", F.lit(version.number).cast("long"))
-        changes.write.parquet(version.path)
+        marking_writer(changes).parquet(version.path)
         if len(self.current()) > MAX_PARTS:
             self.replace(self.read())
