@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.skew.keyed import stack
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, ship_library
 
 # PageRank chains this many steps into one plan before it writes the scores and tests them.
 STEPS_PER_PASS = 4
+# A graph is contracted across the cluster until one task can label what is left: this many edges.
+EDGES_PER_TASK = 500_000
 
 _CARRIED = ("strength", "score")
 
@@ -100,21 +106,43 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes ``0..size-1`` of a graph that fits in memory, the smallest node each can reach."""
+    labels = np.arange(size)
+    while len(left):
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+        left, right = labels[left], labels[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return labels
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        nodes, codes = np.unique(np.hstack(ends), return_inverse=True)
+        labels = smallest_reachable(len(nodes), *codes.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``node``, ``neighbour``) with its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step shrinks the graph by
-    a constant factor, so a chain of any length takes logarithmically many, and no component is ever
-    gathered in one task.
+    a constant factor, so a chain of any length takes logarithmically many. No task ever holds more
+    than ``EDGES_PER_TASK`` edges. A component is named after one of its nodes.
     """
-    edges = materialize(edges)
+    ship_library(edges.sparkSession)
+    edges = materialize(edges.select("node", "neighbour"))
     steps = []
-    while not edges.isEmpty():
+    while edges.count() > EDGES_PER_TASK:
         steps.append(materialize(_leaders(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
-    labels = edges.toDF("node", "component")
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
     for leaders in reversed(steps):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return labels
+    return materialize(labels)

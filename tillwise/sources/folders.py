@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and fail rather than overwrite one."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.folders import hadoop_path
+from tillwise.sources.folders import hadoop_path, write_new_file
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +52,22 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package, once per application, even if it isn't installed."""
+    package = Path(__file__).resolve().parents[1]
+    if spark.sparkContext in _shipped or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    # Executors that start later fetch it too, so it belongs to no scratch scope.
+    path = f"{shared_root(spark).rstrip('/')}/tillwise-{uuid.uuid4().hex}.zip"
+    write_new_file(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _shipped.add(spark.sparkContext)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so write results inside it."""
