@@ -102,6 +102,22 @@ def _deliveries(chance: random.Random) -> list[tuple]:
     return [(number, *record, ANALYSIS) for number, record in enumerate(records)]
 
 
+def _regular_customer() -> dict[str, list[tuple]]:
+    """Somebody who buys one group every week, and now and then the only product of another."""
+    weeks = range(6)
+    return {
+        "customers": [(70, "Ann", None, "a70", None)],
+        "cards": [(70, 70)],
+        "skus": [(170, "Salt", 7)],
+        "store_prices": [(7, 1, 6, 10), (7, 170, 6, 10)],
+        "receipts": [(600 + week, 70, 20, ANALYSIS - timedelta(weeks=week), 7) for week in weeks],
+        "receipt_lines": [
+            *[(600 + week, 1, 2, 20, 20, 0) for week in weeks],
+            *[(600 + week, 170, 1, 10, 10, 0) for week in (0, 1, 5)],
+        ],
+    }
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Rows for every table."""
     chance = random.Random(seed)
@@ -132,7 +148,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     labels = list(product(CHECK_LABELS, FREQUENCY_LABELS, CHURN_LABELS))
     changes = [change(number) for number in range(240)]
     revisions = [revision(number) for number in range(200)]
-    return {
+    tables = {
         "customers": [
             (
                 key,
@@ -162,3 +178,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "receipt_changes": changes + changes[:20] + changes[:1] * 100,
         "price_changes": revisions + revisions[:20],
     }
+
+    def offer(number: int) -> tuple:
+        time, ahead = _time(chance), timedelta(days=chance.choice([0, 30, 30, 45, 45, 20_000]))
+        customer = chance.choice([1, chance.randrange(-3, 60), chance.randrange(-3, 60)])
+        return number, number % 3, customer, 1, 5.0, time and time - ahead, chance.random() < 0.4
+
+    offers = [offer(number) for number in range(300)]
+    tables["offer_log"] = offers + offers[:20]
+    return {name: rows + _regular_customer().get(name, []) for name, rows in tables.items()}

@@ -65,6 +65,18 @@ def test_tagged_writes_happen_once_even_after_compaction(keyed, frame, monkeypat
     assert rows_of(keyed.read()) == [(1, "v2"), (10, "x"), (11, "x"), (12, "x")]
 
 
+def test_small_changes_are_compacted_without_rewriting_the_copy(spark, keyed, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    keyed.create(frame(*[(key, "old") for key in range(100)]))
+    (copy,) = keyed.current()
+    keyed.upsert(frame((0, "a")), instead_of=frame((1, "")))
+    keyed.upsert(frame((2, "b")))
+    keyed.upsert(frame((0, "c")))
+    assert [version.kind for version in keyed.current()] == ["full", "digest"]
+    assert keyed.current()[0] == copy
+    assert rows_of(Table(spark, keyed.path).read())[:3] == [(0, "c"), (2, "b"), (3, "old")]
+
+
 def test_appends_keep_repeated_rows(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path))
     for tag in ("first", "second", "second"):

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -169,6 +171,20 @@ PRICE_CHANGES = TableSpec(
     optional=("sku_purchase_price", "sku_retail_price", "valid_from"),
 )
 
+OFFER_LOG = TableSpec(
+    "offer_log",
+    {
+        "offer_id": ID,
+        "campaign_id": ID,
+        "customer_id": ID,
+        "group_id": ID,
+        "offer_discount_depth": DoubleType(),
+        "sent_at": TIME,
+        "held_back": BooleanType(),
+    },
+    optional=("sent_at",),
+)
+
 # Tables that delivered files can fill. Those of one level have parents only in earlier levels.
 LOAD_LEVELS = (
     (SKU_GROUPS, CUSTOMERS, ANALYSIS_DATE),
@@ -181,7 +197,7 @@ LOADABLE = tuple(spec for level in LOAD_LEVELS for spec in level)
 
 TABLES = {
     spec.name: spec
-    for spec in (*LOADABLE, SEGMENTS, IMPORT_RECORDS, RECEIPT_CHANGES, PRICE_CHANGES)
+    for spec in (*LOADABLE, SEGMENTS, IMPORT_RECORDS, RECEIPT_CHANGES, PRICE_CHANGES, OFFER_LOG)
 }
 
 

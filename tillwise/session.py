@@ -15,12 +15,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.ui.enabled": "false",
     # Rows of ids and decimals are small for the work they take, so merge small partitions less.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams accept rows however late they are, so their state belongs on disk.
@@ -45,6 +48,13 @@ def build_session(
     return builder.getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Give a caller's own session the settings for hot keys, except those it has chosen itself."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import folders
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.scratch import outlive_scope
+from tillwise.sources.tables import Table
 
 
 def publish(report: DataFrame, name: str) -> DataFrame:
-    """Register a report as a view of the session, and return it."""
+    """Register a report as a view that lasts as long as the session, and return it."""
+    outlive_scope(report)
     report.createOrReplaceTempView(name)
     return report
 
 
+def open_reports(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """Publish the reports of the last completed run in an output folder, in any session."""
+    run = Table(spark, f"{output_dir}/completed_run").read().first().reports.rpartition("/")[2]
+    folder = f"{output_dir}/reports/{run}"
+    names = folders.child_names(spark, folder)
+    return {name: publish(Table(spark, f"{folder}/{name}").read(), name) for name in names}
+
+
 def with_bucketed_lines(data: RetailData, table_name: str, buckets: int) -> RetailData:
     """Store the lines as a new table bucketed by receipt, and return the data set that uses it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import time_literal
 from tillwise.schema import CHECK_LABELS, CHURN_LABELS, FREQUENCY_LABELS, SEGMENTS, table_spec
+from tillwise.session import split_hot_joins
 from tillwise.sources import folders
 from tillwise.sources.tables import Table, one_row
 
@@ -29,6 +30,13 @@ def standard_segments(spark: SparkSession) -> DataFrame:
     return numbered.to(SEGMENTS.schema)
 
 
+def build_on(spark: SparkSession, output_dir: str, data_dir: str) -> None:
+    """Make an output folder a data folder, which takes the tables it lacks from ``data_dir``."""
+    base = folders.absolute(spark, data_dir)
+    if base != folders.absolute(spark, output_dir):
+        Table(spark, f"{output_dir}/base").replace(one_row(spark, F.lit(base).alias("data_dir")))
+
+
 def _table(name: str) -> property:
     return property(lambda data: data.table(name), doc=f"The ``{name}`` table.")
 
@@ -52,8 +60,10 @@ class RetailData:
     import_records = _table("import_records")
     receipt_changes = _table("receipt_changes")
     price_changes = _table("price_changes")
+    offer_log = _table("offer_log")
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        split_hot_joins(spark)
         self.spark = spark
         self.table = cache(open_table)
 
@@ -61,16 +71,24 @@ class RetailData:
     def read(cls, spark: SparkSession, data_dir: str) -> RetailData:
         """Open a folder's tables by their declared schemas.
 
-        A table is either ``<table>.parquet`` or a folder ``<table>`` that a load has written. A
-        folder without ``segments`` gets the standard numbering.
+        A table is ``<table>.parquet``, a folder ``<table>`` that a job has written, or that of the
+        folder which this one builds on. A data set without ``segments`` gets the standard numbering.
         """
 
+        @cache
+        def base() -> RetailData | None:
+            link = Table(spark, f"{data_dir}/base")
+            return cls.read(spark, link.read().first().data_dir) if link.current() else None
+
         def open_table(name: str) -> DataFrame:
             schema, path = table_spec(name).schema, table_path(data_dir, name)
             if folders.exists(spark, path):
                 return spark.read.schema(schema).parquet(path)
-            if folders.exists(spark, f"{data_dir}/{name}"):
-                return Table(spark, f"{data_dir}/{name}", schema).read()
+            written = Table(spark, f"{data_dir}/{name}", schema)
+            if written.current():
+                return written.read()
+            if base():
+                return base().table(name)
             if name == SEGMENTS.name:
                 return standard_segments(spark)
             raise FileNotFoundError(f"{data_dir} has no table {name}")

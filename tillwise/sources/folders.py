@@ -32,8 +32,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same in every session."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same on every machine."""
+    """:func:`absolute` as an escaped URI, for readers other than Spark."""
     file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

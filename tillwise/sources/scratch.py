@@ -41,17 +41,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     Like a checkpoint this cuts the lineage and survives lost executors. Unlike one, it lets later
-    steps read single columns, and gives Spark the true size when it weighs a broadcast.
+    steps read single columns, and gives Spark the true size when it weighs a broadcast. The table
+    lasts to the end of the :func:`scratch_scope`, or without one to the end of the application.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
+    if _scope.get() is None:
+        _remove_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def outlive_scope(rows: DataFrame) -> None:
+    """Keep the scratch tables that ``rows`` reads until the application ends."""
+    if made := _scope.get():
+        files = "\n".join(rows.inputFiles())
+        for folder in [each for each in made if f"/{each.rpartition('/')[2]}/" in files]:
+            made.remove(folder)
+            _remove_at_exit(rows.sparkSession, folder)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, once per application, even if it isn't installed."""
     package = Path(__file__).resolve().parents[1]

@@ -1,13 +1,14 @@
 """Output tables that a stopped job never leaves half written.
 
-A table is a folder of numbered Parquet folders. Each is either a ``full`` copy or a ``part`` that
-adds to the ones before it, and counts only once Spark has put its ``_SUCCESS`` marker in it.
-Nothing is renamed, overwritten or deleted, so readers see the old table or the new one on any
-storage. A table has one writer at a time.
+A table is a folder of numbered Parquet folders. Each is a ``full`` copy, a ``part`` that adds to the
+ones before it, or a ``digest`` of all parts since the last copy. It counts only once Spark has put
+its ``_SUCCESS`` marker in it. Nothing is renamed, overwritten or deleted, so readers see the old
+table or the new one on any storage. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,11 +21,14 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from tillwise.skew.keyed import attach, first_per_key, stack
 from tillwise.sources import folders
 
-FULL, PART = "full", "part"
-# A keyed table is rewritten after this many upserts, which bounds the merging that a read does.
+FULL, PART, DIGEST = "full", "part", "digest"
+# A keyed table is compacted after this many upserts, which bounds the merging that a read does.
 MAX_PARTS = 32
+# Compaction leaves the full copy alone until the changes amount to this share of it.
+REWRITE_SHARE = 0.25
 
-_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{PART})(?:-(.+))?")
+_KEYED, _LAYOUT = ".keyed", "tillwise.layout"
+_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{PART}|{DIGEST})({re.escape(_KEYED)})?(?:-(.+))?")
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
@@ -43,6 +47,7 @@ class Version(NamedTuple):
 
     number: int
     kind: str
+    keyed: bool
     tag: str | None
     path: str
 
@@ -57,17 +62,24 @@ class VersionedFolder:
     def _versions(self) -> list[Version]:
         """All versions, finished or not, newest first."""
         matches = map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path))
-        found = [Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
+        found = [
+            Version(int(m[1]), m[2], bool(m[3]), m[4], f"{self.path}/{m[0]}") for m in matches if m
+        ]
         return sorted(found, key=lambda version: version.number, reverse=True)
 
+    def is_versioned(self) -> bool:
+        """Whether any version has been started here."""
+        return bool(self._versions())
+
     def _is_finished(self, version: Version) -> bool:
         return folders.exists(self.spark, f"{version.path}/_SUCCESS")
 
     def current(self) -> list[Version]:
-        """The latest finished full version and the finished parts after it, oldest first."""
+        """The latest finished full version and the finished changes after it, oldest first."""
         live = []
         for version in filter(self._is_finished, self._versions()):
-            live.insert(0, version)
+            if version.kind == FULL or not live or live[0].kind != DIGEST:
+                live.insert(0, version)
             if version.kind == FULL:
                 break
         return live
@@ -81,10 +93,10 @@ class VersionedFolder:
         """Whether a write with this tag has ever finished."""
         return any(each.tag == tag and self._is_finished(each) for each in self._versions())
 
-    def next_version(self, kind: str, tag: str | None = None) -> Version:
+    def next_version(self, kind: str, tag: str | None = None, keyed: bool = False) -> Version:
         number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        return Version(number, kind, tag, f"{self.path}/{name}")
+        name = f"{number:08d}-{kind}{_KEYED if keyed else ''}" + (f"-{tag}" if tag else "")
+        return Version(number, kind, keyed, tag, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -94,30 +106,62 @@ class Table(VersionedFolder):
     A table with a ``key`` takes upserts, and one without takes appends. A write with a ``tag``
     happens at most once, which lets a stream repeat a batch safely. With a ``schema``, the table
     reads as empty until it is first written.
+
+    The key is stored with the rows, so the path alone is enough to read any table. Such a reader
+    sees neither the writer's ``private`` columns nor the rows whose ``tombstone`` column is true.
     """
 
     schema: StructType | None = None
     key: Sequence[str] = ()
+    private: Sequence[str] = ()
+    tombstone: str | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't change the returned frame."""
-        live = self.current()
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows as they are now; later writes don't change the returned frame.
+
+        ``keys`` is a condition on key columns. Files are sorted by key, so scans skip the rest.
+        """
+        live, keys = self.current(), F.lit(True) if keys is None else keys
         if not live and self.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = self.schema or self.spark.read.parquet(live[0].path).schema
-        schema = StructType([field for field in schema if not field.name.startswith("_")])
-        parts = [version for version in live if version.kind == PART]
+        if live and live[-1].keyed and not self.key:
+            return self._read_by_stored_layout(live[-1], keys)
+        schema = self._row_schema(live)
+        parts = [version for version in live if version.kind != FULL]
         if not (self.key and parts):
-            return self._scan(live, schema)
-        changes = self._scan(parts, StructType([*schema, *_CHANGE_FIELDS]))
-        if len(parts) > 1:
-            changes = first_per_key(changes, self.key, [F.desc("_version")])
+            return self._scan(live, schema).where(keys)
+        changes = self._changes(parts, schema, keys)
         changed = changes.where(~F.col("_deleted")).select(*schema.names)
-        if live[0].kind == PART:
-            return changed
-        copy = self._scan(live[:1], schema)
+        copy = self._scan(live[:1], schema).where(keys)
         return attach(copy, changes.select(*self.key), self.key, "left_anti").union(changed)
 
+    def _read_by_stored_layout(self, latest: Version, keys: Column) -> DataFrame:
+        stored = self.spark.read.parquet(latest.path).schema
+        writer = Table(self.spark, self.path, stored, **json.loads(stored[0].metadata[_LAYOUT]))
+        rows = writer.read(keys)
+        if writer.tombstone:
+            rows = rows.where(~F.col(writer.tombstone)).drop(writer.tombstone)
+        return rows.select(*self.schema.names) if self.schema else rows.drop(*writer.private)
+
+    def _row_schema(self, live: list[Version]) -> StructType:
+        fields = self.schema or self.spark.read.parquet(live[-1].path).schema
+        return StructType([StructField(f.name, f.dataType) for f in fields if f.name[0] != "_"])
+
+    def _changes(self, parts: list[Version], schema: StructType, keys: Column) -> DataFrame:
+        """The latest change of each key."""
+        changes = self._scan(parts, StructType([*schema, *_CHANGE_FIELDS])).where(keys)
+        return first_per_key(changes, self.key, [F.desc("_version")]) if parts[1:] else changes
+
+    def _next(self, kind: str, tag: str | None = None) -> Version:
+        return self.next_version(kind, tag, bool(self.key))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        if self.key:
+            layout = {"key": self.key, "private": self.private, "tombstone": self.tombstone}
+            described = rows.withMetadata(rows.columns[0], {_LAYOUT: json.dumps(layout)})
+            rows = described.sortWithinPartitions(*self.key)
+        marking_writer(rows).parquet(version.path)
+
     def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*[version.path for version in versions])
         # The limit tells Spark that there are no rows, so it can drop any join with them.
@@ -135,14 +179,14 @@ class Table(VersionedFolder):
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not (tag and self.has_written(tag)):
-            marking_writer(rows).parquet(self.next_version(FULL, tag).path)
+            self._write(rows, self._next(FULL, tag))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("a keyed table takes upserts, not appends")
         if not (tag and self.has_written(tag)):
-            marking_writer(rows).parquet(self.next_version(PART, tag).path)
+            self._write(rows, self._next(PART, tag))
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, *, instead_of: DataFrame | None = None
@@ -155,15 +199,26 @@ class Table(VersionedFolder):
             raise ValueError("an upsert needs a table with a key")
         if tag and self.has_written(tag):
             return
-        if not self.current():
+        live = self.current()
+        if not live:
             self.replace(rows, tag)
             return
+        if not live[-1].keyed:
+            raise ValueError(f"{self.path} was written without a key; merge into another folder")
         changes = rows.withColumn("_deleted", F.lit(False))
         if instead_of is not None:
             gone = instead_of.select(*self.key).subtract(rows.select(*self.key))
             changes = stack([changes, gone.withColumn("_deleted", F.lit(True))])
-        version = self.next_version(PART, tag)
-        changes = changes.withColumn("_version", F.lit(version.number).cast("long"))
-        marking_writer(changes).parquet(version.path)
+        version = self._next(PART, tag)
+        self._write(changes.withColumn("_version", F.lit(version.number).cast("long")), version)
         if len(self.current()) > MAX_PARTS:
-            self.replace(self.read())
+            self._compact()
+
+    def _compact(self) -> None:
+        copy, *parts = self.current()
+        schema = self._row_schema(parts)
+        if self._scan(parts, schema).count() < REWRITE_SHARE * self._scan([copy], schema).count():
+            rows, kind = self._changes(parts, schema, F.lit(True)), DIGEST
+        else:
+            rows, kind = self.read(), FULL
+        self._write(rows.repartitionByRange(*self.key), self._next(kind))
