@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ from tillwise.operators.loading import Warehouse
 from tillwise.plans import loading
 from tillwise.schema import SKUS
 from tillwise.sources import delimited
+from tillwise.sources.tables import Table
 
 
 def test_records_span_lines_and_blocks(spark, sliced, tmp_path):
@@ -32,6 +35,56 @@ def test_records_span_lines_and_blocks(spark, sliced, tmp_path):
     assert [row.line_no for row in read[:5]] == [1, 2, 3, 5, 8]
 
 
+def _plain_records(lines: list[str]) -> list[str]:
+    """Each record is the fewest lines from its start that are well quoted, or else one line."""
+    field = '(?:"(?:[^"]|"")*"|[^",\\n]*)'
+    records, start = [], 0
+    while start < len(lines):
+        longer = ("\n".join(lines[start:end]) for end in range(start + 1, len(lines) + 1))
+        sound = (text for text in longer if re.fullmatch(f"{field}(?:,{field})*", text))
+        records.append(next(sound, lines[start]))
+        start += records[-1].count("\n") + 1
+    return records
+
+
+def test_any_mix_of_quotes_splits_as_a_sequential_reader_would(spark, sliced, tmp_path):
+    chance, wanted = random.Random(0), {}
+    for name in ("a", "b"):
+        lines = ["".join(chance.choices('"",,x', k=chance.randrange(5))) for _ in range(400)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        wanted[name] = _plain_records(lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        read = delimited.read_records(spark, SKUS, str(tmp_path), ",").sort("record_id").collect()
+    for name, records in wanted.items():
+        assert sum("\n" in record for record in records) > 20
+        assert [row.record_text for row in read if row.file_name.endswith(name)] == records
+
+
+def test_stray_quotes_spoil_only_their_lines_and_fields_have_no_limit(spark, tmp_path):
+    inbox, output, long_name = tmp_path / "inbox", str(tmp_path / "out"), "x\n" * 100_000
+    inbox.mkdir()
+    (inbox / "skus_a.csv").write_text(
+        'h\n1,5" nail,1\n2,"two\nlines",1\n3,"top\n99,ghost,1\nend",1\n4,ok,1\n5,"open,1\n6,ok,1'
+    )
+    (inbox / "skus_b.csv").write_text(f'id,size 5",g\n7,"{long_name}",1\n')
+    (inbox / "sku_groups.csv.gz").write_bytes(gzip.compress(b"h\n1,Tools\n"))
+    (inbox / "skus.xlsx").write_text("no delimited text")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        judged = loading.load_with_quarantine(
+            spark, str(tmp_path), delivery_dir=str(inbox), output_dir=output
+        )
+    assert rows_of(judged.groupBy("verdict").count()) == [("loaded", 6), ("malformed", 2)]
+    assert rows_of(Warehouse(spark, output).rows("skus").drop("group_id")) == [
+        (2, "two\nlines"),
+        (3, "top\n99,ghost,1\nend"),
+        (4, "ok"),
+        (6, "ok"),
+        (7, long_name),
+    ]
+    (unread,) = Table(spark, f"{output}/passed_over").read().collect()
+    assert unread.file_name.endswith("/skus.xlsx")
+
+
 def test_a_bad_record_refuses_only_its_file(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
@@ -53,7 +106,8 @@ def test_a_bad_record_refuses_only_its_file(spark, tmp_path):
     ]
 
     (inbox / "bad.csv").write_text("h\n5;mended;1\n")
-    assert run() == [(1, "", 2), (1, "NULL", 2), (5, "mended", 1)]
+    (inbox / "good.csv.gz").write_bytes(gzip.compress(b"h\n6;new under an old name;1\n"))
+    assert run() == [(1, "", 2), (1, "NULL", 2), (5, "mended", 1), (6, "new under an old name", 1)]
     assert quarantine.read().isEmpty()
 
 
@@ -69,8 +123,8 @@ def test_exports_import_again_without_loss(spark, tmp_path, table):
     )
     stored, path = read_table(data_dir, table), str(tmp_path / "export")
     assert_same(loading.export_table(spark, data_dir, table=table, path=path), stored)
-    folder = delimited.export_folder(spark, path)
-    imported = loading.import_tsv_dmy(spark, data_dir, table=table, path=folder)
+    loading.export_table(spark, data_dir, table=table, path=path)
+    imported = loading.import_tsv_dmy(spark, data_dir, table=table, path=path)
     assert_same(imported.drop("file_name"), stored)
 
 

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType, DoubleType
 
 from tillwise.schema import AMOUNT, ID, TEXT, TIME
 
 QUOTE = '"'
 DELIMITERS = ("\t", ",")
 
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _DAY_FIRST_DATE = r"(\d{1,2})\.(\d{1,2})\.((?!0000)\d{4})"
 _YEAR_FIRST_DATE = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
@@ -28,6 +29,8 @@ _SPELLINGS = {
     ID: r"[+-]?\d++",
     AMOUNT: r"[+-]?\d++(?:\.\d++)?",
     TIME: rf"(?:{_DAY_FIRST_DATE}|{_YEAR_FIRST_DATE}) {_TIME_OF_DAY}",
+    DoubleType(): r"[+-]?\d++(?:\.\d++)?(?:[Ee][+-]?\d++)?",
+    BooleanType(): "true|false",
 }
 
 
@@ -49,10 +52,39 @@ def split_record(record: Column, delimiter: Column, choices: Sequence[str]) -> C
     return F.coalesce(*[F.when(delimiter == each, _split_at(record, each)) for each in choices])
 
 
-def _split_at(record: Column, delimiter: str) -> Column:
+def _syntax(delimiter: str) -> tuple[str, str]:
+    """The patterns of the separator and of one whole field."""
     check_delimiter(delimiter)
     separator = re.escape(delimiter)
-    field = rf'"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+'
+    return separator, f'"{_QUOTED_TEXT}"|[^"{separator}]*+'
+
+
+def quote_roles(line: Column, delimiter: Column, choices: Sequence[str]) -> dict[str, Column]:
+    """What a line can be to a record whose quoted fields hold line breaks.
+
+    It ``opens`` one if it is sound up to a quoted field that is still open at its end. Read from
+    inside such a field, it ``continues`` the record if it ends inside one again, and ``closes`` it
+    if it brings it to a sound end. A quote in the middle of an unquoted field opens nothing.
+    """
+
+    def patterns(choice: str) -> dict[str, str]:
+        separator, field = _syntax(choice)
+        opens = f'(?:(?:{field}){separator})*+"{_QUOTED_TEXT}'
+        return {
+            "opens": opens,
+            "continues": f'{_QUOTED_TEXT}(?:"{separator}{opens})?',
+            "closes": f'{_QUOTED_TEXT}"(?:{separator}(?:{field}))*+',
+        }
+
+    def has(role: str) -> Column:
+        cases = [F.when(delimiter == each, matches(line, patterns(each)[role])) for each in choices]
+        return F.coalesce(*cases)
+
+    return {role: has(role) for role in ("opens", "continues", "closes")}
+
+
+def _split_at(record: Column, delimiter: str) -> Column:
+    separator, field = _syntax(delimiter)
     well_quoted = matches(record, rf"(?:{field})(?:{separator}(?:{field}))*+")
     quoted_fields = F.regexp_extract_all(
         F.concat(F.lit(delimiter), record), F.lit(rf"{separator}({field})")

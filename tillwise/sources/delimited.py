@@ -16,26 +16,26 @@ from tillwise.skew.sliced_window import SlicedWindow
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import FULL, VersionedFolder, marking_writer
 
-# A quote that stays open for more lines than this is a fault, not a field with line breaks.
-MAX_RECORD_LINES = 100_000
 # Files with quoted line breaks can only be read whole, so exports keep each one moderate.
 MAX_EXPORT_FILE_ROWS = 2_000_000
 
+# A delivered file is named after its table, and may have an ending that Spark decompresses.
+_DELIVERED_NAME = (
+    rf"^({'|'.join(spec.name for spec in LOADABLE)}).*\.([ct]sv)(\.(gz|bz2|deflate|lz4|snappy))?$"
+)
 _DIALECT = {"header": True, "escape": fields.QUOTE, "lineSep": "\n", "encoding": "UTF-8"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def _numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, name_pattern: str = "") -> DataFrame:
     """The lines of the files under ``path``, numbered in each file and, by age, across them.
 
     Spark cuts large files into blocks and reads them in parallel. Lines are numbered inside their
     block, and shifted by a running count over the list of blocks.
     """
-    text = spark.read.text(
-        path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        text.select(
+        text.where(F.col("_metadata.file_name").rlike(name_pattern)).select(
             F.col("_metadata.file_modification_time").cast(TIME).alias("arrived_at"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -65,51 +65,48 @@ def _numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*") ->
     )
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """The ids of each line that leaves a quote open and of the line that closes it."""
-    edges = materialize(
-        lines.where(F.regexp_count("record_text", F.lit(fields.QUOTE)) % 2 == 1).select(
-            "file_name", "record_id"
-        )
-    )
-    paired = SlicedWindow.fit(edges, ["file_name"], ["record_id"]).apply(
-        edges,
-        place=sliced_window.row_number(),
-        closing_id=sliced_window.next_value(F.col("record_id")),
-    )
-    closes_in_time = F.col("closing_id") - F.col("record_id") < MAX_RECORD_LINES
-    return paired.where((F.col("place") % 2 == 1) & closes_in_time).select(
-        F.col("record_id").alias("opening_id"), "closing_id"
-    )
-
-
 def _without_line_end() -> Column:
     text = F.col("record_text")
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _broken_records(lines: DataFrame, delimiters: Sequence[str]) -> DataFrame:
-    """Records whose quoted fields hold line breaks, with the ids of their lines as ``line_ids``.
+def _quoted_spans(marks: DataFrame) -> DataFrame:
+    """The ids of the first and last line of each record that has several.
 
-    Lines are put together only if they form a well-quoted record, so a stray quote spoils its own
-    line and doesn't swallow the sound ones after it.
+    A reader is either inside a quoted field or outside. Each of the ``marks`` sets that state, or
+    flips it if it could both open and close a record. So the state before a line follows from the last line that set
+    it and the flips since. A line that is no sound continuation abandons the open record, whose
+    first line then stands alone as a fault, and is itself read afresh.
     """
-    spans = _quoted_spans(lines).select(
-        "opening_id", F.explode(F.sequence("opening_id", "closing_id")).alias("record_id")
-    )
+    opens, closes, inside = F.col("opens"), F.col("closes"), F.col("inside")
+    flip = (opens & closes).cast("int")
+    setting = F.when(flip == 0, opens.cast("int") + F.col("flips"))
+    starts = opens & (~inside | ~(closes | F.col("continues")))
+    in_file = SlicedWindow.fit(marks, ["file_name"], ["record_id"])
+    marks = materialize(in_file.apply(marks, flips=sliced_window.running_sum(flip)))
+    marks = in_file.apply(marks, setting=sliced_window.previous_value(setting))
+    parity = (F.coalesce("setting", F.lit(0)) + F.col("flips") - flip) % 2
+    marks = materialize(marks.withColumn("inside", parity == 1))
+    opening_id = sliced_window.previous_value(F.when(starts, F.col("record_id")))
+    ends = in_file.apply(marks, opening_id=opening_id).where(inside & closes)
+    return ends.select("opening_id", F.col("record_id").alias("closing_id"))
+
+
+def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lines, with those of each span put together as one."""
+    line_ids = F.explode(F.sequence("opening_id", "closing_id")).alias("record_id")
+    members = materialize(spans.select("opening_id", line_ids))
     pieces = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
-    split = fields.split_record(_without_line_end(), F.col("field_delimiter"), delimiters)
-    return (
-        lines.join(spans, "record_id")
+    joined = (
+        lines.join(members, "record_id")
         .groupBy("opening_id", "file_name", "target_table", "field_delimiter", "arrived_at")
         .agg(
             F.min("line_no").alias("line_no"),
             F.array_join(pieces["record_text"], "\n").alias("record_text"),
-            pieces["record_id"].alias("line_ids"),
         )
-        .where(split.isNotNull())
         .withColumnRenamed("opening_id", "record_id")
     )
+    return lines.join(members, "record_id", "left_anti").unionByName(joined)
 
 
 def _as_records(
@@ -118,19 +115,25 @@ def _as_records(
     """Lines as records. Only tables with a text column can have records of several lines."""
     with_text = [spec.name for spec in specs if TEXT in spec.columns.values()]
     if with_text:
-        candidates = lines.where(F.col("target_table").isin(*with_text))
-        broken = materialize(_broken_records(candidates, delimiters))
-        pieces = broken.select(F.explode("line_ids").alias("record_id"))
-        lines = lines.join(pieces, "record_id", "left_anti").unionByName(broken.drop("line_ids"))
+        quoted = lines.where(F.col("record_text").contains(fields.QUOTE))
+        roles = fields.quote_roles(_without_line_end(), F.col("field_delimiter"), delimiters)
+        marks = quoted.where(F.col("target_table").isin(*with_text)).withColumns(roles)
+        marks = marks.where("opens OR NOT continues")
+        marks = materialize(marks.select("file_name", "record_id", *roles))
+        if not marks.where("opens").isEmpty():
+            lines = _join_spans(lines, _quoted_spans(marks))
     return lines.withColumn("record_text", _without_line_end()).select(*IMPORT_RECORDS.columns)
 
 
 def read_records(spark: SparkSession, spec: TableSpec, path: str, delimiter: str) -> DataFrame:
     """One table's UTF-8 files under ``path`` as unparsed records, laid out like ``import_records``.
 
-    ``line_no`` is the line of the file that a record starts on.
+    ``line_no`` is the line of the file that a record starts on. If ``path`` is that of an export,
+    only its latest finished version is read.
     """
     fields.check_delimiter(delimiter)
+    if VersionedFolder(spark, path).is_versioned():
+        path = export_folder(spark, path)
     lines = _numbered_lines(spark, path).withColumns(
         {"target_table": F.lit(spec.name), "field_delimiter": F.lit(delimiter)}
     )
@@ -138,17 +141,25 @@ def read_records(spark: SparkSession, spec: TableSpec, path: str, delimiter: str
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_records` for all files under ``path`` named ``<table>*.csv`` or ``.tsv``."""
-    names = [spec.name for spec in LOADABLE]
-    lines = _numbered_lines(spark, path, f"{{{','.join(names)}}}*.[ct]sv").withColumns(
-        {
-            "target_table": F.regexp_extract("file_name", f"/({'|'.join(names)})[^/]*$", 1),
-            "field_delimiter": F.when(F.col("file_name").endswith(".csv"), ",").otherwise("\t"),
-        }
+    """Like :func:`read_records` for all files under ``path`` named ``<table>*.csv`` or ``.tsv``.
+
+    They may be compressed, as in ``skus.csv.gz``.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    table, kind = (F.regexp_extract(name, _DELIVERED_NAME, group) for group in (1, 2))
+    lines = _numbered_lines(spark, path, _DELIVERED_NAME).withColumns(
+        {"target_table": table, "field_delimiter": F.when(kind == "csv", ",").otherwise("\t")}
     )
     return _as_records(lines, LOADABLE, fields.DELIMITERS)
 
 
+def passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file under ``path`` that :func:`read_delivery` doesn't read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    unknown = files.where(~F.col("_metadata.file_name").rlike(_DELIVERED_NAME))
+    return unknown.select(F.col("path").alias("file_name"))
+
+
 def write_export(rows: DataFrame, spec: TableSpec, path: str, delimiter: str) -> str:
     """Write a table as text files with headers, and return the folder under ``path`` holding them.
 
