@@ -12,6 +12,7 @@ from tests.support import (
     sample_dir,
     stop_before_writing,
     vary,
+    write_tables,
 )
 from tillwise import RetailData
 from tillwise.operators.loading import Warehouse
@@ -58,7 +59,7 @@ def test_files_load_from_nothing_once_their_parents_arrive(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "warehouse")
 
     def deliver(drop, files):
-        (inbox / drop).mkdir(parents=True)
+        (inbox / drop).mkdir(parents=True, exist_ok=True)
         for name, body in files.items():
             (inbox / drop / name).write_text(f"header\n{body}")
         report = loading.load_dataset(
@@ -77,9 +78,38 @@ def test_files_load_from_nothing_once_their_parents_arrive(spark, tmp_path):
         "notes.csv": "not a table\n",
     }
     assert deliver("monday", first_drop) == {"cards.tsv", "receipts.tsv", "receipt_lines.csv"}
+    (inbox / "monday" / "sku_groups.csv").write_text("header\n2,Bread\n3,Milk\n")
     assert deliver("tuesday", {"customers_new.csv": "1,Ann,,,\n"}) == set()
     assert rows_of(customers.average_check(spark, output)) == [(1, 30)]
     assert rows_of(RetailData.read(spark, output).skus) == [(1, "Green\ntea", 1)]
+    assert RetailData.read(spark, output).sku_groups.count() == 3
+
+
+def test_sign_ups_keep_their_ids_across_stops_and_deliveries(spark, tmp_path):
+    output = str(tmp_path / "out")
+    texts = [("customers", text) for text in (",Ann,,,", ",B0b,,,", "7,Eve,,,", ",Ann,,,")]
+    texts += [("cards", "1,8"), ("receipt_lines", "1,1,2,30"), ("receipt_lines", "2,1")]
+
+    def deliver(drop, texts):
+        records = [(n, drop, table, ",", n + 2, text, "2026-01-01") for n, (table, text) in texts]
+        stored = {"receipts": [(1, 1, 30, None, 1)], "skus": [(1, "Tea", 1)]}
+        data_dir = write_tables(tmp_path / drop, import_records=records, **stored)
+        result = loading.load_incomplete_records(spark, data_dir, output_dir=output)
+        return rows_of(result.select("record_id", "verdict", "customer_id", "table_rows"))
+
+    with stop_before_writing("deliveries"):
+        deliver("monday", enumerate(texts))
+    for _ in range(2):
+        assert deliver("monday", enumerate(texts)) == [
+            (0, "loaded", 8, 3),
+            (1, "bad_contact", None, 3),
+            (3, "loaded", 10, 3),
+            (5, "loaded", None, 1),
+            (6, "missing_parent", None, 1),
+        ]
+    assert deliver("tuesday", [(0, texts[0])]) == [(0, "loaded", 11, 4)]
+    set_aside = Warehouse(spark, output).quarantine.read().select("record_id", "verdict")
+    assert rows_of(set_aside) == [(1, "bad_contact"), (4, "missing_parent"), (6, "missing_parent")]
 
 
 def test_the_whole_run_resumes_and_matches_the_single_jobs(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,15 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 
 FILE = ["file_name", "target_table"]
+# What makes a file, or a record, the same as one delivered before: its place and its content.
+SAME_FILE = [*FILE, "file_hash"]
+SAME_RECORD = [*FILE, "line_no", "record_hash"]
 LOADED = "loaded"
 
-_ORIGIN = [StructField("file_name", TEXT), StructField("line_no", ID)]
+_ORIGIN = [
+    StructField("file_name", TEXT),
+    *(StructField(name, ID) for name in ("line_no", "file_hash", "record_hash")),
+]
 _QUARANTINE = (
     StructType([IMPORT_RECORDS.schema[name] for name in RECORD_COLUMNS])
     .add("verdict", TEXT)
@@ -43,8 +50,8 @@ _QUARANTINE = (
 class Warehouse:
     """A folder with the eight loadable tables and a quarantine for the records they refused.
 
-    Loaded rows carry the file and line they came from. Each table is thus its own record of what
-    was loaded, and no stop can leave the two in disagreement.
+    Loaded rows carry the file and line they came from, with hashes of both. Each table is thus its
+    own record of what was loaded, and no stop can leave the two in disagreement.
     """
 
     spark: SparkSession
@@ -74,9 +81,15 @@ class Warehouse:
         return self.table(TABLES[name]).read().select(*TABLES[name].columns)
 
     def origins(self, spec: TableSpec) -> DataFrame:
-        """The file and line of every row that a load has added to a table."""
-        rows = self.table(spec).read_appended()
-        return rows.select("file_name", F.lit(spec.name).alias("target_table"), "line_no")
+        """Every row that a load has added to a table, with where it came from."""
+        return self.table(spec).read_appended().withColumn("target_table", F.lit(spec.name))
+
+    def unloaded(
+        self, records: DataFrame, specs: Sequence[TableSpec], identity: Sequence[str]
+    ) -> DataFrame:
+        """The :func:`with_hashes` records whose ``identity`` the tables don't hold yet."""
+        held = stack(self.origins(spec).select(*identity) for spec in specs).distinct()
+        return attach(records, held, identity, "left_anti")
 
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append parsed records to their table in one step."""
@@ -89,14 +102,27 @@ class Warehouse:
         self.quarantine.replace(refused.select(*_QUARANTINE.names).unionByName(earlier))
 
 
+def content_hash() -> Column:
+    """An aggregate that changes when any record does, and doesn't depend on their order."""
+    record = F.xxhash64(*FILE, "line_no", "record_text")
+    return F.xxhash64(F.count("*"), F.sum(record.cast("decimal(28,0)")))
+
+
+def with_hashes(records: DataFrame) -> DataFrame:
+    """Add ``file_hash`` and ``record_hash``, which tell new content under an old name from a repeat."""
+    files = materialize(records.groupBy(*FILE).agg(content_hash().alias("file_hash")))
+    return attach(records, files, FILE).withColumn("record_hash", F.xxhash64("record_text"))
+
+
 def import_files(records: DataFrame, spec: TableSpec, delimiter: str, warehouse: Warehouse) -> None:
     """Append one table's files, checking only formats; a bad record refuses its whole file.
 
-    Files that the table holds already are skipped, and bad records go to the quarantine.
+    A file that the table holds already, by name and content, is skipped. Bad records go to the
+    quarantine.
     """
-    parsed = delivered.parse_records(records, spec, [delimiter])
-    held = warehouse.origins(spec).select(*FILE).distinct()
-    pending = materialize(attach(parsed, held, FILE, "left_anti"))
+    records = with_hashes(delivered.addressed_to(records, [spec], [delimiter]))
+    new_records = warehouse.unloaded(records, [spec], SAME_FILE)
+    pending = materialize(delivered.parse_records(new_records, spec, [delimiter]))
     refused = pending.where(~delivered.is_well_formed()).withColumn("verdict", F.lit("malformed"))
     warehouse.set_aside(refused, pending.select(*FILE))
     warehouse.add(spec, attach(pending, refused.select(*FILE).distinct(), FILE, "left_anti"))
@@ -128,17 +154,17 @@ def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> Data
     With ``whole_files`` a bad record keeps its whole file out; otherwise only itself. Either way
     the rows that depend on it are refused in turn. What was loaded before is skipped and all else
     is judged anew, so a stopped load can be run again, and a refused file loads once its parents
-    have arrived.
+    have arrived. A file or record with new content is new, whatever its name.
     """
-    identity = FILE if whole_files else [*FILE, "line_no"]
+    identity = SAME_FILE if whole_files else SAME_RECORD
     unit = "file_name" if whole_files else "record_id"
+    hashed = with_hashes(delivered.addressed_to(records, LOADABLE))
+    staged = materialize(warehouse.unloaded(hashed, LOADABLE, identity), "target_table")
 
-    def stage(spec: TableSpec) -> tuple[str, DataFrame]:
-        held = warehouse.origins(spec).select(*identity).distinct()
-        new_records = attach(records, held, identity, "left_anti")
-        return spec.name, materialize(delivered.parse_records(new_records, spec))
+    def parse(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialize(delivered.parse_records(staged, spec))
 
-    pending = dict(side_by_side(warehouse.spark, stage, LOADABLE))
+    pending = dict(side_by_side(warehouse.spark, parse, LOADABLE))
     stored = RetailData(warehouse.spark, warehouse.rows)
     taken = materialize(delivered.taken_keys(pending, stored).select("record_id"))
 
@@ -151,7 +177,7 @@ def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> Data
     refused = stack(
         bad for level in LOAD_LEVELS for bad in side_by_side(warehouse.spark, load_table, level)
     )
-    warehouse.set_aside(refused, records.select(*identity))
+    warehouse.set_aside(refused, staged.select(*identity[:-1]))
     return refused
 
 

@@ -35,13 +35,13 @@ def _valid_revisions(data: RetailData) -> DataFrame:
     return _with_refusals(data).where(F.col("reason").isNull()).drop("reason")
 
 
-def merge_revisions(data: RetailData, folder: str) -> Table:
+def merge_revisions(data: RetailData, folder: str) -> DataFrame:
     """Bring a written copy of the price list up to the analysis date, and list invalid revisions.
 
     The copy remembers which revision set each price, so a log may be merged in pieces or twice.
     """
     schema = STORE_PRICES.schema.add("change_id", ID).add("valid_from", TIME)
-    prices = Table(data.spark, f"{folder}/current_prices", schema, LISTING)
+    prices = Table(data.spark, f"{folder}/store_prices", schema, LISTING, private=["valid_from"])
     prices.create(data.store_prices)
     invalid = Table(
         data.spark,
@@ -57,7 +57,7 @@ def merge_revisions(data: RetailData, folder: str) -> Table:
     winners = first_per_key(due, LISTING, [precedence.desc()]).join(in_force, LISTING, "left")
     newer = F.col("held").isNull() | (precedence > F.col("held"))
     prices.upsert(winners.where(newer).select(*schema.names))
-    return prices
+    return Table(data.spark, prices.path).read()
 
 
 def _price_versions(data: RetailData) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -10,6 +12,7 @@ from tillwise.functions.times import round_to_second
 from tillwise.schema import ID, RECEIPT_CHANGES, RECEIPTS, TEXT
 from tillwise.skew.keyed import first_per_key, flag_present
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.ranges import near_keys
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 
@@ -37,7 +40,8 @@ def with_refusals(changes: DataFrame, data: RetailData) -> DataFrame:
     """Add the ``reason`` for refusing each change, null if it is accepted."""
     kind = F.col("change_kind")
     deletions = changes.where(kind == "delete").select("transaction_id").distinct()
-    with_lines = data.receipt_lines.join(deletions, "transaction_id").select("transaction_id")
+    lines = data.receipt_lines.where(near_keys(deletions, "transaction_id"))
+    with_lines = lines.join(deletions, "transaction_id").select("transaction_id")
     stores = data.store_prices.select("transaction_store_id")
     checked = flag_present(changes, data.cards.select("customer_card_id"), "card_known")
     checked = flag_present(checked, stores.distinct(), "store_known")
@@ -78,7 +82,17 @@ def merge_changes(
     """Apply a log, or any piece of one; the order and repetition of pieces don't matter."""
     judged = materialize(with_refusals(changes, data))
     refused.upsert(judged.where(F.col("reason").isNotNull()).distinct(), tag)
-    states.upsert(deciding_changes(judged, states.read()), tag)
+    touched = states.read(near_keys(judged, "transaction_id"))
+    states.upsert(deciding_changes(judged, touched), tag)
+
+
+def merge_log(data: RetailData, folder: str) -> DataFrame:
+    """Merge the whole log into a written copy of the receipts, and return that copy."""
+    states = replace(receipt_states(data.spark, f"{folder}/receipts"), tombstone="deleted")
+    states.create(as_states(data.receipts))
+    refused = refused_changes(data.spark, f"{folder}/refused_changes")
+    merge_changes(data.receipt_changes, data, states, refused)
+    return Table(data.spark, states.path).read()
 
 
 def overlay(receipts: DataFrame, states: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def is_data() -> Column:
 def _split(records: DataFrame, spec: TableSpec, delimiters: Sequence[str]) -> DataFrame:
     split = fields.split_record(F.col("record_text"), F.col("field_delimiter"), delimiters)
     chosen = addressed_to(records, [spec], delimiters).where(is_data())
-    return chosen.select(*RECORD_COLUMNS, split.alias("fields"))
+    return chosen.withColumn("fields", split).drop("field_delimiter", "arrived_at")
 
 
 def _type_fields(split: DataFrame, spec: TableSpec) -> DataFrame:
@@ -131,11 +131,11 @@ def taken_keys(parsed: Mapping[str, DataFrame], data: RetailData) -> DataFrame:
 
     ``parsed`` holds the parsed records of each table that has a key.
     """
-    key = ["target_table", "key_value"]
+    key = ["table_number", "first_id", "second_id"]
 
     def key_of(spec: TableSpec) -> list[Column]:
-        text = F.concat_ws(":", *spec.key)
-        return [F.lit(spec.name).alias("target_table"), text.alias("key_value")]
+        parts = [F.lit(KEYED.index(spec)), *map(F.col, spec.key), F.lit(None).cast(ID)]
+        return [part.alias(name) for part, name in zip(parts, key)]
 
     stored = stack(data.table(spec.name).select(*key_of(spec)) for spec in KEYED)
     claims = stack(
@@ -151,15 +151,15 @@ def taken_keys(parsed: Mapping[str, DataFrame], data: RetailData) -> DataFrame:
         .where("is_stored OR record_id > first_record_id")
         .select(
             "record_id",
-            "target_table",
+            F.lit([spec.name for spec in KEYED])[F.col("table_number")].alias("target_table"),
             F.when(F.col("is_stored"), "stored").otherwise("repeated").alias("rule_name"),
-            "key_value",
+            F.concat_ws(":", "first_id", "second_id").alias("key_value"),
             "first_record_id",
         )
     )
 
 
-def with_defaults(records: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_with_defaults(records: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's well-formed records, after amounts left out at the end have become 0."""
     given = F.size("fields")
     fillers = F.lit(["0" if name in spec.zero_by_default else "" for name in spec.columns])
@@ -170,8 +170,17 @@ def with_defaults(records: DataFrame, spec: TableSpec) -> DataFrame:
             "fields": F.when(F.col("fields").isNotNull(), filled),
         }
     )
-    typed = _to_stored_precision(_type_fields(split, spec), spec).where(is_well_formed())
-    return typed.select("record_id", *spec.columns, "defaulted_fields")
+    return _to_stored_precision(_type_fields(split, spec), spec).where(is_well_formed())
+
+
+def with_defaults(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed columns of :func:`parse_with_defaults`, and how many were ``defaulted_fields``."""
+    return parse_with_defaults(records, spec).select("record_id", *spec.columns, "defaulted_fields")
+
+
+def lacks_id(spec: TableSpec) -> Column:
+    """A parsed record has all its fields, but has left its id empty."""
+    return F.col("faults").startswith(f"{spec.key[0]}:missing")
 
 
 def with_new_ids(records: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

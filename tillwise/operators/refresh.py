@@ -77,8 +77,9 @@ def _stored_profiles(visits: DataFrame, data: RetailData, moment) -> DataFrame:
 def refresh_profiles(data: RetailData, folder: str) -> Table:
     """Store the profiles if they aren't stored yet, then bring them up to the log's latest change.
 
-    Only touched customers' receipts are aggregated again; everyone is then ranked anew from the
-    stored totals. ``old_segment`` and ``old_store`` keep the values that were first stored.
+    Only touched and new customers' receipts are aggregated again; everyone is then ranked anew from
+    the stored totals. ``old_segment`` and ``old_store`` keep the values that were first stored, and
+    are null for those who joined later.
     """
     table = Table(data.spark, f"{folder}/customer_profile")
     if not table.current():
@@ -88,7 +89,9 @@ def refresh_profiles(data: RetailData, folder: str) -> Table:
     backlog = _Backlog.of(data, f"{folder}/customer_profile_changes")
 
     stored = table.read()
-    recounted = customers.visits_with_store(backlog.data.narrow(backlog.customers, "customers"))
+    newcomers = data.customers.select("customer_id").join(stored, "customer_id", "left_anti")
+    to_count = backlog.customers.union(newcomers)
+    recounted = customers.visits_with_store(backlog.data.narrow(to_count, "customers"))
     untouched = stored.dropna(subset=["receipt_count"]).join(
         backlog.customers, "customer_id", "left_anti"
     )
@@ -96,7 +99,7 @@ def refresh_profiles(data: RetailData, folder: str) -> Table:
     latest = moments.union(data.analysis_date).agg(F.max("as_of")).first()[0]
     profiles = _stored_profiles(untouched.select(*recounted.columns).union(recounted), data, latest)
     first_stored = stored.select("customer_id", "old_segment", "old_store")
-    table.replace(profiles.join(first_stored, "customer_id"))
+    table.replace(profiles.join(first_stored, "customer_id", "left"))
     backlog.mark_applied()
     return table
 

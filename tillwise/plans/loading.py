@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwise.operators import loading, prices, receipt_changes
+from tillwise.operators import completion, loading, prices, receipt_changes
 from tillwise.operators.control_totals import control_totals
 from tillwise.operators.loading import Warehouse
 from tillwise.schema import LOADABLE, RECEIPTS, SKUS, TableSpec, table_spec
 from tillwise.session import side_by_side
 from tillwise.skew.keyed import stack
 from tillwise.sources import delimited, folders
-from tillwise.sources.dataset import RetailData
+from tillwise.sources.dataset import RetailData, build_on
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import Table
 
@@ -65,6 +64,9 @@ def _prepare_load(
     data = RetailData.read(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     records = delimited.read_delivery(spark, delivery_dir) if delivery_dir else data.import_records
+    if delivery_dir:
+        unread = delimited.passed_over(spark, delivery_dir)
+        Table(spark, f"{warehouse.path}/passed_over").replace(unread)
     warehouse.copy_in(data)
     return records, warehouse
 
@@ -79,7 +81,8 @@ def load_dataset(
     """Load delivered files into copies of the eight stored tables, each whole or not at all.
 
     The files are those under ``delivery_dir``, or else those in ``import_records``. Returns one row
-    per file; the table ``load_report`` adds the reasons, and ``quarantine`` the bad records.
+    per file. The table ``load_report`` adds the reasons, ``quarantine`` holds the bad records, and
+    ``passed_over`` lists the files whose names fit no table.
     """
     records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
     refused = loading.load(records, warehouse, whole_files=True)
@@ -100,28 +103,56 @@ def load_with_quarantine(
     return loading.record_verdicts(records, loading.load(records, warehouse, whole_files=False))
 
 
+def load_incomplete_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load as ``load_with_quarantine`` does, then also store sign-ups and short receipt lines.
+
+    A sign-up without an id gets one above all that are stored or delivered, and amounts left out at
+    the end of a line become 0. Returns the verdict on each such record, with what was stored for it.
+    """
+    records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
+    return completion.load_and_complete(records, warehouse).select(
+        "record_id",
+        "target_table",
+        "verdict",
+        "customer_id",
+        "customer_name",
+        "transaction_id",
+        "sku_summ",
+        "sku_discount",
+        "table_rows",
+    )
+
+
 def apply_receipt_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the log of inserts, updates and deletes into a copy of the receipts.
 
     A receipt needs a sum, a known card and a store with prices, and can't be deleted while it has
-    lines. Changes that break a rule go to the table ``refused_changes``.
+    lines. Changes that break a rule go to the table ``refused_changes``. The output folder is a data
+    folder that any report can run on.
     """
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
-    states = receipt_changes.receipt_states(spark, f"{folder}/receipt_states")
-    states.create(receipt_changes.as_states(data.receipts))
-    refused = receipt_changes.refused_changes(spark, f"{folder}/refused_changes")
-    receipt_changes.merge_changes(data.receipt_changes, data, states, refused)
-    return states.read().where(~F.col("deleted")).drop("deleted")
+    build_on(spark, folder, data_dir)
+    return receipt_changes.merge_log(data, folder)
 
 
 def upsert_store_prices(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a copy of the price list up to the analysis date from the log of price revisions."""
+    """Bring a copy of the price list up to the analysis date from the log of price revisions.
+
+    The output folder is a data folder that any report can run on.
+    """
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
-    return prices.merge_revisions(data, folder).read().drop("valid_from")
+    build_on(spark, folder, data_dir)
+    return prices.merge_revisions(data, folder)
 
 
 def _round_trip(data: RetailData, spec: TableSpec, path: str, delimiter: str) -> DataFrame:
