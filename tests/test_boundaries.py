@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, write_tables
 from tillwise.functions import fields, money, times
 from tillwise.functions.contacts import contact_breaches
-from tillwise.plans import customers
+from tillwise.plans import customers, offers
 from tillwise.schema import AMOUNT, ID, TIME
 
 
@@ -133,3 +133,22 @@ def test_strict_email_needs_a_dot(spark):
     for strict, breaches in ((False, [False, False, None]), (True, [True, False, None])):
         breach = contact_breaches(strict_email=strict)[name]
         assert evaluate(spark, breach, emails, f"{name} string") == breaches
+
+
+def test_a_margin_one_unit_of_the_last_place_short_earns_no_reward(spark, tmp_path):
+    """A depth of 5 needs a quarter of the list amount of 10 as margin, so a cost of at most 7."""
+    quantities = {1: (7, 1), 2: ("7.0000000000007", "0.9999999999999")}
+    lines = [(key, key, amount, 10, "9.5", "0.5") for key, (_, amount) in quantities.items()]
+    lines += [(3, 1, 1, 10, "9.5", "0.5"), (3, 3, "0.0000000000001", 0, 0, 0)]
+    prices = {**{key: price for key, (price, _) in quantities.items()}, 3: "0.0000000000001"}
+    shop = write_tables(
+        tmp_path,
+        analysis_date=[("2025-01-31",)],
+        customers=[(key, None, None, None, None) for key in prices],
+        cards=[(key, key) for key in prices],
+        skus=[(key, "Tea", 1) for key in prices],
+        store_prices=[(1, key, price, 10) for key, price in prices.items()],
+        receipts=[(key, key, 10, "2025-01-31", 1) for key in prices],
+        receipt_lines=lines,
+    )
+    assert rows_of(offers.reward_group_by_cost(spark, shop)) == [(1, 1, 0.25, 5), (2, 1, 0.25, 5)]

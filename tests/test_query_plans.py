@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, sample_dir, settings
 from tillwise import RetailData
-from tillwise.operators import customers, purchases
+from tillwise.operators import customers, groups, purchases
 from tillwise.plans import all_jobs
+from tillwise.skew import sliced_window
 from tillwise.sources.catalog import with_bucketed_lines
 from tillwise.sources.scratch import materialize
 
@@ -57,6 +58,37 @@ def test_offers_read_the_amounts_of_the_lines_once(spark, job):
     assert len(re.findall(r"ReadSchema: \S*sku_summ", plan_of(spark, job))) == 1
 
 
+def test_a_sliced_report_joins_lines_to_receipts_once(spark, sliced, awkward_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialize(rows)
+
+    for module in (purchases, sliced_window):
+        monkeypatch.setattr(module, "materialize", recording)
+    plans.append(executed_plan(all_jobs()["groups_report"](spark, awkward_dir)))
+    assert "_band" in plans[-1]
+    assert len(re.findall(r"ReadSchema: \S*sku_summ", " ".join(plans))) == 1
+
+
+def test_recent_offers_measure_only_their_own_customers(spark, monkeypatch):
+    measured, measure = [], groups.pair_metrics
+    monkeypatch.setattr(groups, "pair_metrics", lambda data: measured.append(data) or measure(data))
+    all_jobs()["check_offer_recent"](spark, sample_dir("sf0.01"), count=10)
+    assert 0 < purchases.customer_lines(*measured).select("customer_id").distinct().count() <= 10
+
+
+def test_jobs_turn_on_skew_handling_unless_the_caller_has_chosen(spark):
+    session, name = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.unset(name)
+    RetailData.read(session, sample_dir("sf0.001"))
+    assert session.conf.get(name) == "true"
+    session.conf.set(name, "false")
+    RetailData.read(session, sample_dir("sf0.001"))
+    assert session.conf.get(name) == "false"
+
+
 def test_last_receipts_are_limited_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, "primary_store"))
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, write_tables
+from tests.support import arrow_table, rows_of, write_tables
 from tillwise.operators.cross_sell import CrossSellLimits
 from tillwise.operators.offers import RewardLimits
-from tillwise.plans import cross_sell, customers, groups, history, offers
+from tillwise.plans import cross_sell, customers, groups, history, offers, trends
 
 LIMITS = RewardLimits(churn=5, discount_share=1, margin_share=20)
 
@@ -153,3 +156,58 @@ def test_cross_sell_at_any_store(spark, shop):
     # Black tea is in half of the tea receipts, which rounds down to a share of 0.
     made = cross_sell.cross_sell_any_store(spark, shop, limits=replace(limits, sku_share=0.25))
     assert rounded(made) == [(1, "Black", 3)]
+
+
+def test_only_the_steadiest_pair_is_stable(spark, shop):
+    """Customer 1 buys bread every 5.5 days with one gap of 10: a stability of 0.82, a churn of 3.6."""
+    limits = CrossSellLimits(5, churn=4, stability=0.9, sku_share=1, margin_share=50)
+    assert rows_of(cross_sell.stable_group_sample(spark, shop, limits=limits)) == [(1, 2)]
+
+
+def test_a_product_in_every_receipt_of_its_group_has_share_one(spark, shop):
+    """Black tea has no price in store 2, so it counts in only one of the two tea receipts."""
+    limits = CrossSellLimits(5, churn=4, stability=1, sku_share=1, margin_share=50)
+    shares = cross_sell.sku_share_integer(spark, shop, limits=limits)
+    assert rows_of(shares) == [(1, 1, "Black", 0), (1, 1, "Green", 1)]
+
+
+def test_a_visit_offer_asks_for_one_visit_more_than_usual(spark, shop):
+    """Three visits in 20 days are 2.1 in 14. Tea's depth of 10 is below the margin share."""
+    made = offers.visit_offer(spark, shop, days=14, limits=LIMITS)
+    assert rows_of(made) == [(1, 2, 3, "Bread", 25)]
+
+
+def test_the_budget_follows_the_reward_of_each_scenario(spark, shop):
+    """Tea has churn 1.9, depth 10 and 70 spent; bread has churn 3.6, depth 25 and 20 spent."""
+    assert rows_of(offers.offer_budget(spark, shop, churn_limits=(2, 5), margin_shares=(10, 20))) == [
+        (2, 10, 1, 10, 70, 7),
+        (2, 20, 0, None, 0, 0),
+        (5, 10, 1, 10, 70, 7),
+        (5, 20, 1, 25, 20, 5),
+    ]
+
+
+@pytest.fixture(scope="module")
+def shop_in_march(shop, tmp_path_factory):
+    folder = shutil.copytree(shop, tmp_path_factory.mktemp("march") / "shop")
+    pq.write_table(arrow_table("analysis_date", [("2022-03-21",)]), folder / "analysis_date.parquet")
+    return str(folder)
+
+
+def test_idle_customers_move_to_high_churn(spark, shop_in_march):
+    """On 1 February the churn rates are 1.65 and 6; a month later, 5.85 and 34."""
+    february, march = date(2022, 2, 1), date(2022, 3, 1)
+    assert rows_of(trends.segment_migration(spark, shop_in_march, months=2)) == [
+        (february, None, 1, 1),
+        (february, None, 6, 1),
+        (february, None, None, 2),
+        (march, 1, 3, 1),
+        (march, 6, 6, 1),
+        (march, None, None, 2),
+    ]
+
+
+def test_a_margin_over_calendar_months_starts_on_the_same_day(spark, shop_in_march):
+    report = groups.groups_report(spark, shop_in_march, months=2)
+    margins = report.select("customer_id", "group_id", "group_margin").dropna()
+    assert rows_of(margins) == [(1, 1, 21), (1, 2, 0), (2, 2, 8)]

@@ -52,6 +52,23 @@ def margin(paid: Column, cost: Column) -> Column:
     return paid.cast(COST) - cost.cast(COST)
 
 
+def exact_cost_parts() -> tuple[Column, Column]:
+    """A line's cost as an amount and a whole number of 1e-26 left over; both sum without rounding."""
+    cost = F.col("sku_purchase_price") * F.col("sku_amount")
+    amount = cost.cast("decimal(24,13)")
+    return amount, _in_finest_units((cost - amount).cast("decimal(27,26)")).cast("decimal(18,0)")
+
+
+def covers_rest(slack: Column, factor: Column, rest: Column) -> Column:
+    """Whether ``slack`` is at least ``factor`` times a sum of what exact costs have left over."""
+    close_call = _in_finest_units(slack.cast("decimal(24,20)")) >= factor * rest.cast("decimal(30,0)")
+    return F.when(F.abs(slack) < 10_000, close_call).otherwise(slack > 0)
+
+
+def _in_finest_units(amount: Column) -> Column:
+    return amount * F.lit(Decimal(10 ** (2 * AMOUNT.scale)))
+
+
 def quotient_key(numerator: Column, count: Column, places: int = AMOUNT.scale) -> Column:
     """A value that sorts like ``numerator / count`` without rounding the quotient.
 

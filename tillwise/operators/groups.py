@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
-from tillwise.functions.times import SECONDS_PER_DAY, days_before, seconds_between
+from tillwise.functions.times import SECONDS_PER_DAY, days_before, month_start, seconds_between
 from tillwise.operators import purchases
 from tillwise.operators.customers import for_every_customer
 from tillwise.operators.purchases import PAIR, dated, fold_tallies, grouped
+from tillwise.schema import TIME
 from tillwise.skew import sliced_window
 from tillwise.skew.keyed import attach, stack
 from tillwise.sources.dataset import RetailData
@@ -179,10 +180,14 @@ def _affinity() -> Column:
     return F.try_divide(F.sum("line_count"), _rows_in_span()).alias("group_affinity_index")
 
 
+def _line_counts(history: DataFrame) -> DataFrame:
+    return history.select(*purchases.RECEIPT, "group_id", "line_count")
+
+
 def group_affinities(data: RetailData) -> DataFrame:
     """A pair's lines, divided by the customer's history rows of any group during its span."""
-    timeline = purchases.customer_timeline(data)
-    history = timeline.apply(purchases.receipt_history(data), **_position_measures())
+    history = _line_counts(purchases.receipt_history(data))
+    history = purchases.along_timeline(data, history, **_position_measures())
     return (
         grouped(history)
         .groupBy(*PAIR)
@@ -221,8 +226,8 @@ def group_affinities_by_receipt(data: RetailData) -> DataFrame:
 
 def purchase_intervals(data: RetailData) -> DataFrame:
     """For each history row, the days to the pair's next purchase and that gap's deviation."""
-    timeline = purchases.customer_timeline(data, "transaction_id")
-    history = timeline.apply(purchases.receipt_history(data), **_rhythm_measures())
+    history = _line_counts(purchases.receipt_history(data))
+    history = purchases.along_timeline(data, history, "transaction_id", **_rhythm_measures())
     deviation = F.when(F.col("group_id").isNotNull(), _scaled_deviation() / _span_seconds())
     intervals = history.select(
         *PAIR,
@@ -236,8 +241,8 @@ def purchase_intervals(data: RetailData) -> DataFrame:
 
 def group_stabilities(data: RetailData) -> DataFrame:
     """How regularly each customer buys each group."""
-    timeline = purchases.customer_timeline(data)
-    history = timeline.apply(grouped(purchases.purchases(data)), **_rhythm_measures())
+    history = _line_counts(grouped(purchases.purchases(data)))
+    history = purchases.along_timeline(data, history, **_rhythm_measures())
     return history.groupBy(*PAIR).agg(_stability())
 
 
@@ -249,9 +254,7 @@ def pair_metrics(data: RetailData, history: DataFrame | None = None, **extras: C
     spending targets; its churn rate is null, so it never earns an offer.
     """
     history = purchases.receipt_history(data) if history is None else history
-    ordered = purchases.customer_timeline(data).apply(
-        history, **_position_measures(), **_rhythm_measures()
-    )
+    ordered = purchases.along_timeline(data, history, **_position_measures(), **_rhythm_measures())
     totals = ordered.groupBy(*PAIR).agg(
         *purchase_dates(),
         *fold_tallies(),
@@ -263,6 +266,44 @@ def pair_metrics(data: RetailData, history: DataFrame | None = None, **extras: C
     return with_discount_use(with_group_churn(totals, data.analysis_time))
 
 
+def past_pair_metrics(data: RetailData, month_starts: Column) -> DataFrame:
+    """The measures that rewards are chosen on, as they stood at each of a few ``month_start``s.
+
+    Only receipts dated before it count. A purchase's position among its customer's doesn't depend on
+    later ones, so one pass serves all dates, and only monthly totals are repeated for them.
+    """
+    time = F.col("transaction_datetime")
+    past = data.replace(receipts=data.receipts.where(time < F.array_max(month_starts).cast(TIME)))
+    tallies = ["line_count", "group_summ", "paid_over_list"]
+    tallies += ["discounted_lines", "least_positive_discount"]
+    history = purchases.receipt_history(past).select(*purchases.RECEIPT, "group_id", *tallies)
+    first, last = "first_group_purchase_date", "last_group_purchase_date"
+    totals = [
+        *fold_tallies(*tallies),
+        *[F.min(name).alias(name) for name in (first, "first_position")],
+        *[F.max(name).alias(name) for name in (last, "last_position")],
+        F.sum("receipt_count").alias("receipt_count"),
+    ]
+    has_lines = F.col("line_count").isNotNull().cast("int")
+    metrics = (
+        purchases.along_timeline(past, history, **_position_measures())
+        .withColumns({first: time, last: time, "receipt_count": has_lines})
+        .groupBy(*PAIR, month_start(time).alias("month"))
+        .agg(*totals)
+        .withColumn("month_start", F.explode(month_starts))
+        .where("month < month_start")
+        .groupBy(*PAIR, "month_start")
+        .agg(*totals)
+    )
+    span_rows = F.col("last_position") - F.col("first_position") + 1
+    return with_group_churn(metrics, F.col("month_start").cast(TIME)).withColumns(
+        {
+            "group_affinity_index": F.col("line_count") / span_rows,
+            "group_discount_share": discount_share(),
+        }
+    )
+
+
 def by_affinity() -> list[Column]:
     """The order in which a customer's groups are considered for offers."""
     return [F.desc_nulls_last("group_affinity_index"), F.asc("group_id")]
@@ -288,10 +329,14 @@ def rank_groups(metrics: DataFrame) -> DataFrame:
     )
 
 
-def period_margin(data: RetailData, days: float) -> Column:
-    """Aggregate of priced history rows: the margin from ``days`` before the analysis date to it."""
+def period_margin(data: RetailData, days: float, months: int = 0) -> Column:
+    """Aggregate of priced history rows: the margin over a period up to the analysis date.
+
+    It starts ``months`` calendar months back, on a shorter month's last day, and then ``days`` more.
+    """
     as_of = data.analysis_time
-    in_period = F.col("transaction_datetime").between(days_before(as_of, days), as_of)
+    start = days_before(as_of - F.make_ym_interval(months=F.lit(months)), days)
+    in_period = F.col("transaction_datetime").between(start, as_of)
     return money.or_zero(F.sum(F.when(in_period, F.col("margin")))).cast("double")
 
 
@@ -342,11 +387,11 @@ def report_columns(metrics: DataFrame, data: RetailData) -> DataFrame:
     )
 
 
-def groups_report(data: RetailData, method: int, days: float, count: int) -> DataFrame:
+def groups_report(data: RetailData, method: int, days: float, months: int, count: int) -> DataFrame:
     """Every pair's measures, with the margin by the chosen method or 0 for an unknown one."""
     if method == MARGIN_BY_PERIOD:
         history = purchases.receipt_history(data, priced=True)
-        metrics = pair_metrics(data, history, group_margin=period_margin(data, days))
+        metrics = pair_metrics(data, history, group_margin=period_margin(data, days, months))
     elif method == MARGIN_BY_RECENT_ROWS:
         metrics = with_recent_margin(pair_metrics(data), data, count)
     else:

@@ -14,6 +14,7 @@ from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
 from tillwise.operators import customers, groups, purchases
 from tillwise.skew.keyed import first_per_key
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.scratch import materialize
 
 TARGET_BY_PERIOD = 1
 TARGET_BY_RECENT_ROWS = 2
@@ -96,32 +97,36 @@ def qualifies(limits: RewardLimits) -> Column:
     return is_eligible(limits.churn, limits.discount_share) & fits_list_margin(limits.margin_share)
 
 
-def _favourite(pairs: DataFrame) -> DataFrame:
-    return first_per_key(pairs, ["customer_id"], groups.by_affinity())
+def _favourite(pairs: DataFrame, *also_by: str) -> DataFrame:
+    return first_per_key(pairs, ["customer_id", *also_by], groups.by_affinity())
 
 
-def rewards(metrics: DataFrame, limits: RewardLimits) -> DataFrame:
+def rewards(metrics: DataFrame, limits: RewardLimits, *also_by: str) -> DataFrame:
     """For each customer, the row of their qualifying pair with the highest affinity."""
-    return _favourite(with_depth(metrics).where(qualifies(limits)))
+    return _favourite(with_depth(metrics).where(qualifies(limits)), *also_by)
 
 
 def rewards_by_cost(data: RetailData, limits: RewardLimits) -> DataFrame:
     """Like :func:`rewards`, but the depth must fit into a share of the margin over cost."""
-    costed_summ = F.when(F.col("margin").isNotNull(), F.col("group_summ"))
+    cost, rest = money.exact_cost_parts()
+    costs = [F.sum(cost).alias("cost"), F.sum(rest).alias("cost_rest")]
+    # Narrow operands let differences and products keep all their decimal places.
+    narrow = "decimal(28,13)"
     metrics = groups.pair_metrics(
         data,
-        purchases.receipt_history(data, priced=True),
-        earned=F.sum("margin"),
-        costed_summ=F.sum(costed_summ),
+        purchases.receipt_history(data, *costs, priced=True),
+        earned=F.sum(F.col("summ_paid").cast(narrow) - F.col("cost").cast(narrow)),
+        cost_rest=F.sum("cost_rest"),
+        costed_summ=F.sum(F.when(F.col("cost").isNotNull(), F.col("group_summ"))),
     )
-    earned, listed = F.col("earned"), F.col("costed_summ")
-    # Narrow operands let both products keep all their decimal places.
-    depth = F.col("offer_discount_depth").try_cast("decimal(6,0)")
-    given_away = depth * listed.cast("decimal(31,13)")
-    affordable = (listed > 0) & (given_away <= money.exact(limits.margin_share) * earned)
+    earned, listed = F.col("earned").cast(narrow), F.col("costed_summ").cast(narrow)
+    share = money.exact(limits.margin_share)
+    slack = share * earned - F.col("offer_discount_depth").try_cast("decimal(6,0)") * listed
+    affordable = (listed > 0) & money.covers_rest(slack, share, F.col("cost_rest"))
     eligible = with_depth(metrics).where(is_eligible(limits.churn, limits.discount_share))
     chosen = _favourite(eligible.where(affordable))
-    return chosen.withColumn("margin_rate", money.ratio(earned, listed))
+    margin = earned.cast("double") - F.col("cost_rest").cast("double") * 1e-26
+    return chosen.withColumn("margin_rate", money.ratio(margin, listed))
 
 
 def _target(total: Column, count: Column, multiplier: float) -> Column:
@@ -165,24 +170,25 @@ def offer_list(offers: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def _offers_from_pair_totals(
-    data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits
+    data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits, *also_by: str
 ) -> DataFrame:
     """Offers whose targets add up each pair's ``target_summ`` and ``target_rows``.
 
     The target comes from the same rows as the reward, so the history is read once.
     """
-    own_pairs = Window.partitionBy("customer_id")
+    own_pairs = Window.partitionBy("customer_id", *also_by)
     summ, rows = (F.sum(name).over(own_pairs) for name in ("target_summ", "target_rows"))
     targeted = metrics.select("*", _target(summ, rows, multiplier))
-    return with_group_name(rewards(targeted, limits).dropna(subset="required_check_measure"), data)
+    chosen = rewards(targeted, limits, *also_by)
+    return with_group_name(chosen.dropna(subset="required_check_measure"), data)
 
 
 def whole_history_offers(
-    data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits
+    data: RetailData, metrics: DataFrame, multiplier: float, limits: RewardLimits, *also_by: str
 ) -> DataFrame:
-    """Offers with targets from each customer's whole history."""
+    """Offers with targets from each customer's whole history, one per value of ``also_by``."""
     totals = {"target_summ": F.col("group_summ"), "target_rows": F.col("receipt_count")}
-    return _offers_from_pair_totals(data, metrics.withColumns(totals), multiplier, limits)
+    return _offers_from_pair_totals(data, metrics.withColumns(totals), multiplier, limits, *also_by)
 
 
 def period_offers(
@@ -203,10 +209,17 @@ def _offers_on(
 
 
 def newest_history_offers(
-    data: RetailData, metrics: DataFrame, count: int, multiplier: float, limits: RewardLimits
+    data: RetailData, metrics: DataFrame | None, count: int, multiplier: float, limits: RewardLimits
 ) -> DataFrame:
-    """Offers for the customers in :func:`newest_history`, with targets from those rows."""
-    return _offers_on(check_targets(newest_history(data, count), multiplier), data, metrics, limits)
+    """Offers for the customers in :func:`newest_history`, with targets from those rows.
+
+    Without ``metrics`` at hand, only those customers' purchases are measured.
+    """
+    targets = check_targets(newest_history(data, count), multiplier)
+    if metrics is None:
+        targets = materialize(targets)
+        metrics = groups.pair_metrics(purchases.only_customers(data, targets))
+    return _offers_on(targets, data, metrics, limits)
 
 
 def last_receipts_offers(
@@ -241,3 +254,20 @@ def visit_offers(
         .withColumn("required_visits", F.col("usual_visits") + added_visits)
     )
     return _offers_on(targets, data, metrics, limits)
+
+
+def with_earned_discount(receipts: DataFrame, data: RetailData) -> DataFrame:
+    """Add ``target_met``, ``group_summ`` and ``discount_due`` to receipts that carry their offer."""
+    purchase = ["transaction_id", "group_id"]
+    spent = (
+        data.receipt_lines.join(data.skus, "sku_id")
+        .join(receipts, purchase, "left_semi")
+        .groupBy(*purchase)
+        .agg(money.total("sku_summ").cast("double").alias("group_summ"))
+    )
+    target_met = F.col("transaction_summ") >= F.col("required_check_measure")
+    summ = money.or_zero(F.col("group_summ"))
+    due = F.when(target_met & (summ > 0), summ * F.col("offer_discount_depth") / 100).otherwise(0.0)
+    return receipts.join(spent, purchase, "left").withColumns(
+        {"target_met": target_met, "group_summ": summ, "discount_due": due}
+    )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.skew.keyed import first_per_key, stack
-from tillwise.skew.sliced_window import SlicedWindow
+from tillwise.skew.sliced_window import Measure, SlicedWindow
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.scratch import materialize
 
 PAIR = ["customer_id", "group_id"]
 RECEIPT = ["customer_id", "transaction_id", "transaction_datetime"]
@@ -72,6 +73,18 @@ def customer_timeline(data: RetailData, *tie_breakers: str) -> SlicedWindow:
     )
 
 
+def along_timeline(
+    data: RetailData, history: DataFrame, *tie_breakers: str, **measures: Measure
+) -> DataFrame:
+    """Add measures over :func:`customer_timeline` to history rows.
+
+    A sliced window reads its rows twice, so with a hot customer they are written down first. Lines
+    are then joined to their receipts once either way.
+    """
+    timeline = customer_timeline(data, *tie_breakers)
+    return timeline.apply(materialize(history) if timeline.cuts else history, **measures)
+
+
 def customer_lines(data: RetailData) -> DataFrame:
     """Lines with their receipt, customer and ``group_id``, which is null for an unknown product."""
     lines = data.receipt_lines.join(data.skus.select("sku_id", "group_id"), "sku_id", "left")
@@ -167,23 +180,24 @@ def fold_tallies(*names: str) -> list[Column]:
     return [_TALLY_FOLDS[name](name).alias(name) for name in names or _TALLY_FOLDS]
 
 
-def purchases(data: RetailData, *, priced: bool = False) -> DataFrame:
+def purchases(data: RetailData, *extras: Column, priced: bool = False) -> DataFrame:
     """The tallies of each receipt and product group; unknown products form the null group.
 
     ``priced`` adds ``group_cost`` and ``margin``, both null if no line has a price. It costs a join
-    with the price list, which grows with the chain.
+    with the price list, which grows with the chain. ``extras`` are further aggregates of the lines.
     """
     lines = tally_lines(with_prices(customer_lines(data), data) if priced else customer_lines(data))
     by_purchase = lines.groupBy(*RECEIPT, "group_id")
+    totals = [*fold_tallies(), *extras]
     if not priced:
-        return by_purchase.agg(*fold_tallies())
-    costed = by_purchase.agg(*fold_tallies(), F.sum(money.line_cost()).alias("group_cost"))
+        return by_purchase.agg(*totals)
+    costed = by_purchase.agg(*totals, F.sum(money.line_cost()).alias("group_cost"))
     return costed.withColumn("margin", money.margin(F.col("summ_paid"), F.col("group_cost")))
 
 
-def receipt_history(data: RetailData, *, priced: bool = False) -> DataFrame:
+def receipt_history(data: RetailData, *extras: Column, priced: bool = False) -> DataFrame:
     """:func:`purchases`, plus a row without group or tallies for each receipt without lines."""
-    return stack([purchases(data, priced=priced), empty_receipts(data).select(*RECEIPT)])
+    return stack([purchases(data, *extras, priced=priced), empty_receipts(data).select(*RECEIPT)])
 
 
 def with_idle_holders(history: DataFrame, data: RetailData) -> DataFrame:
@@ -211,3 +225,13 @@ def only_lines(data: RetailData, lines: DataFrame) -> RetailData:
 def only_receipts(data: RetailData, receipts: DataFrame) -> RetailData:
     """The data set cut down to the given receipts and their lines."""
     return data.narrow(receipts.select("transaction_id"), "receipts", "receipt_lines")
+
+
+def only_customers(data: RetailData, chosen: DataFrame) -> RetailData:
+    """The data set cut down to the receipts and lines of a few customers.
+
+    Their receipts are written down, so Spark knows how few they are and needn't shuffle the lines.
+    """
+    own_cards = data.narrow(chosen.select("customer_id"), "cards")
+    receipts = materialize(customer_receipts(own_cards).select(*data.receipts.columns))
+    return data.replace(receipts=receipts).narrow(receipts.select("transaction_id"), "receipt_lines")

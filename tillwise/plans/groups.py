@@ -30,15 +30,19 @@ def groups_report(
     data_dir: str,
     *,
     method: int = groups.MARGIN_BY_PERIOD,
-    days: float = 5000,
+    months: int = 0,
+    days: float | None = None,
     count: int = 100,
 ) -> DataFrame:
     """Affinity, churn, stability, margin and discount use for every customer and product group.
 
-    Method 1 takes the margin over the ``days`` up to the analysis date, method 2 over the chain's
-    newest ``count - 1`` history rows, and any other method reports a margin of 0.
+    Method 1 takes the margin over the calendar ``months`` and ``days`` up to the analysis date, or
+    over 5000 days if neither is given. Method 2 takes it over the chain's newest ``count - 1``
+    history rows, and any other method reports a margin of 0.
     """
-    report = groups.groups_report(RetailData.read(spark, data_dir), method, days, count)
+    if days is None:
+        days = 0 if months else 5000
+    report = groups.groups_report(RetailData.read(spark, data_dir), method, days, months, count)
     return publish(report, "groups_report")
 
 

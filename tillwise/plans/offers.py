@@ -102,8 +102,7 @@ def check_offer_recent(
     if method != offers.TARGET_BY_RECENT_ROWS:
         raise ValueError(f"a count goes with method {offers.TARGET_BY_RECENT_ROWS}, not {method}")
     data = RetailData.read(spark, data_dir)
-    made = offers.newest_history_offers(data, groups.pair_metrics(data), count, multiplier, limits)
-    return offers.offer_list(made)
+    return offers.offer_list(offers.newest_history_offers(data, None, count, multiplier, limits))
 
 
 def check_offer_within_period(

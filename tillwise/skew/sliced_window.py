@@ -53,7 +53,7 @@ class Measure:
 
 
 def _add(inside: Column, carried: Column) -> Column:
-    return inside.cast("long") + F.coalesce(carried, F.lit(0))
+    return inside + F.coalesce(carried, F.lit(0))
 
 
 def _in_order(slices: WindowSpec) -> WindowSpec:
@@ -61,7 +61,7 @@ def _in_order(slices: WindowSpec) -> WindowSpec:
 
 
 def running_sum(value: Column) -> Measure:
-    """The sum of an integer over the rows up to and including this one."""
+    """The sum of an integer or decimal over the rows up to and including this one."""
     return Measure(
         inside=lambda rows: F.sum(value).over(rows.rowsBetween(_START, 0)),
         contribution=value,
@@ -80,7 +80,7 @@ def rank() -> Measure:
     """One more than the number of rows that sort strictly before this one."""
     return replace(
         row_number(),
-        inside=lambda rows: F.rank().over(rows),
+        inside=lambda rows: F.rank().over(rows).cast("long"),
         carry=lambda sizes, slices: F.sum(sizes).over(
             slices.orderBy(_BAND).rangeBetween(_START, -1)
         ),
