@@ -1,9 +1,8 @@
 """What is bought together: each product's companions, frequent pairs and anchor products.
 
 All three rest on the joint counts of products, the product of the basket-by-product matrix with its
-transpose. No step emits the pairs in a basket. Ordinary baskets are multiplied where they lie, and
-only each task's summed entries are shuffled. Long baskets never enter that matrix: they stay whole,
-and are added to a product's row only in the task that reduces the row to its summary.
+transpose. Tasks multiply many baskets at a time, and only their summed entries are shuffled.
+Ordinary baskets are multiplied where they lie; long ones are dealt out and multiplied row by row.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.operators import graphs
-from tillwise.skew.keyed import attach
+from tillwise.session import shuffle_partitions
+from tillwise.skew.keyed import attach, first_per_key
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 
@@ -25,8 +25,6 @@ from tillwise.sources.scratch import materialize
 LONG_BASKET = 128
 # The number of matrix entries that a task adds up at a time, which bounds its memory.
 ENTRIES_PER_STEP = 4_000_000
-# About this many products have their matrix rows put together by one task.
-ROWS_PER_BLOCK = 64
 
 
 def baskets_of(lines: DataFrame, item: str) -> DataFrame:
@@ -82,73 +80,61 @@ def _ordinary_edges(baskets: DataFrame) -> DataFrame:
     return joint.select(edges, F.col("joint_baskets").alias("weight"))
 
 
-def _row_fragments(edges: DataFrame, baskets: DataFrame, product_count: int) -> DataFrame:
-    """Additions to the matrix by ``block``: ``weight`` for all ``owners`` against all ``items``."""
-
-    def block_of(sku: str) -> Column:
-        return F.pmod(F.xxhash64(sku), F.lit(product_count // ROWS_PER_BLOCK + 1)).alias("block")
+def _long_basket_rows(baskets: DataFrame) -> DataFrame:
+    """Partial matrix rows from the long baskets: a ``sku_id`` with its ``items`` and ``weights``.
 
+    The baskets are dealt by receipt into hands of bounded size, so tasks multiply with the data. Only
+    while there are fewer hands than shuffle partitions is a hand shared by several tasks.
+    """
     long_baskets = baskets.where(_is_long())
-    whole = (
-        long_baskets.select("transaction_id", F.explode("items").alias("sku_id"))
-        .groupBy("transaction_id", block_of("sku_id"))
-        .agg(F.collect_list("sku_id").alias("owners"))
-        .join(long_baskets, "transaction_id")
-        .select("block", "owners", "items", F.lit(1).alias("weight"))
-    )
-    single = edges.select(block_of("node"), F.array("node"), F.array("neighbour"), "weight")
-    return whole.union(single)
+    entries = long_baskets.agg(F.sum(F.size("items"))).first()[0] or 0
+    hands, partitions = entries // ENTRIES_PER_STEP + 1, shuffle_partitions(baskets.sparkSession)
+    shares = -(-partitions // hands)
+
+    def add_up(hand: pa.Table) -> Iterator[pa.RecordBatch]:
+        items = hand["items"].combine_chunks()
+        skus, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(items.value_lengths().to_numpy())
+        coded = np.split(codes, ends[:-1])
+        holders = np.searchsorted(ends, np.argsort(codes), side="right")
+        holders = np.split(holders, np.cumsum(np.bincount(codes))[:-1])
+        for code in range(hand["share"][0].as_py(), len(skus), shares):
+            row = np.bincount(np.concatenate([coded[basket] for basket in holders[code]]))
+            met = np.flatnonzero(row)
+            yield pa.record_batch({"sku_id": skus[[code]], "items": [skus[met]], "weights": [row[met]]})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add_up(pa.Table.from_batches(batches))
 
+    return (
+        long_baskets.withColumn("hand", F.pmod(F.xxhash64("transaction_id"), F.lit(hands)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartition(partitions, "hand", "share")
+        .groupBy("hand", "share")
+        .applyInArrow(rows, "sku_id long, items array<long>, weights array<long>")
+    )
 
-def _row_summaries(fragments: DataFrame, count: int) -> DataFrame:
-    """For each product, its ``neighbours`` and its ``count`` top ``companions`` with ``joint``."""
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        skus = others = np.empty(0, "int64")
-        matrix = np.zeros((0, 0), "int64")
-        for batch in batches:
-            owners, items = (batch[name].flatten().to_numpy() for name in ("owners", "items"))
-            more_skus, more_others = np.union1d(skus, owners), np.union1d(others, items)
-            grown = np.zeros((len(more_skus), len(more_others)), "int64")
-            grown[np.ix_(more_skus.searchsorted(skus), more_others.searchsorted(others))] = matrix
-            skus, others, matrix = more_skus, more_others, grown
-            fragment = np.repeat(np.arange(len(batch)), batch["owners"].value_lengths().to_numpy())
-            for sku, row in zip(skus, matrix):
-                own = batch.take(fragment[owners == sku])
-                weights = np.repeat(own["weight"].to_numpy(), own["items"].value_lengths())
-                np.add.at(row, others.searchsorted(own["items"].flatten()), weights)
-        matrix[skus[:, None] == others] = 0
-        best = np.argsort(-matrix, axis=1, kind="stable")[:, :count]
-        summaries = {
-            "sku_id": skus,
-            "neighbours": np.count_nonzero(matrix, axis=1),
-            "companions": pa.array(list(others[best]), pa.list_(pa.int64())),
-            "joint": pa.array(list(np.take_along_axis(matrix, best, 1)), pa.list_(pa.int64())),
-        }
-        yield pa.record_batch(summaries)
-
-    schema = "sku_id long, neighbours long, companions array<long>, joint array<long>"
-    return fragments.groupBy("block").applyInArrow(summarise, schema)
+def _all_edges(ordinary: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The ordinary edges with the long baskets' counts added."""
+    entries = F.inline(F.arrays_zip("items", "weights"))
+    partial = _long_basket_rows(baskets).select("sku_id", entries).where("sku_id <> items")
+    return ordinary.union(partial).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
 def top_companions(data: RetailData, count: int) -> DataFrame:
     """Each product's ``count`` most frequent companions, with confidence and lift."""
     baskets = materialize(baskets_of(data.receipt_lines, "sku_id"))
     own = materialize(basket_counts(baskets))
-    fragments = _row_fragments(_ordinary_edges(baskets), baskets, own.count())
-    best = (
-        _row_summaries(fragments, count)
-        .join(own, "sku_id")
-        .select("*", F.posexplode("companions").alias("place", "companion_sku_id"))
-        .withColumn("joint_baskets", F.get("joint", "place"))
-        .where(F.col("joint_baskets") > 0)
-    )
+    edges = _all_edges(_ordinary_edges(baskets), baskets)
+    best = first_per_key(edges, ["node"], [F.desc("weight"), "neighbour"], count, "place")
+    best = best.toDF("sku_id", "companion_sku_id", "joint_baskets", "companion_rank")
     companions = own.toDF("companion_sku_id", "companion_baskets")
     confidence = F.col("joint_baskets") / F.col("baskets")
-    return attach(best, companions, ["companion_sku_id"]).select(
+    return attach(best.join(own, "sku_id"), companions, ["companion_sku_id"]).select(
         "sku_id",
         "companion_sku_id",
-        (F.col("place") + 1).cast("long").alias("companion_rank"),
+        "companion_rank",
         "joint_baskets",
         confidence.alias("confidence"),
         (confidence * baskets.count() / F.col("companion_baskets")).alias("lift"),
@@ -161,8 +147,8 @@ def anchor_scores(data: RetailData, damping: float, tolerance: float) -> DataFra
     edges = materialize(_ordinary_edges(baskets))
     cliques = baskets.where(_is_long()).toDF("clique", "nodes")
     scores = graphs.page_rank(edges, cliques, damping, tolerance).toDF("sku_id", "score")
-    summaries = _row_summaries(_row_fragments(edges, baskets, scores.count()), count=0)
-    return summaries.select("sku_id", "neighbours").join(scores, "sku_id")
+    degrees = _all_edges(edges, baskets).groupBy("node").count()
+    return degrees.toDF("sku_id", "neighbours").join(scores, "sku_id")
 
 
 def frequent_pairs(data: RetailData, min_support: float) -> DataFrame:

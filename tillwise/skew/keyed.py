@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -26,17 +27,25 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how="inner"
     )
 
 
-def salted_join(large: DataFrame, small: DataFrame, key: str, salts: int = 16) -> DataFrame:
+def salted_join(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
-    Such a key is much work in few bytes, which adaptive execution doesn't notice. Its rows of
-    ``large`` are dealt to ``salts`` tasks, each of which gets a copy of its rows of ``small``.
+    Such a key is much work in few bytes, which adaptive execution doesn't notice. Its pairs are
+    spread over a grid of about twice as many cells as there are shuffle partitions: each row of
+    ``large`` goes to one of its many rows, and each of ``small`` to one of its few columns.
     """
     partitions = shuffle_partitions(large.sparkSession)
-    dealt = large.withColumn("_salt", F.pmod(F.hash(*large.columns), F.lit(salts)))
-    copied = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    left, right = (side.repartition(partitions, key, "_salt") for side in (dealt, copied))
-    return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
+    salts = {"_row": 8 * math.isqrt(partitions), "_column": math.ceil(math.sqrt(partitions) / 4)}
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return (
+            rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(salts[own])))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(salts[every] - 1))))
+            .repartition(partitions, key, *salts)
+        )
+
+    left, right = dealt(large, "_row", "_column"), dealt(small, "_column", "_row")
+    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
 
 
 def first_per_key(
