@@ -12,6 +12,7 @@ import pytest
 from tests.support import assert_same, expected, read_table, run_sql, sample_dir, vary, write_tables
 from tillwise.models import recommendations
 from tillwise.plans import predictions, scoring
+from tillwise.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -118,11 +119,15 @@ def test_recommendations_beat_best_sellers(spark, data_dir, tmp_path):
     assert scored.bought_later.sum() > 1.1 * baseline_hits
 
 
-def test_a_long_product_range_gets_fewer_factors(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(recommendations, "MAX_FACTOR_VALUES", 50)
-    ranked = predictions.sku_recommendations(spark, awkward_dir, model_dir=str(tmp_path)).toPandas()
+def test_blocks_change_no_recommendation(spark, awkward_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    ranked = predictions.sku_recommendations(spark, awkward_dir, rank=3, model_dir=folder).toPandas()
+    in_one_block = scoring.score_products(spark, awkward_dir, model_dir=folder).toArrow()
+    monkeypatch.setattr(recommendations, "BLOCK_PRODUCTS", 4)
+    monkeypatch.setattr(recommendations, "BLOCK_CUSTOMERS", 2)
+    assert_same(scoring.score_products(spark, awkward_dir, model_dir=folder), in_one_block)
     model = spark.read.parquet(f"{tmp_path}/product_factors/*").collect()
-    assert {len(row.as_bought) for row in model} == {50 // len(model)}
+    assert {len(row.as_bought) for row in model} == {3}
     past = with_age(awkward_dir, "owned_lines").dropna(subset="group_id").query("age >= 90")
     left = (len(model) - past.groupby("customer_id").sku_id.nunique()).clip(upper=10)
     assert ranked.groupby("customer_id").size().to_dict() == left[left > 0].to_dict()
@@ -149,8 +154,11 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, tmp_path):
     assert_same(predictions.customer_clusters(spark, shuffled), result)
 
 
-def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
-    """Only bargain hunters react to a discount; big spenders get more of them, but don't react."""
+def planted_uplift(spark, tmp_path, shuffled):
+    """Only bargain hunters react to a discount; big spenders get more of them, but don't react.
+
+    If ``shuffled``, the recorded discounts have nothing to do with who reacted.
+    """
     chance, analysis = random.Random(3), datetime(2025, 12, 1)
     people = pd.DataFrame({"hunter": np.arange(3000) % 2 == 0, "big": np.arange(3000) % 3 == 0})
     receipts, lines = [], []
@@ -165,7 +173,7 @@ def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
         for age in (100, 130, 160, 190):
             buy(customer, age, check, chance.random() < (0.9 if hunter else 0.05))
         treated = chance.random() < (0.8 if big else 0.3)
-        buy(customer, 80, check, treated)
+        buy(customer, 80, check, chance.random() < 0.5 if shuffled else treated)
         growth = (3 if big else 1) * (2 if hunter and treated else 1) * chance.uniform(0.8, 1.2)
         buy(customer, 20, int(check * growth), False)
 
@@ -179,7 +187,30 @@ def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
         receipts=receipts,
         receipt_lines=lines,
     )
-    scored = predictions.offer_uplift_model(spark, data_dir).toPandas().join(people, "customer_id")
+    scored = predictions.offer_uplift_model(spark, data_dir, model_dir=data_dir).toPandas()
+    gain = Table(spark, f"{data_dir}/uplift_validation").read().first().held_out_gain
+    return scored.join(people, "customer_id"), gain
+
+
+def test_uplift_makes_no_offers_on_shuffled_discounts(spark, tmp_path):
+    scored, held_out_gain = planted_uplift(spark, tmp_path, shuffled=True)
+    assert scored.worth_offer.mean() < 0.01 and abs(held_out_gain) < 0.01
+
+
+def test_uplift_stays_within_each_customers_own_spending(spark, data_dir, awkward_dir):
+    for folder in (data_dir, awkward_dir):
+        scored = predictions.offer_uplift_model(spark, folder).toPandas().set_index("customer_id")
+        lines = expected(folder, "owned_lines").to_pandas()
+        receipts = expected(folder, "owned_receipts").to_pandas()
+        spent = lines.sku_summ_paid.abs().groupby(lines.customer_id).sum()
+        spent += receipts.transaction_summ.abs().groupby(receipts.customer_id).sum()
+        assert scored.uplift_score.abs().max() < 0.5
+        assert (scored.extra_spend.abs() <= spent[scored.index].astype(float) / 2 + 1).all()
+
+
+def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
+    scored, held_out_gain = planted_uplift(spark, tmp_path, shuffled=False)
+    assert held_out_gain > 0.5
     assert area_under_curve(scored.hunter, scored.uplift_score) > 0.95
     assert scored.query("not hunter").uplift_score.mean() == pytest.approx(0, abs=0.04)
     assert scored.query("hunter").worth_offer.mean() > 0.95

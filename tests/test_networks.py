@@ -17,7 +17,7 @@ from tests.support import (
     settings,
     write_tables,
 )
-from tillwise.operators import baskets, group_sets, similarity
+from tillwise.operators import baskets, graphs, group_sets, similarity
 from tillwise.plans import networks
 from tillwise.plans.sql import plain_sql
 
@@ -63,7 +63,8 @@ def test_anchor_scores_on_a_star_with_a_tail_that_mixes_slowly(spark, tmp_path):
     assert_page_rank(spark, write_tables(tmp_path, receipt_lines=lines))
 
 
-def test_a_long_chain_is_one_household(spark, tmp_path):
+def test_a_long_chain_is_one_household(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 100)
     # Made-up contacts: neighbours in the chain share an email and a phone by turns.
     chain = [(key, None, None, f"{key // 2}@x.example", f"{(key + 1) // 2}") for key in range(600)]
     placeholders = [(key, None, None, "", "none") for key in range(1000, 1011)]

@@ -2,9 +2,9 @@
 
 The model is a truncated singular value decomposition of the degree-normalised customer-by-product
 matrix (Shen et al., "How Powerful is Graph Convolution for Recommendation?", 2021). It is found by
-subspace iteration: in every pass each task multiplies its own customers with the product factors,
-and Spark sums the results per product. Unlike alternating least squares, this never gathers the
-buyers of a popular product in one task, and it scores new customers without retraining.
+subspace iteration. The factors stay in a DataFrame, and only their rank-by-rank Gram matrix is
+gathered. Unlike alternating least squares, this never brings the buyers of a popular product to one
+task, and it scores new customers without retraining.
 """
 
 from __future__ import annotations
@@ -13,23 +13,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.functions.times import days_after
 from tillwise.models.snapshots import HORIZON_DAYS
 from tillwise.operators import purchases
+from tillwise.session import shuffle_partitions
+from tillwise.skew.keyed import first_per_key
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.scratch import materialize, ship_library
 from tillwise.sources.tables import Table
 
 RANK = 32
 PASSES = 4
-# The factors are sent to every executor. A product range too long for this budget gets fewer.
-MAX_FACTOR_VALUES = 16_000_000
+# Scoring meets blocks of about this many customers with blocks of about this many products.
+BLOCK_CUSTOMERS = 20_000
+BLOCK_PRODUCTS = 20_000
 # The number of values that a task works on at a time, which bounds its memory.
 VALUES_PER_STEP = 4_000_000
 
+_SCORES = pa.schema({"customer_id": pa.int64(), "sku_id": pa.int64(), "score": pa.float64()})
+
 
 def purchase_sets(data: RetailData, cutoff: Column) -> DataFrame:
     """The ``skus`` that each customer had bought by ``cutoff``, and those bought ``later``."""
@@ -38,97 +43,116 @@ def purchase_sets(data: RetailData, cutoff: Column) -> DataFrame:
     return purchases.product_sets(data, skus=time <= cutoff, later=later).where(F.size("skus") > 0)
 
 
-def _by_product(rows: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted product ids and a matrix with a row for each, from one array per product."""
-    table = rows.select("sku_id", column).toArrow().sort_by("sku_id")
-    values = table[column].combine_chunks().flatten().to_numpy()
-    return table["sku_id"].to_numpy(), values.reshape(len(table), -1 if len(table) else 0)
-
-
-def _multiply(sets: DataFrame, skus: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For each product, the sum over its buyers of the mean factors of what they bought."""
-    shared = sets.sparkSession.sparkContext.broadcast((skus, factors))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        skus, factors = shared.value
-        sums = np.zeros_like(factors)
-        seen = np.zeros(len(skus), bool)
-        for batch in batches:
-            sizes = batch["skus"].value_lengths().to_numpy()
-            codes = np.searchsorted(skus, batch["skus"].flatten().to_numpy())
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-            seen[codes] = True
-            for axis, factor in enumerate(factors.T):
-                tastes = np.bincount(owners, factor[codes]) / sizes
-                sums[:, axis] += np.bincount(codes, tastes[owners], len(skus))
-        rows = pa.array(list(sums[seen]), pa.list_(pa.float64()))
-        yield pa.record_batch([skus[seen], rows], names=["sku_id", "sums"])
-
-    total = F.array(*[F.sum(F.col("sums")[axis]) for axis in range(factors.shape[1])])
-    partials = sets.select("skus").mapInArrow(partial_sums, "sku_id long, sums array<double>")
-    _, product = _by_product(partials.groupBy("sku_id").agg(total.alias("sums")), "sums")
-    shared.unpersist()
-    return product
-
-
-def train(sets: DataFrame, model_dir: str, seed: int) -> None:
-    """Learn product factors from :func:`purchase_sets` and save them."""
-    spark = sets.sparkSession
-    buyers = sets.select(F.explode("skus").alias("sku_id")).groupBy("sku_id").count()
-    product_count = buyers.count()
-    rank = min(RANK, product_count, MAX_FACTOR_VALUES // max(product_count, 1))
-    if product_count and not rank:
-        raise ValueError(f"{product_count} products are too many to hold a factor for each")
-    skus, counts = _by_product(buyers.withColumn("count", F.array("count")), "count")
-    scale = np.sqrt(counts)
-    basis = np.random.default_rng(seed).standard_normal((product_count, rank))
-    for _ in range(PASSES if product_count else 0):
-        basis, _ = np.linalg.qr(_multiply(sets, skus, basis / scale) / scale)
-    vector = pa.list_(pa.float64())
-    model = pa.table(
-        {
-            "sku_id": skus,
-            "as_bought": pa.array(list(basis / scale), vector),
-            "as_offered": pa.array(list(basis * scale), vector),
-        }
-    )
-    Table(spark, f"{model_dir}/product_factors").replace(spark.createDataFrame(model))
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _vector_sum(name: str, rank: int) -> Column:
+    return F.array(*[F.sum(F.col(name)[axis]) for axis in range(rank)])
+
+
+def _scaled(vector: Column | str, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)
+
+
+def _with_tastes(sets: DataFrame, factors: DataFrame, rank: int) -> DataFrame:
+    """Add ``taste``: the sum of the factors of a customer's products, null if none has any."""
+    bought = sets.select("customer_id", F.explode("skus").alias("sku_id")).join(factors, "sku_id")
+    tastes = bought.groupBy("customer_id").agg(_vector_sum("as_bought", rank).alias("taste"))
+    return sets.select("customer_id", "skus").join(tastes, "customer_id", "left")
+
+
+def _orthonormal(basis: DataFrame, rank: int) -> DataFrame:
+    """The same span with orthonormal columns in ``vector``; those it has no room for are zero."""
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (_matrix(batch["vector"]) for batch in batches)
+        gram = sum((rows.T @ rows for rows in matrices), np.zeros((rank, rank)))
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    gram = np.zeros((rank, rank))
+    partials = basis.select("vector").mapInArrow(partial_gram, "cell long, value double")
+    for cell, value in partials.groupBy("cell").sum("value").collect():
+        gram.flat[cell] = value
+    spread, axes = np.linalg.eigh(gram)
+    rotation = axes / np.sqrt(np.where(spread > 1e-12 * spread.max(), spread, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def rotated(vectors: pa.Array) -> pa.Array:
+        values = (_matrix(vectors) @ rotation).ravel()
+        return pa.FixedSizeListArray.from_arrays(values, rank).cast(pa.list_(pa.float64()))
+
+    return basis.withColumn("vector", rotated("vector"))
+
+
+def train(sets: DataFrame, model_dir: str, rank: int, seed: int) -> None:
+    """Learn ``rank`` factors for each product from :func:`purchase_sets`, and save them."""
+    if rank < 1:
+        raise ValueError("the rank must be positive")
+    ship_library(sets.sparkSession)
+    scale, product = F.sqrt("count"), F.explode("skus").alias("sku_id")
+    lots = [F.xxhash64(F.lit(seed), F.lit(axis), "sku_id") / 2.0**63 for axis in range(rank)]
+    as_bought = _scaled("vector", 1 / scale).alias("as_bought")
+    basis = sets.select(product).groupBy("sku_id").count().withColumn("vector", F.array(*lots))
+    for _ in range(PASSES):
+        sums = (
+            _with_tastes(sets, basis.select("sku_id", as_bought), rank)
+            .withColumn("mean", _scaled("taste", 1 / F.size("skus")))
+            .select("mean", product)
+            .groupBy("sku_id")
+            .agg(F.count("*").alias("count"), _vector_sum("mean", rank).alias("vector"))
+        )
+        basis = _orthonormal(materialize(sums.withColumn("vector", _scaled("vector", 1 / scale))), rank)
+    model = basis.select("sku_id", as_bought, _scaled("vector", scale).alias("as_offered"))
+    Table(sets.sparkSession, f"{model_dir}/product_factors").replace(model)
+
+
+def _best_in_block(customers: pa.Table, products: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """Each customer's best products of a block, scored minus infinity if they have bought them."""
+    products = products.sort_by("sku_id")
+    skus, offered = products["sku_id"].to_numpy(), _matrix(products["as_offered"].combine_chunks())
+    for part in customers.to_batches(max(VALUES_PER_STEP // len(skus), 1)):
+        rows, bought = np.arange(len(part)), part["skus"].flatten().to_numpy()
+        known, owners = np.isin(bought, skus), np.repeat(rows, part["skus"].value_lengths())
+        # Rounding makes true ties equal again, so that they go to the smaller id.
+        scores = np.round(_matrix(part["taste"]) @ offered.T, 9)
+        scores[owners[known], np.searchsorted(skus, bought[known])] = -np.inf
+        for _ in range(min(count, len(skus))):
+            best = scores.argmax(axis=1)
+            yield pa.record_batch([part["customer_id"], skus[best], scores[rows, best]], _SCORES)
+            scores[rows, best] = -np.inf
 
 
 def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
     """Each customer's ``count`` best-scoring products of the model that aren't in their set."""
-    model = Table(sets.sparkSession, f"{model_dir}/product_factors").read()
-    skus, both = _by_product(model.withColumn("both", F.concat("as_bought", "as_offered")), "both")
-    shared = sets.sparkSession.sparkContext.broadcast((skus, *np.hsplit(both, 2)))
-    schema = StructType.fromDDL("customer_id long, sku_rank long, sku_id long, score double")
-    step = max(VALUES_PER_STEP // max(len(skus), 1), 1)
-    places = range(1, min(count, len(skus)) + 1)
-
-    def score(customers: pa.RecordBatch) -> np.ndarray:
-        """A row of product scores per customer, with minus infinity for what they have bought."""
-        skus, as_bought, as_offered = shared.value
-        bought = customers["skus"].flatten().to_numpy()
-        owners = np.repeat(np.arange(len(customers)), customers["skus"].value_lengths())
-        known = np.isin(bought, skus)
-        owners, codes = owners[known], np.searchsorted(skus, bought[known])
-        tastes = np.zeros((len(customers), as_bought.shape[1]))
-        np.add.at(tastes, owners, as_bought[codes])
-        # Rounding makes true ties equal again, so that they go to the smaller id.
-        scores = np.round(tastes @ as_offered.T, 9)
-        scores[owners, codes] = -np.inf
-        return scores
-
-    def best_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        skus = shared.value[0]
-        parts = (each.slice(start, step) for each in batches for start in range(0, len(each), step))
-        for part in parts:
-            scores, rows = score(part), np.arange(len(part))
-            for place in places:
-                best = scores.argmax(axis=1)
-                ranks = np.full(len(part), place)
-                columns = [part["customer_id"], ranks, skus[best], scores[rows, best]]
-                yield pa.record_batch(columns, names=schema.names)
-                scores[rows, best] = -np.inf
-
-    ranked = sets.select("customer_id", "skus").mapInArrow(best_products, schema)
-    return ranked.where(F.col("score") > float("-inf"))
+    spark = sets.sparkSession
+    ship_library(spark)
+    model = Table(spark, f"{model_dir}/product_factors").read()
+    product_count, rank = model.agg(F.count("*"), F.max(F.size("as_bought"))).first()
+    blocks = {
+        "customer_block": max(sets.count() // BLOCK_CUSTOMERS + 1, shuffle_partitions(spark)),
+        "product_block": product_count // BLOCK_PRODUCTS + 1,
+    }
+
+    def tiled(rows: DataFrame, key: str, own: str, every: str) -> GroupedData:
+        return (
+            rows.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(blocks[every] - 1))))
+            .groupBy(*blocks)
+        )
+
+    def score(customers: pa.Table, products: pa.Table) -> pa.Table:
+        best = _best_in_block(customers, products, count) if customers and products else []
+        return pa.Table.from_batches(best, _SCORES)
+
+    no_taste = F.array_repeat(F.lit(0.0), rank or 1)
+    customers = _with_tastes(sets, model, rank or 1).withColumn("taste", F.coalesce("taste", no_taste))
+    products = model.select("sku_id", "as_offered")
+    scored = (
+        tiled(customers, "customer_id", "customer_block", "product_block")
+        .cogroup(tiled(products, "sku_id", "product_block", "customer_block"))
+        .applyInArrow(score, "customer_id long, sku_id long, score double")
+        .where(F.col("score") > float("-inf"))
+    )
+    ranked = first_per_key(scored, ["customer_id"], [F.desc("score"), "sku_id"], count, "sku_rank")
+    return ranked.select("customer_id", "sku_rank", "sku_id", "score")

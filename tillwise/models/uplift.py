@@ -3,24 +3,29 @@
 Customers whose first receipt of an exposure period had a discount are compared with those whose
 didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that receipt
 explain is taken out of both the discount and the later spending, and the effect is fitted to the
-remainders. Without an experiment, it can't rule out causes that were never recorded.
+remainders. A customer's effect departs from the pooled one only as far as the evidence carries it.
+Without an experiment, it can't rule out causes that were never recorded; ``campaign_effect``
+measures offers that were held back by lot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.functions.times import days_after, days_before, in_days_up_to
-from tillwise.models.linear import Features, LinearModel, fit_least_squares, fit_logistic
+from tillwise.models.linear import Features, fit_least_squares, fit_logistic
 from tillwise.models.snapshots import HORIZON_DAYS, activity_features, customer_snapshot
 from tillwise.operators import purchases
 from tillwise.skew.keyed import first_per_key
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import Table, one_row
 
 # A customer is exposed by their first receipt in this many days; the rest of the horizon follows.
 EXPOSURE_DAYS = 30
@@ -28,6 +33,13 @@ EXPOSURE_DAYS = 30
 CAUTION = 1.645
 # The effect is fitted apart for customers who rarely, sometimes and mostly buy on discount.
 HABITS = range(3)
+# Prior standard deviations on the log scale: of the pooled effect, and those that the evidence
+# chooses from for the departures from it.
+POOLED_SPREAD = 0.25
+DEPARTURE_SPREADS = (1e-4, 0.02, 0.05, 0.1, 0.25)
+# A trait is in the model's support up to this factor beyond the range that it was trained on.
+SUPPORT_FACTOR = 2
+FOLDS = 5
 
 
 def receipt_summaries(data: RetailData) -> DataFrame:
@@ -75,17 +87,53 @@ def _has_habit(habit: int) -> Column:
     return (band == habit).cast("double")
 
 
-def _effect_features(means: Mapping[str, float]) -> Features:
-    """For each habit, a constant and every trait's distance from its mean.
+def _effect_terms(ranges: Row) -> list[Column]:
+    """A constant, one for each habit, and within each habit the traits, held to the trained range."""
+    traits = []
+    for name, value in _traits().items():
+        low, high, mean = (F.lit(each or 0.0) for each in ranges[name])
+        traits.append(F.least(F.greatest(value, low), high) - mean)
+    habits = [_has_habit(habit) for habit in HABITS]
+    return [F.lit(1.0), *habits, *(habit * trait for habit, trait in product(habits, traits))]
 
-    Measured from its mean, a trait that didn't vary in training can't pick up a weight.
-    """
-    traits = {name: F.round(value - means[f"mean_{name}"], 9) for name, value in _traits().items()}
-    return {
-        f"{name}_{habit}": _has_habit(habit) * value
-        for habit in HABITS
-        for name, value in {"constant": 1, **traits}.items()
-    }
+
+def _fold_moments(remainders: DataFrame, terms: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """For each fold of customers, its size and the summed products of the terms and the outcome."""
+    values = [*(term * F.col("surprise") for term in terms), F.col("unexplained")]
+    cells = list(combinations_with_replacement(range(len(values)), 2))
+    fold = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS)).alias("fold")
+    sums = [F.sum(F.col("values")[a] * F.col("values")[b]) for a, b in cells]
+    rows = materialize(remainders.select(fold, F.array(*values).alias("values")))
+    sizes, moments = np.zeros(FOLDS), np.zeros((FOLDS, len(values), len(values)))
+    first, second = zip(*cells)
+    for number, size, *totals in rows.groupBy("fold").agg(F.count("*"), *sums).collect():
+        sizes[number] = size
+        moments[number][first, second] = moments[number][second, first] = totals
+    return sizes, moments
+
+
+def _posterior(size: float, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the terms' weights, under the prior that makes the data likeliest."""
+    noise = moments[-1, -1] / size if size and moments[-1, -1] > 0 else math.inf
+    gram, pull = moments[:-1, :-1] / noise, moments[:-1, -1] / noise
+    kinds = [1, len(HABITS), len(pull) - 1 - len(HABITS)]
+
+    def fit(spreads: tuple[float, float]) -> tuple[float, np.ndarray, np.ndarray]:
+        prior = np.repeat([POOLED_SPREAD, *spreads], kinds) ** 2
+        covariance = np.linalg.inv(gram + np.diag(1 / prior))
+        mean = covariance @ pull
+        return mean @ pull + np.linalg.slogdet(covariance)[1] - np.log(prior).sum(), mean, covariance
+
+    return max(map(fit, product(DEPARTURE_SPREADS, repeat=2)), key=lambda each: each[0])[1:]
+
+
+def _held_out_gain(sizes: np.ndarray, moments: np.ndarray) -> float:
+    """The share of the unexplained spending's squares that effects learned on other folds remove."""
+    total, left = moments.sum(axis=0), 0.0
+    for size, own in zip(sizes, moments):
+        residual = np.append(-_posterior(sizes.sum() - size, total - own)[0], 1)
+        left += residual @ own @ residual
+    return float(1 - left / total[-1, -1]) if total[-1, -1] else 0.0
 
 
 def _examples(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFrame:
@@ -108,7 +156,7 @@ def _examples(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFram
 
 
 def train(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str) -> None:
-    """Learn the effect from the horizon before ``cutoff``, and save it with standard errors."""
+    """Learn the effect from the horizon before ``cutoff``, and save it with its covariance."""
     examples = materialize(_examples(data, receipts, cutoff))
     treated = (F.col("discounted_lines") > 0).cast("double")
     outcome = F.log1p(F.greatest("later_spend", F.lit(0.0)) / F.col("spend_scale"))
@@ -117,17 +165,16 @@ def train(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str)
     unexplained = outcome - fit_least_squares(examples, controls, outcome).value(controls)
     remainders = examples.withColumns({"surprise": surprise, "unexplained": unexplained})
 
-    variance = F.var_pop("unexplained") * (len(_traits()) + 1)
-    statistics = {f"mean_{name}": F.avg(value) for name, value in _traits().items()}
-    for habit in HABITS:
-        evidence = F.sum(_has_habit(habit) * F.col("surprise") ** 2)
-        statistics[f"standard_error_{habit}"] = F.sqrt(F.try_divide(variance, evidence))
-    aggregates = [money.or_zero(value).alias(name) for name, value in statistics.items()]
-    measured = remainders.agg(*aggregates).first().asDict()
-
-    terms = {name: value * F.col("surprise") for name, value in _effect_features(measured).items()}
-    effect = fit_least_squares(remainders, terms, F.col("unexplained"), intercept=False)
-    LinearModel({**effect.weights, **measured}).save(data.spark, f"{model_dir}/uplift")
+    extents = [F.array(F.min(x), F.max(x), F.avg(x)).alias(name) for name, x in _traits().items()]
+    ranges = materialize(examples.agg(*extents))
+    sizes, moments = _fold_moments(remainders, _effect_terms(ranges.first()))
+    weights, covariance = _posterior(sizes.sum(), moments.sum(axis=0))
+    fitted = {"weights": weights, "error_root": np.linalg.cholesky(covariance).T.ravel()}
+    model = ranges.withColumns({name: F.lit(values) for name, values in fitted.items()})
+    Table(data.spark, f"{model_dir}/uplift").replace(model)
+    measures = one_row(data.spark, F.lit(int(sizes.sum())), F.lit(_held_out_gain(sizes, moments)))
+    validation = Table(data.spark, f"{model_dir}/uplift_validation")
+    validation.replace(measures.toDF("customers", "held_out_gain"))
 
 
 def score(
@@ -136,24 +183,36 @@ def score(
     """Each customer's expected extra spending after a discount, and whether it pays for one.
 
     An offer is worth making if, on a cautious estimate, the margin on the extra spending exceeds
-    ``depth`` percent of one of the customer's typical receipts.
+    ``depth`` percent of one of the customer's typical receipts. The caution grows with the error of
+    the customer's own estimate, and nobody unlike those it was learned from gets an offer.
     """
-    model = LinearModel.load(data.spark, f"{model_dir}/uplift")
-    effect = model.value(_effect_features(model.weights))
-    error = model.value({f"standard_error_{habit}": _has_habit(habit) for habit in HABITS})
-    scored = _profiles(data, receipts, cutoff).withColumn("uplift_score", effect)
+    model = Table(data.spark, f"{model_dir}/uplift").read().first()
+    terms = _effect_terms(model)
+
+    def combined(weights: list[float]) -> Column:
+        return sum((F.col("terms")[i] * float(w) for i, w in enumerate(weights) if w), F.lit(0.0))
+
+    def is_supported(name: str, value: Column) -> Column:
+        low, high, _ = map(F.lit, model[name])
+        return value.between(low - math.log(SUPPORT_FACTOR), high + math.log(SUPPORT_FACTOR))
+
+    error = F.sqrt(sum(combined(row) ** 2 for row in np.reshape(model.error_root, (len(terms), -1))))
+    supported = F.least(*[is_supported(*trait) for trait in _traits().items()])
+    profiles = materialize(_profiles(data, receipts, cutoff).withColumn("terms", F.array(*terms)))
+    scored = profiles.withColumns({"uplift_score": combined(model.weights), "uplift_error": error})
 
     def extra_spend(shortfall: Column | float) -> Column:
         return F.expm1(F.col("uplift_score") - shortfall) * F.col("spend_scale")
 
     margin_rate = F.least(F.greatest("margin_rate", F.lit(0.0)), F.lit(1.0))
     cost = F.col("typical_check") * depth / 100
-    cautious_margin = extra_spend(CAUTION * error) * margin_rate
+    cautious_margin = extra_spend(CAUTION * F.col("uplift_error")) * margin_rate
     return scored.select(
         "customer_id",
         "uplift_score",
+        "uplift_error",
         extra_spend(0).alias("extra_spend"),
         (extra_spend(0) * margin_rate).alias("extra_margin"),
         cost.alias("discount_cost"),
-        (cautious_margin > cost).alias("worth_offer"),
+        (F.coalesce(supported, F.lit(False)) & (cautious_margin > cost)).alias("worth_offer"),
     )

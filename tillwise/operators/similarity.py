@@ -1,8 +1,8 @@
 """Customers who buy nearly the same products, found by MinHash and confirmed exactly.
 
 Customers with identical sets are searched as one. Sets meet only in the buckets of their MinHash
-bands, the bands grow more selective as the customers grow in number, and a crowded bucket is cut
-into tiles for different tasks. Only confirmed pairs leave a bucket.
+bands, as just an id and a size, and a crowded bucket is cut into tiles for different tasks. A pair is
+confirmed once, however many bands it shares.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ MISS_CHANCE = 0.02
 TILE_SIZE = 256
 
 
-def _band_buckets(set_count: int, threshold: float, seed: int) -> Column:
+def _band_buckets(hashes_per_band: int, threshold: float, seed: int) -> Column:
     """The array of buckets that a set falls into, one per band."""
-    hashes_per_band = max(3, round(math.log10(max(set_count, 1))))
     band_match = min(threshold**hashes_per_band, 1 - MISS_CHANCE)
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - band_match))
     shape = (bands, hashes_per_band)
@@ -75,29 +74,34 @@ def _matches_within(rows: DataFrame, key: str, condition: Column) -> DataFrame:
     return met.where((F.col("a.customer_id") < F.col("b.customer_id")) & condition)
 
 
-def _similar_sets(distinct_sets: DataFrame, threshold: float, seed: int) -> DataFrame:
+def _similar_sets(distinct_sets: DataFrame, buckets: Column, threshold: float) -> DataFrame:
     """Pairs of different sets, each named by a customer, that overlap enough."""
-    buckets = _band_buckets(distinct_sets.count(), threshold, seed)
-    placed = materialize(distinct_sets.select("customer_id", F.explode(buckets).alias("bucket")))
+    placed = materialize(
+        distinct_sets.select(
+            "customer_id", F.size("skus").alias("size"), F.explode(buckets).alias("bucket")
+        )
+    )
     crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    crowded = attach(placed, crowds, ["bucket"]).join(distinct_sets, "customer_id")
+    sizes_allow = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
+    met = _matches_within(attach(placed, crowds, ["bucket"]), "bucket", sizes_allow)
+    candidates = met.select("a.customer_id", "b.customer_id").toDF("set_a", "set_b").distinct()
 
-    size_a, size_b = F.size("a.skus"), F.size("b.skus")
-    shared = F.size(F.array_intersect("a.skus", "b.skus"))
-    jaccard = shared / (size_a + size_b - shared)
-    sizes_allow = F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold
+    shared = F.size(F.array_intersect("skus_a", "skus_b")).cast("long")
+    jaccard = shared / (F.size("skus_a") + F.size("skus_b") - shared)
     return (
-        _matches_within(crowded, "bucket", sizes_allow & (jaccard >= threshold))
-        .select("a.customer_id", "b.customer_id", shared.cast("long"), jaccard)
-        .toDF("set_a", "set_b", "shared_skus", "jaccard")
-        .distinct()
+        candidates.join(distinct_sets.toDF("set_a", "skus_a"), "set_a")
+        .join(distinct_sets.toDF("set_b", "skus_b"), "set_b")
+        .select("set_a", "set_b", shared.alias("shared_skus"), jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
     )
 
 
-def similar_customers(data: RetailData, min_skus: int, threshold: float, seed: int) -> DataFrame:
+def similar_customers(
+    data: RetailData, min_skus: int, threshold: float, hashes_per_band: int, seed: int
+) -> DataFrame:
     """Pairs of customers with at least ``min_skus`` products whose Jaccard index is high enough."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or hashes_per_band < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and a band needs a hash")
     sets = purchases.product_sets(data, skus=F.lit(True))
     sets = materialize(sets.where(F.size("skus") >= min_skus))
     first_holders = sets.groupBy("skus").agg(
@@ -110,7 +114,7 @@ def similar_customers(data: RetailData, min_skus: int, threshold: float, seed: i
         return holders.select("set_id", "customer_id").toDF(f"set_{side}", side)
 
     near = (
-        _similar_sets(distinct_sets, threshold, seed)
+        _similar_sets(distinct_sets, _band_buckets(hashes_per_band, threshold, seed), threshold)
         .join(holders_of("a"), "set_a")
         .join(holders_of("b"), "set_b")
         .select(F.least("a", "b"), F.greatest("a", "b"), "shared_skus", "jaccard")

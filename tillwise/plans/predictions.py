@@ -73,6 +73,7 @@ def sku_recommendations(
     data_dir: str,
     *,
     count: int = 10,
+    rank: int = recommendations.RANK,
     seed: int = 0,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -80,7 +81,7 @@ def sku_recommendations(
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     cutoff = days_before(data.analysis_time, HORIZON_DAYS)
     sets = materialize(recommendations.purchase_sets(data, cutoff))
-    recommendations.train(sets, folder, seed)
+    recommendations.train(sets, folder, rank, seed)
     return (
         recommendations.recommend(sets, folder, count)
         .join(sets, "customer_id")
@@ -97,7 +98,10 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_uplift_model(
     spark: SparkSession, data_dir: str, *, depth: float = 5, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn who spends more because of a discount, and for whom ``depth`` percent pays off."""
+    """Learn who spends more because of a discount, and for whom ``depth`` percent pays off.
+
+    The table ``uplift_validation`` in ``model_dir`` says how the model did on held-out customers.
+    """
     data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
     receipts = materialize(uplift.receipt_summaries(data))
     uplift.train(data, receipts, data.analysis_time, folder)
