@@ -14,11 +14,14 @@ from tests.support import (
     expected,
     read_table,
     rows_of,
+    settings,
     stop_before_writing,
     vary,
+    write_tables,
 )
+from tillwise import RetailData
 from tillwise.plans import streams
-from tillwise.streaming import visits
+from tillwise.streaming import history, visits
 from tillwise.streaming.job import table_feed
 
 # Each job, the tables that it reads as streams, and the table that its batches write last.
@@ -67,6 +70,38 @@ def test_shuffled_arrival_with_stops(spark, awkward_dir, tmp_path, job, feeds, l
     assert_same(arrive(2), expected(awkward_dir, job.__name__))
 
 
+def test_a_small_batch_reads_only_around_its_own_ids(spark, tmp_path):
+    def receipts(ids):
+        return arrow_table("receipts", [(key, 1, 10, "2025-01-01", 1) for key in ids])
+
+    def lines(ids):
+        return arrow_table("receipt_lines", [(key, 1, 1, 10, 10, 0) for key in ids])
+
+    def rows_read() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    owner = {"customers": [(1, None, None, None, None)], "cards": [(1, 1)], "skus": [(1, "Tea", 1)]}
+    data, size = RetailData.read(spark, write_tables(tmp_path / "data", **owner)), 40_000
+    feeds = {name: tmp_path / f"{name}.parquet" for name in ("receipts", "receipt_lines")}
+    arrivals = [(range(size), range(1, 2 * size)), ([size + 5], [0, size - 1])]
+    for number, (receipt_ids, line_ids) in enumerate(arrivals):
+        for folder, rows in zip(feeds.values(), (receipts(receipt_ids), lines(line_ids))):
+            folder.mkdir(exist_ok=True)
+            pq.write_table(rows, folder / f"{number}.parquet")
+        sources = [table_feed(spark, str(tmp_path), name) for name in feeds]
+        job = history.purchase_history(*sources, data, f"{tmp_path}/out")
+        # Tiny row groups stand for the many that a large table has.
+        with settings(spark, {"parquet.block.size": "1024"}):
+            (query := job.start(availableNow=True)).awaitTermination()
+    assert 0 < rows_read() < size / 2
+    assert job.result().count() == size + 1
+
+
 def test_offer_hits_in_batches_with_one_repeated(spark, awkward_dir, tmp_path):
     feed_dir, output = vary(awkward_dir, tmp_path / "feed"), str(tmp_path / "out")
     for third in range(3):

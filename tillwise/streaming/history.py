@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators import purchases
-from tillwise.schema import RECEIPT_LINES, RECEIPTS, TableSpec
+from tillwise.schema import ID, RECEIPT_LINES, RECEIPTS, TEXT, TableSpec
 from tillwise.skew.keyed import stack
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.ranges import near_keys
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 from tillwise.streaming.job import StreamJob, accumulate
 
@@ -28,9 +30,12 @@ def purchase_history(
     in a table only until its receipt has arrived, and is then added to the history exactly once.
     """
     schema = StructType.fromDDL(_HISTORY)
-    history = Table(data.spark, f"{folder}/purchase_history", schema, purchases.HISTORY_KEY)
-    waiting_lines = Table(data.spark, f"{folder}/waiting_lines", RECEIPT_LINES.schema)
-    seen_receipts = Table(data.spark, f"{folder}/seen_receipts", RECEIPTS.schema)
+    by_receipt = ["transaction_id", "customer_id", "group_id"]
+    history = Table(data.spark, f"{folder}/purchase_history", schema, by_receipt)
+    waiting = RECEIPT_LINES.schema.add("batch", TEXT).add("serial", ID)
+    line_key = ["transaction_id", "batch", "serial"]
+    waiting_lines = Table(data.spark, f"{folder}/waiting_lines", waiting, line_key)
+    seen_receipts = Table(data.spark, f"{folder}/seen_receipts", RECEIPTS.schema, RECEIPTS.key)
     merge = [
         F.max("transaction_datetime").alias("transaction_datetime"),
         *[F.sum(name).alias(name) for name in ("group_cost", "group_summ", "summ_paid")],
@@ -40,14 +45,18 @@ def purchase_history(
         def arrived(spec: TableSpec) -> DataFrame:
             return batch.where(F.col("feed") == spec.name).select(*spec.columns)
 
-        receipts = seen_receipts.read().union(arrived(RECEIPTS))
-        lines = waiting_lines.read().union(arrived(RECEIPT_LINES))
+        touched = near_keys(batch, "transaction_id")
+        receipts = seen_receipts.read(touched).union(arrived(RECEIPTS))
+        due = waiting_lines.read(touched).join(arrived(RECEIPTS), "transaction_id", "left_semi")
+        lines = due.select(*RECEIPT_LINES.columns).union(arrived(RECEIPT_LINES))
         known = purchases.only_lines(data.replace(receipts=receipts), lines)
+        early = arrived(RECEIPT_LINES).join(receipts, "transaction_id", "left_anti")
+        early = early.withColumns({"batch": F.lit(tag), "serial": F.monotonically_increasing_id()})
         # Each write reads only tables that are written no earlier, so a batch can resume midway.
         matched = purchases.purchases(known, priced=True).select(*schema.names)
         accumulate(history, matched, merge, tag)
-        waiting_lines.replace(lines.join(known.receipts, "transaction_id", "left_anti"), tag)
-        seen_receipts.append(arrived(RECEIPTS), tag)
+        waiting_lines.upsert(materialize(early), tag, instead_of=due)
+        seen_receipts.upsert(arrived(RECEIPTS), tag)
 
     both = stack(
         [

@@ -9,6 +9,7 @@ from tillwise.operators import receipt_changes, records
 from tillwise.schema import ID, RECEIPTS
 from tillwise.skew.keyed import first_per_key, flag_present
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.ranges import near_keys
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 from tillwise.streaming.job import StreamJob
@@ -25,9 +26,11 @@ def new_receipts(record_feed: DataFrame, data: RetailData, folder: str) -> Strea
     quarantine = Table(data.spark, f"{folder}/quarantine")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        parsed = records.parse_records(batch, RECEIPTS)
+        parsed = materialize(records.parse_records(batch, RECEIPTS))
+        touched = near_keys(parsed, "transaction_id")
+        stored = data.receipts.where(touched).select("transaction_id")
         # Malformed records may all lack an id, which adaptive execution splits like any hot key.
-        checked = flag_present(parsed, data.receipts.select("transaction_id"), "is_stored")
+        checked = flag_present(parsed, stored, "is_stored")
         verdict = F.when(~records.is_well_formed(), "malformed").when(
             F.col("is_stored"), "duplicate_key"
         )
@@ -36,7 +39,7 @@ def new_receipts(record_feed: DataFrame, data: RetailData, folder: str) -> Strea
         quarantine.append(refused.select(*records.RECORD_COLUMNS, "verdict", "faults"), tag)
         sound = judged.where(F.col("verdict").isNull())
         earliest = first_per_key(sound, RECEIPTS.key, ["record_id"])
-        held = kept.read().select("transaction_id", F.col("record_id").alias("held_id"))
+        held = kept.read(touched).select("transaction_id", F.col("record_id").alias("held_id"))
         winners = earliest.join(held, "transaction_id", "left").where(
             "held_id IS NULL OR record_id < held_id"
         )

@@ -16,6 +16,7 @@ from tillwise.schema import table_spec
 from tillwise.skew.keyed import attach
 from tillwise.sources import folders
 from tillwise.sources.dataset import table_path
+from tillwise.sources.ranges import near_keys
 from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.tables import Table
 
@@ -66,9 +67,10 @@ class StreamJob:
 
 
 def accumulate(table: Table, increments: DataFrame, merge: Sequence[Column], tag: str) -> None:
-    """Fold a batch's per-key totals into a keyed table, rewriting only the keys that it touches."""
+    """Fold a batch's per-key totals into a keyed table, reading and writing only around its keys."""
     if table.current():
         increments = materialize(increments)
-        so_far = attach(table.read(), increments.select(*table.key), table.key, "left_semi")
+        nearby = table.read(near_keys(increments, table.key[0]))
+        so_far = attach(nearby, increments.select(*table.key), table.key, "left_semi")
         increments = so_far.unionByName(increments).groupBy(*table.key).agg(*merge)
     table.upsert(increments, tag)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import customers, groups, purchases
 from tillwise.operators.purchases import PAIR
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.ranges import near_keys
 from tillwise.sources.tables import Table
 from tillwise.streaming.job import StreamJob, accumulate
 
@@ -47,11 +48,12 @@ def customer_churn(receipt_feed: DataFrame, data: RetailData, folder: str) -> St
 def group_periods(line_feed: DataFrame, data: RetailData, folder: str) -> StreamJob:
     """Keep each pair's purchase period, frequency and use of discounts."""
 
-    def totals(lines: DataFrame) -> DataFrame:
-        own_lines = purchases.customer_lines(purchases.only_lines(data, lines))
+    def totals(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+        own = purchases.only_lines(data.replace(receipts=receipts), lines)
+        own_lines = purchases.customer_lines(own)
         return groups.pair_totals(purchases.grouped(own_lines), *_PERIOD_TALLIES)
 
-    table = Table(data.spark, f"{folder}/pairs", totals(line_feed).schema, PAIR)
+    table = Table(data.spark, f"{folder}/pairs", totals(line_feed, data.receipts).schema, PAIR)
     first, last = "first_group_purchase_date", "last_group_purchase_date"
     merge = [
         F.min(first).alias(first),
@@ -60,7 +62,8 @@ def group_periods(line_feed: DataFrame, data: RetailData, folder: str) -> Stream
     ]
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        accumulate(table, totals(batch), merge, tag)
+        nearby = data.receipts.where(near_keys(batch, "transaction_id"))
+        accumulate(table, totals(batch, nearby), merge, tag)
 
     def result() -> DataFrame:
         return groups.with_periods(table.read()).select(

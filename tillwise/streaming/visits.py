@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.functions import money
 from tillwise.operators import groups, offers, purchases, trips
 from tillwise.operators.trips import LONGEST_PAUSE, SHOPPER, TRIP_KEY
 from tillwise.skew.keyed import attach
 from tillwise.sources.dataset import RetailData
+from tillwise.sources.ranges import near_keys
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 from tillwise.streaming.job import StreamJob
@@ -40,7 +40,7 @@ def shopping_trips(receipt_feed: DataFrame, folder: str) -> StreamJob:
             (F.min("trip_start") - F.lit(LONGEST_PAUSE)).alias("reach_start"),
             (F.max("trip_end") + F.lit(LONGEST_PAUSE)).alias("reach_end"),
         )
-        nearby = attach(table.read(), reach, SHOPPER).where(
+        nearby = attach(table.read(near_keys(pieces, "customer_card_id")), reach, SHOPPER).where(
             "trip_end >= reach_start AND trip_start <= reach_end"
         )
         nearby = materialize(nearby.select(*schema.names))
@@ -50,27 +50,6 @@ def shopping_trips(receipt_feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob(receipt_feed, folder, write_batch, table.read)
 
 
-def _offer_hits(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each receipt, already joined to its customer's offer, has earned."""
-    purchase = ["transaction_id", "group_id"]
-    spent = (
-        lines.join(receipts, purchase, "left_semi")
-        .groupBy(*purchase)
-        .agg(money.total("sku_summ").cast("double").alias("group_summ"))
-    )
-    target_met = F.col("transaction_summ") >= F.col("required_check_measure")
-    summ = money.or_zero(F.col("group_summ"))
-    due = F.when(target_met & (summ > 0), summ * F.col("offer_discount_depth") / 100).otherwise(0.0)
-    return receipts.join(spent, purchase, "left").select(
-        "transaction_id",
-        "customer_id",
-        "group_id",
-        target_met.alias("target_met"),
-        summ.alias("group_summ"),
-        due.alias("discount_due"),
-    )
-
-
 def offer_hits(
     receipt_feed: DataFrame,
     data: RetailData,
@@ -88,12 +67,13 @@ def offer_hits(
         terms = made.select(*purchases.PAIR, "required_check_measure", "offer_discount_depth")
         open_offers.replace(terms.withColumn("made_at", data.analysis_time))
     hits = Table(data.spark, f"{folder}/offer_hits", StructType.fromDDL(_HITS))
-    lines = data.receipt_lines.join(data.skus, "sku_id")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        card_offers = data.cards.join(open_offers.read(), "customer_id")
-        offered = batch.join(card_offers, "customer_card_id")
+        cards = data.cards.where(near_keys(batch, "customer_card_id"))
+        offered = batch.join(cards, "customer_card_id").join(open_offers.read(), "customer_id")
         in_time = materialize(offered.where("transaction_datetime > made_at"))
-        hits.append(_offer_hits(in_time, lines), tag)
+        lines = data.receipt_lines.where(near_keys(in_time, "transaction_id"))
+        judged = offers.with_earned_discount(in_time, data.replace(receipt_lines=lines))
+        hits.append(judged.select(*hits.schema.names), tag)
 
     return StreamJob(receipt_feed, folder, write_batch, hits.read)
