@@ -16,7 +16,10 @@ from tests.support import (
 )
 from tillwise.operators.customers import PROFILE_COLUMNS
 from tillwise.operators.receipt_changes import refused_changes
-from tillwise.plans import customers, history, loading
+from tillwise.plans import customers, history, loading, nightly
+from tillwise.plans.sql import plain_sql
+from tillwise.sources.catalog import open_reports
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.tables import Table
 
 
@@ -38,18 +41,64 @@ def changed_dir(awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("job", "log"),
+    ("job", "log", "table"),
     [
-        (loading.apply_receipt_changes, "receipt_changes"),
-        (loading.upsert_store_prices, "price_changes"),
+        (loading.apply_receipt_changes, "receipt_changes", "receipts"),
+        (loading.upsert_store_prices, "price_changes", "store_prices"),
     ],
 )
-def test_merging_late_changes_first_and_then_again(spark, awkward_dir, tmp_path, job, log):
+def test_merging_late_changes_first_and_then_again(spark, awkward_dir, tmp_path, job, log, table):
     late, early = pieces(awkward_dir, tmp_path, log)
     output, wanted = str(tmp_path / "out"), expected(awkward_dir, job.__name__)
     job(spark, late, output_dir=output)
     assert_same(job(spark, early, output_dir=output), wanted)
     assert_same(job(spark, awkward_dir, output_dir=output), wanted)
+    assert_same(Table(spark, f"{output}/{table}").read(), wanted)
+
+
+def test_reports_on_merged_logs_last_beyond_the_run(spark, awkward_dir, tmp_path):
+    prices = expected(awkward_dir, "upsert_store_prices").drop_columns("change_id")
+    repriced = vary(awkward_dir, tmp_path / "repriced", store_prices=prices)
+    receipts = expected(repriced, "apply_receipt_changes").drop_columns("change_id")
+    merged, output = vary(repriced, tmp_path / "merged", receipts=receipts), str(tmp_path / "out")
+    with scratch_scope(spark):
+        overview = nightly.changes_to_reports(spark, awkward_dir, output_dir=output, margin_days=5000)
+        overview = overview.toArrow()
+        customers.customer_profile(spark, output)
+    assert_same(spark.table("customer_profile"), expected(merged, "customer_profile"))
+    with stop_before_writing("completed_run"):
+        nightly.changes_to_reports(spark, awkward_dir, output_dir=output, margin_months=0)
+
+    later_session = spark.newSession()
+    reports = open_reports(later_session, output)
+    assert len(reports) == 5
+    for name in reports:
+        assert_same(later_session.table(name), expected(merged, name))
+    views = ", ".join(f"published_{name} AS ({plain_sql(name)})" for name in reports)
+    joined = f"""
+        WITH {views}
+        SELECT
+            customer_id, group_id, report.group_churn_rate, group_margin, customer_average_check,
+            customer_segment, customer_primary_store, group_purchase_count, group_rank, total_cost
+        FROM published_groups_report AS report
+        JOIN published_customer_profile USING (customer_id)
+        LEFT JOIN published_group_periods USING (customer_id, group_id)
+        LEFT JOIN published_ranked_groups USING (customer_id, group_id)
+        LEFT JOIN (
+            SELECT customer_id, group_id, sum(group_cost) AS total_cost
+            FROM published_purchase_history GROUP BY ALL
+        ) USING (customer_id, group_id)
+    """
+    assert_same(overview, run_sql(merged, joined))
+
+
+def test_a_customer_who_joins_between_refreshes_gets_a_profile(spark, awkward_dir, changed_dir, tmp_path):
+    earlier_customers = run_sql(awkward_dir, "FROM customers WHERE customer_id NOT IN (1, 70)")
+    earlier, output = vary(awkward_dir, tmp_path / "data", customers=earlier_customers), str(tmp_path)
+    for data_dir in (earlier, awkward_dir):
+        customers.refresh_customer_profile(spark, data_dir, output_dir=output)
+    stored = Table(spark, f"{output}/customer_profile").read().select(*PROFILE_COLUMNS)
+    assert_same(stored, expected(changed_dir, "customer_profile"))
 
 
 def test_refused_changes_are_kept_once_with_their_reasons(spark, awkward_dir, tmp_path):
@@ -69,6 +118,7 @@ def test_refreshed_history_equals_a_fresh_one(spark, awkward_dir, changed_dir, t
     history.refresh_purchase_history(spark, late, output_dir=output)
     assert_same(history.refresh_purchase_history(spark, early, output_dir=output), wanted)
     assert_same(history.refresh_purchase_history(spark, awkward_dir, output_dir=output), wanted)
+    assert_same(Table(spark, f"{output}/purchase_history").read(), wanted)
     last_write = Table(spark, f"{output}/purchase_history").current()[-1]
     assert spark.read.parquet(last_write.path).isEmpty()
 

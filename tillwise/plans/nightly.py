@@ -1,23 +1,34 @@
-"""The whole run from delivered files to published offers, resumable after a stop."""
+"""Whole runs, from delivered files or change logs to published reports, safe against a stop."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cross_sell, customers, groups, loading, offers, purchases
+from tillwise.operators import (
+    cross_sell,
+    customers,
+    groups,
+    loading,
+    offers,
+    prices,
+    purchases,
+    receipt_changes,
+)
 from tillwise.operators.cross_sell import ANY_STORE_LIMITS, PRIMARY_STORE_LIMITS, CrossSellLimits
 from tillwise.operators.loading import Warehouse
 from tillwise.operators.offers import MULTIPLIER, PERIOD, REWARD_LIMITS, RewardLimits
+from tillwise.operators.purchases import PAIR
 from tillwise.plans.loading import load_dataset
 from tillwise.session import once, side_by_side
 from tillwise.skew.keyed import stack
-from tillwise.sources.catalog import publish
-from tillwise.sources.dataset import RetailData
+from tillwise.sources.catalog import open_reports
+from tillwise.sources.dataset import RetailData, build_on
 from tillwise.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwise.sources.tables import Table, one_row
 
@@ -27,6 +38,7 @@ class RunSettings:
     """The parameters of a run's reports and offers."""
 
     margin_days: float = 5000
+    margin_months: int = 0
     period: str | None = PERIOD
     recent_rows: int = 100
     multiplier: float = MULTIPLIER
@@ -36,6 +48,13 @@ class RunSettings:
 
 
 USUAL_SETTINGS = RunSettings()
+REPORTS = ("customer_profile", "purchase_history", "group_periods", "groups_report")
+OFFER_LISTS = (
+    "check_offer_period",
+    "check_offer_recent",
+    "cross_sell_primary_store",
+    "cross_sell_any_store",
+)
 
 
 def _outputs(data: RetailData, settings: RunSettings) -> dict[str, Callable[[], DataFrame]]:
@@ -47,7 +66,7 @@ def _outputs(data: RetailData, settings: RunSettings) -> dict[str, Callable[[],
 
     @once
     def metrics() -> DataFrame:
-        margin = groups.period_margin(data, settings.margin_days)
+        margin = groups.period_margin(data, settings.margin_days, settings.margin_months)
         return materialize(groups.pair_metrics(data, history(), group_margin=margin))
 
     terms = (settings.multiplier, settings.reward)
@@ -58,6 +77,7 @@ def _outputs(data: RetailData, settings: RunSettings) -> dict[str, Callable[[],
         ),
         "group_periods": lambda: groups.periods_from_history(history(), data),
         "groups_report": lambda: groups.report_columns(metrics(), data),
+        "ranked_groups": lambda: groups.rank_groups(metrics()),
         "check_offer_period": lambda: offers.offer_list(
             offers.whole_history_offers(data, metrics(), *terms)
         ),
@@ -73,18 +93,22 @@ def _outputs(data: RetailData, settings: RunSettings) -> dict[str, Callable[[],
     }
 
 
-def _write_outputs(data: RetailData, settings: RunSettings, folder: str) -> dict[str, DataFrame]:
-    """Write the outputs that the folder lacks, and publish all of them."""
-    outputs = _outputs(data, settings)
+def _publish_run(
+    data: RetailData, settings: RunSettings, names: Sequence[str], folder: str, run: str
+) -> dict[str, DataFrame]:
+    """Write the outputs that the run still lacks, then switch readers to all of them at once."""
+    spark, outputs, reports = data.spark, _outputs(data, settings), f"{folder}/reports/{run}"
 
-    def write(name: str) -> tuple[str, DataFrame]:
-        table = Table(data.spark, f"{folder}/{name}")
+    def write(name: str) -> None:
+        table = Table(spark, f"{reports}/{name}")
         if not table.current():
             table.replace(outputs[name]())
-        return name, publish(table.read(), name)
 
-    with scratch_scope(data.spark):
-        return dict(side_by_side(data.spark, write, outputs))
+    with scratch_scope(spark):
+        side_by_side(spark, write, names)
+    marker = one_row(spark, F.lit(reports), F.lit(repr(settings))).toDF("reports", "settings")
+    Table(spark, f"{folder}/completed_run").replace(marker)
+    return open_reports(spark, folder)
 
 
 def _run_name(warehouse: Warehouse, segments: DataFrame, settings: RunSettings) -> str:
@@ -137,8 +161,42 @@ def files_to_offers(
     segments = RetailData.read(spark, data_dir).segments
     data = RetailData(spark, warehouse.rows).replace(segments=segments)
 
-    reports = f"{folder}/reports/{_run_name(warehouse, segments, settings)}"
-    written = _write_outputs(data, settings, reports)
-    marker = one_row(spark, F.lit(reports), F.lit(repr(settings))).toDF("reports", "settings")
-    Table(spark, f"{folder}/completed_run").replace(marker)
-    return _customer_overview(written)
+    run = _run_name(warehouse, segments, settings)
+    return _customer_overview(_publish_run(data, settings, REPORTS + OFFER_LISTS, folder, run))
+
+
+def _pair_overview(written: dict[str, DataFrame]) -> DataFrame:
+    profile = ["customer_average_check", "customer_segment", "customer_primary_store"]
+    costs = written["purchase_history"].groupBy(*PAIR).agg(F.sum("group_cost").alias("total_cost"))
+    return (
+        written["groups_report"]
+        .select(*PAIR, "group_churn_rate", "group_margin")
+        .join(written["customer_profile"].select("customer_id", *profile), "customer_id")
+        .join(written["group_periods"].select(*PAIR, "group_purchase_count"), PAIR, "left")
+        .join(written["ranked_groups"].select(*PAIR, "group_rank"), PAIR, "left")
+        .join(costs, PAIR, "left")
+    )
+
+
+def changes_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    margin_months: int = 6,
+    margin_days: float = 0,
+) -> DataFrame:
+    """Merge the price and receipt change logs, publish five reports, and sum up each pair.
+
+    The output folder becomes a data folder with the merged tables and the refused changes. The
+    reports replace those of an earlier run all at once, and become SQL views under their own names;
+    ``tillwise.sources.catalog.open_reports`` brings those back in a later session.
+    """
+    data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
+    build_on(spark, folder, data_dir)
+    with scratch_scope(spark):
+        repriced = data.replace(store_prices=prices.merge_revisions(data, folder))
+        receipt_changes.merge_log(repriced, folder)
+    settings = RunSettings(margin_days=margin_days, margin_months=margin_months)
+    merged, names = RetailData.read(spark, folder), (*REPORTS, "ranked_groups")
+    return _pair_overview(_publish_run(merged, settings, names, folder, uuid.uuid4().hex))
