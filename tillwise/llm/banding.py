@@ -18,7 +18,6 @@ from tillwise.llm.tiles import Tile, connect_groups, name_components
 from tillwise.skew.keyed import attach
 from tillwise.sources.scratch import materialize
 
-THRESHOLD = 0.75
 # A block of a tile holds about this many documents, and about this many bytes of text.
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 2 << 20

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.banding import THRESHOLD, equal_counts, link_documents
+from tillwise.llm.banding import equal_counts, link_documents
 from tillwise.llm.batches import GOLDEN, binary_rows, mix, text_function
 from tillwise.llm.columns import constant, count_below, text_or_empty, unboxed
-from tillwise.llm.shingles import SHINGLE_WORDS, shingle_sets
+from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD, shingle_sets
 from tillwise.session import shuffle_partitions
 
 # This many shingles are permuted at a time, so that the work stays in the processor's cache.

@@ -9,6 +9,7 @@ stands. Hashes only choose the boundaries: chunks are matched by their bytes.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import boxed, let, unboxed
-from tillwise.skew.keyed import attach
+from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD
+from tillwise.skew.keyed import attach, first_per_key
 from tillwise.sources.scratch import materialize
 
 
@@ -53,7 +55,7 @@ def _repeated_lines(rows: DataFrame) -> DataFrame:
 
 
 def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each ``document``'s ``chunks``, as their ``first`` line and the line after their ``end``."""
+    """Each chunk's ``document``, ``first`` line and exclusive ``end``."""
     position = F.col("position")
     in_document = Window.partitionBy("document").orderBy("position")
     in_run = Window.partitionBy("document", "run").orderBy("position")
@@ -103,8 +105,7 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
         F.regexp_count(content, F.lit(r"\S+")) > chunking.passage_words
     )
     return (
-        rows.where(F.col("chunks").isNotNull())
-        .select("document", F.inline(let(_lines("row.text"), cut)))
+        rows.select("document", F.inline(let(_lines("row.text"), cut)))
         .withColumn("content", F.array_join("lines", "\n"))
         .where(counts)
         .select("document", "first", "end", content.cast("binary"))
@@ -112,10 +113,46 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _later_copies(contents: DataFrame) -> DataFrame:
-    """The chunks whose bytes an earlier chunk has too; a frequent one is reduced in every task."""
-    first_place = F.min(F.struct("document", "first")).alias("place")
-    originals = contents.groupBy("content").agg(first_place).select("place.*")
-    return contents.drop("content").join(originals, ["document", "first"], "left_anti").distinct()
+    """The chunks whose bytes an earlier chunk has too, with the ``source`` document of the first.
+
+    A frequent chunk is reduced to its first place in every task before the shuffle.
+    """
+    place = F.struct("document", "first")
+    originals = contents.groupBy("content").agg(F.min(place).alias("original"))
+    return (
+        attach(contents, originals, ["content"])
+        .where(place != F.col("original"))
+        .select("document", "first", "end", F.col("original.document").alias("source"))
+        .distinct()
+    )
+
+
+def _shingles(text: str) -> Column:
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS)))
+
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(let(F.regexp_extract_all(lowered, F.lit(r"\S+"), 0), hashed))
+
+
+def _edited_copies(copies: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that are near, but not exact, copies of the source of most of their repeats."""
+    taken = copies.groupBy("document", "source").agg(F.sum(F.expr("end - first")).alias("lines"))
+    main = first_per_key(taken, ["document"], [F.desc("lines"), "source"])
+    texts = rows.select("document", "row.text")
+
+    def similarity(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1]))
+        return let(shared, lambda both: both / (F.size(sets[0]) + F.size(sets[1]) - both))
+
+    return (
+        main.where("source.version <> document.version")
+        .join(texts, "document")
+        .join(texts.toDF("source", "source_text"), "source")
+        .where(let(F.array(_shingles("text"), _shingles("source_text")), similarity) >= THRESHOLD)
+        .select("document")
+    )
 
 
 def _without_chunks(lines: Column) -> Column:
@@ -125,16 +162,20 @@ def _without_chunks(lines: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def _deduplicated(documents: DataFrame, chunking: Chunking) -> DataFrame:
+def _deduplicated(documents: DataFrame, chunking: Chunking, spare_near_copies: bool) -> DataFrame:
     doc_id = F.col("doc_id")
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("version"))
     rows = boxed(documents, document=identity)
     chunks = _per_document(_chunks(_repeated_lines(rows), chunking))
     rows = materialize(rows.join(chunks, "document", "left"))
-    removed = _per_document(_later_copies(_contents(rows, chunking)))
     # Only documents with a repeated line are shuffled a second time.
     untouched = F.col("chunks").isNull()
-    touched = rows.where(~untouched).drop("chunks").join(removed, "document", "left")
+    touched = rows.where(~untouched)
+    copies = _later_copies(_contents(touched, chunking))
+    if spare_near_copies:
+        copies = materialize(copies)
+        copies = copies.join(materialize(_edited_copies(copies, touched)), "document", "left_anti")
+    touched = touched.drop("chunks").join(_per_document(copies), "document", "left")
     chunks = F.coalesce("chunks", F.array())
     return touched.unionByName(rows.where(untouched)).withColumns(
         {
@@ -157,10 +198,17 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     Texts count whole, however long. Null and empty texts stay as they are, and a text of nothing but
     repeats becomes empty. Rows that are equal in id and text are one document, and get the same result.
     """
-    return unboxed(_deduplicated(documents, chunking), "text", "removed_chunks", "removed_lines")
+    rows = _deduplicated(documents, chunking, spare_near_copies=False)
+    return unboxed(rows, "text", "removed_chunks", "removed_lines")
 
 
-def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """As :func:`remove_repeated_chunks`, without new columns or the rows that it leaves blank."""
-    rows = _deduplicated(documents, chunking)
+def drop_repeated_chunks(
+    documents: DataFrame, chunking: Chunking = Chunking(), *, spare_near_copies: bool = False
+) -> DataFrame:
+    """As :func:`remove_repeated_chunks`, without new columns or the rows that it leaves blank.
+
+    Cutting a near copy leaves just its edited lines, which near-dedup would no longer recognise. If
+    that step follows, ``spare_near_copies`` leaves such a document whole, for it to remove whole.
+    """
+    rows = _deduplicated(documents, chunking, spare_near_copies)
     return unboxed(rows.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S")), "text")

@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.banding import THRESHOLD, equal_counts, link_documents
+from tillwise.llm.banding import equal_counts, link_documents
 from tillwise.llm.batches import GOLDEN, mix
 from tillwise.llm.columns import row_hash, unboxed
-from tillwise.llm.shingles import SHINGLE_WORDS
+from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD
 from tillwise.skew.keyed import first_per_key
 
 MOST_ZEROS = 31

@@ -10,7 +10,8 @@ import pyarrow as pa
 
 from tillwise.llm.batches import GOLDEN, bounds_of, mix, ragged, runs, span_hashes, utf8_bytes
 
-SHINGLE_WORDS = 5
+# Texts are near copies if the Jaccard similarity of such shingles reaches the threshold.
+SHINGLE_WORDS, THRESHOLD = 5, 0.75
 # Overlaps are summed over this many distinct shingles at a time.
 SHINGLES_PER_STEP = 4096
 
