@@ -33,8 +33,8 @@ def test_links_equal_brute_force(spark, monkeypatch, dimensions, block):
 
 
 def test_each_close_pair_meets_once_and_far_cells_are_not_visited():
-    vectors = unit_rows(list(np.random.default_rng(0).standard_normal((1500, 3))))
-    homes, sent = cells_in_reach(vectors, embedding_dedup.farthest_first(vectors)[:40], 0.1)
+    vectors = unit_rows(np.random.default_rng(0).standard_normal((1500, 3)))
+    homes, sent = cells_in_reach(vectors, vectors[:40], 0.1)
     close = np.linalg.norm(vectors[:, None] - vectors, axis=2) <= 0.1
     visits = sent[:, homes]
     assert (visits ^ visits.T)[close & (homes[:, None] != homes)].all()

@@ -8,10 +8,8 @@ inequality cannot prove to be out of its reach, and each cell is then joined on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +17,20 @@ from tillwise.llm.columns import boxed, unboxed
 from tillwise.llm.tiles import Columns, Tile, deal_tiles, map_tiles, name_components
 from tillwise.operators.graphs import connected_components
 from tillwise.skew.keyed import attach
-from tillwise.sources.scratch import materialize, ship_library
+from tillwise.sources.scratch import materialize
 
 BLOCK_VECTORS = 1024
 # Reach is widened by this much, so that rounding can only add visits.
 SLACK = 1e-6
 
 
-def unit_rows(vectors: np.ndarray | list, width: int = 1) -> np.ndarray:
-    """Non-zero vectors as unit rows in double precision, padded with zeros to a common width."""
-    lengths = np.array([len(vector) for vector in vectors], np.int64)
-    rows = np.zeros((len(lengths), lengths.max(initial=width)))
-    if len(rows):
-        rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.concatenate(vectors)
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero vectors as unit rows in double precision, scaled first so that no square overflows."""
+    rows = np.stack(vectors).astype(np.float64)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def farthest_first(sample: np.ndarray) -> np.ndarray:
-    """Unit rows reordered so that every prefix is well spread, without those that coincide."""
-    chosen, nearness = [], np.full(len(sample), -1.0)
-    while nearness.min(initial=1) < 1 - SLACK:
-        chosen.append(nearness.argmin())
-        nearness = np.maximum(nearness, sample @ sample[chosen[-1]])
-    return sample[chosen]
-
-
 def cells_in_reach(
     vectors: np.ndarray, pivots: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +40,7 @@ def cells_in_reach(
     the plane between the two pivots is within ``radius``. Of two cells only one visits the other,
     so that each pair meets once.
     """
-    cosines = vectors[:, : pivots.shape[1]] @ pivots.T
+    cosines = vectors @ pivots.T
     homes, cells = cosines.argmax(axis=1)[:, None], np.arange(len(pivots))
     nearest = np.take_along_axis(cosines, homes, axis=1)
 
@@ -73,37 +59,32 @@ def _usable(vector: Column) -> Column:
 
 
 def _cell_members(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
-    """Each ``node`` in its own ``cell``, where it is ``active``, and in those that it visits."""
-    spark = points.sparkSession
-    ship_library(spark)
-    step = 1 + points.count() // (2 * max_pivots)
-    lot = F.xxhash64("vector")
-    sample = points.where(F.pmod(lot, F.lit(step)) == 0).orderBy(lot).limit(max_pivots)
-    drawn = [row.vector for row in sample.select("vector").collect()] or [[1.0]]
-    shared = spark.sparkContext.broadcast(farthest_first(unit_rows(drawn)))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch["pivots"].to_numpy()
-            for count in np.unique(wanted):
-                pivots, rows = shared.value[:count], batch.filter(wanted == count)
-                for start in range(0, len(rows), BLOCK_VECTORS):
-                    part = rows[start : start + BLOCK_VECTORS]
-                    vectors = unit_rows(part["vector"].to_numpy(False), pivots.shape[1])
-                    homes, sent = cells_in_reach(vectors, pivots, radius)
-                    who, cells = np.nonzero(sent)
-                    names = {name: part[name].take(who) for name in ("space", "node")}
-                    yield pa.record_batch({**names, "cell": cells, "active": cells == homes[who]})
+    """Each ``node`` in its own ``cell``, where it is ``active``, and in those that it visits.
+
+    A ``space`` is the vectors of one label and length. Its pivots are drawn from them by a hash, and
+    meet them block by block.
+    """
+
+    def assign(tile: Tile) -> Columns:
+        vectors = unit_rows(tile.columns["vector"])
+        homes, sent = cells_in_reach(vectors[tile.left], vectors[tile.right], radius)
+        who, cells = np.nonzero(sent)
+        names = {name: tile.columns[name][who] for name in ("space", "node")}
+        return {**names, "cell": cells, "active": cells == homes[who]}
 
     points = points.withColumn("width", F.size("vector"))
     spaces = points.groupBy("label", "width").agg(
-        F.min("node").alias("space"), F.ceil(F.sqrt(F.count("*")) / 4).alias("pivots")
-    )
-    return materialize(
-        attach(points, spaces, ["label", "width"])
-        .select("space", "node", "pivots", "vector")
-        .mapInArrow(assign, "space long, node long, cell long, active boolean")
+        F.min("node").alias("space"), F.count("*").alias("size")
     )
+    placed = attach(points, spaces, ["label", "width"]).select("space", "size", "node", "vector")
+    blocks = F.ceil(F.col("size") / BLOCK_VECTORS)
+    drawn = F.pmod(F.xxhash64("vector"), "size") < F.least(F.sqrt("size") / 4, F.lit(max_pivots))
+    pivots = placed.where(drawn | (F.col("node") == F.col("space")))
+    pivots = pivots.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)), F.lit(True))
+    own_block = {"low": F.pmod(F.xxhash64("node"), blocks), "on_right": F.lit(False)}
+    tiles = placed.withColumns(own_block).union(pivots).withColumn("high", F.col("low"))
+    schema = "space long, node long, cell long, active boolean"
+    return materialize(map_tiles(tiles, ["space"], assign, schema))
 
 
 def mark_similar_embeddings(
@@ -114,8 +95,8 @@ def mark_similar_embeddings(
     Rows with the same ``label`` are linked if the cosine of their ``embedding``s is at least
     ``threshold``; no link is missed. ``n_links`` counts a row's direct links, ``component_id`` is
     the smallest ``vec_id`` that links lead to, and that row is ``kept``. Equal vectors are compared
-    as one, and a crowded cell is spread over many tasks. A label of ``n`` different vectors uses
-    ``sqrt(n) / 4`` pivots, at most ``max_pivots``; their number changes the cost, not the result.
+    as one, and a crowded cell is spread over many tasks. A label of ``n`` different vectors draws
+    about ``min(sqrt(n) / 4, max_pivots)`` pivots; their number changes the cost, not the result.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null
     or non-finite value. Vectors of different lengths don't link. Repeated rows link with each other,
