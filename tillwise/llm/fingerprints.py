@@ -139,6 +139,11 @@ def compare_with_splices(
     )
     half = F.floor(F.length("text") / 2).cast("int")
     spliced = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    # The next text is signed again here: a window after a Python step would shuffle the texts anew.
+    signed = {
+        f"{which}fingerprint": fingerprint(spark, f"{which}text", signatures, words)
+        for which in ("", "edited_", "next_")
+    }
     return (
         documents.select(doc_id, text_or_empty().alias("text"))
         .withColumns({"home": count_below(ends, doc_id, ranges), "text_hash": F.xxhash64("text")})
@@ -146,11 +151,9 @@ def compare_with_splices(
         .withColumn("range", (home + F.col("guest")) % ranges)
         .repartition(shuffle_partitions(spark), "range")
         .withColumn("next_text", F.lead("text").over(descending))
-        .withColumn("edited_text", spliced)
-        .withColumn("fingerprint", fingerprint(spark, "text", signatures, words))
-        .withColumn("edited_fingerprint", fingerprint(spark, "edited_text", signatures, words))
-        .withColumn("next_fingerprint", F.lead("fingerprint").over(descending))
         .where("guest = 0")
+        .withColumn("edited_text", spliced)
+        .withColumns(signed)
         .select(
             "doc_id",
             "text",
