@@ -12,6 +12,8 @@ from tillwise.plans import all_jobs
 from tillwise.session import build_session
 from tillwise.sources.scratch import scratch_scope
 
+Jobs = Mapping[str, Callable]
+
 
 def _scalar_type(hint: Any) -> type:
     """The plain type inside an optional or a sequence."""
@@ -56,10 +58,10 @@ def _chosen(options: Mapping[str, Any], defaults: Mapping[str, Any], prefix: str
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Loyalty-card analytics.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwise", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -69,8 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+def _run(job: Callable, options: argparse.Namespace) -> None:
     spark = build_session()
     with scratch_scope(spark):
         result = job(spark, options.data_dir, **_chosen(vars(options), _defaults(job)))
@@ -80,10 +81,12 @@ def _run(options: argparse.Namespace) -> None:
             result.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    parser = build_parser()
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
+    options = parser.parse_args(arguments)
     try:
-        _run(parser.parse_args(arguments))
+        _run(jobs[options.job], options)
     except (ValueError, FileNotFoundError) as refusal:
         parser.error(str(refusal))
