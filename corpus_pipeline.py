@@ -23,9 +23,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the rows that score 0.5 or more."""
-    model = toxicity.train_toxicity(docs, queries.training_labels(spark, sf_dir))
-    return toxicity.drop_toxic(docs, model)
+    """Learn toxicity from the folder's labelled documents, and drop rows that score 0.5 or more."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

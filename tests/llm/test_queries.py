@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,8 +17,8 @@ import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import documents, library_encoder, odd_rows, vocabulary, with_clashes
 from tests.llm.test_secret_scan import plain_spans
-from tests.support import read_table, sample_dir
-from tillwise.llm import queries
+from tests.support import assert_same, read_table, sample_dir
+from tillwise.llm import plain_sql, queries
 from tillwise.sources.scratch import materialize
 
 
@@ -38,6 +39,34 @@ def _sha(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (queries.similar_embeddings, plain_sql.SIMILAR_EMBEDDINGS),
+        (queries.near_duplicates, plain_sql.NEAR_DUPLICATES),
+        (queries.fingerprint_matches, plain_sql.FINGERPRINT_MATCHES),
+    ],
+    ids=["embeddings", "documents", "fingerprints"],
+)
+def test_groups_equal_plain_sql(spark, tmp_path, job, sql):
+    folder = sample_dir("sf0.001")
+    tables = {
+        "documents": f"FROM '{folder}/documents.parquet'",
+        # The sample vectors are far apart, so shifted copies are made up to give them links.
+        "embeddings": f"""
+            SELECT vec_id + 1000 * step AS vec_id, [x + step / 25 FOR x IN embedding] AS embedding, label
+            FROM '{folder}/embeddings.parquet', range(3) AS steps(step)
+        """,
+    }
+    with duckdb.connect() as database:
+        for name, rows in tables.items():
+            database.execute(f"CREATE TABLE {name} AS {rows}")
+            database.execute(f"COPY {name} TO '{tmp_path}/{name}.parquet'")
+        wanted = pa.table(database.sql(sql))
+    assert len(wanted["component_id"].unique()) < len(wanted)
+    assert_same(job(spark, str(tmp_path)), wanted)
+
+
 def test_token_digests(spark, texts):
     ids = list(map(library_encoder(vocabulary("byte_bpe_50k.json")), texts))
     encoded = _run(queries.byte_bpe_round_trip, spark)

@@ -52,9 +52,10 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of the documents that aren't held out."""
-    return read_table(spark, data_dir, "labels").where(~_held_out())
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier learned from the folder's labelled documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train_toxicity(_texts(spark, data_dir), labels)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.93) -> DataFrame:
@@ -158,10 +159,8 @@ def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out ones."""
-    texts = _texts(spark, data_dir)
-    model = toxicity.train_toxicity(texts, training_labels(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scored = toxicity.score_toxicity(texts, model)
+    scored = toxicity.score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
@@ -180,3 +179,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str, *, shards: int = 8, seed
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+JOBS = (
+    similar_embeddings,
+    packed_pieces,
+    byte_bpe_round_trip,
+    near_duplicates,
+    stored_tokens,
+    deduplicated_lines,
+    secret_findings,
+    fingerprint_likeness,
+    fingerprint_matches,
+    toxicity_scores,
+    shuffled_shards,
+)

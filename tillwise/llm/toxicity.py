@@ -282,7 +282,8 @@ def train_toxicity(
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
     """The model's score of a text, from 0 to 1: the highest of all its overlapping windows."""
     shared = spark.sparkContext.broadcast(model)
-    return text_function(spark, lambda texts: pa.array(shared.value.score(texts)), "double")(text)
+    score = text_function(spark, lambda texts: pa.array(shared.value.score(texts)), "double")
+    return score(F.make_valid_utf8(text))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
