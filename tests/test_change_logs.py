@@ -62,8 +62,9 @@ def test_reports_on_merged_logs_last_beyond_the_run(spark, awkward_dir, tmp_path
     receipts = expected(repriced, "apply_receipt_changes").drop_columns("change_id")
     merged, output = vary(repriced, tmp_path / "merged", receipts=receipts), str(tmp_path / "out")
     with scratch_scope(spark):
-        overview = nightly.changes_to_reports(spark, awkward_dir, output_dir=output, margin_days=5000)
-        overview = overview.toArrow()
+        overview = nightly.changes_to_reports(
+            spark, awkward_dir, output_dir=output, margin_days=5000
+        ).toArrow()
         customers.customer_profile(spark, output)
     assert_same(spark.table("customer_profile"), expected(merged, "customer_profile"))
     with stop_before_writing("completed_run"):
@@ -92,9 +93,12 @@ def test_reports_on_merged_logs_last_beyond_the_run(spark, awkward_dir, tmp_path
     assert_same(overview, run_sql(merged, joined))
 
 
-def test_a_customer_who_joins_between_refreshes_gets_a_profile(spark, awkward_dir, changed_dir, tmp_path):
+def test_a_customer_who_joins_between_refreshes_gets_a_profile(
+    spark, awkward_dir, changed_dir, tmp_path
+):
     earlier_customers = run_sql(awkward_dir, "FROM customers WHERE customer_id NOT IN (1, 70)")
-    earlier, output = vary(awkward_dir, tmp_path / "data", customers=earlier_customers), str(tmp_path)
+    earlier = vary(awkward_dir, tmp_path / "data", customers=earlier_customers)
+    output = str(tmp_path / "out")
     for data_dir in (earlier, awkward_dir):
         customers.refresh_customer_profile(spark, data_dir, output_dir=output)
     stored = Table(spark, f"{output}/customer_profile").read().select(*PROFILE_COLUMNS)

@@ -42,7 +42,7 @@ def test_a_campaign_is_logged_once_despite_a_stop(spark, tmp_path):
 
 
 def _replayed_month(data_dir, folder, back: int) -> pa.Table:
-    """Make the offers on a copy of the data that ends at the cut-off, and judge them on all of it."""
+    """Make the offers on a copy of the data that ends at the cut-off; judge them on all of it."""
     cutoff = f"""(
         SELECT (date_trunc('month', max(analysis_formation)) - INTERVAL {back} MONTH)::TIMESTAMP
         FROM analysis_date
@@ -63,8 +63,10 @@ def _replayed_month(data_dir, folder, back: int) -> pa.Table:
                 made.*, transaction_id,
                 transaction_summ >= required_check_measure AS met,
                 (
-                    SELECT greatest(sum(sku_summ), 0) FROM receipt_lines AS line JOIN skus USING (sku_id)
-                    WHERE line.transaction_id = receipt.transaction_id AND skus.group_id = made.group_id
+                    SELECT greatest(sum(sku_summ), 0)
+                    FROM receipt_lines AS line JOIN skus USING (sku_id)
+                    WHERE line.transaction_id = receipt.transaction_id
+                        AND skus.group_id = made.group_id
                 ) * offer_discount_depth / 100 AS due
             FROM read_parquet('{folder}/made') AS made
             LEFT JOIN ({plain_sql("owned_receipts")}) AS receipt

@@ -121,7 +121,8 @@ def test_recommendations_beat_best_sellers(spark, data_dir, tmp_path):
 
 def test_blocks_change_no_recommendation(spark, awkward_dir, tmp_path, monkeypatch):
     folder = str(tmp_path)
-    ranked = predictions.sku_recommendations(spark, awkward_dir, rank=3, model_dir=folder).toPandas()
+    ranked = predictions.sku_recommendations(spark, awkward_dir, rank=3, model_dir=folder)
+    ranked = ranked.toPandas()
     in_one_block = scoring.score_products(spark, awkward_dir, model_dir=folder).toArrow()
     monkeypatch.setattr(recommendations, "BLOCK_PRODUCTS", 4)
     monkeypatch.setattr(recommendations, "BLOCK_CUSTOMERS", 2)

@@ -159,7 +159,7 @@ def test_cross_sell_at_any_store(spark, shop):
 
 
 def test_only_the_steadiest_pair_is_stable(spark, shop):
-    """Customer 1 buys bread every 5.5 days with one gap of 10: a stability of 0.82, a churn of 3.6."""
+    """Customer 1 buys bread every 5.5 days with one gap of 10: stability 0.82, churn 3.6."""
     limits = CrossSellLimits(5, churn=4, stability=0.9, sku_share=1, margin_share=50)
     assert rows_of(cross_sell.stable_group_sample(spark, shop, limits=limits)) == [(1, 2)]
 
@@ -179,7 +179,8 @@ def test_a_visit_offer_asks_for_one_visit_more_than_usual(spark, shop):
 
 def test_the_budget_follows_the_reward_of_each_scenario(spark, shop):
     """Tea has churn 1.9, depth 10 and 70 spent; bread has churn 3.6, depth 25 and 20 spent."""
-    assert rows_of(offers.offer_budget(spark, shop, churn_limits=(2, 5), margin_shares=(10, 20))) == [
+    budget = offers.offer_budget(spark, shop, churn_limits=(2, 5), margin_shares=(10, 20))
+    assert rows_of(budget) == [
         (2, 10, 1, 10, 70, 7),
         (2, 20, 0, None, 0, 0),
         (5, 10, 1, 10, 70, 7),
@@ -190,7 +191,8 @@ def test_the_budget_follows_the_reward_of_each_scenario(spark, shop):
 @pytest.fixture(scope="module")
 def shop_in_march(shop, tmp_path_factory):
     folder = shutil.copytree(shop, tmp_path_factory.mktemp("march") / "shop")
-    pq.write_table(arrow_table("analysis_date", [("2022-03-21",)]), folder / "analysis_date.parquet")
+    later = arrow_table("analysis_date", [("2022-03-21",)])
+    pq.write_table(later, folder / "analysis_date.parquet")
     return str(folder)
 
 

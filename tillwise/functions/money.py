@@ -53,7 +53,7 @@ def margin(paid: Column, cost: Column) -> Column:
 
 
 def exact_cost_parts() -> tuple[Column, Column]:
-    """A line's cost as an amount and a whole number of 1e-26 left over; both sum without rounding."""
+    """A line's cost as an amount and a whole number of 1e-26 left over; both sum exactly."""
     cost = F.col("sku_purchase_price") * F.col("sku_amount")
     amount = cost.cast("decimal(24,13)")
     return amount, _in_finest_units((cost - amount).cast("decimal(27,26)")).cast("decimal(18,0)")
@@ -61,7 +61,8 @@ def exact_cost_parts() -> tuple[Column, Column]:
 
 def covers_rest(slack: Column, factor: Column, rest: Column) -> Column:
     """Whether ``slack`` is at least ``factor`` times a sum of what exact costs have left over."""
-    close_call = _in_finest_units(slack.cast("decimal(24,20)")) >= factor * rest.cast("decimal(30,0)")
+    needed = factor * rest.cast("decimal(30,0)")
+    close_call = _in_finest_units(slack.cast("decimal(24,20)")) >= needed
     return F.when(F.abs(slack) < 10_000, close_call).otherwise(slack > 0)
 
 

@@ -101,8 +101,9 @@ def train(sets: DataFrame, model_dir: str, rank: int, seed: int) -> None:
             .select("mean", product)
             .groupBy("sku_id")
             .agg(F.count("*").alias("count"), _vector_sum("mean", rank).alias("vector"))
+            .withColumn("vector", _scaled("vector", 1 / scale))
         )
-        basis = _orthonormal(materialize(sums.withColumn("vector", _scaled("vector", 1 / scale))), rank)
+        basis = _orthonormal(materialize(sums), rank)
     model = basis.select("sku_id", as_bought, _scaled("vector", scale).alias("as_offered"))
     Table(sets.sparkSession, f"{model_dir}/product_factors").replace(model)
 
@@ -145,8 +146,8 @@ def recommend(sets: DataFrame, model_dir: str, count: int) -> DataFrame:
         best = _best_in_block(customers, products, count) if customers and products else []
         return pa.Table.from_batches(best, _SCORES)
 
-    no_taste = F.array_repeat(F.lit(0.0), rank or 1)
-    customers = _with_tastes(sets, model, rank or 1).withColumn("taste", F.coalesce("taste", no_taste))
+    taste = F.coalesce("taste", F.array_repeat(F.lit(0.0), rank or 1))
+    customers = _with_tastes(sets, model, rank or 1).withColumn("taste", taste)
     products = model.select("sku_id", "as_offered")
     scored = (
         tiled(customers, "customer_id", "customer_block", "product_block")

@@ -88,7 +88,7 @@ def _has_habit(habit: int) -> Column:
 
 
 def _effect_terms(ranges: Row) -> list[Column]:
-    """A constant, one for each habit, and within each habit the traits, held to the trained range."""
+    """A constant, one per habit, and within each habit the traits, held to the trained range."""
     traits = []
     for name, value in _traits().items():
         low, high, mean = (F.lit(each or 0.0) for each in ranges[name])
@@ -122,13 +122,14 @@ def _posterior(size: float, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray
         prior = np.repeat([POOLED_SPREAD, *spreads], kinds) ** 2
         covariance = np.linalg.inv(gram + np.diag(1 / prior))
         mean = covariance @ pull
-        return mean @ pull + np.linalg.slogdet(covariance)[1] - np.log(prior).sum(), mean, covariance
+        evidence = mean @ pull + np.linalg.slogdet(covariance)[1] - np.log(prior).sum()
+        return evidence, mean, covariance
 
     return max(map(fit, product(DEPARTURE_SPREADS, repeat=2)), key=lambda each: each[0])[1:]
 
 
 def _held_out_gain(sizes: np.ndarray, moments: np.ndarray) -> float:
-    """The share of the unexplained spending's squares that effects learned on other folds remove."""
+    """The share of the unexplained variance that effects learned on other folds remove."""
     total, left = moments.sum(axis=0), 0.0
     for size, own in zip(sizes, moments):
         residual = np.append(-_posterior(sizes.sum() - size, total - own)[0], 1)
@@ -196,7 +197,8 @@ def score(
         low, high, _ = map(F.lit, model[name])
         return value.between(low - math.log(SUPPORT_FACTOR), high + math.log(SUPPORT_FACTOR))
 
-    error = F.sqrt(sum(combined(row) ** 2 for row in np.reshape(model.error_root, (len(terms), -1))))
+    error_root = np.reshape(model.error_root, (len(terms), -1))
+    error = F.sqrt(sum(combined(row) ** 2 for row in error_root))
     supported = F.least(*[is_supported(*trait) for trait in _traits().items()])
     profiles = materialize(_profiles(data, receipts, cutoff).withColumn("terms", F.array(*terms)))
     scored = profiles.withColumns({"uplift_score": combined(model.weights), "uplift_error": error})

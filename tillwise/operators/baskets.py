@@ -83,15 +83,16 @@ def _ordinary_edges(baskets: DataFrame) -> DataFrame:
 def _long_basket_rows(baskets: DataFrame) -> DataFrame:
     """Partial matrix rows from the long baskets: a ``sku_id`` with its ``items`` and ``weights``.
 
-    The baskets are dealt by receipt into hands of bounded size, so tasks multiply with the data. Only
-    while there are fewer hands than shuffle partitions is a hand shared by several tasks.
+    The baskets are dealt by receipt into hands of bounded size, so tasks multiply with the data.
+    Only while there are fewer hands than shuffle partitions is a hand shared by several tasks.
     """
     long_baskets = baskets.where(_is_long())
     entries = long_baskets.agg(F.sum(F.size("items"))).first()[0] or 0
     hands, partitions = entries // ENTRIES_PER_STEP + 1, shuffle_partitions(baskets.sparkSession)
     shares = -(-partitions // hands)
 
-    def add_up(hand: pa.Table) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hand = pa.Table.from_batches(batches)
         items = hand["items"].combine_chunks()
         skus, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
         ends = np.cumsum(items.value_lengths().to_numpy())
@@ -101,17 +102,15 @@ def _long_basket_rows(baskets: DataFrame) -> DataFrame:
         for code in range(hand["share"][0].as_py(), len(skus), shares):
             row = np.bincount(np.concatenate([coded[basket] for basket in holders[code]]))
             met = np.flatnonzero(row)
-            yield pa.record_batch({"sku_id": skus[[code]], "items": [skus[met]], "weights": [row[met]]})
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add_up(pa.Table.from_batches(batches))
+            entries = {"items": [skus[met]], "weights": [row[met]]}
+            yield pa.record_batch({"sku_id": skus[[code]], **entries})
 
     return (
         long_baskets.withColumn("hand", F.pmod(F.xxhash64("transaction_id"), F.lit(hands)))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
         .repartition(partitions, "hand", "share")
         .groupBy("hand", "share")
-        .applyInArrow(rows, "sku_id long, items array<long>, weights array<long>")
+        .applyInArrow(add_up, "sku_id long, items array<long>, weights array<long>")
     )
 
 

@@ -43,8 +43,9 @@ def best_offers(
 
 
 def _decisions(chosen: DataFrame, data: RetailData, one_in: int, seed: int) -> DataFrame:
-    """Add each offer's ``status``, and for those that go ahead their ``number`` and ``held_back``."""
-    still_open = data.offer_log.where(F.col("sent_at") > days_before(data.analysis_time, OFFER_DAYS))
+    """Add each offer's ``status``, and if it goes ahead its ``number`` and ``held_back``."""
+    expired = days_before(data.analysis_time, OFFER_DAYS)
+    still_open = data.offer_log.where(F.col("sent_at") > expired)
     status = (
         F.when(F.col("has_offer"), "open_offer")
         .when(F.concat_ws("", *_CONTACTS) == "", "no_contact")
@@ -92,7 +93,8 @@ def launch(chosen: DataFrame, data: RetailData, folder: str, one_in: int, seed:
 def _spending_after(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each offer's ``spend``: its customer's running total at its end, less that at its start.
 
-    This replaces a range join, in which the walk-in customer's offers would meet all their receipts.
+    This replaces a range join, in which the walk-in customer's offers would meet all their
+    receipts.
     """
 
     def mark(time: Column, sign: int) -> DataFrame:
@@ -103,8 +105,9 @@ def _spending_after(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     marks = [mark(F.col("sent_at"), -1), mark(days_after(F.col("sent_at"), OFFER_DAYS), 1)]
     events = materialize(stack([takings, *marks]))
     # Receipts have no sign, so they come before the marks of the same moment.
-    timeline = SlicedWindow.fit(events, ["customer_id"], ["time", "sign"], spread_ties_by="offer_id")
-    totals = timeline.apply(events, so_far=sliced_window.running_sum(money.or_zero(F.col("amount"))))
+    totals = SlicedWindow.fit(
+        events, ["customer_id"], ["time", "sign"], spread_ties_by="offer_id"
+    ).apply(events, so_far=sliced_window.running_sum(money.or_zero(F.col("amount"))))
     signed = F.when(F.col("sign") > 0, F.col("so_far")).otherwise(-F.col("so_far"))
     return totals.dropna(subset="offer_id").groupBy("offer_id").agg(F.sum(signed).alias("spend"))
 
@@ -126,7 +129,7 @@ def _past_segments(data: RetailData, receipts: DataFrame, month_starts: Column)
 
 
 def campaign_effects(data: RetailData) -> DataFrame:
-    """Spending after an offer against that after none, per campaign and segment, and per segment."""
+    """Spending after an offer against that after none, per segment: by campaign and pooled."""
     sent = materialize(
         data.offer_log.where(F.col("sent_at") <= days_before(data.analysis_time, OFFER_DAYS))
         .select("offer_id", "campaign_id", "customer_id", "sent_at", "held_back")
@@ -156,7 +159,9 @@ def campaign_effects(data: RetailData) -> DataFrame:
     )
 
 
-def replay_offers(data: RetailData, months: int, multiplier: float, limits: RewardLimits) -> DataFrame:
+def replay_offers(
+    data: RetailData, months: int, multiplier: float, limits: RewardLimits
+) -> DataFrame:
     """The check offers as of each of the last whole ``months``, judged by that month's receipts."""
     if months < 1:
         raise ValueError("a replay needs at least one month")
@@ -165,7 +170,8 @@ def replay_offers(data: RetailData, months: int, multiplier: float, limits: Rewa
     metrics = groups.past_pair_metrics(data, starts)
     key = ["month_start", "customer_id"]
     made = offers.whole_history_offers(data, metrics, multiplier, limits, "month_start")
-    made = materialize(made.select(*key, "group_id", "required_check_measure", "offer_discount_depth"))
+    terms = ["group_id", "required_check_measure", "offer_discount_depth"]
+    made = materialize(made.select(*key, *terms))
     time = F.col("transaction_datetime")
     receipts = purchases.customer_receipts(data).where(time >= F.array_min(starts).cast(TIME))
     offered = materialize(receipts.withColumn("month_start", month_start(time)).join(made, key))

@@ -269,8 +269,8 @@ def pair_metrics(data: RetailData, history: DataFrame | None = None, **extras: C
 def past_pair_metrics(data: RetailData, month_starts: Column) -> DataFrame:
     """The measures that rewards are chosen on, as they stood at each of a few ``month_start``s.
 
-    Only receipts dated before it count. A purchase's position among its customer's doesn't depend on
-    later ones, so one pass serves all dates, and only monthly totals are repeated for them.
+    Only receipts dated before it count. A purchase's position among its customer's doesn't depend
+    on later ones, so one pass serves all dates, and only monthly totals are repeated for them.
     """
     time = F.col("transaction_datetime")
     past = data.replace(receipts=data.receipts.where(time < F.array_max(month_starts).cast(TIME)))
@@ -332,7 +332,8 @@ def rank_groups(metrics: DataFrame) -> DataFrame:
 def period_margin(data: RetailData, days: float, months: int = 0) -> Column:
     """Aggregate of priced history rows: the margin over a period up to the analysis date.
 
-    It starts ``months`` calendar months back, on a shorter month's last day, and then ``days`` more.
+    It starts ``months`` calendar months back, on a shorter month's last day, and then ``days``
+    more.
     """
     as_of = data.analysis_time
     start = days_before(as_of - F.make_ym_interval(months=F.lit(months)), days)

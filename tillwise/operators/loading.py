@@ -109,7 +109,7 @@ def content_hash() -> Column:
 
 
 def with_hashes(records: DataFrame) -> DataFrame:
-    """Add ``file_hash`` and ``record_hash``, which tell new content under an old name from a repeat."""
+    """Add ``file_hash`` and ``record_hash``, which tell new content from a repeated delivery."""
     files = materialize(records.groupBy(*FILE).agg(content_hash().alias("file_hash")))
     return attach(records, files, FILE).withColumn("record_hash", F.xxhash64("record_text"))
 

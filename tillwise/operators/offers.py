@@ -257,7 +257,7 @@ def visit_offers(
 
 
 def with_earned_discount(receipts: DataFrame, data: RetailData) -> DataFrame:
-    """Add ``target_met``, ``group_summ`` and ``discount_due`` to receipts that carry their offer."""
+    """Add ``target_met``, ``group_summ`` and ``discount_due`` to receipts with their offer."""
     purchase = ["transaction_id", "group_id"]
     spent = (
         data.receipt_lines.join(data.skus, "sku_id")

@@ -234,4 +234,5 @@ def only_customers(data: RetailData, chosen: DataFrame) -> RetailData:
     """
     own_cards = data.narrow(chosen.select("customer_id"), "cards")
     receipts = materialize(customer_receipts(own_cards).select(*data.receipts.columns))
-    return data.replace(receipts=receipts).narrow(receipts.select("transaction_id"), "receipt_lines")
+    receipt_ids = receipts.select("transaction_id")
+    return data.replace(receipts=receipts).narrow(receipt_ids, "receipt_lines")

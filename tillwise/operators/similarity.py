@@ -1,8 +1,8 @@
 """Customers who buy nearly the same products, found by MinHash and confirmed exactly.
 
 Customers with identical sets are searched as one. Sets meet only in the buckets of their MinHash
-bands, as just an id and a size, and a crowded bucket is cut into tiles for different tasks. A pair is
-confirmed once, however many bands it shares.
+bands, as just an id and a size, and a crowded bucket is cut into tiles for different tasks. A pair
+is confirmed once, however many bands it shares.
 """
 
 from __future__ import annotations

@@ -25,8 +25,8 @@ def launch_campaign(
     """Give each reachable customer their best check or cross-sell offer, and log the campaign.
 
     Customers with an offer from the last 30 days or without a contact are passed over, and one in
-    ``one_in`` of each segment is held back. Writes ``send_list`` and the extended ``offer_log``. The
-    output folder is a data folder: the next campaign must read its log.
+    ``one_in`` of each segment is held back. Writes ``send_list`` and the extended ``offer_log``.
+    The output folder is a data folder: the next campaign must read its log.
     """
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     build_on(spark, folder, data_dir)

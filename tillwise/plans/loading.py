@@ -113,7 +113,8 @@ def load_incomplete_records(
     """Load as ``load_with_quarantine`` does, then also store sign-ups and short receipt lines.
 
     A sign-up without an id gets one above all that are stored or delivered, and amounts left out at
-    the end of a line become 0. Returns the verdict on each such record, with what was stored for it.
+    the end of a line become 0. Returns the verdict on each such record, with what was stored for
+    it.
     """
     records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
     return completion.load_and_complete(records, warehouse).select(
@@ -135,8 +136,8 @@ def apply_receipt_changes(
     """Merge the log of inserts, updates and deletes into a copy of the receipts.
 
     A receipt needs a sum, a known card and a store with prices, and can't be deleted while it has
-    lines. Changes that break a rule go to the table ``refused_changes``. The output folder is a data
-    folder that any report can run on.
+    lines. Changes that break a rule go to the table ``refused_changes``. The output folder is a
+    data folder that any report can run on.
     """
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     build_on(spark, folder, data_dir)

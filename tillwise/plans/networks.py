@@ -52,9 +52,9 @@ def similar_customers(
     """Customers who buy nearly the same products: look-alikes, or duplicate accounts.
 
     Every pair returned is exact. About one in fifty of those right at the threshold is missed,
-    fewer of the closer ones, and none with identical products. Whether a pair is found never depends
-    on other customers. One more hash per band doubles the bands, and lets about a fifth as many
-    unrelated customers meet; raise it when those outnumber the band rows.
+    fewer of the closer ones, and none with identical products. Whether a pair is found never
+    depends on other customers. One more hash per band doubles the bands, and lets about a fifth as
+    many unrelated customers meet; raise it when those outnumber the band rows.
     """
     data = RetailData.read(spark, data_dir)
     return similarity.similar_customers(data, min_skus, threshold, hashes_per_band, seed)

@@ -72,7 +72,8 @@ class RetailData:
         """Open a folder's tables by their declared schemas.
 
         A table is ``<table>.parquet``, a folder ``<table>`` that a job has written, or that of the
-        folder which this one builds on. A data set without ``segments`` gets the standard numbering.
+        folder which this one builds on. A data set without ``segments`` gets the standard
+        numbering.
         """
 
         @cache

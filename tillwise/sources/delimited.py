@@ -74,9 +74,9 @@ def _quoted_spans(marks: DataFrame) -> DataFrame:
     """The ids of the first and last line of each record that has several.
 
     A reader is either inside a quoted field or outside. Each of the ``marks`` sets that state, or
-    flips it if it could both open and close a record. So the state before a line follows from the last line that set
-    it and the flips since. A line that is no sound continuation abandons the open record, whose
-    first line then stands alone as a fault, and is itself read afresh.
+    flips it if it could both open and close a record. So the state before a line follows from the
+    last line that set it and the flips since. A line that is no sound continuation abandons the
+    open record, whose first line then stands alone as a fault, and is itself read afresh.
     """
     opens, closes, inside = F.col("opens"), F.col("closes"), F.col("inside")
     flip = (opens & closes).cast("int")

@@ -1,9 +1,9 @@
 """Output tables that a stopped job never leaves half written.
 
-A table is a folder of numbered Parquet folders. Each is a ``full`` copy, a ``part`` that adds to the
-ones before it, or a ``digest`` of all parts since the last copy. It counts only once Spark has put
-its ``_SUCCESS`` marker in it. Nothing is renamed, overwritten or deleted, so readers see the old
-table or the new one on any storage. A table has one writer at a time.
+A table is a folder of numbered Parquet folders. Each is a ``full`` copy, a ``part`` that adds to
+the ones before it, or a ``digest`` of all parts since the last copy. It counts only once Spark has
+put its ``_SUCCESS`` marker in it. Nothing is renamed, overwritten or deleted, so readers see the
+old table or the new one on any storage. A table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ class StreamJob:
 
 
 def accumulate(table: Table, increments: DataFrame, merge: Sequence[Column], tag: str) -> None:
-    """Fold a batch's per-key totals into a keyed table, reading and writing only around its keys."""
+    """Fold a batch's per-key totals into a keyed table, touching it only around those keys."""
     if table.current():
         increments = materialize(increments)
         nearby = table.read(near_keys(increments, table.key[0]))
