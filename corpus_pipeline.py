@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns they were given, extra ones included, with ``n_chars`` counted anew where
-a stage changes texts. Null and empty texts pass through every stage and are packed as the end id
-alone. Texts are processed whole, and an empty table gives an empty result.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns they were given, extra ones included, with ``n_chars`` counted anew
+where a stage changes texts. Null and empty texts pass through every stage and are packed as the end
+id alone. Texts are processed whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,21 +23,21 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labelled documents, and drop rows that score 0.5 or more."""
+    """Learn toxicity from the folder's labelled documents, and drop rows scoring 0.5 or more."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each repeated chunk of lines; a document of nothing but repeats goes.
 
-    Near copies are left whole, since the next stage could not recognise what cutting leaves of them.
-    Rows that are equal in id and text count as one document, and are also left to it.
+    Near copies are left whole, since the next stage could not recognise what cutting leaves of
+    them. Rows that are equal in id and text count as one document, and are also left to it.
     """
     return _recounted(line_dedup.drop_repeated_chunks(docs, spare_near_copies=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
+    """Keep the smallest id of each group of near copies, and a repeated row once."""
     return near_dedup.drop_near_duplicates(docs)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ["row", "node", "digest", "lot", "rank", "bucket", "document", "chunks", "encoded", "a.b"]
+CLASHING = "row node digest lot rank bucket document chunks encoded a.b".split()
 
 ODD_TEXTS = [
     None,
@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "one",
     "Two  words ",
     " it's  THEY'RE  \t x \r\n  y  ",
-    "naïve Ünïcode ΟΔΟΣ İ é ́ текст 文字　かな 😀😀    x \x85 \x1c \x00 ﻿",
+    "naïve Ünïcode ΟΔΟΣ İ e\u0301 \u0301 текст 文字\u3000かな 😀😀 \u00a0 \u2003x \x85 \x1c \x00 \ufeff",
     "12 345.6 <|endoftext|> 'll ' 's",
 ]
 
@@ -33,7 +33,8 @@ ODD_TEXTS = [
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ter", "an", "su", "ré", "vo", "th", "ing", "el", "dor"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -52,8 +53,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, extreme, null and shared ids, and a repeated row."""
     extremes = [(-(2**63), prose(1, 30)), (2**63 - 1, prose(2, 30_000))]
-    shared = [(None, prose(3, 9)), (50, prose(4, 20)), (50, prose(5, 20)), *[(51, prose(6, 20))] * 2]
-    return [*enumerate(ODD_TEXTS), *extremes, *shared]
+    shared = [(None, prose(3, 9)), (50, prose(4, 20)), (50, prose(5, 20))]
+    return [*enumerate(ODD_TEXTS), *extremes, *shared, *[(51, prose(6, 20))] * 2]
 
 
 def with_clashes(rows: DataFrame, *also: str) -> DataFrame:

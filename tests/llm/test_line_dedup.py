@@ -52,7 +52,8 @@ def test_removal_equals_the_plain_version(spark):
 
     def part() -> list[str]:
         start = chance.randrange(len(common))
-        return chance.choice([common[start : start + chance.randint(1, 20)], [str(chance.random())]])
+        borrowed = common[start : start + chance.randint(1, 20)]
+        return chance.choice([borrowed, [str(chance.random())]])
 
     texts = ["\n".join(line for _ in range(5) for line in part()) for _ in range(200)]
     texts += ["the same line\n" * 100, "\n".join(common * 300)]
@@ -62,8 +63,8 @@ def test_removal_equals_the_plain_version(spark):
 
 
 def test_a_shifted_passage_stays_only_in_the_first_document(spark):
-    passages = [[prose(seed, 6) for seed in range(15)], ["Follow us", "Share this"], [prose(99, 51)]]
-    hosts = [[f"line {n} of {host}" for n in range(12)] + ["A common footer."] for host in range(30)]
+    passages = [[prose(n, 6) for n in range(15)], ["Follow us", "Share this"], [prose(99, 51)]]
+    hosts = [[f"line {n} of {host}" for n in range(12)] + ["Common footer"] for host in range(30)]
     texts = [
         "\n".join(lines[: host % 11] + passages[host % 3] + lines[host % 11 :])
         for host, lines in enumerate(hosts)
@@ -73,7 +74,11 @@ def test_a_shifted_passage_stays_only_in_the_first_document(spark):
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     true_hash = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda *c: true_hash(F.lit(0)) if str(c) == "('line',)" else true_hash(*c))
+
+    def colliding_on_lines(*columns):
+        return true_hash(F.lit(0)) if str(columns[0]) == "line" else true_hash(*columns)
+
+    monkeypatch.setattr(F, "xxhash64", colliding_on_lines)
     texts = ["the first line\nthe second line", "another opening\nanother ending"]
     assert _texts(spark, [*texts, texts[1]]) == [*texts, ""]
 
@@ -83,7 +88,8 @@ def test_odd_rows_stay_and_emptied_rows_go(spark):
     staying = [*odd_rows(), (70, "\n\n"), (71, twice), (71, twice)]
     frame = documents(spark, [*staying, (None, twice), (72, twice), (73, f"{twice}\nand more")])
     kept = records(drop_repeated_chunks(with_clashes(frame, "removed_lines")))
-    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter([*staying, (73, "and more")])
+    found = Counter((row["doc_id"], row["text"]) for row in kept)
+    assert found == Counter([*staying, (73, "and more")])
     assert {row["removed_lines"] for row in kept} == {"mine"}
 
 

@@ -54,7 +54,10 @@ def test_groups_equal_plain_sql(spark, tmp_path, job, sql):
         "documents": f"FROM '{folder}/documents.parquet'",
         # The sample vectors are far apart, so shifted copies are made up to give them links.
         "embeddings": f"""
-            SELECT vec_id + 1000 * step AS vec_id, [x + step / 25 FOR x IN embedding] AS embedding, label
+            SELECT
+                vec_id + 1000 * step AS vec_id,
+                [x + step / 25 FOR x IN embedding] AS embedding,
+                label
             FROM '{folder}/embeddings.parquet', range(3) AS steps(step)
         """,
     }
@@ -120,8 +123,7 @@ def _stage_results(spark, docs) -> dict:
 
 def test_each_stage_takes_effect(spark):
     table = queries.read_table(spark, sample_dir("sf0.001"), "documents")
-    odd = [(doc_id and doc_id // 2 + 1000, text) for doc_id, text in odd_rows() if doc_id != 0]
-    odd = [*odd, (999, None)]
+    odd = [(None if doc_id is None else doc_id // 2 + 999, text) for doc_id, text in odd_rows()]
     frame = table.unionByName(documents(spark, odd), allowMissingColumns=True)
     results = _stage_results(spark, with_clashes(frame, "score", "kept", "secrets"))
 

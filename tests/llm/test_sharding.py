@@ -58,4 +58,5 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     sharding.write_shards(sharding.shuffle_into_shards(frame, 3), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))

@@ -43,7 +43,9 @@ def _lists(ids: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
 
 
 def _tiktoken(codec: ByteBpe) -> tiktoken.Encoding:
-    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -61,8 +63,8 @@ def test_merges_equal_tiktoken_and_decode_back(monkeypatch, name, lockstep):
 def test_documents_encode_and_decode(spark):
     path = vocabulary("byte_bpe_50k.tiktoken")
     frame = with_clashes(documents(spark, odd_rows()), "ids")
-    encoded = byte_bpe.encode_documents(frame, path, verify=True).withColumnRenamed("decoded", "once")
-    found = records(byte_bpe.decode_documents(encoded, path))
+    encoded = byte_bpe.encode_documents(frame, path, verify=True)
+    found = records(byte_bpe.decode_documents(encoded.withColumnRenamed("decoded", "once"), path))
     encode = _tiktoken(ByteBpe(Path(path).read_bytes())).encode_ordinary
     assert len(found) == len(odd_rows())
     for row in found:
@@ -135,6 +137,6 @@ def test_a_store_reads_back_in_order(spark, tmp_path, end_id, id_type):
 
 
 def test_an_empty_store_has_no_documents(spark, tmp_path):
-    path = str(tmp_path / "store")
-    token_store.write_token_store(documents(spark, []), path, vocabulary("byte_bpe_50k.json"), end_id=2)
+    path, tokenizer = str(tmp_path / "store"), vocabulary("byte_bpe_50k.json")
+    token_store.write_token_store(documents(spark, []), path, tokenizer, end_id=2)
     assert token_store.read_token_store(spark, path).collect() == []

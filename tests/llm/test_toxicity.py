@@ -34,7 +34,8 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {k: chance.standard_normal(v.shape) for k, v in gru.initial_weights(3, 4, chance).items()}
+    shaped = gru.initial_weights(3, 4, chance)
+    weights = {name: chance.standard_normal(value.shape) for name, value in shaped.items()}
     inputs, slopes = chance.standard_normal((6, 3)), np.array([0.7, -1.3])
     windows = np.array([[1, 2, 3, 2, 5], [4, 1, 0, 0, 0]])
 
@@ -69,7 +70,8 @@ def test_one_bad_passage_condemns_a_long_text(spark, model):
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)
     assert [row["doc_id"] for row in found if row["score"] >= 0.5] == [80]
     assert {row["score"] for row in found if not (row["text"] or "").strip()} == {0}
-    assert [row["score"] for row in records(toxicity.drop_toxic(frame, model))] == ["mine"] * (len(rows) - 1)
+    kept = records(toxicity.drop_toxic(frame, model))
+    assert [row["score"] for row in kept] == ["mine"] * (len(rows) - 1)
 
 
 def test_a_saved_model_scores_alike(spark, model, tmp_path):

@@ -3,5 +3,6 @@
 Each operator is a function of DataFrames; ``queries`` applies them to a data folder. They read the
 columns ``doc_id`` and ``text`` (or ``vec_id``, ``embedding`` and ``label``). An operator that
 returns its input's columns replaces any that is named like one of its results, and leaves all
-others as they are, whatever their names. An empty input gives an empty result with the same columns.
+others as they are, whatever their names. An empty input gives an empty result with the same
+columns.
 """

@@ -71,7 +71,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan_blocks(blocks: Column) -> Column:
         def continued(before: Column) -> Column:
-            return F.transform(blocks, lambda block, i: F.slice(scan(block, before[i]), 2, SCAN_BLOCK))
+            scans = F.transform(blocks, lambda block, i: scan(block, before[i]))
+            return F.transform(scans, lambda each: F.slice(each, 2, SCAN_BLOCK))
 
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         return F.flatten(let(scan(totals, F.lit(0)), continued))

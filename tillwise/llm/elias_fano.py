@@ -1,8 +1,8 @@
 """Elias-Fano coding: ``n`` ascending numbers up to ``u`` in about ``2 + log2(u / n)`` bits each.
 
 The low bits of the numbers are packed side by side. Their high bits are written in unary: number
-``i`` sets bit ``high + i``. Finding the ``i``-th set bit (select) therefore gives back any one number
-without decoding the others.
+``i`` sets bit ``high + i``. Finding the ``i``-th set bit (select) therefore gives back any one
+number without decoding the others.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ SLACK = 1e-6
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero vectors as unit rows in double precision, scaled first so that no square overflows."""
+    """Non-zero vectors as unit rows of doubles, scaled first so that no square overflows."""
     rows = np.stack(vectors).astype(np.float64)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -61,8 +61,8 @@ def _usable(vector: Column) -> Column:
 def _cell_members(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
     """Each ``node`` in its own ``cell``, where it is ``active``, and in those that it visits.
 
-    A ``space`` is the vectors of one label and length. Its pivots are drawn from them by a hash, and
-    meet them block by block.
+    A ``space`` is the vectors of one label and length. Its pivots are drawn from them by a hash,
+    and meet them block by block.
     """
 
     def assign(tile: Tile) -> Columns:
@@ -98,9 +98,9 @@ def mark_similar_embeddings(
     as one, and a crowded cell is spread over many tasks. A label of ``n`` different vectors draws
     about ``min(sqrt(n) / 4, max_pivots)`` pivots; their number changes the cost, not the result.
 
-    A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null
-    or non-finite value. Vectors of different lengths don't link. Repeated rows link with each other,
-    and a null id is never the smallest.
+    A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
+    null or non-finite value. Vectors of different lengths don't link. Repeated rows link with each
+    other, and a null id is never the smallest.
     """
     if not -1 <= threshold < 1 or max_pivots < 1:
         raise ValueError("the threshold must be at least -1 and below 1, with at least one pivot")

@@ -1,6 +1,7 @@
 """What the near-duplicate jobs return, as plain DuckDB SQL that compares all pairs.
 
-These statements document the results and test the distributed versions; they suit small tables only.
+These statements document the results and test the distributed versions; they suit small tables
+only.
 """
 
 _COMPONENTS = """

@@ -1,7 +1,7 @@
 """The corpus operators as jobs: each takes a session and a data folder and returns a DataFrame.
 
-The folder holds ``documents``, ``embeddings`` and ``labels`` as Parquet. Bulky outputs such as token
-ids are reported as digests, which let two runs be compared. Vocabulary files are taken from
+The folder holds ``documents``, ``embeddings`` and ``labels`` as Parquet. Bulky outputs such as
+token ids are reported as digests, which let two runs be compared. Vocabulary files are taken from
 ``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -153,7 +153,7 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the smallest id among those that its fingerprint leads to and that match."""
+    """For each document, the smallest id among those that its fingerprint's bands match."""
     return fingerprints.match_fingerprints(_texts(spark, data_dir)).drop("text")
 
 
@@ -164,11 +164,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, *, shards: int = 8, seed: int = 0) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, *, shards: int = 8, seed: int = 0
+) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle.
 
-    Its ``law`` is ``rows``: the shards' counts are at most one apart. Another number of shards means
-    another shuffle, so there is no ``grown_shard``.
+    Its ``law`` is ``rows``: the shards' counts are at most one apart. Another number of shards
+    means another shuffle, so there is no ``grown_shard``.
     """
     return sharding.shuffle_into_shards(_texts(spark, data_dir), shards, seed=seed).select(
         "doc_id",

@@ -13,8 +13,9 @@ def rank_within(
 ) -> DataFrame:
     """Add ``rank``, gapless from 0 within each non-null ``key``, by ``bucket`` and then ``order``.
 
-    Each bucket is sorted on its own, and starts after the rows counted in the key's earlier buckets.
-    ``census`` may be a cheaper frame with the same keys and buckets, to count in place of ``rows``.
+    Each bucket is sorted on its own, and starts after the rows counted in the key's earlier
+    buckets. ``census`` may be a cheaper frame with the same keys and buckets, to count in place of
+    ``rows``.
     """
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("bucket")) - F.col("count")
     counts = (rows if census is None else census).groupBy(key, "bucket").count()

@@ -2,8 +2,8 @@
 
 Rows start in partitions. In a uniformly random permutation, the numbers of rows that go from each
 partition to each shard are hypergeometric, so that matrix is drawn first. Each partition is then
-permuted and cut by its row of the matrix, the pieces are exchanged, and each shard is permuted again.
-Rows pass through DataFrame functions only.
+permuted and cut by its row of the matrix, the pieces are exchanged, and each shard is permuted
+again. Rows pass through DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from tillwise.sources.tables import one_row
 MAX_MATRIX_CELLS = 1 << 23
 
 
-def draw_without_replacement(urn: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def draw_without_replacement(
+    urn: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
     """A multivariate hypergeometric draw: how many of each kind are among ``count`` random items.
 
     Items are taken, or put back, by independent coin flips until their number is right. No step
@@ -92,6 +94,6 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder ``shard=N`` per shard, whose files hold the slots in the order of names."""
+    """Write a new folder ``shard=N`` per shard, whose files hold the slots in name order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -41,7 +41,7 @@ FILE_DOCUMENTS = 1 << 20
 DOCUMENTS_PER_READ = 8192
 
 _MAGIC = b"TOKENEF1"
-# Ids in all, the first doc_id, documents without one, bytes per id, the two codes' sizes, the magic.
+# Ids in all, first doc_id, documents without one, bytes per id, both codes' sizes, and the magic.
 _FOOTER = struct.Struct("<QqIIQQ8s")
 _FILES = "task long, number long, file string, documents long, tokens long"
 
@@ -103,9 +103,9 @@ def _write_file(sink: pa.NativeFile, encoded: Iterator[Encoded], id_type: np.dty
 def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, *, end_id: int) -> None:
     """Encode every whole text, append ``end_id``, and write a new store in the order of ``doc_id``.
 
-    ``path`` must not exist, and lie on storage that both Spark and PyArrow can reach. A null or empty
-    text is stored as the end id alone. Rows without an id come first; rows that share one, repeated
-    rows included, are all stored, in the order of their texts. Other columns are ignored.
+    ``path`` must not exist, and lie on storage that both Spark and PyArrow can reach. A null or
+    empty text is stored as the end id alone. Rows without an id come first; rows that share one,
+    repeated rows included, are all stored, in the order of their texts. Other columns are ignored.
     """
     spark = documents.sparkSession
     if folders.exists(spark, path):
@@ -125,15 +125,18 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, *, e
             name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex}.bin"
             storage.create_dir(folder)
             with storage.open_output_stream(f"{folder}/{name}") as sink:
-                counts = _write_file(sink, chain([first], encoded), vocabulary.get().id_type(end_id))
-            yield pa.RecordBatch.from_pylist([{"task": task, "number": number, "file": name} | counts])
+                id_type = vocabulary.get().id_type(end_id)
+                counts = _write_file(sink, chain([first], encoded), id_type)
+            entry = {"task": task, "number": number, "file": name}
+            yield pa.RecordBatch.from_pylist([entry | counts])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id")
     files = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILES)
     # The one task of this window sees a row per file, not per document.
     start = F.sum("tokens").over(Window.orderBy("task", "number")) - F.col("tokens")
-    files.select("file", start.alias("start"), "documents", "tokens").write.parquet(f"{path}/manifest")
+    manifest = files.select("file", start.alias("start"), "documents", "tokens")
+    manifest.write.parquet(f"{path}/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """A toxicity classifier: a bidirectional GRU with attention over overlapping windows of words.
 
 A word enters the network as a learned embedding of the word, the mean learned embedding of its
-character trigrams, and the log-count ratios (Wang and Manning, 2012) of the word and of its first and
-last characters. The ratios let a few thousand labels suffice. A document is as toxic as its worst
-window, in training as in scoring, so one bad passage in a long text isn't diluted.
+character trigrams, and the log-count ratios (Wang and Manning, 2012) of the word and of its first
+and last characters. The ratios let a few thousand labels suffice. A document is as toxic as its
+worst window, in training as in scoring, so one bad passage in a long text isn't diluted.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ class Words(NamedTuple):
         affixes = packed_bytes(data, starts[:, None] + at_end * (lengths[:, None] - sizes), sizes)
         affixes = mix(affixes + np.arange(1, sizes.shape[1] + 1, dtype=np.uint64) * ~GOLDEN)
         counts = np.maximum(lengths - 2, 1)
-        trigrams = packed_bytes(data, ragged(starts, counts), np.repeat(np.minimum(lengths, 3), counts))
+        trigrams = packed_bytes(data, ragged(starts, counts), np.minimum(lengths, 3).repeat(counts))
         return cls(
             codes,
             bounds,
@@ -135,7 +135,7 @@ def _window_logits(weights: gru.Weights, projected: np.ndarray, windows: np.ndar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights. Without examples of both labels, they are just a ``constant`` score."""
+    """The network's weights. Without examples of both labels, just a ``constant`` score."""
 
     weights: gru.Weights
 
@@ -176,12 +176,13 @@ def _document_counts(texts: pa.Array) -> np.ndarray:
 
 def _ratios(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """How much likelier a feature is in toxic texts, whose ``share`` of all features is given."""
-    return 0.5 * np.log(
-        (toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS), dtype=np.float32
-    )
+    odds = (toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS)
+    return 0.5 * np.log(odds, dtype=np.float32)
 
 
-def fit_network(clean: pa.Array, toxic: pa.Array, base_rate: float, training: Training) -> ToxicityModel:
+def fit_network(
+    clean: pa.Array, toxic: pa.Array, base_rate: float, training: Training
+) -> ToxicityModel:
     """Train on batches with both labels in equal parts, then shift the scores to ``base_rate``."""
     counts = [_document_counts(clean), _document_counts(toxic)]
     totals = [float(each.sum(dtype=np.float64)) for each in counts]
@@ -253,8 +254,8 @@ def train_toxicity(
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     The texts are the only input. Null and empty ones, null ids and other labels are passed over. A
-    repeated text counts once, as toxic if more than half of its labels say so. With examples of only
-    one label, every text with a word gets that label as its score, and 0 without any example.
+    repeated text counts once, as toxic if more than half of its labels say so. With examples of
+    only one label, every text with a word gets that label as its score, and 0 without any example.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("lot"))

@@ -1,4 +1,4 @@
-"""Encoding texts word by word, so that a word's tokens are worked out once rather than every time."""
+"""Encoding texts word by word, so that a word's tokens are worked out only once."""
 
 from __future__ import annotations
 
@@ -71,7 +71,8 @@ class WordCache:
         if len(new):
             entries[new] = len(self.words) + np.arange(len(new))
             added = words.take(new)
-            ids, counts = self.encode_words([w.decode(errors="replace") for w in added.to_numpy(False)])
+            spellings = added.to_numpy(zero_copy_only=False)
+            ids, counts = self.encode_words([word.decode(errors="replace") for word in spellings])
             self.words = pa.concat_arrays([self.words, added])
             self.bounds = np.concatenate([self.bounds, len(self.ids) + np.cumsum(counts)])
             self.ids = np.concatenate([self.ids, ids], dtype=np.int32)
