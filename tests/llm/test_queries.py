@@ -24,11 +24,11 @@ from tillwise.sources.scratch import materialize
 
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
-    return read_table(sample_dir("sf0.001"), "documents").sort_by("doc_id")["text"].to_pylist()
+    return read_table(sample_dir("sf0.01"), "documents").sort_by("doc_id")["text"].to_pylist()
 
 
 def _run(job, spark) -> dict[str, list]:
-    return job(spark, sample_dir("sf0.001")).toArrow().sort_by("doc_id").to_pydict()
+    return job(spark, sample_dir("sf0.01")).toArrow().sort_by("doc_id").to_pydict()
 
 
 def _crc(ids: list[int]) -> int:
@@ -115,14 +115,14 @@ def test_toxicity_is_right_on_held_out_labels_that_it_never_reads(spark, tmp_pat
 def _stage_results(spark, docs) -> dict:
     results = {}
     for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sample_dir("sf0.001")))
+        before, docs = docs, materialize(stage(spark, docs, sample_dir("sf0.01")))
         assert name == "packing" or docs.dtypes == before.dtypes
         results[name] = docs.toArrow().to_pylist()
     return results
 
 
 def test_each_stage_takes_effect(spark):
-    table = queries.read_table(spark, sample_dir("sf0.001"), "documents")
+    table = queries.read_table(spark, sample_dir("sf0.01"), "documents")
     odd = [(None if doc_id is None else doc_id // 2 + 999, text) for doc_id, text in odd_rows()]
     frame = table.unionByName(documents(spark, odd), allowMissingColumns=True)
     results = _stage_results(spark, with_clashes(frame, "score", "kept", "secrets"))
@@ -133,7 +133,7 @@ def test_each_stage_takes_effect(spark):
     def size(stage: str) -> int:
         return sum(len(text or "") for text in column(stage, "text"))
 
-    labels = read_table(sample_dir("sf0.001"), "labels").to_pandas()
+    labels = read_table(sample_dir("sf0.01"), "labels").to_pandas()
     stayed = labels.doc_id.isin(column("toxicity", "doc_id"))
     assert stayed[labels.toxic == 1].mean() <= 0.3 and stayed[labels.toxic == 0].mean() >= 0.95
     assert size("line_dedup") < size("toxicity")
@@ -146,5 +146,5 @@ def test_each_stage_takes_effect(spark):
 
 
 def test_an_empty_table_passes_through_every_stage(spark):
-    table = queries.read_table(spark, sample_dir("sf0.001"), "documents")
+    table = queries.read_table(spark, sample_dir("sf0.01"), "documents")
     assert not any(_stage_results(spark, table.limit(0)).values())

@@ -9,6 +9,7 @@ worst window, in training as in scoring, so one bad passage in a long text isn't
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -119,13 +120,13 @@ def _rows(hashes: np.ndarray, table_rows: int) -> np.ndarray:
     return (hashes >> (65 - table_rows.bit_length())).astype(np.int64)
 
 
-def _inputs(weights: gru.Weights, words: Words, *ratios: np.ndarray) -> np.ndarray:
-    """A row of zeros for padding, then a row per word for each of the given sets of ratios."""
+def _inputs(weights: gru.Weights, words: Words, ratios: np.ndarray) -> np.ndarray:
+    """A row of zeros for padding, then a row per word."""
     trigrams = weights["trigrams"].take(words.trigram_rows, axis=0)
     spelling = np.add.reduceat(trigrams, bounds_of(words.trigram_counts)[:-1], axis=0)
     spelling /= words.trigram_counts[:, None].astype(np.float32)
-    learned = [weights["words"].take(words.word_rows, axis=0), spelling]
-    return np.pad(np.vstack([np.hstack([*learned, each]) for each in ratios]), ((1, 0), (0, 0)))
+    meaning = weights["words"].take(words.word_rows, axis=0)
+    return np.pad(np.hstack([meaning, spelling, ratios]), ((1, 0), (0, 0)))
 
 
 def _window_logits(weights: gru.Weights, projected: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -163,65 +164,78 @@ class ToxicityModel:
         return cls(dict(np.load(io.BytesIO(content))))
 
 
-def _document_counts(texts: pa.Array) -> np.ndarray:
-    """For each row of the ratio table, the number of texts that have such a feature."""
-    counts = np.zeros(RATIO_ROWS, np.float32)
-    for part in text_slices(texts):
-        words = Words.of(texts[part])
-        for start, end in zip(words.bounds, words.bounds[1:]):
-            # An index that is listed several times is still raised only once.
-            counts[words.ratio_rows[words.codes[start:end]]] += 1
-    return counts
+def _count(counts: np.ndarray, words: Words, labels: np.ndarray, change: int) -> np.ndarray:
+    """Change each label's count of texts with a feature, and return the change in their weight.
 
-
-def _ratios(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """How much likelier a feature is in toxic texts, whose ``share`` of all features is given."""
-    odds = (toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS)
-    return 0.5 * np.log(odds, dtype=np.float32)
+    A text weighs the root of its length, which is about how its number of features grows.
+    """
+    totals = np.zeros(2)
+    for label, start, end in zip(labels, words.bounds, words.bounds[1:]):
+        # An index that is listed several times is still changed only once.
+        counts[label, words.ratio_rows[words.codes[start:end]]] += change
+        totals[label] += change * math.sqrt(end - start)
+    return totals
+
+
+def _ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Half the log of how much likelier each feature is in a toxic text than in a clean one."""
+    shares = (totals + 1) / (totals.sum() + 2)
+    clean, toxic = (count / float(share) + PRIOR_DOCUMENTS for count, share in zip(counts, shares))
+    return 0.5 * np.log(toxic / clean)
+
+
+def _learn_batch(
+    optimiser: gru.Adam, words: Words, ratios: np.ndarray, labels: np.ndarray, rates: np.ndarray
+) -> None:
+    """One step on each text's worst window, with both labels weighing the same."""
+    weights, (windows, owners) = optimiser.weights, words.windows()
+    inputs = _inputs(weights, words, ratios)
+    projected = gru.project(weights, inputs)
+    by_score = np.lexsort([-_window_logits(weights, projected, windows), owners])
+    worst = by_score[np.flatnonzero(np.diff(owners, prepend=-1))]
+    labels = labels[owners[worst]]
+    logits, backward = gru.forward(weights, projected, windows[worst], training=True)
+    errors = (gru.sigmoid(logits) - labels) / (2 * np.bincount(labels)[labels])
+    gradients, by_input = backward(inputs, errors.astype(np.float32))
+    optimiser.step(gradients, rates[0])
+    _move_embeddings(weights, words, rates[1] * by_input[1:])
 
 
 def fit_network(
     clean: pa.Array, toxic: pa.Array, base_rate: float, training: Training
 ) -> ToxicityModel:
-    """Train on batches with both labels in equal parts, then shift the scores to ``base_rate``."""
-    counts = [_document_counts(clean), _document_counts(toxic)]
-    totals = [float(each.sum(dtype=np.float64)) for each in counts]
-    if not all(totals):
+    """Train as if both labels were equally frequent, then shift the scores to ``base_rate``."""
+    counts, totals = np.zeros((2, RATIO_ROWS), np.float32), np.zeros(2)
+    for label, texts in enumerate((clean, toxic)):
+        for part in text_slices(texts):
+            totals += _count(counts, Words.of(texts[part]), np.full(len(texts[part]), label), 1)
+    if not totals.all():
         return ToxicityModel({"constant": np.array(base_rate)})
-    share = totals[1] / sum(totals)
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(2 * EMBEDDING_SIZE + 1 + len(PREFIXES + SUFFIXES), UNITS, random)
     optimiser = gru.Adam(weights)
     for name, rows in (("words", WORD_ROWS), ("trigrams", TRIGRAM_ROWS)):
         weights[name] = np.zeros((rows, EMBEDDING_SIZE), np.float32)
 
-    half = training.batch_size // 2
+    sizes = [min(training.batch_size // 2, -(-len(texts) // 8)) for texts in (clean, toxic)]
+    labels = np.repeat([0, 1], sizes)
+    rates = np.array([training.learning_rate, training.embedding_rate], np.float32)
     for step in range(training.steps):
-        batch = [texts.take(random.integers(len(texts), size=half)) for texts in (clean, toxic)]
+        batch = [
+            texts.take(random.choice(len(texts), size, replace=False))
+            for texts, size in zip((clean, toxic), sizes)
+        ]
         words = Words.of(pa.concat_arrays(batch))
-        if not len(words.codes):
-            continue
-        # A text's ratios leave the text itself out, as those of a text never seen would.
-        in_clean, in_toxic = (each[words.ratio_rows] for each in counts)
-        if_clean = _ratios(np.maximum(in_clean - 1, 0), in_toxic, share)
-        if_toxic = _ratios(in_clean, np.maximum(in_toxic - 1, 0), share)
-        inputs = _inputs(weights, words, if_clean, if_toxic)
-        windows, owners = words.windows()
-        labels = owners >= half
-        windows += (windows > 0) * labels[:, None] * len(if_clean)
-
-        projected = gru.project(weights, inputs)
-        by_score = np.lexsort([-_window_logits(weights, projected, windows), owners])
-        worst = by_score[np.flatnonzero(np.diff(owners, prepend=-1))]
-        logits, backward = gru.forward(weights, projected, windows[worst], training=True)
-        gradients, by_input = backward(inputs, (gru.sigmoid(logits) - labels[worst]) / len(worst))
-        fading = 1 - step / training.steps
-        optimiser.step(gradients, fading * training.learning_rate)
-        by_word = by_input[1:].reshape(2, len(if_clean), -1).sum(axis=0)
-        _move_embeddings(weights, words, fading * training.embedding_rate * by_word)
+        # The ratios leave the batch out, as they will every text that is scored later. Leaving out
+        # each text alone would lower just its own label's counts, and so give that label away.
+        rest = totals + _count(counts, words, labels, -1)
+        ratios = _ratios(counts[:, words.ratio_rows], rest)
+        _count(counts, words, labels, 1)
+        if len(words.codes):
+            _learn_batch(optimiser, words, ratios, labels, rates * (1 - step / training.steps))
 
     weights["bias"] += np.log(base_rate / (1 - base_rate), dtype=np.float32)
-    weights["ratios"] = _ratios(*counts, share).astype(np.float16)
+    weights["ratios"] = _ratios(counts, totals).astype(np.float16)
     return ToxicityModel(weights)
 
 
