@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_rows, prose, records, with_clashes
-from tillwise.llm import banding, fingerprints
+from tillwise.llm import banding, fingerprints, tiles
 from tillwise.llm.fingerprints import MinHash
 from tillwise.llm.near_dedup import HyperMinHash, drop_near_duplicates, mark_near_duplicates
 from tillwise.llm.shingles import intersection_sizes, shingle_sets
@@ -81,6 +81,14 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert [row.doc_id for row in found if row.kept] == sorted(set(wanted))
 
 
+@pytest.mark.parametrize("own_words, groups", [(2, 1), (20, 300), (130, 300)])
+def test_a_shared_passage_causes_no_comparison_of_all_pairs(spark, monkeypatch, own_words, groups):
+    monkeypatch.setattr(banding, "BLOCK_DOCUMENTS", 32)
+    monkeypatch.delattr(tiles, "deal_tiles")
+    texts = [prose(0, 100) + "".join(f" {n}x{k}" for k in range(own_words)) for n in range(300)]
+    assert mark_near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == groups
+
+
 def test_one_row_of_each_group_stays_whatever_its_columns(spark):
     rows = [*odd_rows(), (None, prose(4, 20)), (60, prose(6, 20).upper().replace("É", "é"))]
     kept = records(drop_near_duplicates(with_clashes(documents(spark, rows), "kept")))

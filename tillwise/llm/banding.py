@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import binary_rows, stacked, text_function
+from tillwise.llm.batches import binary_rows, bounds_of, list_array, stacked, text_function
 from tillwise.llm.columns import boxed, text_or_empty
 from tillwise.llm.shingles import intersection_sizes, shingle_sets
 from tillwise.llm.tiles import Tile, connect_groups, name_components
@@ -35,6 +36,9 @@ class Signatures(Protocol):
     def sketch(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row of values for each set of sorted hashes."""
 
+    def filled(self, sketches: np.ndarray) -> np.ndarray:
+        """The values that count towards an estimate, which is at most the share of them that match."""
+
     def estimate(self, sketches: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
         """The similarity of each of ``sketches[left]`` to each of ``sketches[right]``."""
 
@@ -76,6 +80,42 @@ def _distinct_texts(documents: DataFrame, signatures: Signatures, words: int) ->
     )
 
 
+def _unshared(nodes: DataFrame, features: Column) -> DataFrame:
+    """The nodes with features that no other has: the number of those as ``own``, of all as ``size``."""
+    return (
+        nodes.select("node", features.alias("features"))
+        .withColumn("size", F.size("features"))
+        .select("node", "size", F.explode_outer("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _plausible(signatures: Signatures, lowest: float, tile: Tile) -> np.ndarray:
+    sketches = stacked(tile.columns["signature"], signatures.dtype)
+    sizes = tile.columns["n_shingles"]
+    return signatures.estimate(sketches, sizes, tile.left, tile.right) >= lowest
+
+
+def _never_plausible(
+    texts: DataFrame, signatures: Signatures, lowest: float, crowded: DataFrame
+) -> DataFrame:
+    """The texts with too few values that any other has, such as those that only share a footer."""
+
+    def filled_values(packed: pa.Array) -> pa.Array:
+        sketches = stacked(packed.to_numpy(zero_copy_only=False), signatures.dtype)
+        filled = signatures.filled(sketches)
+        numbered = sketches.astype(np.int64) * signatures.size + np.arange(signatures.size)
+        return list_array(numbered[filled], bounds_of(filled.sum(axis=1)))
+
+    values = text_function(texts.sparkSession, filled_values, "array<long>")("signature")
+    counted = _unshared(texts.join(crowded, "node", "left_semi"), values)
+    return counted.where(1 - F.col("own") / F.col("size") < lowest).select("node")
+
+
 def _candidate_families(texts: DataFrame, signatures: Signatures, threshold: float) -> DataFrame:
     """Components of the texts that share a band and whose estimate doesn't rule a link out."""
     width = signatures.band_size * np.dtype(signatures.dtype).itemsize
@@ -84,42 +124,61 @@ def _candidate_families(texts: DataFrame, signatures: Signatures, threshold: flo
         for band in range(signatures.size // signatures.band_size)
     ]
     members = texts.where("n_shingles > 0").select(
-        F.explode(F.array(*bands)).alias("group"), "node", F.lit(1 / BLOCK_DOCUMENTS).alias("weight")
+        F.explode(F.array(*bands)).alias("group"),
+        "node",
+        F.lit(1 / BLOCK_DOCUMENTS).alias("weight"),
     )
-    # Half the root of the size bounds the standard error at any similarity.
+    # At any similarity, the standard error is at most a half over the root of the size.
     lowest = threshold - ESTIMATE_MARGIN * 0.5 / math.sqrt(signatures.size)
+    return connect_groups(
+        members,
+        texts.select("node", "n_shingles", "signature"),
+        partial(_plausible, signatures, lowest),
+        partial(_never_plausible, texts, signatures, lowest),
+    )
+
 
-    def plausible(tile: Tile) -> np.ndarray:
-        sketches = stacked(tile.columns["signature"], signatures.dtype)
-        sizes = tile.columns["n_shingles"]
-        return signatures.estimate(sketches, sizes, tile.left, tile.right) >= lowest
+def _similar(share: Fraction, words: int, tile: Tile) -> np.ndarray:
+    sets = shingle_sets(pa.array(tile.columns["text"], pa.large_binary()), words)
+    sizes = np.array([len(each) for each in sets])
+    both = intersection_sizes(sets, tile.left, tile.right)
+    either = sizes[tile.left, None] + sizes[tile.right] - both
+    return share.denominator * both >= share.numerator * either
 
-    return connect_groups(members, texts.select("node", "n_shingles", "signature"), plausible)
+
+def _never_similar(contents: DataFrame, share: Fraction, words: int, crowded: DataFrame) -> DataFrame:
+    """The texts whose own shingles, with the fewest that any partner adds, rule every link out."""
+
+    def hashed_shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, words)
+        return list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
+    shingles = text_function(contents.sparkSession, hashed_shingles, "array<long>")("text")
+    counted = _unshared(contents.join(crowded, "node", "left_semi"), shingles)
+    counted = materialize(crowded.join(counted, "node", "left").fillna({"own": 0}))
+    fewest = counted.groupBy("group").agg(F.min("own").alias("fewest"))
+    both, either = F.col("size") - F.col("own"), F.col("size") + F.col("fewest")
+    ruled_out = share.denominator * both < share.numerator * either
+    return attach(counted, fewest, ["group"]).where(ruled_out).select("node")
 
 
 def _verified(
     documents: DataFrame, texts: DataFrame, families: DataFrame, threshold: float, words: int
 ) -> DataFrame:
     """Components of the exact links inside each family; a text travels once per tile, not pair."""
-    share = Fraction(str(threshold))
-    members = families.join(texts, "node")
-    contents = (
-        documents.select(_digest().alias("digest"), F.col("doc_id").alias("first_id"), "text")
-        .transform(attach, members.select("digest", "first_id", "node"), ["digest", "first_id"])
-        .select("node", "text")
-        .distinct()
+    share, members = Fraction(str(threshold)), families.join(texts, "node")
+    rows = documents.select(_digest().alias("digest"), F.col("doc_id").alias("first_id"), "text")
+    contents = attach(rows, members.select("digest", "first_id", "node"), ["digest", "first_id"])
+    contents = materialize(contents.select("node", F.col("text").cast("binary")).distinct())
+    weight = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))
+    # Even the longest texts come two to a block, so that blocks are rarely empty.
+    members = members.withColumns({"group": F.col("component"), "weight": F.least(weight, F.lit(0.5))})
+    return connect_groups(
+        members.select("group", "node", "weight"),
+        contents,
+        partial(_similar, share, words),
+        partial(_never_similar, contents, share, words),
     )
-    weight = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.5))
-
-    def similar(tile: Tile) -> np.ndarray:
-        sets = shingle_sets(pa.array(tile.columns["text"], pa.large_string()), words)
-        sizes = np.array([len(each) for each in sets])
-        both = intersection_sizes(sets, tile.left, tile.right)
-        either = sizes[tile.left, None] + sizes[tile.right] - both
-        return share.denominator * both >= share.numerator * either
-
-    members = members.select(F.col("component").alias("group"), "node", weight.alias("weight"))
-    return connect_groups(members, materialize(contents), similar)
 
 
 def link_documents(

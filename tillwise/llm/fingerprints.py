@@ -52,6 +52,10 @@ class MinHash:
                 np.minimum(row, permuted.min(axis=1), out=row)
         return (minima >> 32).astype(self.dtype)
 
+    def filled(self, sketches: np.ndarray) -> np.ndarray:
+        """All values, since every permutation of a set has a minimum."""
+        return np.ones(sketches.shape, bool)
+
     def estimate(
         self, sketches: np.ndarray, sizes: np.ndarray, left: slice, right: slice
     ) -> np.ndarray:

@@ -81,6 +81,10 @@ class HyperMinHash:
             rows, buckets = rows[~found], buckets[~found]
         return registers
 
+    def filled(self, sketches: np.ndarray) -> np.ndarray:
+        """The registers of the buckets that aren't empty."""
+        return sketches < BORROWED
+
     def expected_collisions(self, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
         """How many registers two disjoint sets of these sizes share only because bits were cut."""
         total = left_sizes + right_sizes

@@ -137,14 +137,18 @@ def _outsiders_first(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def connect_groups(
-    members: DataFrame, items: DataFrame, linked: Callable[[Tile], np.ndarray]
+    members: DataFrame,
+    items: DataFrame,
+    linked: Callable[[Tile], np.ndarray],
+    loners: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The ``component`` of each linked ``node``, as if all pairs of every ``group`` were compared.
 
     ``items`` has what ``linked`` needs to know of each node. A first pass compares inside blocks,
     which costs time in proportion to a group's size and joins up any large set of near copies. In
-    groups of several blocks, those left outside the largest component then meet all other members.
-    The pairs that never meet are therefore connected already.
+    groups of several blocks, those left outside the largest component then meet all other members,
+    except the nodes that ``loners`` proves to have no link. A pair that never meets is therefore
+    connected already, or cannot be linked.
     """
 
     def forest(tile: Tile) -> Columns:
@@ -163,6 +167,7 @@ def connect_groups(
     split = members.where("blocks > 1")
     if split.isEmpty():
         return labels
+    split = split.join(materialize(loners(split)), "node", "left_anti")
     split = materialize(_outsiders_first(split, labels))
     if split.where("active").isEmpty():
         return labels
