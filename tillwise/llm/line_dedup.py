@@ -45,17 +45,21 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _repeated_lines(rows: DataFrame) -> DataFrame:
-    """The ``document``, ``position`` and ``hash`` of each line whose hash occurs elsewhere too."""
+def _repeated_lines(rows: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``document``, ``position`` and ``hash`` of each line whose hash occurs elsewhere too.
+
+    A line is ``long`` if it has the bytes for a passage of its own.
+    """
     lines = rows.select("document", F.posexplode(_lines("row.text")).alias("position", "line"))
-    lines = materialize(lines.select("document", "position", F.xxhash64("line").alias("hash")))
+    is_long = F.octet_length("line") > 2 * chunking.passage_words
+    lines = materialize(lines.withColumns({"hash": F.xxhash64("line"), "long": is_long}).drop("line"))
     place = F.xxhash64("document", "position")
     spread = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
     return attach(lines, spread.where("repeated").select("hash"), ["hash"], "left_semi")
 
 
 def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each chunk's ``document``, ``first`` line and exclusive ``end``."""
+    """Each chunk's ``document``, ``first`` line and exclusive ``end``, except lone short lines."""
     position = F.col("position")
     in_document = Window.partitionBy("document").orderBy("position")
     in_run = Window.partitionBy("document", "run").orderBy("position")
@@ -77,7 +81,8 @@ def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
         )
         .withColumn("first", position - (position - last_start) % chunking.max_lines)
         .groupBy("document", "first")
-        .agg((F.max(position) + 1).alias("end"))
+        .agg((F.max(position) + 1).alias("end"), F.max("long").alias("long"))
+        .where("long OR end - first > 1")
     )
 
 
@@ -166,7 +171,7 @@ def _deduplicated(documents: DataFrame, chunking: Chunking, spare_near_copies: b
     doc_id = F.col("doc_id")
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("version"))
     rows = boxed(documents, document=identity)
-    chunks = _per_document(_chunks(_repeated_lines(rows), chunking))
+    chunks = _per_document(_chunks(_repeated_lines(rows, chunking), chunking))
     rows = materialize(rows.join(chunks, "document", "left"))
     # Only documents with a repeated line are shuffled a second time.
     untouched = F.col("chunks").isNull()
