@@ -24,8 +24,8 @@ def _texts() -> list[str | None]:
     chain = [prose(1, 200)]
     for seed in range(25):
         chain.append(edited(chain[-1], seed, 4))
-    limits = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in
-              [("a", 104), ("a", 79), ("b", 104), ("b", 78), ("c", 8), ("c", 7)]]
+    sizes = [("a", 104), ("a", 79), ("b", 104), ("b", 78), ("c", 8), ("c", 7)]
+    limits = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes]
     shared = [f"{prose(2, 60)} {prose(seed, 25)}" for seed in range(100, 140)]
     spellings = ["Hello  World", "hello\tworld\n", "É", "é", *[prose(3, 40)] * 100]
     long = [prose(4, 30_000), edited(prose(4, 30_000), 0, 300), prose(4, 15_000)]
@@ -60,14 +60,18 @@ def test_a_register_holds_leading_zeros_and_mantissa():
     assert set(np.delete(sketch, 3)) == {1 << 15 | sketch[3]}
 
 
-@pytest.mark.parametrize("signatures", [HyperMinHash(), HyperMinHash(mantissa_bits=0), MinHash()])
+@pytest.mark.parametrize("signatures", [HyperMinHash(), MinHash()])
 @pytest.mark.parametrize("shared, own", [(0, 2000), (0, 40), (6, 1), (600, 100)])
 def test_estimates_are_centred_on_the_similarity(signatures, shared, own):
-    # Without mantissa bits a sixth of the registers collide, so only the correction gives 0.
-    tolerance = 0.015 if not shared else 0.15 if signatures == HyperMinHash(mantissa_bits=0) else 0.015
-    assert _mean_estimate(signatures, shared, own) == pytest.approx(
-        shared / (shared + 2 * own), abs=tolerance
-    )
+    similarity = shared / (shared + 2 * own)
+    assert _mean_estimate(signatures, shared, own) == pytest.approx(similarity, abs=0.015)
+
+
+@pytest.mark.parametrize("shared, own", [(0, 2000), (0, 40), (6, 1), (600, 100)])
+def test_collisions_of_coarse_registers_are_corrected(shared, own):
+    """Without mantissa bits, a sixth of the registers of disjoint sets collide."""
+    estimate = _mean_estimate(HyperMinHash(mantissa_bits=0), shared, own)
+    assert estimate == pytest.approx(shared / (shared + 2 * own), abs=0.15 if shared else 0.015)
 
 
 @pytest.mark.parametrize("block", [8, banding.BLOCK_DOCUMENTS])
@@ -101,7 +105,8 @@ def test_fingerprint_matches_equal_brute_force(spark):
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
     matched = fingerprints.match_fingerprints(with_clashes(documents(spark, rows), "component_id"))
     wanted = [*enumerate(corpus.components(texts, corpus.are_near)), (0, 0), (None, 0)]
-    assert Counter((row["doc_id"], row["component_id"]) for row in records(matched)) == Counter(wanted)
+    found = [(row["doc_id"], row["component_id"]) for row in records(matched)]
+    assert Counter(found) == Counter(wanted)
 
 
 def test_fingerprints_depend_on_the_whole_text_alone(spark):

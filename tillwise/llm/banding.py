@@ -37,9 +37,11 @@ class Signatures(Protocol):
         """One row of values for each set of sorted hashes."""
 
     def filled(self, sketches: np.ndarray) -> np.ndarray:
-        """The values that count towards an estimate, which is at most the share of them that match."""
+        """The values that count: an estimate is at most the share of them that match."""
 
-    def estimate(self, sketches: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
+    def estimate(
+        self, sketches: np.ndarray, sizes: np.ndarray, left: slice, right: slice
+    ) -> np.ndarray:
         """The similarity of each of ``sketches[left]`` to each of ``sketches[right]``."""
 
 
@@ -81,13 +83,13 @@ def _distinct_texts(documents: DataFrame, signatures: Signatures, words: int) ->
 
 
 def _unshared(nodes: DataFrame, features: Column) -> DataFrame:
-    """The nodes with features that no other has: the number of those as ``own``, of all as ``size``."""
+    """The nodes with features that no other has: how many are their ``own``, out of ``size``."""
     return (
         nodes.select("node", features.alias("features"))
         .withColumn("size", F.size("features"))
         .select("node", "size", F.explode_outer("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("node", "size")])
         .where("holders = 1")
         .groupBy("node", "size")
         .agg(F.count("*").alias("own"))
@@ -146,7 +148,9 @@ def _similar(share: Fraction, words: int, tile: Tile) -> np.ndarray:
     return share.denominator * both >= share.numerator * either
 
 
-def _never_similar(contents: DataFrame, share: Fraction, words: int, crowded: DataFrame) -> DataFrame:
+def _never_similar(
+    contents: DataFrame, share: Fraction, words: int, crowded: DataFrame
+) -> DataFrame:
     """The texts whose own shingles, with the fewest that any partner adds, rule every link out."""
 
     def hashed_shingles(texts: pa.Array) -> pa.Array:
@@ -172,9 +176,9 @@ def _verified(
     contents = materialize(contents.select("node", F.col("text").cast("binary")).distinct())
     weight = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))
     # Even the longest texts come two to a block, so that blocks are rarely empty.
-    members = members.withColumns({"group": F.col("component"), "weight": F.least(weight, F.lit(0.5))})
+    weight = F.least(weight, F.lit(0.5)).alias("weight")
     return connect_groups(
-        members.select("group", "node", "weight"),
+        members.select(F.col("component").alias("group"), "node", weight),
         contents,
         partial(_similar, share, words),
         partial(_never_similar, contents, share, words),

@@ -1,6 +1,7 @@
 """Arrow batches of texts as flat NumPy arrays.
 
-Items of varying length travel as ``(values, bounds)``: item ``i`` is ``values[bounds[i]:bounds[i+1]]``.
+Items of varying length travel as ``(values, bounds)``: item ``i`` is
+``values[bounds[i]:bounds[i+1]]``.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def text_function(
 
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and lengths of the longest runs of marked bytes in each text, and the texts' bounds."""
+    """Starts and lengths of the runs of marked bytes in each text, and the texts' bounds."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import binary_array, bounds_of, ragged, slices, text_function
+from tillwise.llm.batches import binary_array, bounds_of, list_array, ragged, slices, text_function
 from tillwise.llm.columns import boxed, unboxed
 from tillwise.llm.word_cache import SharedVocabulary, WordCache
 
@@ -61,7 +61,7 @@ class ByteBpe:
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes that each run of ids stands for."""
         lengths = self.token_lengths.take(ids, mode="clip")
-        if len(ids) and not (0 <= ids.min() <= ids.max() < len(self.token_lengths) and lengths.all()):
+        if ((ids < 0) | (ids >= len(self.token_lengths)) | (lengths == 0)).any():
             raise ValueError("an id is not in the vocabulary")
         data = self.token_bytes[ragged(self.token_starts[ids], lengths)]
         return binary_array(data, bounds_of(lengths)[bounds])
@@ -165,7 +165,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, *, verify: bool = Fa
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = vocabulary.get().encode(texts)
-        columns = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)]
+        columns = [list_array(ids, bounds)]
         if verify:
             columns.append(vocabulary.get().decode(ids, bounds))
         return pa.StructArray.from_arrays(columns, list(fields))

@@ -26,8 +26,8 @@ RANGES_PER_PARTITION = 32
 class MinHash:
     """The smallest value of a set under each of ``size`` permutations of the 64-bit numbers.
 
-    A permutation is ``a * x + b`` modulo 2**64 with odd ``a``. Its top 32 bits are kept, which makes
-    it a universal hash function (Dietzfelbinger, 1996).
+    A permutation is ``a * x + b`` modulo 2**64 with odd ``a``. Its top 32 bits are kept, which
+    makes it a universal hash function (Dietzfelbinger, 1996).
     """
 
     size: int = 128
@@ -105,8 +105,9 @@ def match_fingerprints(
     """The documents with ``component_id``, the smallest id among those that each one matches.
 
     Documents whose fingerprints share a band are joined, and match if the exact Jaccard similarity
-    of their shingles reaches ``threshold``, directly or through others. A text that is null or has no
-    words matches nothing, repeated rows get the same answer, and a null id is never the smallest.
+    of their shingles reaches ``threshold``, directly or through others. A text that is null or has
+    no words matches nothing, repeated rows get the same answer, and a null id is never the
+    smallest.
     """
     return unboxed(link_documents(documents, signatures, threshold, words), "component_id")
 

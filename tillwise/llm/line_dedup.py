@@ -1,10 +1,10 @@
 """Removing repeated chunks of lines, with content-defined boundaries and DataFrame functions only.
 
-A line that occurs once in the corpus belongs to no repeated chunk, so only runs of repeated lines are
-chunked (frequency-based chunking: Lu, Jin and Du, 2010). Inside a run, a hash rolls over the lines'
-hashes, and a chunk starts wherever it is lower than just before and just after. Such a boundary
-depends on a few lines around it and not on their position, so a passage is cut alike wherever it
-stands. Hashes only choose the boundaries: chunks are matched by their bytes.
+A line that occurs once in the corpus belongs to no repeated chunk, so only runs of repeated lines
+are chunked (frequency-based chunking: Lu, Jin and Du, 2010). Inside a run, a hash rolls over the
+lines' hashes, and a chunk starts wherever it is lower than just before and just after. Such a
+boundary depends on a few lines around it and not on their position, so a passage is cut alike
+wherever it stands. Hashes only choose the boundaries: chunks are matched by their bytes.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from tillwise.sources.scratch import materialize
 class Chunking:
     """How lines are cut into chunks, and which chunks are worth removing.
 
-    The hash rolls over ``window`` lines, and a chunk has at most ``max_lines``. A chunk counts if it
-    has two lines that aren't blank and ``min_bytes`` in all, or else more than ``passage_words``
+    The hash rolls over ``window`` lines, and a chunk has at most ``max_lines``. A chunk counts if
+    it has two lines that aren't blank and ``min_bytes`` in all, or else more than ``passage_words``
     words, since a whole paragraph is often one line.
     """
 
@@ -52,7 +52,8 @@ def _repeated_lines(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """
     lines = rows.select("document", F.posexplode(_lines("row.text")).alias("position", "line"))
     is_long = F.octet_length("line") > 2 * chunking.passage_words
-    lines = materialize(lines.withColumns({"hash": F.xxhash64("line"), "long": is_long}).drop("line"))
+    hashed = lines.withColumns({"hash": F.xxhash64("line"), "long": is_long})
+    lines = materialize(hashed.drop("line"))
     place = F.xxhash64("document", "position")
     spread = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
     return attach(lines, spread.where("repeated").select("hash"), ["hash"], "left_semi")
@@ -168,9 +169,8 @@ def _without_chunks(lines: Column) -> Column:
 
 
 def _deduplicated(documents: DataFrame, chunking: Chunking, spare_near_copies: bool) -> DataFrame:
-    doc_id = F.col("doc_id")
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("version"))
-    rows = boxed(documents, document=identity)
+    unnamed, version = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("version")
+    rows = boxed(documents, document=F.struct(unnamed, "doc_id", version))
     chunks = _per_document(_chunks(_repeated_lines(rows, chunking), chunking))
     rows = materialize(rows.join(chunks, "document", "left"))
     # Only documents with a repeated line are shuffled a second time.
@@ -200,8 +200,9 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     null last, then by a hash of the text, then by position. All other lines keep their order and
     bytes. Lines end at line feeds.
 
-    Texts count whole, however long. Null and empty texts stay as they are, and a text of nothing but
-    repeats becomes empty. Rows that are equal in id and text are one document, and get the same result.
+    Texts count whole, however long. Null and empty texts stay as they are, and a text of nothing
+    but repeats becomes empty. Rows that are equal in id and text are one document, and get the same
+    result.
     """
     rows = _deduplicated(documents, chunking, spare_near_copies=False)
     return unboxed(rows, "text", "removed_chunks", "removed_lines")

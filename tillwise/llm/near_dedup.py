@@ -95,7 +95,7 @@ class HyperMinHash:
     def estimate(
         self, sketches: np.ndarray, sizes: np.ndarray, left: slice, right: slice
     ) -> np.ndarray:
-        """Matching registers less the expected collisions, over the buckets that either set fills."""
+        """Matching registers less the expected collisions, over the buckets either set fills."""
         own = np.minimum(sketches, BORROWED)
         empty = (own == BORROWED).astype(np.float32)
         both_empty = empty[left] @ empty[right].T
@@ -119,8 +119,8 @@ def mark_near_duplicates(
     registers are screened by the collision-corrected estimate, then verified on their full sets.
 
     Texts count whole, however long. One that is null or has no words links with nothing. Every row
-    gets an answer, and repeated rows get the same. A null id is never the smallest, so such a row is
-    kept only if nothing with an id is linked to it.
+    gets an answer, and repeated rows get the same. A null id is never the smallest, so such a row
+    is kept only if nothing with an id is linked to it.
     """
     linked = link_documents(documents, signatures, threshold, words)
     return unboxed(linked, "n_shingles", "component_id", "kept")

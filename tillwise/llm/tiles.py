@@ -1,8 +1,8 @@
 """Comparing the members of groups of any size, in tiles of bounded size.
 
-A member is a ``node`` with a ``weight``, the share of a block that it fills. A tile holds one or two
-blocks of a group. Its members are compared inside a task, and only counts or a spanning forest of
-the links come out, so pairs never become rows.
+A member is a ``node`` with a ``weight``, the share of a block that it fills. A tile holds one or
+two blocks of a group. Its members are compared inside a task, and only counts or a spanning forest
+of the links come out, so pairs never become rows.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def map_tiles(
     keys = [*group, "low", "high"]
 
     def as_batch(found: list[Columns]) -> pa.RecordBatch:
-        return pa.record_batch({name: np.concatenate([x[name] for x in found]) for name in found[0]})
+        columns = {name: np.concatenate([each[name] for each in found]) for name in found[0]}
+        return pa.record_batch(columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, members = [], 0
