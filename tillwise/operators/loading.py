@@ -177,7 +177,7 @@ def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> Data
     refused = stack(
         bad for level in LOAD_LEVELS for bad in side_by_side(warehouse.spark, load_table, level)
     )
-    warehouse.set_aside(refused, staged.select(*identity[:-1]))
+    warehouse.set_aside(refused, records.select(*FILE, *([] if whole_files else ["line_no"])))
     return refused
 
 

@@ -195,8 +195,8 @@ def changes_to_reports(
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     build_on(spark, folder, data_dir)
     with scratch_scope(spark):
-        repriced = data.replace(store_prices=prices.merge_revisions(data, folder))
-        receipt_changes.merge_log(repriced, folder)
+        data = data.replace(store_prices=prices.merge_revisions(data, folder).drop("change_id"))
+        data = data.replace(receipts=receipt_changes.merge_log(data, folder).drop("change_id"))
     settings = RunSettings(margin_days=margin_days, margin_months=margin_months)
-    merged, names = RetailData.read(spark, folder), (*REPORTS, "ranked_groups")
-    return _pair_overview(_publish_run(merged, settings, names, folder, uuid.uuid4().hex))
+    names = (*REPORTS, "ranked_groups")
+    return _pair_overview(_publish_run(data, settings, names, folder, uuid.uuid4().hex))

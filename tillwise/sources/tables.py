@@ -85,9 +85,10 @@ class VersionedFolder:
         return live
 
     def superseded(self) -> list[str]:
-        """Folders from before the current content, which a retention job may remove."""
-        oldest_live = min((version.number for version in self.current()), default=0)
-        return [version.path for version in self._versions() if version.number < oldest_live]
+        """Folders that the current content has replaced, which a retention job may remove."""
+        live = self.current()
+        older = [each for each in self._versions() if live and each.number < live[-1].number]
+        return [version.path for version in older if version not in live]
 
     def has_written(self, tag: str) -> bool:
         """Whether a write with this tag has ever finished."""
