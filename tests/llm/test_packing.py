@@ -8,7 +8,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, library_encoder, odd_rows, prose, records, vocabulary, with_clashes
+from tests.llm.corpus import (
+    documents,
+    library_encoder,
+    odd_rows,
+    prose,
+    records,
+    vocabulary,
+    with_clashes,
+)
 from tillwise.llm import packing
 
 
@@ -38,9 +46,10 @@ def test_the_plan_is_best_fit_decreasing(seed):
     chance = random.Random(seed)
     lengths = [min(int(chance.expovariate(1 / (3 + 2 * seed))) + 1, 64) for _ in range(400)]
     places = [
-        (s.first_sequence + n // s.per_sequence, s.first_offset + n % s.per_sequence * s.length, s.length)
-        for s in packing.plan_best_fit(Counter(lengths), 64)
-        for n in range(s.end_rank - s.first_rank)
+        (slots.first_sequence + sequence, slots.first_offset + place * slots.length, slots.length)
+        for slots in packing.plan_best_fit(Counter(lengths), 64)
+        for number in range(slots.end_rank - slots.first_rank)
+        for sequence, place in [divmod(number, slots.per_sequence)]
     ]
     assert _fills(places) == _plain_best_fit(lengths, 64)
 
@@ -49,14 +58,14 @@ def test_the_plan_does_not_grow_with_the_counts():
     assert len(packing.plan_best_fit({n: 10**12 // n for n in range(1, 4097)}, 4096)) < 50_000
 
 
-def test_pieces_take_the_planned_slots(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BUCKET_TOKENS", 100)
+def test_pieces_take_the_planned_slots(spark):
     lengths = [*[7] * 300, *random.Random(0).choices(range(1, 51), k=600)]
     frame = spark.createDataFrame([(n,) for n in (*lengths, None, 0, 51)], "length int")
     found = records(packing.pack_pieces(with_clashes(frame, "offset"), 50))
     places = [(row["sequence_id"], row["offset"], row["length"]) for row in found]
     assert {length for sequence, _, length in places if sequence is None} == {None, 0, 51}
-    assert _fills([place for place in places if place[0] is not None]) == _plain_best_fit(lengths, 50)
+    placed = [place for place in places if place[0] is not None]
+    assert _fills(placed) == _plain_best_fit(lengths, 50)
 
 
 def test_sequences_hold_every_id_of_every_document(spark):

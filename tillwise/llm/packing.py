@@ -7,6 +7,7 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -25,8 +26,6 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import one_row
 
 CAPACITY = 4096
-# The pieces of one length are ranked in buckets of about this many tokens.
-BUCKET_TOKENS = 1 << 18
 
 
 class Slots(NamedTuple):
@@ -46,8 +45,8 @@ class Slots(NamedTuple):
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best-fit decreasing for ``histogram[length]`` pieces of each length.
 
-    Sequences with the same content form one group: their room, first number and count. A length adds
-    at most three groups, so neither the time nor the plan grows with the counts.
+    Sequences with the same content form one group: their room, first number and count. A length
+    adds at most three groups, so neither the time nor the plan grows with the counts.
     """
     plan: list[Slots] = []
     groups: list[tuple[int, int, int]] = []
@@ -83,9 +82,9 @@ def token_pieces(
     """Each document's ids and ``end_id``, cut only if there are more than ``capacity``.
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids``, as little-endian unsigned numbers of ``id_bytes`` bytes. All pieces but a document's
-    last are full. A null or empty text gives the end id alone. Every row gives its pieces, also if it
-    repeats or its id is null. Other columns are ignored.
+    and ``ids``, as little-endian unsigned numbers of ``id_bytes`` bytes. All pieces but a
+    document's last are full. A null or empty text gives the end id alone. Every row gives its
+    pieces, also if it repeats or its id is null. Other columns are ignored.
     """
     if capacity < 1 or id_bytes not in (2, 4):
         raise ValueError("the capacity must be positive, and an id takes 2 or 4 bytes")
@@ -125,8 +124,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows = boxed(pieces, length=fitting).withColumn("lot", row_hash(F.col("row")))
     rows = materialize(rows)
     histogram = dict(rows.groupBy("length").count().collect())
-    counts = [histogram.get(length, 0) for length in range(capacity + 1)]
-    buckets = [1 + count * max(length, 1) // BUCKET_TOKENS for length, count in enumerate(counts)]
+    # A length's n pieces are ranked in sqrt(n) buckets, which bounds both a bucket and their list.
+    buckets = [1 + math.isqrt(histogram.get(each, 0)) for each in range(capacity + 1)]
     bucket = F.pmod("lot", F.get(constant(buckets, "array<bigint>"), F.col("length").cast("int")))
     ranked = rank_within(rows.withColumn("bucket", bucket), "length", ["lot"])
 
@@ -147,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     placed = packed.where(F.col("sequence_id").isNotNull())
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
