@@ -123,7 +123,7 @@ def _stage_results(spark, docs) -> dict:
 
 def test_each_stage_takes_effect(spark):
     table = queries.read_table(spark, sample_dir("sf0.01"), "documents")
-    odd = [(None if doc_id is None else doc_id // 2 + 999, text) for doc_id, text in odd_rows()]
+    odd = [(None if doc_id is None else doc_id % 1000 + 5000, text) for doc_id, text in odd_rows()]
     frame = table.unionByName(documents(spark, odd), allowMissingColumns=True)
     results = _stage_results(spark, with_clashes(frame, "score", "kept", "secrets"))
 
@@ -142,7 +142,7 @@ def test_each_stage_takes_effect(spark):
     assert any(plain_spans(text or "") for text in column("near_dedup", "text"))
     assert not any(plain_spans(text or "") for text in column("secret_scan", "text"))
     assert all(row["n_chars"] == len(row["text"]) for row in results["secret_scan"] if row["text"])
-    assert set(column("packing", "doc_id")) == set(column("near_dedup", "doc_id")) >= {999, None}
+    assert set(column("packing", "doc_id")) == set(column("near_dedup", "doc_id")) >= {5000, None}
 
 
 def test_an_empty_table_passes_through_every_stage(spark):
