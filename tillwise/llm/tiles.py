@@ -24,6 +24,8 @@ from tillwise.sources.scratch import materialize, ship_library
 # One in this many members of a split group also visits the next block, to tie the blocks together.
 VISITOR_ODDS = 4
 ROWS_PER_BATCH = 10_000
+# Tables of links and labels get one file for this many members, however many partitions there are.
+MEMBERS_PER_FILE = 200_000
 
 Columns = dict[str, np.ndarray]
 
@@ -164,15 +166,16 @@ def connect_groups(
     blocks = F.when(F.count("*") > 1, F.ceil(F.sum("weight"))).alias("blocks")
     shared = members.groupBy("group").agg(blocks).where("blocks > 0")
     members = materialize(attach(members, shared, ["group"]))
-    labels = connected_components(edges(_chained_blocks(members)))
+    files = 1 + members.count() // MEMBERS_PER_FILE
+    labels = connected_components(edges(_chained_blocks(members)).coalesce(files))
     split = members.where("blocks > 1")
     if split.isEmpty():
         return labels
-    split = split.join(materialize(loners(split)), "node", "left_anti")
-    split = materialize(_outsiders_first(split, labels))
+    split = split.join(materialize(loners(split).coalesce(files)), "node", "left_anti")
+    split = materialize(_outsiders_first(split, labels).coalesce(files))
     if split.where("active").isEmpty():
         return labels
-    return connected_components(edges(deal_tiles(split, ["group"])).union(labels))
+    return connected_components(edges(deal_tiles(split, ["group"])).coalesce(files).union(labels))
 
 
 def name_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
