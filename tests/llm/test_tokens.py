@@ -27,13 +27,16 @@ from tests.llm.corpus import (
 )
 from tillwise.llm import byte_bpe, elias_fano, token_store, word_cache
 from tillwise.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
-from tillwise.llm.tokenizing import DocumentEncoder, splits_at_words
+from tillwise.llm.tokenizing import DocumentEncoder, word_splitter
 
 
 def _awkward_texts() -> list[str | None]:
     chance = random.Random(0)
     parts = [*"".join(filter(None, ODD_TEXTS)), "'s", "'ll", "  ", " ", " ", "\x0b", "aaaa"]
+    parts += [*",.\n" * 6]
     jumbled = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
+    alphabets = [*map(chr, (*range(0x180), *range(0x400, 0x460))), *" " * 80, "'S", "'re"]
+    jumbled += ["".join(chance.choices(alphabets, k=40)) for _ in range(3000)]
     unbroken = ["a" * 5001, "=" * 777, prose(0, 2000).replace(" ", "")]
     return [*ODD_TEXTS, *jumbled, *unbroken, *("ab" * n for n in range(70)), prose(1, 3000)]
 
@@ -79,7 +82,7 @@ def test_documents_encode_and_decode(spark):
 def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 100_000)
     content, texts = Path(vocabulary(name)).read_bytes(), _awkward_texts()
-    assert splits_at_words(json.loads(content))
+    assert word_splitter(json.loads(content))
     encoder, encode = DocumentEncoder(content), library_encoder(vocabulary(name))
     for some in (texts[:2], texts[:2000], texts[1000:], texts):
         found = _lists(*encoder.encode(pa.array(some), 7))
@@ -90,7 +93,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     changed = json.loads(Path(vocabulary("byte_bpe_50k.json")).read_bytes())
     changed["pre_tokenizer"]["use_regex"] = False
     (path := tmp_path / "changed.json").write_text(json.dumps(changed))
-    assert not splits_at_words(changed)
+    assert not word_splitter(changed)
     found = _lists(*DocumentEncoder(path.read_bytes()).encode(pa.array(ODD_TEXTS), 7))
     assert found == [[*library_encoder(str(path))(text), 7] for text in ODD_TEXTS]
 

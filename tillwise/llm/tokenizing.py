@@ -3,54 +3,65 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
 from tillwise.llm.batches import bounds_of
+from tillwise.llm.byte_bpe import SPLIT_PATTERN
 from tillwise.llm.word_cache import WordCache
 
-WORDS_PER_CALL = 256
-# Steps of a tokenizer that treat the two sides of a space before a word independently.
-_LOCAL_NORMALIZERS = [
+# The settings of two families of tokenizers that never look across the edges of a word.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = [
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+    _BYTE_LEVEL | {"use_regex": False},
+]
+
+# Latin-1 and Russian text is composed already, and has the same case and classes in any engine.
+_PLAIN = re.compile("[\t\n\r -~¡-ÿЁА-яё]*")
+# Byte-level vocabularies spell the bytes that are no visible character as U+0100 onwards.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
+    for byte in range(256)
 ]
 
 
-def splits_at_words(settings: dict) -> bool:
-    """Whether a tokenizer's settings guarantee that encoding word by word changes no id."""
-    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and any(first | known == first for known in _WORD_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["special"] for token in settings["added_tokens"])
-        and not settings["model"].get("dropout")
-    )
+def word_splitter(settings: dict) -> Callable[[str], list[str]] | None:
+    """How a tokenizer splits plain words; none unless encoding word by word changes no id."""
+    steps = settings["normalizer"], settings["pre_tokenizer"]
+    if steps == (None, _BYTE_LEVEL | {"use_regex": True}):
+        return regex.compile(SPLIT_PATTERN).findall
+    if steps == (
+        {"type": "Sequence", "normalizers": _WORD_NORMALIZERS},
+        {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS},
+    ):
+        split = regex.compile(_WORD_PATTERN).findall
+        return lambda word: split(word.lower())
+    return None
 
 
 class DocumentEncoder:
     """Encodes whole texts without special tokens; their spellings in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: bytes):
-        by_word = splits_at_words(json.loads(tokenizer_json))
+        self._split = word_splitter(json.loads(tokenizer_json))
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._encode = WordCache(self._encode_words).encode if by_word else self._encode_texts
+        self._encode = WordCache(self._encode_words).encode if self._split else self._encode_texts
 
     def id_type(self, end_id: int) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
@@ -63,13 +74,17 @@ class DocumentEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.int32), np.concatenate(counts)
+        """Plain words go straight to the model, since tracking their offsets costs most of all."""
+        ids, ends, tokenize = [], [0], self.tokenizer.model.tokenize
+        for word in words:
+            if _PLAIN.fullmatch(word):
+                for piece in self._split(word):
+                    spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+                    ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends)
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode

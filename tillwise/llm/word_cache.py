@@ -25,14 +25,16 @@ CACHE_BYTES = 48 << 20
 # The UTF-8 lead bytes that no white space character starts with.
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 _loaded: dict[tuple, object] = {}
 
 
 class WordCache:
-    """Encodes texts for a tokenizer that always starts a new token at a space before a word.
+    """Encodes texts for a tokenizer that always starts a new token at the edges of a word.
 
-    Texts are cut at just those spaces, so the ids equal those of the whole text.
+    Texts are cut only before the space or line feed that leads a word, and between a letter and a
+    comma or full stop, so the ids equal those of the whole text.
     """
 
     def __init__(self, encode_words: WordEncoder):
@@ -47,9 +49,11 @@ class WordCache:
         """The ids of all texts, and the texts' bounds among them."""
         data, bounds = utf8_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 32)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cuts[spaces] = _STARTS_WORD[data[spaces + 1]]
         cuts[bounds - 1] = False
+        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        cuts[marks] = _IS_LETTER[data[marks - 1]]
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(data, word_bounds).dictionary_encode()
