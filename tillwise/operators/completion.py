@@ -12,16 +12,17 @@ from tillwise.operators.loading import FILE, LOADED, SAME_RECORD, Warehouse
 from tillwise.schema import CUSTOMERS, RECEIPT_LINES, TableSpec
 from tillwise.session import side_by_side
 from tillwise.skew.keyed import flag_present, stack
+from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table, one_row
 
 
-def _load_complete_records(records: DataFrame, warehouse: Warehouse) -> None:
+def _load_complete_records(records: DataFrame, data: RetailData, warehouse: Warehouse) -> None:
     """Load a delivery only once, or its orphaned cards could attach to the ids given out since."""
     deliveries = Table(warehouse.spark, f"{warehouse.path}/deliveries")
     tag = f"delivery-{records.agg(loading.content_hash()).first()[0] % 2**64:x}"
     if not deliveries.has_written(tag):
-        loading.load(records, warehouse, whole_files=False)
+        loading.load(records, data, warehouse, whole_files=False)
         deliveries.append(one_row(warehouse.spark, F.lit(tag).alias("delivery")), tag)
 
 
@@ -59,25 +60,24 @@ def _read_back(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Dat
     return wanted.join(stored, [*SAME_RECORD, "twin"], "left").withColumn("table_rows", size)
 
 
-def load_and_complete(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_and_complete(records: DataFrame, data: RetailData, warehouse: Warehouse) -> DataFrame:
     """Load the sound records, then the sign-ups and short lines; returns the verdicts on those.
 
     Completed records leave the quarantine, and refused ones stay there with their new verdict. What
     is stored already is passed over, so an id never changes and a stopped run can be repeated.
     """
-    _load_complete_records(records, warehouse)
-    judges = [(CUSTOMERS, _judged_sign_ups), (RECEIPT_LINES, _judged_lines)]
-    specs = [spec for spec, _ in judges]
+    _load_complete_records(records, data, warehouse)
+    specs = [CUSTOMERS, RECEIPT_LINES]
     records = loading.with_hashes(delivered.addressed_to(records, specs))
     pending = materialize(warehouse.unloaded(records, specs, SAME_RECORD))
 
-    def complete(step: tuple) -> DataFrame:
-        spec, judge = step
-        rows = materialize(judge(pending, warehouse))
+    def complete(spec: TableSpec) -> DataFrame:
+        judged = _judged_sign_ups if spec is CUSTOMERS else _judged_lines
+        rows = materialize(judged(pending, warehouse))
         warehouse.add(spec, rows.where("verdict IS NULL"))
         return rows.where("verdict IS NOT NULL")
 
-    refused = stack(side_by_side(warehouse.spark, complete, judges))
+    refused = stack(side_by_side(warehouse.spark, complete, specs))
     outcome = materialize(stack(_read_back(records, spec, warehouse) for spec in specs))
     warehouse.set_aside(refused, outcome.select(*FILE, "line_no"))
     verdicts = refused.select("record_id", "verdict")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,23 +149,34 @@ def _refused_records(
     return judged.where(F.col("verdict").isNotNull())
 
 
-def load(records: DataFrame, warehouse: Warehouse, *, whole_files: bool) -> DataFrame:
-    """Load delivered records and return the bad ones, which also go to the quarantine.
-
-    With ``whole_files`` a bad record keeps its whole file out; otherwise only itself. Either way
-    the rows that depend on it are refused in turn. What was loaded before is skipped and all else
-    is judged anew, so a stopped load can be run again, and a refused file loads once its parents
-    have arrived. A file or record with new content is new, whatever its name.
-    """
-    identity = SAME_FILE if whole_files else SAME_RECORD
-    unit = "file_name" if whole_files else "record_id"
+def _pending(
+    records: DataFrame, warehouse: Warehouse, identity: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Each table's parsed records that aren't loaded yet, from one staging of the delivery."""
     hashed = with_hashes(delivered.addressed_to(records, LOADABLE))
     staged = materialize(warehouse.unloaded(hashed, LOADABLE, identity), "target_table")
 
     def parse(spec: TableSpec) -> tuple[str, DataFrame]:
         return spec.name, materialize(delivered.parse_records(staged, spec))
 
-    pending = dict(side_by_side(warehouse.spark, parse, LOADABLE))
+    return dict(side_by_side(warehouse.spark, parse, LOADABLE))
+
+
+def load(
+    records: DataFrame, data: RetailData, warehouse: Warehouse, *, whole_files: bool
+) -> DataFrame:
+    """Load delivered records and return the bad ones, which also go to the quarantine.
+
+    Tables that the warehouse lacks start as copies of those in ``data``. With ``whole_files`` a bad
+    record keeps its whole file out; otherwise only itself. Either way the rows that depend on it
+    are refused in turn. What was loaded before is skipped and all else is judged anew, so a stopped
+    load can be run again, and a refused file loads once its parents have arrived. A file or record
+    with new content is new, whatever its name.
+    """
+    identity = SAME_FILE if whole_files else SAME_RECORD
+    unit = "file_name" if whole_files else "record_id"
+    steps = [lambda: _pending(records, warehouse, identity), lambda: warehouse.copy_in(data)]
+    pending, _ = side_by_side(warehouse.spark, call, steps)
     stored = RetailData(warehouse.spark, warehouse.rows)
     taken = materialize(delivered.taken_keys(pending, stored).select("record_id"))
 

@@ -58,7 +58,7 @@ def import_tsv_dmy(
 
 def _prepare_load(
     spark: SparkSession, data_dir: str, delivery_dir: str | None, output_dir: str | None
-) -> tuple[DataFrame, Warehouse]:
+) -> tuple[DataFrame, RetailData, Warehouse]:
     if not folders.exists(spark, data_dir):
         raise FileNotFoundError(f"no data folder {data_dir}; a first load needs an empty one")
     data = RetailData.read(spark, data_dir)
@@ -67,8 +67,7 @@ def _prepare_load(
     if delivery_dir:
         unread = delimited.passed_over(spark, delivery_dir)
         Table(spark, f"{warehouse.path}/passed_over").replace(unread)
-    warehouse.copy_in(data)
-    return records, warehouse
+    return records, data, warehouse
 
 
 def load_dataset(
@@ -84,8 +83,8 @@ def load_dataset(
     per file. The table ``load_report`` adds the reasons, ``quarantine`` holds the bad records, and
     ``passed_over`` lists the files whose names fit no table.
     """
-    records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
-    refused = loading.load(records, warehouse, whole_files=True)
+    records, data, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
+    refused = loading.load(records, data, warehouse, whole_files=True)
     report = Table(spark, f"{warehouse.path}/load_report")
     report.replace(loading.file_report(records, refused, warehouse))
     return report.read().drop("reasons")
@@ -99,8 +98,9 @@ def load_with_quarantine(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load every sound delivered record and set the others aside; returns each record's verdict."""
-    records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
-    return loading.record_verdicts(records, loading.load(records, warehouse, whole_files=False))
+    records, data, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
+    refused = loading.load(records, data, warehouse, whole_files=False)
+    return loading.record_verdicts(records, refused)
 
 
 def load_incomplete_records(
@@ -116,8 +116,8 @@ def load_incomplete_records(
     the end of a line become 0. Returns the verdict on each such record, with what was stored for
     it.
     """
-    records, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
-    return completion.load_and_complete(records, warehouse).select(
+    records, data, warehouse = _prepare_load(spark, data_dir, delivery_dir, output_dir)
+    return completion.load_and_complete(records, data, warehouse).select(
         "record_id",
         "target_table",
         "verdict",
