@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,15 +66,15 @@ def stacked(rows: np.ndarray, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype).reshape(len(rows), -1)
 
 
-def slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``SLICE_BYTES`` each."""
-    numbers = bounds_of(sizes + ROW_BYTES)[:-1] // SLICE_BYTES
+def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``limit`` bytes each."""
+    numbers = bounds_of(sizes + ROW_BYTES)[:-1] // limit
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(np.diff(utf8_bytes(texts)[1]))
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def text_function(

@@ -33,11 +33,14 @@ from tillwise.llm.batches import (
     text_slices,
     utf8_bytes,
 )
+from tillwise.llm.columns import constant
 from tillwise.sources import folders
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import one_row
 
 WINDOW_WORDS, WINDOW_STRIDE = 64, 48
 WINDOWS_PER_STEP = 512
+COUNTING_BYTES = 1 << 18
 UNITS, EMBEDDING_SIZE = 16, 8
 # The bytes of a word's start and end that have ratios of their own.
 PREFIXES, SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 5)
@@ -207,7 +210,7 @@ def fit_network(
     """Train as if both labels were equally frequent, then shift the scores to ``base_rate``."""
     counts, totals = np.zeros((2, RATIO_ROWS), np.float32), np.zeros(2)
     for label, texts in enumerate((clean, toxic)):
-        for part in text_slices(texts):
+        for part in text_slices(texts, COUNTING_BYTES):
             totals += _count(counts, Words.of(texts[part]), np.full(len(texts[part]), label), 1)
     if not totals.all():
         return ToxicityModel({"constant": np.array(base_rate)})
@@ -235,7 +238,8 @@ def fit_network(
             _learn_batch(optimiser, words, ratios, labels, rates * (1 - step / training.steps))
 
     weights["bias"] += np.log(base_rate / (1 - base_rate), dtype=np.float32)
-    weights["ratios"] = _ratios(counts, totals).astype(np.float16)
+    parts = [_ratios(part, totals).astype(np.float16) for part in np.hsplit(counts, 64)]
+    weights["ratios"] = np.concatenate(parts)
     return ToxicityModel(weights)
 
 
@@ -278,20 +282,23 @@ def train_toxicity(
         texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
         .where("bytes > 0")
         .join(known.distinct(), "doc_id")
-        .groupBy("lot", "bytes")
-        .agg((F.avg("toxic") > 0.5).alias("toxic"))
+        .groupBy("lot")
+        .agg(F.max("bytes").alias("bytes"), (F.avg("toxic") > 0.5).alias("toxic"))
     )
     available = {False: 0, True: 0} | dict(examples.groupBy("toxic").count().collect())
     lots = [
-        pa.array(_draw(examples.where(F.col("toxic") == label), count, training), pa.int64())
+        _draw(examples.where(F.col("toxic") == label), count, training)
         for label, count in available.items()
     ]
-    wanted = spark.createDataFrame(pa.table({"lot": pa.concat_arrays(lots)}))
-    sample = texts.join(F.broadcast(wanted), "lot").select("lot", "text").distinct()
-    sample = sample.toArrow().sort_by("lot")
-    clean, toxic = (sample["text"].filter(pc.is_in(sample["lot"], each)) for each in lots)
-    base_rate = available[True] / max(sum(available.values()), 1)
-    return fit_network(clean.combine_chunks(), toxic.combine_chunks(), base_rate, training)
+    wanted = one_row(spark, F.explode(constant(lots[0] + lots[1], "array<bigint>")).alias("lot"))
+    sample = texts.join(F.broadcast(wanted), "lot").select("lot", F.make_valid_utf8("text"))
+    found = dict(sample.distinct().collect())
+    # Arrow's own memory pool would hold on to this space for the rest of the application.
+    clean, toxic = (
+        pa.array([found.pop(lot) for lot in each], pa.string(), memory_pool=pa.system_memory_pool())
+        for each in lots
+    )
+    return fit_network(clean, toxic, available[True] / max(sum(available.values()), 1), training)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
