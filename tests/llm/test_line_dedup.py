@@ -25,16 +25,29 @@ def _plain_chunks(run: list[str]) -> list[list[str]]:
     return [chunk[start : start + 32] for chunk in chunks for start in range(0, len(chunk), 32)]
 
 
+def _without_passages(chunk: list[str], seen: set[str]) -> list[str]:
+    removed = set()
+    for first in range(len(chunk)):
+        for end in range(first + 1, len(chunk) + 1):
+            passage = "\n".join(chunk[first:end])
+            if len(passage.split()) > 50:
+                removed.update(range(first, end) if passage in seen else ())
+                seen.add(passage)
+                break
+    return [line for at, line in enumerate(chunk) if at not in removed]
+
+
 def _plain_dedup(texts: list[str]) -> list[str]:
     counts = Counter(line for text in texts for line in text.split("\n"))
-    seen, results = set(), []
+    seen, passages, results = set(), set(), []
     for text in texts:
         kept = []
         for repeated, run in groupby(text.split("\n"), lambda line: counts[line] > 1):
             for chunk in _plain_chunks(list(run)):
                 content, written = "\n".join(chunk), sum(bool(line.split()) for line in chunk)
                 large = len(content.encode()) >= 16 if written > 1 else len(content.split()) > 50
-                kept += [] if repeated and large and content in seen else chunk
+                if not (repeated and large and content in seen):
+                    kept += _without_passages(chunk, passages)
                 seen.add(content)
         results.append("\n".join(kept))
     return results
@@ -72,6 +85,23 @@ def test_a_shifted_passage_stays_only_in_the_first_document(spark):
     assert _texts(spark, texts) == texts[:3] + ["\n".join(lines) for lines in hosts[3:]]
 
 
+def test_a_passage_goes_whichever_repeated_line_stands_beside_it(spark):
+    passages = [prose(1, 51), f"{prose(2, 30)}\n{prose(3, 21)}", prose(4, 50)]
+    footers = [f"Footer {n}" for n in range(12)]
+    hosts = [
+        "\n".join([passages[n % 3], footer][:: 1 if n % 2 else -1])
+        for n, footer in enumerate(footers)
+    ]
+    wanted = [hosts[n] if n < 3 or n % 3 == 2 else footers[n] for n in range(12)]
+    assert _texts(spark, hosts + footers) == wanted + footers
+
+
+def test_overlapping_passages_count_each_line_once(spark):
+    line = prose(1, 20)
+    found = remove_repeated_chunks(documents(spark, [(1, "\n".join([line] * 7))])).first()
+    assert (found.text, found.removed_lines) == (line, 6)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     true_hash = F.xxhash64
 

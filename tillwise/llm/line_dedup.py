@@ -5,6 +5,9 @@ are chunked (frequency-based chunking: Lu, Jin and Du, 2010). Inside a run, a ha
 lines' hashes, and a chunk starts wherever it is lower than just before and just after. Such a
 boundary depends on a few lines around it and not on their position, so a passage is cut alike
 wherever it stands. Hashes only choose the boundaries: chunks are matched by their bytes.
+
+A chunk at the edge of a passage may take in a repeated neighbour, such as a footer, and then equals
+no other. The chunks that stay are therefore compared once more, by the passages inside them.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import boxed, let, unboxed
+from tillwise.llm.columns import boxed, let, running, unboxed
 from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD
 from tillwise.skew.keyed import attach, first_per_key
 from tillwise.sources.scratch import materialize
@@ -27,8 +30,8 @@ class Chunking:
     """How lines are cut into chunks, and which chunks are worth removing.
 
     The hash rolls over ``window`` lines, and a chunk has at most ``max_lines``. A chunk counts if
-    it has two lines that aren't blank and ``min_bytes`` in all, or else more than ``passage_words``
-    words, since a whole paragraph is often one line.
+    it has two lines that aren't blank and ``min_bytes`` in all, or else is a passage: whole lines
+    with more than ``passage_words`` words. One line can be a passage, as a paragraph often is.
     """
 
     window: int = 2
@@ -45,6 +48,10 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
+def _word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
 def _repeated_lines(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``document``, ``position`` and ``hash`` of each line whose hash occurs elsewhere too.
 
@@ -88,8 +95,17 @@ def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:
+    """Each document's ``chunks`` in order, less the lines that the one before covers too."""
+
+    def disjoint(ordered: Column) -> Column:
+        def trimmed(chunk: Column, at: Column) -> Column:
+            covered = F.get(ordered, at - 1)["end"]
+            return chunk.withField("first", F.greatest(chunk["first"], covered))
+
+        return F.filter(F.transform(ordered, trimmed), lambda chunk: chunk["first"] < chunk["end"])
+
     in_order = F.sort_array(F.collect_list(F.struct("first", "end")))
-    return chunks.groupBy("document").agg(in_order.alias("chunks"))
+    return chunks.groupBy("document").agg(let(in_order, disjoint).alias("chunks"))
 
 
 def _between(lines: Column, first: Column, end: Column) -> Column:
@@ -108,7 +124,7 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
     content = F.col("content")
     written = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
     counts = F.when(written >= 2, F.octet_length(content) >= chunking.min_bytes).otherwise(
-        F.regexp_count(content, F.lit(r"\S+")) > chunking.passage_words
+        _word_count(content) > chunking.passage_words
     )
     return (
         rows.select("document", F.inline(let(_lines("row.text"), cut)))
@@ -118,16 +134,38 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _later_copies(contents: DataFrame) -> DataFrame:
-    """The chunks whose bytes an earlier chunk has too, with the ``source`` document of the first.
+def _originals(contents: DataFrame) -> DataFrame:
+    """Each different ``content`` with its first place; a task sends a frequent one only once."""
+    return contents.groupBy("content").agg(F.min(F.struct("document", "first")).alias("original"))
 
-    A frequent chunk is reduced to its first place in every task before the shuffle.
-    """
-    place = F.struct("document", "first")
-    originals = contents.groupBy("content").agg(F.min(place).alias("original"))
+
+def _passages(originals: DataFrame, chunking: Chunking) -> DataFrame:
+    """The shortest passage that starts at each line of a chunk and ends inside it."""
+    start = F.col("original.first")
+
+    def cut(lines: Column, words_so_far: Column) -> Column:
+        def passage(line: Column, at: Column) -> Column:
+            too_few = F.coalesce(F.get(words_so_far, at - 1), F.lit(0)) + chunking.passage_words
+            end = F.size(F.filter(words_so_far, lambda words: words <= too_few)) + 1
+            content = F.array_join(_between(lines, at, end), "\n").cast("binary").alias("content")
+            found = F.struct((start + at).alias("first"), (start + end).alias("end"), content)
+            return F.when(end <= F.size(lines), found)
+
+        return F.array_compact(F.transform(lines, passage))
+
+    def counted(lines: Column) -> Column:
+        totals = running(F.transform(lines, _word_count), lambda a, b: a + b)
+        return let(totals, lambda words_so_far: cut(lines, words_so_far))
+
+    lines = _lines(F.col("content").cast("string"))
+    return originals.select("original.document", F.inline(let(lines, counted)))
+
+
+def _later_copies(contents: DataFrame) -> DataFrame:
+    """The places whose bytes an earlier one has too, with the ``source`` document of the first."""
     return (
-        attach(contents, originals, ["content"])
-        .where(place != F.col("original"))
+        attach(contents, _originals(contents), ["content"])
+        .where(F.struct("document", "first") != F.col("original"))
         .select("document", "first", "end", F.col("original.document").alias("source"))
         .distinct()
     )
@@ -176,7 +214,9 @@ def _deduplicated(documents: DataFrame, chunking: Chunking, spare_near_copies: b
     # Only documents with a repeated line are shuffled a second time.
     untouched = F.col("chunks").isNull()
     touched = rows.where(~untouched)
-    copies = _later_copies(_contents(touched, chunking))
+    contents = _contents(touched, chunking)
+    passages = _passages(_originals(contents), chunking)
+    copies = _later_copies(contents).union(_later_copies(passages))
     if spare_near_copies:
         copies = materialize(copies)
         copies = copies.join(materialize(_edited_copies(copies, touched)), "document", "left_anti")
@@ -197,8 +237,9 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     """Every row with its ``text`` less repeated chunks, ``removed_chunks`` and ``removed_lines``.
 
     Of the chunks with the same bytes, in one document or several, the first stays: by ``doc_id``,
-    null last, then by a hash of the text, then by position. All other lines keep their order and
-    bytes. Lines end at line feeds.
+    null last, then by a hash of the text, then by position. The same holds for equal passages
+    inside different chunks, so a line goes only if it also stands in an earlier place. All other
+    lines keep their order and bytes. Lines end at line feeds.
 
     Texts count whole, however long. Null and empty texts stay as they are, and a text of nothing
     but repeats becomes empty. Rows that are equal in id and text are one document, and get the same
