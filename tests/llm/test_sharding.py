@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -53,6 +54,16 @@ def test_the_shuffle_is_uniform_and_ignores_the_layout(spark):
         assert 150 < ((cells - cells.mean()) ** 2 / cells.mean()).sum() < 300
 
 
+def test_frequent_ids_and_texts_fill_no_partition(spark, monkeypatch):
+    drawn = Mock(wraps=sharding.communication_matrix)
+    monkeypatch.setattr(sharding, "communication_matrix", drawn)
+    rows = [row for n in range(1000) for row in ((None, str(n)), (7, str(n)), (n, "same"))]
+    found = sharding.shuffle_into_shards(documents(spark, rows), 8, partitions=20).collect()
+    assert sorted(8 * row.slot + row.shard for row in found) == list(range(3000))
+    sizes = drawn.call_args.args[0]
+    assert sizes.max() < 1.4 * sizes.mean()
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     frame = documents(spark, [(number, str(number)) for number in range(90)])
     sharding.write_shards(sharding.shuffle_into_shards(frame, 3), str(tmp_path / "shards"))

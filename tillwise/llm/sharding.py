@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.columns import boxed, constant, count_below, row_hash, unboxed
 from tillwise.llm.ranks import rank_within
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import one_row
 
 # The matrix is drawn in the planning process and broadcast, so it may have this many cells at most.
@@ -58,16 +59,18 @@ def shuffle_into_shards(
     answer. A task sorts about one ``partitions``-th of the data, before and after the exchange;
     choose about one partition per gigabyte.
 
-    Texts play no part, so null, empty, very long and equal ones are placed like any others. Rows
-    that repeat, share an id or have none each get a slot of their own.
+    A row starts in the partition that a hash of all its columns names, so a frequent id or text,
+    null included, is spread over all of them. Null, empty and very long texts are placed like any
+    others. Rows that are equal in every column start together, and each gets a slot of its own.
     """
     if min(shards, partitions) < 1 or shards * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards times partitions must be from 1 to {MAX_MATRIX_CELLS}")
     rows = boxed(documents)
-    lot = F.xxhash64(F.lit(seed), "row.doc_id")
+    lot = F.xxhash64(F.lit(seed), row_hash(F.col("row")))
     rows = rows.withColumns({"lot": lot, "partition": F.pmod(lot, F.lit(partitions)).cast("int")})
+    lots = materialize(rows.select("partition", "lot"))
     sizes = np.zeros(partitions, np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
+    for partition, size in lots.groupBy("partition").count().collect():
         sizes[partition] = size
     ends = communication_matrix(sizes, shards, seed).cumsum(axis=1).tolist()
     cuts = one_row(
@@ -87,8 +90,7 @@ def shuffle_into_shards(
             .drop("ends")
         )
 
-    sent = send(rows.withColumn("tie", row_hash(F.col("row"))), "lot", "tie")
-    census = send(rows.select("partition", "lot"), "lot")
+    sent, census = send(rows, "lot", "row.doc_id"), send(lots, "lot")
     ranked = rank_within(sent, "shard", ["lot", "partition", "place"], census)
     return unboxed(ranked.withColumnRenamed("rank", "slot"), "shard", "slot")
 
