@@ -64,6 +64,18 @@ def test_frequent_ids_and_texts_fill_no_partition(spark, monkeypatch):
     assert sizes.max() < 1.4 * sizes.mean()
 
 
+def test_identical_rows_are_shuffled_like_any_others(spark, monkeypatch):
+    drawn = Mock(wraps=sharding.communication_matrix)
+    monkeypatch.setattr(sharding, "communication_matrix", drawn)
+    rows = [row for n in range(1000) for row in ((None, None), (n, "twin"), (n, "twin"))]
+    found = sharding.shuffle_into_shards(documents(spark, rows), 8, partitions=20).collect()
+    sizes = drawn.call_args.args[0]
+    assert sizes.max() < 1.4 * sizes.mean()
+    twins = Counter((row.doc_id, row.shard) for row in found if row.text)
+    # One pair in eight shares a shard, with a standard deviation of 10.5.
+    assert 85 < list(twins.values()).count(2) < 165
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     frame = documents(spark, [(number, str(number)) for number in range(90)])
     sharding.write_shards(sharding.shuffle_into_shards(frame, 3), str(tmp_path / "shards"))

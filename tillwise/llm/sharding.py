@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import boxed, constant, count_below, row_hash, unboxed
+from tillwise.llm.columns import constant, count_below, unboxed
+from tillwise.llm.lots import with_lots
 from tillwise.llm.ranks import rank_within
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import one_row
@@ -59,15 +60,14 @@ def shuffle_into_shards(
     answer. A task sorts about one ``partitions``-th of the data, before and after the exchange;
     choose about one partition per gigabyte.
 
-    A row starts in the partition that a hash of all its columns names, so a frequent id or text,
-    null included, is spread over all of them. Null, empty and very long texts are placed like any
-    others. Rows that are equal in every column start together, and each gets a slot of its own.
+    Every row starts in a partition of its own drawing, so a frequent id or text, null included, is
+    spread over all of them, and so are rows that are equal in every column. Each of those gets a
+    slot of its own. Null, empty and very long texts are placed like any others.
     """
     if min(shards, partitions) < 1 or shards * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards times partitions must be from 1 to {MAX_MATRIX_CELLS}")
-    rows = boxed(documents)
-    lot = F.xxhash64(F.lit(seed), row_hash(F.col("row")))
-    rows = rows.withColumns({"lot": lot, "partition": F.pmod(lot, F.lit(partitions)).cast("int")})
+    rows = with_lots(documents, "doc_id", seed)
+    rows = rows.withColumn("partition", F.pmod("lot", F.lit(partitions)).cast("int"))
     lots = materialize(rows.select("partition", "lot"))
     sizes = np.zeros(partitions, np.int64)
     for partition, size in lots.groupBy("partition").count().collect():
