@@ -25,30 +25,32 @@ def _plain_chunks(run: list[str]) -> list[list[str]]:
     return [chunk[start : start + 32] for chunk in chunks for start in range(0, len(chunk), 32)]
 
 
-def _without_passages(chunk: list[str], seen: set[str]) -> list[str]:
+def _later_passages(lines: list[str], stays: list[bool], seen: set[str]) -> set[int]:
     removed = set()
-    for first in range(len(chunk)):
-        for end in range(first + 1, len(chunk) + 1):
-            passage = "\n".join(chunk[first:end])
+    for first in (at for at, line in enumerate(lines) if line.split()):
+        for end in range(first + 1, len(lines) + 1):
+            passage = "\n".join(lines[first:end])
             if len(passage.split()) > 50:
-                removed.update(range(first, end) if passage in seen else ())
-                seen.add(passage)
+                if any(stays[first:end]):
+                    removed.update(range(first, end) if passage in seen else ())
+                    seen.add(passage)
                 break
-    return [line for at, line in enumerate(chunk) if at not in removed]
+    return removed
 
 
 def _plain_dedup(texts: list[str]) -> list[str]:
     counts = Counter(line for text in texts for line in text.split("\n"))
     seen, passages, results = set(), set(), []
     for text in texts:
-        kept = []
-        for repeated, run in groupby(text.split("\n"), lambda line: counts[line] > 1):
+        lines, stays = text.split("\n"), []
+        for repeated, run in groupby(lines, lambda line: counts[line] > 1):
             for chunk in _plain_chunks(list(run)):
                 content, written = "\n".join(chunk), sum(bool(line.split()) for line in chunk)
                 large = len(content.encode()) >= 16 if written > 1 else len(content.split()) > 50
-                if not (repeated and large and content in seen):
-                    kept += _without_passages(chunk, passages)
+                stays += [not (repeated and large and content in seen)] * len(chunk)
                 seen.add(content)
+        later = _later_passages(lines, stays, passages)
+        kept = [line for at, line in enumerate(lines) if stays[at] and at not in later]
         results.append("\n".join(kept))
     return results
 
@@ -96,6 +98,19 @@ def test_a_passage_goes_whichever_repeated_line_stands_beside_it(spark):
     assert _texts(spark, hosts + footers) == wanted + footers
 
 
+def test_a_passage_of_short_lines_goes_wherever_the_boundaries_fall(spark):
+    chance, menu = random.Random(1), [f"Menu {n}" for n in range(400)]
+    passages = [
+        gap.join(prose(1000 * lines + 100 * len(gap) + n, -(-51 // lines)) for n in range(lines))
+        for lines in (2, 3, 5, 9, 17)
+        for gap in ("\n", "\n\n")
+    ]
+    frames = list(zip(menu[::2], menu[1::2]))
+    hosts = [f"{above}\n{chance.choice(passages)}\n{below}" for above, below in frames]
+    wanted = ["\n".join(frame) for frame in frames]
+    assert _texts(spark, passages + menu + hosts) == passages + menu + wanted
+
+
 def test_overlapping_passages_count_each_line_once(spark):
     line = prose(1, 20)
     found = remove_repeated_chunks(documents(spark, [(1, "\n".join([line] * 7))])).first()
@@ -113,6 +128,17 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     assert _texts(spark, [*texts, texts[1]]) == [*texts, ""]
 
 
+def test_equal_hashes_of_passages_alone_remove_nothing(spark, monkeypatch):
+    true_hash = F.xxhash64
+
+    def colliding_on_passages(*columns):
+        return true_hash(F.lit(0)) if "slice" in str(columns[0]) else true_hash(*columns)
+
+    monkeypatch.setattr(F, "xxhash64", colliding_on_passages)
+    texts = ["Menu", *(f"Menu\n\n{prose(seed, 60)}" for seed in range(3))]
+    assert _texts(spark, [*texts, f"{prose(2, 60)}\nMenu"]) == [*texts, "Menu"]
+
+
 def test_odd_rows_stay_and_emptied_rows_go(spark):
     twice = "a text of two lines\nthat comes again"
     staying = [*odd_rows(), (70, "\n\n"), (71, twice), (71, twice)]

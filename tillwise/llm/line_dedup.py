@@ -7,7 +7,7 @@ boundary depends on a few lines around it and not on their position, so a passag
 wherever it stands. Hashes only choose the boundaries: chunks are matched by their bytes.
 
 A chunk at the edge of a passage may take in a repeated neighbour, such as a footer, and then equals
-no other. The chunks that stay are therefore compared once more, by the passages inside them.
+no other. What stays is therefore compared once more, as passages that may cross boundaries.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import boxed, let, running, unboxed
+from tillwise.llm.columns import boxed, count_below, let, running, unboxed
 from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD
 from tillwise.skew.keyed import attach, first_per_key
 from tillwise.sources.scratch import materialize
 
+# No array of Spark's is longer.
+MOST_LINES = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -52,6 +55,13 @@ def _word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
+def _recurring(places: DataFrame, position: str) -> DataFrame:
+    """The rows whose ``hash`` also occurs in another ``document`` or at another ``position``."""
+    places, place = materialize(places), F.xxhash64("document", position)
+    spread = places.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
+    return attach(places, spread.where("repeated").select("hash"), ["hash"], "left_semi")
+
+
 def _repeated_lines(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``document``, ``position`` and ``hash`` of each line whose hash occurs elsewhere too.
 
@@ -60,10 +70,7 @@ def _repeated_lines(rows: DataFrame, chunking: Chunking) -> DataFrame:
     lines = rows.select("document", F.posexplode(_lines("row.text")).alias("position", "line"))
     is_long = F.octet_length("line") > 2 * chunking.passage_words
     hashed = lines.withColumns({"hash": F.xxhash64("line"), "long": is_long})
-    lines = materialize(hashed.drop("line"))
-    place = F.xxhash64("document", "position")
-    spread = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
-    return attach(lines, spread.where("repeated").select("hash"), ["hash"], "left_semi")
+    return _recurring(hashed.drop("line"), "position")
 
 
 def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
@@ -88,26 +95,31 @@ def _chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
             "rolling", reduce(lambda a, b: a.bitwiseXOR(b), map(rotated, range(chunking.window)))
         )
         .withColumn("first", position - (position - last_start) % chunking.max_lines)
+        .withColumn("wanted", F.col("long") | F.lag(position).over(in_run).isNotNull())
         .groupBy("document", "first")
-        .agg((F.max(position) + 1).alias("end"), F.max("long").alias("long"))
-        .where("long OR end - first > 1")
+        .agg((F.max(position) + 1).alias("end"), F.max("wanted").alias("wanted"))
+        .where("wanted")
     )
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:
-    """Each document's ``chunks`` in order, less the lines that the one before covers too."""
+    """Each document's ``chunks`` in order, less the lines that an earlier one covers too."""
 
     def disjoint(ordered: Column) -> Column:
-        def trimmed(chunk: Column, at: Column) -> Column:
-            covered = F.get(ordered, at - 1)["end"]
+        def trimmed(chunk: Column, covered: Column) -> Column:
             return chunk.withField("first", F.greatest(chunk["first"], covered))
 
-        return F.filter(F.transform(ordered, trimmed), lambda chunk: chunk["first"] < chunk["end"])
+        covered = running(F.array_prepend(ordered["end"], 0), lambda a, b: F.greatest(a, b))
+        return F.filter(F.zip_with(ordered, covered, trimmed), lambda c: c["first"] < c["end"])
 
     in_order = F.sort_array(F.collect_list(F.struct("first", "end")))
     return chunks.groupBy("document").agg(let(in_order, disjoint).alias("chunks"))
 
 
+def _with_chunks(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
+    return attach(rows.drop("chunks"), chunks, ["document"], how)
+
+
 def _between(lines: Column, first: Column, end: Column) -> Column:
     return F.slice(lines, first + 1, end - first)
 
@@ -123,9 +135,8 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
     content = F.col("content")
     written = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
-    counts = F.when(written >= 2, F.octet_length(content) >= chunking.min_bytes).otherwise(
-        _word_count(content) > chunking.passage_words
-    )
+    several = (written >= 2) & (F.octet_length(content) >= chunking.min_bytes)
+    counts = several | (_word_count(content) > chunking.passage_words)
     return (
         rows.select("document", F.inline(let(_lines("row.text"), cut)))
         .withColumn("content", F.array_join("lines", "\n"))
@@ -134,41 +145,63 @@ def _contents(rows: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _originals(contents: DataFrame) -> DataFrame:
-    """Each different ``content`` with its first place; a task sends a frequent one only once."""
-    return contents.groupBy("content").agg(F.min(F.struct("document", "first")).alias("original"))
+def _later_copies(contents: DataFrame) -> DataFrame:
+    """The places whose bytes an earlier one has too, with the ``source`` document of the first."""
+    place = F.struct("document", "first")
+    originals = contents.groupBy("content").agg(F.min(place).alias("original"))
+    return (
+        attach(contents, originals, ["content"])
+        .where(place != F.col("original"))
+        .select("document", "first", "end", F.col("original.document").alias("source"))
+        .distinct()
+    )
+
 
+def _passages(lines: Column, chunking: Chunking) -> Column:
+    """The shortest passage that starts at each written line of a chunk, with its ``hash``."""
 
-def _passages(originals: DataFrame, chunking: Chunking) -> DataFrame:
-    """The shortest passage that starts at each line of a chunk and ends inside it."""
-    start = F.col("original.first")
+    def cut(words_before: Column) -> Column:
+        def end_of(first: Column) -> Column:
+            enough = words_before[first] + chunking.passage_words + 1
+            return count_below(words_before, enough, MOST_LINES)
 
-    def cut(lines: Column, words_so_far: Column) -> Column:
-        def passage(line: Column, at: Column) -> Column:
-            too_few = F.coalesce(F.get(words_so_far, at - 1), F.lit(0)) + chunking.passage_words
-            end = F.size(F.filter(words_so_far, lambda words: words <= too_few)) + 1
-            content = F.array_join(_between(lines, at, end), "\n").cast("binary").alias("content")
-            found = F.struct((start + at).alias("first"), (start + end).alias("end"), content)
+        def passage(first: Column, end: Column) -> Column:
+            hashed = F.xxhash64(_between(lines, first, end)).alias("hash")
+            found = F.struct(first.alias("first"), end.alias("end"), hashed)
             return F.when(end <= F.size(lines), found)
 
-        return F.array_compact(F.transform(lines, passage))
+        chunked = F.flatten(F.transform("chunks", lambda c: F.sequence(c["first"], c["end"] - 1)))
+        written = F.filter(chunked, lambda at: words_before[at + 1] > words_before[at])
+        found = F.transform(written, lambda at: let(end_of(at), lambda end: passage(at, end)))
+        return F.array_compact(found)
 
-    def counted(lines: Column) -> Column:
-        totals = running(F.transform(lines, _word_count), lambda a, b: a + b)
-        return let(totals, lambda words_so_far: cut(lines, words_so_far))
+    words = F.array_prepend(F.transform(lines, _word_count), 0)
+    return let(running(words, lambda a, b: a + b), cut)
 
-    lines = _lines(F.col("content").cast("string"))
-    return originals.select("original.document", F.inline(let(lines, counted)))
 
+def _passages_left(rows: DataFrame, removed: DataFrame, chunking: Chunking) -> DataFrame:
+    """As each document's ``chunks``, its recurring passages with a line that isn't ``removed``.
 
-def _later_copies(contents: DataFrame) -> DataFrame:
-    """The places whose bytes an earlier one has too, with the ``source`` document of the first."""
-    return (
-        attach(contents, _originals(contents), ["content"])
-        .where(F.struct("document", "first") != F.col("original"))
-        .select("document", "first", "end", F.col("original.document").alias("source"))
-        .distinct()
-    )
+    Passages overlap, so they are sifted as hashes, and only those left are fetched as bytes.
+    """
+
+    def marks(done: Column, chunk: Column) -> Column:
+        staying = F.array_repeat(F.lit(True), chunk["first"] - F.coalesce(done, F.lit(0)))
+        return F.concat(staying, F.array_repeat(F.lit(False), chunk["end"] - chunk["first"]))
+
+    def left(stays: Column) -> Column:
+        def has_a_line(passage: Column) -> Column:
+            own = _between(stays, passage["first"], passage["end"])
+            return (passage["end"] > F.size(stays)) | F.array_contains(own, True)
+
+        return F.filter("passages", lambda passage: stays.isNull() | has_a_line(passage))
+
+    passages = let(_lines("row.text"), lambda lines: _passages(lines, chunking))
+    hashed = rows.select("document", passages.alias("passages"))
+    stays = F.flatten(F.transform("chunks", lambda c, at: marks(F.get("chunks", at - 1)["end"], c)))
+    joined = _with_chunks(hashed, _per_document(removed), "left")
+    places = _recurring(joined.select("document", F.inline(let(stays, left))), "first")
+    return places.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("chunks"))
 
 
 def _shingles(text: str) -> Column:
@@ -210,17 +243,18 @@ def _deduplicated(documents: DataFrame, chunking: Chunking, spare_near_copies: b
     unnamed, version = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("version")
     rows = boxed(documents, document=F.struct(unnamed, "doc_id", version))
     chunks = _per_document(_chunks(_repeated_lines(rows, chunking), chunking))
-    rows = materialize(rows.join(chunks, "document", "left"))
-    # Only documents with a repeated line are shuffled a second time.
+    rows = materialize(_with_chunks(rows, chunks, "left"))
+    # Only documents with a repeated line are shuffled again.
     untouched = F.col("chunks").isNull()
     touched = rows.where(~untouched)
-    contents = _contents(touched, chunking)
-    passages = _passages(_originals(contents), chunking)
-    copies = _later_copies(contents).union(_later_copies(passages))
+    copies = materialize(_later_copies(_contents(touched, chunking)))
+    passages = materialize(_passages_left(touched, copies, chunking))
+    contents = _contents(_with_chunks(touched, passages, "inner"), chunking)
+    copies = copies.union(_later_copies(contents))
     if spare_near_copies:
         copies = materialize(copies)
         copies = copies.join(materialize(_edited_copies(copies, touched)), "document", "left_anti")
-    touched = touched.drop("chunks").join(_per_document(copies), "document", "left")
+    touched = _with_chunks(touched, _per_document(copies), "left")
     chunks = F.coalesce("chunks", F.array())
     return touched.unionByName(rows.where(untouched)).withColumns(
         {
@@ -237,9 +271,10 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     """Every row with its ``text`` less repeated chunks, ``removed_chunks`` and ``removed_lines``.
 
     Of the chunks with the same bytes, in one document or several, the first stays: by ``doc_id``,
-    null last, then by a hash of the text, then by position. The same holds for equal passages
-    inside different chunks, so a line goes only if it also stands in an earlier place. All other
-    lines keep their order and bytes. Lines end at line feeds.
+    null last, then by a hash of the text, then by position. The same holds for the passages that
+    still have a line then, wherever the boundaries fall. So no passage stays twice, and a line goes
+    only if it also stands in an earlier place. All other lines keep their order and bytes. Lines
+    end at line feeds.
 
     Texts count whole, however long. Null and empty texts stay as they are, and a text of nothing
     but repeats becomes empty. Rows that are equal in id and text are one document, and get the same
