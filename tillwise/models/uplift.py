@@ -4,21 +4,21 @@ Customers whose first receipt of an exposure period had a discount are compared
 didn't. This is an R-learner (Nie and Wager, 2021): what their past and the size of that receipt
 explain is taken out of both the discount and the later spending, and the effect is fitted to the
 remainders. A customer's effect departs from the pooled one only as far as the evidence carries it.
-Without an experiment, it can't rule out causes that were never recorded; ``campaign_effect``
-measures offers that were held back by lot.
+Without an experiment, it can't rule out causes that were never recorded; ``campaign_response``
+learns from offers that were held back by lot.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement, product
+from itertools import product
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.functions.times import days_after, days_before, in_days_up_to
+from tillwise.models.effects import CAUTION, estimate, fit_effect
 from tillwise.models.linear import Features, fit_least_squares, fit_logistic
 from tillwise.models.snapshots import HORIZON_DAYS, activity_features, customer_snapshot
 from tillwise.operators import purchases
@@ -29,17 +29,10 @@ from tillwise.sources.tables import Table, one_row
 
 # A customer is exposed by their first receipt in this many days; the rest of the horizon follows.
 EXPOSURE_DAYS = 30
-# An offer must still pay off if its effect is this many standard errors below the estimate.
-CAUTION = 1.645
 # The effect is fitted apart for customers who rarely, sometimes and mostly buy on discount.
 HABITS = range(3)
-# Prior standard deviations on the log scale: of the pooled effect, and those that the evidence
-# chooses from for the departures from it.
-POOLED_SPREAD = 0.25
-DEPARTURE_SPREADS = (1e-4, 0.02, 0.05, 0.1, 0.25)
 # A trait is in the model's support up to this factor beyond the range that it was trained on.
 SUPPORT_FACTOR = 2
-FOLDS = 5
 
 
 def receipt_summaries(data: RetailData) -> DataFrame:
@@ -97,46 +90,6 @@ def _effect_terms(ranges: Row) -> list[Column]:
     return [F.lit(1.0), *habits, *(habit * trait for habit, trait in product(habits, traits))]
 
 
-def _fold_moments(remainders: DataFrame, terms: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """For each fold of customers, its size and the summed products of the terms and the outcome."""
-    values = [*(term * F.col("surprise") for term in terms), F.col("unexplained")]
-    cells = list(combinations_with_replacement(range(len(values)), 2))
-    fold = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS)).alias("fold")
-    sums = [F.sum(F.col("values")[a] * F.col("values")[b]) for a, b in cells]
-    rows = materialize(remainders.select(fold, F.array(*values).alias("values")))
-    sizes, moments = np.zeros(FOLDS), np.zeros((FOLDS, len(values), len(values)))
-    first, second = zip(*cells)
-    for number, size, *totals in rows.groupBy("fold").agg(F.count("*"), *sums).collect():
-        sizes[number] = size
-        moments[number][first, second] = moments[number][second, first] = totals
-    return sizes, moments
-
-
-def _posterior(size: float, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of the terms' weights, under the prior that makes the data likeliest."""
-    noise = moments[-1, -1] / size if size and moments[-1, -1] > 0 else math.inf
-    gram, pull = moments[:-1, :-1] / noise, moments[:-1, -1] / noise
-    kinds = [1, len(HABITS), len(pull) - 1 - len(HABITS)]
-
-    def fit(spreads: tuple[float, float]) -> tuple[float, np.ndarray, np.ndarray]:
-        prior = np.repeat([POOLED_SPREAD, *spreads], kinds) ** 2
-        covariance = np.linalg.inv(gram + np.diag(1 / prior))
-        mean = covariance @ pull
-        evidence = mean @ pull + np.linalg.slogdet(covariance)[1] - np.log(prior).sum()
-        return evidence, mean, covariance
-
-    return max(map(fit, product(DEPARTURE_SPREADS, repeat=2)), key=lambda each: each[0])[1:]
-
-
-def _held_out_gain(sizes: np.ndarray, moments: np.ndarray) -> float:
-    """The share of the unexplained variance that effects learned on other folds remove."""
-    total, left = moments.sum(axis=0), 0.0
-    for size, own in zip(sizes, moments):
-        residual = np.append(-_posterior(sizes.sum() - size, total - own)[0], 1)
-        left += residual @ own @ residual
-    return float(1 - left / total[-1, -1]) if total[-1, -1] else 0.0
-
-
 def _examples(data: RetailData, receipts: DataFrame, cutoff: Column) -> DataFrame:
     """Customers exposed in the horizon before ``cutoff``, with that receipt and what followed."""
     start = days_before(cutoff, HORIZON_DAYS)
@@ -168,12 +121,9 @@ def train(data: RetailData, receipts: DataFrame, cutoff: Column, model_dir: str)
 
     extents = [F.array(F.min(x), F.max(x), F.avg(x)).alias(name) for name, x in _traits().items()]
     ranges = materialize(examples.agg(*extents))
-    sizes, moments = _fold_moments(remainders, _effect_terms(ranges.first()))
-    weights, covariance = _posterior(sizes.sum(), moments.sum(axis=0))
-    fitted = {"weights": weights, "error_root": np.linalg.cholesky(covariance).T.ravel()}
-    model = ranges.withColumns({name: F.lit(values) for name, values in fitted.items()})
-    Table(data.spark, f"{model_dir}/uplift").replace(model)
-    measures = one_row(data.spark, F.lit(int(sizes.sum())), F.lit(_held_out_gain(sizes, moments)))
+    fitted = fit_effect(remainders, _effect_terms(ranges.first()), len(HABITS))
+    Table(data.spark, f"{model_dir}/uplift").replace(ranges.withColumns(fitted.columns))
+    measures = one_row(data.spark, F.lit(fitted.examples), F.lit(fitted.held_out_gain))
     validation = Table(data.spark, f"{model_dir}/uplift_validation")
     validation.replace(measures.toDF("customers", "held_out_gain"))
 
@@ -190,18 +140,14 @@ def score(
     model = Table(data.spark, f"{model_dir}/uplift").read().first()
     terms = _effect_terms(model)
 
-    def combined(weights: list[float]) -> Column:
-        return sum((F.col("terms")[i] * float(w) for i, w in enumerate(weights) if w), F.lit(0.0))
-
     def is_supported(name: str, value: Column) -> Column:
         low, high, _ = map(F.lit, model[name])
         return value.between(low - math.log(SUPPORT_FACTOR), high + math.log(SUPPORT_FACTOR))
 
-    error_root = np.reshape(model.error_root, (len(terms), -1))
-    error = F.sqrt(sum(combined(row) ** 2 for row in error_root))
+    effect, error = estimate(model, F.col("terms"))
     supported = F.least(*[is_supported(*trait) for trait in _traits().items()])
     profiles = materialize(_profiles(data, receipts, cutoff).withColumn("terms", F.array(*terms)))
-    scored = profiles.withColumns({"uplift_score": combined(model.weights), "uplift_error": error})
+    scored = profiles.withColumns({"uplift_score": effect, "uplift_error": error})
 
     def extra_spend(shortfall: Column | float) -> Column:
         return F.expm1(F.col("uplift_score") - shortfall) * F.col("spend_scale")

@@ -128,34 +128,46 @@ def _past_segments(data: RetailData, receipts: DataFrame, month_starts: Column)
     return numbered.select("customer_id", "month_start", "customer_segment")
 
 
-def campaign_effects(data: RetailData) -> DataFrame:
-    """Spending after an offer against that after none, per segment: by campaign and pooled."""
+def finished_offers(data: RetailData) -> DataFrame:
+    """Each offer to a known customer that has run its course, with the ``spend`` that followed."""
     sent = materialize(
         data.offer_log.where(F.col("sent_at") <= days_before(data.analysis_time, OFFER_DAYS))
         .select("offer_id", "campaign_id", "customer_id", "sent_at", "held_back")
         .distinct()
         .join(data.customers, "customer_id", "left_semi")
-        .withColumn("month_start", month_start(F.col("sent_at")))
     )
-    # The calendar bounds the number of months, however many offers there are.
-    months = sent.select("month_start").distinct().collect()
-    month_starts = F.lit([row.month_start for row in months]).cast("array<date>")
     receipts = purchases.dated(purchases.customer_receipts(data))
-    outcomes = (
-        sent.join(_spending_after(sent, receipts), "offer_id")
-        .join(_past_segments(data, receipts, month_starts), ["customer_id", "month_start"], "left")
-        .withColumn("campaign_id", F.explode(F.array("campaign_id", F.lit(None))))
-    )
+    return materialize(sent.join(_spending_after(sent, receipts), "offer_id"))
+
+
+def against_control() -> list[Column]:
+    """Aggregates that compare the ``spend`` after sent offers with that after those held back."""
     sides = [F.when(F.col("held_back") == held_back, F.col("spend")) for held_back in (False, True)]
     sent_spend, control_spend = (money.ratio(F.sum(side), F.count(side)) for side in sides)
     variance = sum(F.try_divide(F.var_samp(side), F.count(side)) for side in sides)
-    return outcomes.groupBy("campaign_id", "customer_segment").agg(
+    return [
         F.count(sides[0]).alias("sent_offers"),
         F.count(sides[1]).alias("control_offers"),
         sent_spend.alias("sent_spend"),
         control_spend.alias("control_spend"),
         (sent_spend - control_spend).alias("effect"),
         F.sqrt(variance).alias("standard_error"),
+    ]
+
+
+def campaign_effects(data: RetailData) -> DataFrame:
+    """Spending after an offer against that after none, per segment: by campaign and pooled."""
+    sent = finished_offers(data).withColumn("month_start", month_start(F.col("sent_at")))
+    # The calendar bounds the number of months, however many offers there are.
+    months = sent.select("month_start").distinct().collect()
+    month_starts = F.lit([row.month_start for row in months]).cast("array<date>")
+    receipts = purchases.dated(purchases.customer_receipts(data))
+    segments = _past_segments(data, receipts, month_starts)
+    return (
+        sent.join(segments, ["customer_id", "month_start"], "left")
+        .withColumn("campaign_id", F.explode(F.array("campaign_id", F.lit(None))))
+        .groupBy("campaign_id", "customer_segment")
+        .agg(*against_control())
     )
 
 

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import days_before
-from tillwise.models import churn, clusters, recommendations, repurchase, spend, uplift
+from tillwise.models import (
+    campaign_response,
+    churn,
+    clusters,
+    recommendations,
+    repurchase,
+    spend,
+    uplift,
+)
 from tillwise.models.discount_response import quantity_response
 from tillwise.models.snapshots import HORIZON_DAYS
 from tillwise.operators.purchases import PAIR
@@ -106,3 +114,17 @@ def offer_uplift_model(
     receipts = materialize(uplift.receipt_summaries(data))
     uplift.train(data, receipts, data.analysis_time, folder)
     return uplift.score(data, receipts, data.analysis_time, folder, depth)
+
+
+def campaign_response_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Learn from past campaigns' control groups what an offer adds to 30 days of spending.
+
+    ``response`` is ``spends_more`` or ``spends_less`` where the estimate stands out from its error,
+    and otherwise ``unclear``. For each of them, ``campaign_response_validation`` in ``model_dir``
+    holds the predicted effect against the measured one, on later offers than those learned from.
+    """
+    data, folder = RetailData.read(spark, data_dir), model_dir or scratch_folder(spark)
+    campaign_response.train(data, folder)
+    return campaign_response.score(data, folder)

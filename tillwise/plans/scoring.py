@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models import churn, clusters, recommendations, repurchase, spend
+from tillwise.models import campaign_response, churn, clusters, recommendations, repurchase, spend
 from tillwise.operators.purchases import PAIR
 from tillwise.sources.dataset import RetailData
 
@@ -40,3 +40,8 @@ def score_products(
     data = RetailData.read(spark, data_dir)
     bought = recommendations.purchase_sets(data, data.analysis_time)
     return recommendations.recommend(bought, model_dir, count)
+
+
+def score_response(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """What an offer adds to spending, by the model that ``campaign_response_model`` saved."""
+    return campaign_response.score(RetailData.read(spark, data_dir), model_dir)
