@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,15 @@ def test_pieces_take_the_planned_slots(spark):
     assert _fills(placed) == _plain_best_fit(lengths, 50)
 
 
+def test_identical_pieces_are_ranked_in_small_buckets(spark, monkeypatch):
+    ranking = Mock(wraps=packing.rank_within)
+    monkeypatch.setattr(packing, "rank_within", ranking)
+    found = packing.pack_pieces(spark.createDataFrame([(5,)] * 2500, "length int"), 50).collect()
+    assert _fills([(row.sequence_id, row.offset, row.length) for row in found]) == [50] * 250
+    buckets = Counter(row.bucket for row in ranking.call_args.args[0].collect())
+    assert max(buckets.values()) < 100
+
+
 def test_sequences_hold_every_id_of_every_document(spark):
     path, rows = vocabulary("word_bpe_49k.json"), [*odd_rows(), (90, "a " * 63), (91, "a " * 64)]
     rows += [(100 + number, prose(number, number)) for number in range(40)]

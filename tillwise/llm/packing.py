@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import binary_array, ragged, text_slices
-from tillwise.llm.columns import boxed, constant, row_hash, unboxed
+from tillwise.llm.columns import constant, row_hash, unboxed
+from tillwise.llm.lots import with_lots
 from tillwise.llm.ranks import rank_within
 from tillwise.llm.tokenizing import DocumentEncoder
 from tillwise.llm.word_cache import SharedVocabulary
@@ -115,14 +116,13 @@ def token_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Only the column ``length`` is needed. Pieces of equal length, repeated rows included, take their
-    slots in the order of a hash, so the result doesn't depend on the partitioning. A piece whose
+    Only the column ``length`` is needed. Pieces of equal length, repeated rows included, are ranked
+    in many tasks by their lots, so the result doesn't depend on the partitioning. A piece whose
     length is null, not positive or above ``capacity`` fits nowhere and gets nulls.
     """
-    length = F.col("length").cast("long")
-    fitting = F.when(length.between(1, capacity), length).otherwise(0)
-    rows = boxed(pieces, length=fitting).withColumn("lot", row_hash(F.col("row")))
-    rows = materialize(rows)
+    given, length = F.col("row.length").cast("long"), F.col("length")
+    rows = with_lots(materialize(pieces), row_hash(F.struct("*")))
+    rows = rows.withColumn("length", F.when(given.between(1, capacity), given).otherwise(0))
     histogram = dict(rows.groupBy("length").count().collect())
     # A length's n pieces are ranked in sqrt(n) buckets, which bounds both a bucket and their list.
     buckets = [1 + math.isqrt(histogram.get(each, 0)) for each in range(capacity + 1)]
