@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -143,3 +144,15 @@ def test_an_empty_store_has_no_documents(spark, tmp_path):
     path, tokenizer = str(tmp_path / "store"), vocabulary("byte_bpe_50k.json")
     token_store.write_token_store(documents(spark, []), path, tokenizer, end_id=2)
     assert token_store.read_token_store(spark, path).collect() == []
+
+
+def test_frequent_ids_and_rows_are_written_by_many_tasks(spark, tmp_path):
+    rows = [row for n in range(1000) for row in ((None, str(n)), (7, "same"))]
+    path, tokenizer = str(tmp_path / "store"), vocabulary("byte_bpe_50k.json")
+    token_store.write_token_store(documents(spark, rows), path, tokenizer, end_id=2)
+    files = spark.read.parquet(f"{path}/manifest").collect()
+    assert max(file.documents for file in files) < len(rows) / 4
+    found = token_store.read_token_store(spark, path).sort("start").collect()
+    assert [row.doc_id for row in found] == [None] * 1000 + [7] * 1000
+    wanted = (np.array([*library_encoder(tokenizer)(text), 2], "<u4") for _, text in rows)
+    assert Counter(row.ids for row in found) == Counter(ids.tobytes() for ids in wanted)

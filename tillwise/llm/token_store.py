@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import elias_fano
 from tillwise.llm.batches import binary_array, bounds_of, slices, text_slices
+from tillwise.llm.lots import with_lots
 from tillwise.llm.tokenizing import DocumentEncoder
 from tillwise.llm.word_cache import SharedVocabulary
 from tillwise.session import shuffle_partitions
@@ -39,6 +40,8 @@ from tillwise.sources.scratch import ship_library
 FILE_TOKENS = 1 << 29
 FILE_DOCUMENTS = 1 << 20
 DOCUMENTS_PER_READ = 8192
+# Spark samples the sort keys to choose ranges, so a key holds only this much of its text.
+SORT_CHARACTERS = 64
 
 _MAGIC = b"TOKENEF1"
 # Ids in all, first doc_id, documents without one, bytes per id, both codes' sizes, and the magic.
@@ -104,8 +107,9 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, *, e
     """Encode every whole text, append ``end_id``, and write a new store in the order of ``doc_id``.
 
     ``path`` must not exist, and lie on storage that both Spark and PyArrow can reach. A null or
-    empty text is stored as the end id alone. Rows without an id come first; rows that share one,
-    repeated rows included, are all stored, in the order of their texts. Other columns are ignored.
+    empty text is stored as the end id alone. Rows without an id come first. Rows that share one,
+    repeated rows included, are all stored: in the order of their texts' openings and then of their
+    lots, which lets many tasks write a frequent id. Other columns are ignored.
     """
     spark = documents.sparkSession
     if folders.exists(spark, path):
@@ -131,8 +135,10 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, *, e
             yield pa.RecordBatch.from_pylist([entry | counts])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id")
-    files = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILES)
+    texts = with_lots(texts, "doc_id").select("row.*", "lot")
+    order = ["doc_id", F.substring("text", 1, SORT_CHARACTERS), "lot"]
+    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order)
+    files = ordered.sortWithinPartitions(*order).mapInArrow(write, _FILES)
     # The one task of this window sees a row per file, not per document.
     start = F.sum("tokens").over(Window.orderBy("task", "number")) - F.col("tokens")
     manifest = files.select("file", start.alias("start"), "documents", "tokens")
