@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_rows, prose, records, with_clashes
@@ -141,3 +142,16 @@ def test_every_row_gets_a_splice(spark, rows):
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     assert all(0 <= row.near_next <= 1 for row in found)
     assert len(rows) != 1 or (found[0].edited_text, found[0].near_next) == ("abab", 1)
+
+
+def test_frequent_ids_and_rows_are_spliced_by_many_tasks(spark):
+    rows = [row for n in range(1000) for row in ((None, f"{n:04d}...."), (7, "same...."))]
+    spliced = fingerprints.compare_with_splices(documents(spark, rows))
+    found = spliced.select("edited_text", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 4
+    links = Counter((row.edited_text[:4], row.edited_text[4:]) for row in found)
+    assert links.pop(("same", "same")) == 999 and set(links.values()) == {1}
+    following, visited = dict(links.keys()), ["same"]
+    for _ in range(1001):
+        visited.append(following[visited[-1]])
+    assert visited[-1] == "same" and len(set(visited)) == 1001

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.banding import equal_counts, link_documents
 from tillwise.llm.batches import GOLDEN, binary_rows, mix, text_function
 from tillwise.llm.columns import constant, count_below, text_or_empty, unboxed
+from tillwise.llm.lots import with_lots
 from tillwise.llm.shingles import SHINGLE_WORDS, THRESHOLD, shingle_sets
 from tillwise.session import shuffle_partitions
 
@@ -112,12 +113,12 @@ def match_fingerprints(
     return unboxed(link_documents(documents, signatures, threshold, words), "component_id")
 
 
-def _range_ends(ids: DataFrame) -> list[int]:
-    """Ascending ids that each end a range, the largest among them; their number is bounded."""
-    rows, largest = ids.agg(F.count("doc_id"), F.max("doc_id")).first()
-    step = 1 + rows // (RANGES_PER_PARTITION * shuffle_partitions(ids.sparkSession))
-    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).distinct().collect()
-    return sorted({largest, *(row.doc_id for row in drawn)} - {None})
+def _range_ends(places: DataFrame) -> list[tuple[int, ...]]:
+    """Ascending places that each end a range, the largest among them; their number is bounded."""
+    rows, largest = places.agg(F.count("*"), F.max("place")).first()
+    step = 1 + rows // (RANGES_PER_PARTITION * shuffle_partitions(places.sparkSession))
+    drawn = places.where(F.pmod(F.xxhash64("place"), F.lit(step)) == 0).collect()
+    return sorted({tuple(place) for place in (largest, *(row.place for row in drawn)) if place})
 
 
 def compare_with_splices(
@@ -130,18 +131,20 @@ def compare_with_splices(
     start of the next text. The result has ``doc_id``, ``text``, ``edited_text``, ``fingerprint``,
     ``edited_fingerprint``, and the likenesses ``near_edited`` and ``near_next``.
 
-    A null text is empty. Null ids come after the smallest, and rows that share an id follow one
-    another in the order of a hash of their texts. Other input columns are ignored.
+    A null text is empty. Null ids come after the smallest. Rows that share an id, repeated rows
+    included, follow one another in a fixed pseudo-random order that lets many tasks take a frequent
+    id. Other input columns are ignored.
     """
     spark = documents.sparkSession
-    range_ends = _range_ends(documents.select("doc_id"))
-    ends, ranges = constant(range_ends, "array<bigint>"), max(len(range_ends), 1)
-    doc_id, home = F.col("doc_id"), F.col("home")
+    doc_id, place, home = F.col("row.doc_id"), F.col("place"), F.col("home")
+    order = F.array(doc_id.isNotNull().cast("long"), F.coalesce(doc_id, F.lit(0)), "lot")
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    texts = with_lots(texts, "doc_id").select("row.*", order.alias("place"))
+    range_ends = _range_ends(texts.select("place"))
+    ends, ranges = constant(range_ends, "array<array<bigint>>"), max(len(range_ends), 1)
     # The document that ends a range also visits the one above, where it is the last one's next.
-    roles = F.when(doc_id.eqNullSafe(F.get(ends, home)), F.array(F.lit(0), F.lit(1)))
-    descending = Window.partitionBy("range").orderBy(
-        "guest", doc_id.desc_nulls_last(), "text_hash"
-    )
+    roles = F.when(place == F.get(ends, home), F.array(F.lit(0), F.lit(1)))
+    descending = Window.partitionBy("range").orderBy("guest", place.desc())
     half = F.floor(F.length("text") / 2).cast("int")
     spliced = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     # The next text is signed again here: a window after a Python step would shuffle the texts anew.
@@ -150,8 +153,7 @@ def compare_with_splices(
         for which in ("", "edited_", "next_")
     }
     return (
-        documents.select(doc_id, text_or_empty().alias("text"))
-        .withColumns({"home": count_below(ends, doc_id, ranges), "text_hash": F.xxhash64("text")})
+        texts.withColumn("home", count_below(ends, place, ranges))
         .withColumn("guest", F.explode(roles.otherwise(F.array(F.lit(0)))))
         .withColumn("range", (home + F.col("guest")) % ranges)
         .repartition(shuffle_partitions(spark), "range")
