@@ -30,10 +30,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each repeated chunk of lines; a document of nothing but repeats goes.
 
-    Near copies are left whole, since the next stage could not recognise what cutting leaves of
-    them. Rows that are equal in id and text count as one document, and are also left to it.
+    Near copies are cut like any other document, and the next stage judges what is left of them.
+    Rows that are equal in id and text count as one document, which that stage keeps once.
     """
-    return _recounted(line_dedup.drop_repeated_chunks(docs, spare_near_copies=True))
+    return _recounted(line_dedup.drop_repeated_chunks(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

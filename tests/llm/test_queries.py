@@ -145,6 +145,17 @@ def test_each_stage_takes_effect(spark):
     assert set(column("packing", "doc_id")) == set(column("near_dedup", "doc_id")) >= {5000, None}
 
 
+def test_a_near_copy_loses_a_passage_that_its_original_loses_too(spark):
+    passage, body = corpus.prose(1, 60), "\n".join(corpus.prose(seed, 12) for seed in range(2, 14))
+    earlier, original = f"An opening\n{passage}", f"{body}\nA heading\n{passage}"
+    near = f"{body}\nAnother heading\n{passage}"
+    assert corpus.are_near(original, near) and not corpus.are_near(f"{body}\nA heading", near)
+    docs = documents(spark, enumerate([earlier, original, near]))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = materialize(stage(spark, docs, sample_dir("sf0.01")))
+        assert dict(docs.collect()) == {0: earlier, 1: f"{body}\nA heading", 2: "Another heading"}
+
+
 def test_an_empty_table_passes_through_every_stage(spark):
     table = queries.read_table(spark, sample_dir("sf0.01"), "documents")
     assert not any(_stage_results(spark, table.limit(0)).values())
