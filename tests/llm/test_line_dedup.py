@@ -149,11 +149,11 @@ def test_odd_rows_stay_and_emptied_rows_go(spark):
     assert {row["removed_lines"] for row in kept} == {"mine"}
 
 
-def test_near_copies_can_be_spared_for_near_dedup(spark):
+def test_near_copies_are_cut_like_any_other_document(spark):
     lines = [prose(seed, 12) for seed in range(12)]
     original, near = "\n".join(lines), "\n".join([*lines, "AN ADDED LINE"])
     quoting = "\n".join([*lines, prose(99, 100)])
     frame = documents(spark, enumerate([original, near, original, quoting]))
-    kept = drop_repeated_chunks(frame, spare_near_copies=True)
+    kept = drop_repeated_chunks(frame)
     assert_native(kept)
-    assert dict(kept.collect()) == {0: original, 1: near, 3: prose(99, 100)}
+    assert dict(kept.collect()) == {0: original, 1: "AN ADDED LINE", 3: prose(99, 100)}

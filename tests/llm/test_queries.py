@@ -159,3 +159,13 @@ def test_a_near_copy_loses_a_passage_that_its_original_loses_too(spark):
 def test_an_empty_table_passes_through_every_stage(spark):
     table = queries.read_table(spark, sample_dir("sf0.01"), "documents")
     assert not any(_stage_results(spark, table.limit(0)).values())
+
+
+def test_a_near_copy_is_cut_alike_whichever_document_has_most_of_its_lines(spark):
+    menu, body = "\n".join(f"Entry {n} of the menu" for n in range(6)), corpus.prose(1, 300)
+    original, near = f"{menu}\nA heading\n{body}", f"{menu}\nAnother heading\n{body}"
+    assert corpus.are_near(original, near) and not corpus.are_near(menu, near)
+    for earlier in (menu, "Something else"):
+        docs = documents(spark, enumerate([earlier, original, near]))
+        kept = corpus_pipeline.drop_repeated_lines(spark, docs, sample_dir("sf0.01"))
+        assert dict(kept.collect())[2] == "Another heading"
