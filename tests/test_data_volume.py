@@ -53,3 +53,10 @@ def test_a_whole_run_writes_down_its_history_once(spark, sliced, written, awkwar
     histories = [each for each in written if {"transaction_id", "line_count"} <= set(each.columns)]
     assert len(histories) == 1
     assert len(re.findall(BY_LOT, _plan(histories[0]))) == 1
+
+
+def test_a_replay_never_shuffles_the_rows_that_it_repeats_per_month(large, written, awkward_dir):
+    replayed = all_jobs()["offer_backtest"](large, awkward_dir)
+    assert not replayed.isEmpty()
+    offers = next(each for each in written if "required_check_measure" in each.columns)
+    assert not re.search(r"Exchange hashpartitioning\(.*month_start#", _plan(offers))
