@@ -6,10 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tests.support import assert_same, expected, vary
 from tillwise.operators import purchases
 from tillwise.plans import all_jobs
+from tillwise.schema import RECEIPTS
+from tillwise.skew import keyed
 from tillwise.skew.sliced_window import MIN_SLICE_ROWS_SETTING
+from tillwise.sources import tables
 
 BY_LOT = r"Exchange hashpartitioning\(transaction_store_id#\w+, lot#"
 BY_LISTING = r"Exchange hashpartitioning\(transaction_store_id#\w+, sku_id#"
@@ -60,3 +65,22 @@ def test_a_replay_never_shuffles_the_rows_that_it_repeats_per_month(large, writt
     assert not replayed.isEmpty()
     offers = next(each for each in written if "required_check_measure" in each.columns)
     assert not re.search(r"Exchange hashpartitioning\(.*month_start#", _plan(offers))
+
+
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", 8)
+    rows = spark.range(2000).select(F.nullif("id", F.lit(0)).alias("key"))
+    keys = rows.where("key IS NULL OR key % 50 = 0")
+    maybe, others = ([row.key or 0 for row in part.collect()] for part in keyed.sift(rows, keys))
+    assert sorted(maybe + others) == list(range(2000))
+    assert set(range(0, 2000, 50)) < set(maybe) and len(maybe) < 400
+
+
+def test_a_refresh_joins_only_rows_that_may_have_changed(large, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SIFT_BYTES", 0)
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", 8)
+    refreshed = all_jobs()["refresh_purchase_history"](large, awkward_dir)
+    assert "bit_or" in _plan(refreshed)
+    receipts = expected(awkward_dir, "apply_receipt_changes").select(list(RECEIPTS.columns))
+    changed_dir = vary(awkward_dir, tmp_path, receipts=receipts)
+    assert_same(refreshed, expected(changed_dir, "purchase_history"))

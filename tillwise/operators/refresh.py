@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import time_literal
 from tillwise.operators import customers, purchases, receipt_changes
+from tillwise.skew.keyed import sift
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
@@ -48,16 +49,21 @@ class _Backlog:
 def refresh_history(data: RetailData, folder: str) -> Table:
     """Store the purchase history if it isn't stored yet, then bring it up to date with the log."""
     table = Table(data.spark, f"{folder}/purchase_history", key=purchases.HISTORY_KEY)
-    table.create(purchases.purchase_history(data))
+    if not table.current():
+        table.replace(purchases.purchase_history(data))
     backlog = _Backlog.of(data, f"{folder}/purchase_history_changes")
 
-    changed = purchases.only_receipts(backlog.data, backlog.changes)
+    changed_ids = backlog.changes.select("transaction_id")
+    lines, _ = sift(data.receipt_lines, changed_ids)
+    changed = purchases.only_receipts(backlog.data.replace(receipt_lines=lines), changed_ids)
+    changed = changed.replace(receipts=materialize(changed.receipts))
     touched_customers = backlog.data.narrow(backlog.customers, "customers")
     history = purchases.receipt_history(changed, priced=True)
     fresh = purchases.history_report(purchases.with_idle_holders(history, touched_customers))
 
     stored = table.read()
-    old_receipts = stored.join(backlog.changes, "transaction_id", "left_semi")
+    suspects, _ = sift(stored, changed_ids)
+    old_receipts = suspects.join(changed_ids, "transaction_id", "left_semi")
     old_padding = stored.where(F.col("transaction_id").isNull()).join(
         backlog.customers, "customer_id", "left_semi"
     )
