@@ -51,6 +51,7 @@ def written(monkeypatch) -> list:
     "job",
     [
         "changes_to_reports",
+        "files_to_offers",
     ],
 )
 def test_a_whole_run_writes_down_its_history_once(spark, sliced, written, awkward_dir, job):
