@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, expected, vary
+from tillwise import session
 from tillwise.operators import purchases
 from tillwise.plans import all_jobs
 from tillwise.schema import RECEIPTS
@@ -85,3 +86,18 @@ def test_a_refresh_joins_only_rows_that_may_have_changed(large, awkward_dir, tmp
     receipts = expected(awkward_dir, "apply_receipt_changes").select(list(RECEIPTS.columns))
     changed_dir = vary(awkward_dir, tmp_path, receipts=receipts)
     assert_same(refreshed, expected(changed_dir, "purchase_history"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "group_affinity",
+    ],
+)
+def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 500)
+    own = spark.newSession()
+    plan = _plan(all_jobs()[job](own, awkward_dir))
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
+    assert min(map(int, counts)) > int(own.conf.get("spark.sql.shuffle.partitions"))
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "12m"
