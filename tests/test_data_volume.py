@@ -104,3 +104,16 @@ def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir,
     counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
     assert min(map(int, counts)) > int(own.conf.get("spark.sql.shuffle.partitions"))
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "12m"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "reward_group_by_cost",
+    ],
+)
+def test_lines_are_priced_without_scattering_their_receipts(large, written, awkward_dir, job):
+    result = all_jobs()[job](large, awkward_dir)
+    plans = "\n".join(map(_plan, [*written, result]))
+    assert len(re.findall(BY_LOT, plans)) == 1 and not re.search(BY_LISTING, plans)
+    assert_same(result, expected(awkward_dir, job))
