@@ -107,6 +107,7 @@ def lapsed_groups(data: RetailData, churn_above: float, min_receipts: int) -> Da
 def segment_sizes(data: RetailData, limits: offers.RewardLimits) -> DataFrame:
     """Customers, takings, margin and the number of check offers in each customer segment."""
     history = purchases.receipt_history(data, priced=True)
+    history = history.drop("group_cost", "group_summ", "least_nonzero_discount")
     metrics = offers.with_depth(groups.pair_metrics(data, history, margin=F.sum("margin")))
     place = groups.place_among_groups(*groups.by_affinity())
     reward_place = F.when(offers.qualifies(limits), place)
