@@ -111,6 +111,7 @@ def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir,
     [
         "reward_group_by_cost",
         "segment_summary",
+        "groups_report",
     ],
 )
 def test_lines_are_priced_without_scattering_their_receipts(large, written, awkward_dir, job):
