@@ -119,3 +119,11 @@ def test_lines_are_priced_without_scattering_their_receipts(large, written, awkw
     plans = "\n".join(map(_plan, [*written, result]))
     assert len(re.findall(BY_LOT, plans)) == 1 and not re.search(BY_LISTING, plans)
     assert_same(result, expected(awkward_dir, job))
+
+
+def test_a_launch_writes_down_only_the_measures_that_it_reads(spark, written, awkward_dir):
+    all_jobs()["launch_campaign"](spark, awkward_dir)
+    metrics = next(each for each in written if "group_affinity_index" in each.columns)
+    assert {"summ_paid", "discounted_summ", "least_nonzero_discount"}.isdisjoint(metrics.columns)
+    baskets = next(each for each in written if "basket" in each.columns)
+    assert re.search(BY_LOT, _plan(baskets))

@@ -31,7 +31,10 @@ def best_offers(
     data: RetailData, multiplier: float, reward: RewardLimits, products: CrossSellLimits
 ) -> DataFrame:
     """Each customer's check or cross-sell offer on the group they like best; a check wins a tie."""
-    metrics = materialize(groups.pair_metrics(data))
+    history = purchases.receipt_history(data).drop("summ_paid", "least_nonzero_discount")
+    totals = ["group_summ", "receipt_count", "paid_over_list", "least_positive_discount"]
+    metrics = groups.pair_metrics(data, history)
+    metrics = materialize(metrics.select(*groups.METRIC_COLUMNS, *totals))
     kinds = {
         "check": offers.whole_history_offers(data, metrics, multiplier, reward),
         "cross_sell": cross_sell.best_sku_offers(data, metrics, products).join(metrics, PAIR),
