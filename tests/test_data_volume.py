@@ -112,6 +112,7 @@ def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir,
         "reward_group_by_cost",
         "segment_summary",
         "groups_report",
+        "margin_rollup",
     ],
 )
 def test_lines_are_priced_without_scattering_their_receipts(large, written, awkward_dir, job):

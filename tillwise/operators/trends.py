@@ -96,43 +96,55 @@ def _reported_sum(name: str) -> Column:
 def margin_levels(data: RetailData) -> DataFrame:
     """Takings, discounts, margin and distinct shoppers by month, store and group, with subtotals.
 
-    Distinct counts are reached by aggregating in steps, first per receipt and then per customer,
-    instead of repeating every line for each level and each distinct count.
+    Amounts are summed where a store's lines are priced. Distinct counts are reached apart from
+    them, on ids alone, by aggregating first per receipt and then per customer.
     """
-    lines = purchases.with_prices(grouped(dated(purchases.customer_lines(data))), data).select(
-        month_start(F.col("transaction_datetime")).alias("month_start"),
-        "transaction_store_id",
-        "group_id",
-        "customer_id",
-        "transaction_id",
-        F.col("sku_summ_paid").alias("summ_paid"),
-        F.col("sku_discount").alias("discount"),
-        _line_margin().alias("margin"),
-        F.col("sku_purchase_price").isNull().cast("int").alias("unpriced_lines"),
-    )
-    amounts = ["summ_paid", "discount", "margin"]
-    sums = [F.sum(name).alias(name) for name in (*amounts, "unpriced_lines")]
     month, store, group = level = ["month_start", "transaction_store_id", "group_id"]
-    receipt = ["customer_id", "transaction_id", month, store]
-    per_receipt = lines.groupingSets([[*receipt, group], receipt], *receipt, group).agg(*sums)
+    amounts, subtotals = ["summ_paid", "discount", "margin"], ["store", "month", "total"]
+
+    def reported(lines: DataFrame) -> DataFrame:
+        return grouped(dated(lines)).withColumn(month, month_start(F.col("transaction_datetime")))
+
+    def at_grains(rows: DataFrame, grains: Column) -> DataFrame:
+        return rows.withColumn("grain", F.explode(grains)).withColumns(
+            {
+                month: F.when(F.col("grain") != "total", F.col(month)),
+                store: F.when(F.col("grain").isin("group", "store"), F.col(store)),
+                group: F.when(F.col("grain") == "group", F.col(group)),
+            }
+        )
+
+    sums = (
+        reported(purchases.priced_in_lots(data))
+        .groupBy(*level)
+        .agg(
+            F.sum("sku_summ_paid").alias("summ_paid"),
+            F.sum("sku_discount").alias("discount"),
+            F.sum(_line_margin()).alias("margin"),
+            F.count_if(F.col("sku_purchase_price").isNull()).alias("unpriced_lines"),
+        )
+    )
+    per_receipt = (
+        reported(purchases.customer_lines(data))
+        .select("customer_id", "transaction_id", *level)
+        .withColumn(group, F.explode(F.array(group, F.lit(None))))
+        .distinct()
+    )
     # A receipt has one month and one store, so the rows without a group add up to higher levels.
-    grains = F.when(F.col(group).isNotNull(), F.lit(["group"])).otherwise(
-        F.lit(["store", "month", "total"])
+    grains = F.when(F.col(group).isNotNull(), F.lit(["group"])).otherwise(F.lit(subtotals))
+    counts = (
+        at_grains(per_receipt, grains)
+        .groupBy("customer_id", "grain", *level)
+        .count()
+        .groupBy("grain", *level)
+        .agg(F.sum("count").alias("receipt_count"), F.count("*").alias("customer_count"))
     )
     return (
-        per_receipt.withColumn("grain", F.explode(grains))
-        .groupBy(
-            "customer_id",
-            "grain",
-            F.when(F.col("grain") != "total", F.col(month)).alias(month),
-            F.when(F.col("grain").isin("group", "store"), F.col(store)).alias(store),
-            group,
-        )
-        .agg(F.count("*").alias("receipt_count"), *sums)
+        stack([counts, at_grains(sums, F.lit(["group", *subtotals]))])
         .groupBy("grain", *level)
         .agg(
             F.sum("receipt_count").alias("receipt_count"),
-            F.count("*").alias("customer_count"),
+            money.or_zero(F.sum("customer_count")).alias("customer_count"),
             *map(_reported_sum, amounts),
             F.sum("unpriced_lines").alias("unpriced_lines"),
         )
