@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, expected, vary
 from tillwise import session
 from tillwise.operators import purchases
+from tillwise.operators.similarity import _candidates
 from tillwise.plans import all_jobs
 from tillwise.schema import RECEIPTS
 from tillwise.skew import keyed
 from tillwise.skew.sliced_window import MIN_SLICE_ROWS_SETTING
 from tillwise.sources import tables
+from tillwise.sources.scratch import materialize
 
 BY_LOT = r"Exchange hashpartitioning\(transaction_store_id#\w+, lot#"
 BY_LISTING = r"Exchange hashpartitioning\(transaction_store_id#\w+, sku_id#"
@@ -128,3 +130,18 @@ def test_a_launch_writes_down_only_the_measures_that_it_reads(spark, written, aw
     assert {"summ_paid", "discounted_summ", "least_nonzero_discount"}.isdisjoint(metrics.columns)
     baskets = next(each for each in written if "basket" in each.columns)
     assert re.search(BY_LOT, _plan(baskets))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.6])
+def test_sets_that_meet_by_chance_are_ruled_out_in_their_bucket(spark, threshold):
+    sets = {n: set(range(4 * n, 4 * n + (12, 16, 24)[n // 100])) for n in range(300)}
+    rows = [(n, sorted(skus)) for n, skus in sets.items()]
+    frame = materialize(spark.createDataFrame(rows, "customer_id long, skus array<long>"))
+    found = set(map(tuple, _candidates(frame, F.array(F.lit(0)), threshold).collect()))
+    similar = {
+        (a, b)
+        for b in sets
+        for a in range(b)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    }
+    assert similar and similar <= found and len(found) < 4 * len(similar)

@@ -1,13 +1,15 @@
 """Customers who buy nearly the same products, found by MinHash and confirmed exactly.
 
 Customers with identical sets are searched as one. Sets meet only in the buckets of their MinHash
-bands, as just an id and a size, and a crowded bucket is cut into tiles for different tasks. A pair
-is confirmed once, however many bands it shares.
+bands, as an id, a size and a short bitmap, and a crowded bucket is cut into tiles for different
+tasks. Chance meetings grow with the square of the customers, so the bitmaps rule them out on the
+spot, before any pair is shuffled. A pair is confirmed once, however many bands it shares.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from tillwise.sources.scratch import materialize
 # The chance of missing a pair that is exactly at the threshold; closer pairs are missed less.
 MISS_CHANCE = 0.02
 TILE_SIZE = 256
+# Bitmaps have two bits per product of all but the largest sets, in at most so many 64-bit words.
+MAX_BITMAP_WORDS = 32
 
 
 def _band_buckets(hashes_per_band: int, threshold: float, seed: int) -> Column:
@@ -57,35 +61,68 @@ def _band_buckets(hashes_per_band: int, threshold: float, seed: int) -> Column:
 def _matches_within(rows: DataFrame, key: str, condition: Column) -> DataFrame:
     """Rows ``a`` and ``b`` of the same ``key`` that meet ``condition``, each two once.
 
-    ``rows`` carries its key's number of rows as ``crowd``. A key is dealt into hands of about
-    ``TILE_SIZE`` rows, and each two hands are compared in a task of their own.
+    ``rows`` carries its key's number of rows as ``crowd``, which may be null for a small one. A key
+    is dealt into hands of about ``TILE_SIZE`` rows, and each two hands are compared in a task of
+    their own. A row is copied once per hand, so there are only enough hands to occupy every task.
     """
-    hands = F.ceil(F.col("crowd") / TILE_SIZE)
+    partitions = shuffle_partitions(rows.sparkSession)
+    wanted = F.coalesce(F.ceil(F.col("crowd") / TILE_SIZE), F.lit(1))
+    hands = F.least(wanted, F.lit(2 * math.isqrt(partitions)))
     own = F.pmod(F.xxhash64("customer_id"), hands)
     other = F.explode(F.sequence(F.lit(0).cast("long"), hands - 1))
-    tile = [key, "hand_a", "hand_b"]
-
-    def side(name: str, hand_a: Column, hand_b: Column) -> DataFrame:
-        tiled = rows.select("*", hand_a.alias("hand_a"), hand_b.alias("hand_b"))
+    tile = [key, "low", "high"]
+    tiled = (
+        rows.select("*", own.alias("own"), other.alias("other"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         # Tiles are small but slow, so adaptive execution must not pack them by their bytes.
-        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile).alias(name)
+        .repartition(partitions, *tile)
+    )
+    met = tiled.alias("a").join(tiled.alias("b").hint("merge"), tile)
+    belongs_here = (F.col("a.own") != F.col("b.own")) | (F.col("low") == F.col("high"))
+    return met.where((F.col("a.customer_id") < F.col("b.customer_id")) & belongs_here & condition)
+
+
+def _bitmap(distinct_sets: DataFrame) -> dict[str, Column]:
+    """The named words of a bitmap in which each product of a set turns on one bit."""
+    large = distinct_sets.agg(F.percentile_approx(F.size("skus"), 0.999)).first()[0] or 1
+    words = min(math.ceil(2 * large / 64), MAX_BITMAP_WORDS)
+    bits = F.transform("skus", lambda sku: F.pmod(F.hash(sku), F.lit(64 * words)))
+
+    def turn_on(word: Column, bit: Column) -> Column:
+        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
+
+    def word(index: int) -> Column:
+        own_bits = F.filter(bits, lambda bit: F.shiftright(bit, 6) == index)
+        return F.aggregate(own_bits, F.lit(0).cast("long"), turn_on)
+
+    return {f"word_{index}": word(index) for index in range(words)}
 
-    met = side("a", own, other).join(side("b", other, own), tile)
-    return met.where((F.col("a.customer_id") < F.col("b.customer_id")) & condition)
+
+def _may_be_similar(words: Iterable[str], threshold: float) -> Column:
+    """False only for sets ``a`` and ``b`` that cannot reach the threshold.
+
+    Each bit in which their bitmaps differ stands for another product that just one of them holds.
+    """
+    differing = sum(F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words)
+    both = F.col("a.size") + F.col("b.size")
+    most_shared = F.least("a.size", "b.size", F.shiftright(both - differing, 1))
+    return most_shared / (both - most_shared) >= threshold
+
+
+def _candidates(distinct_sets: DataFrame, buckets: Column, threshold: float) -> DataFrame:
+    """Pairs of different sets that share a bucket and may overlap enough."""
+    bitmap = _bitmap(distinct_sets)
+    outlines = distinct_sets.withColumns({"size": F.size("skus"), **bitmap, "bucket": buckets})
+    placed = materialize(outlines.drop("skus")).withColumn("bucket", F.explode("bucket"))
+    crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowded = placed.join(materialize(crowds.where(F.col("crowd") > TILE_SIZE)), "bucket", "left")
+    met = _matches_within(crowded, "bucket", _may_be_similar(bitmap, threshold))
+    return met.select("a.customer_id", "b.customer_id").toDF("set_a", "set_b").distinct()
 
 
 def _similar_sets(distinct_sets: DataFrame, buckets: Column, threshold: float) -> DataFrame:
     """Pairs of different sets, each named by a customer, that overlap enough."""
-    placed = materialize(
-        distinct_sets.select(
-            "customer_id", F.size("skus").alias("size"), F.explode(buckets).alias("bucket")
-        )
-    )
-    crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    sizes_allow = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
-    met = _matches_within(attach(placed, crowds, ["bucket"]), "bucket", sizes_allow)
-    candidates = met.select("a.customer_id", "b.customer_id").toDF("set_a", "set_b").distinct()
-
+    candidates = _candidates(distinct_sets, buckets, threshold)
     shared = F.size(F.array_intersect("skus_a", "skus_b")).cast("long")
     jaccard = shared / (F.size("skus_a") + F.size("skus_b") - shared)
     return (
