@@ -97,6 +97,7 @@ def test_a_refresh_joins_only_rows_that_may_have_changed(large, awkward_dir, tmp
         "group_span_activity",
         "interval_deviation",
         "purchase_intervals",
+        "group_stability",
     ],
 )
 def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir, monkeypatch, job):
