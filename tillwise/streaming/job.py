@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schema import table_spec
+from tillwise.session import fit_shuffles
 from tillwise.skew.keyed import attach
 from tillwise.sources import folders
 from tillwise.sources.dataset import table_path
@@ -29,6 +30,8 @@ def table_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
+    if folders.exists(spark, path):
+        fit_shuffles(spark, folders.size(spark, path))
     # A file stream needs a folder or a pattern; this pattern matches just the one file.
     return reader.parquet(path if folders.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
