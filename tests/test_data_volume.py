@@ -118,6 +118,7 @@ def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir,
         "groups_report",
         "margin_rollup",
         "stream_purchase_history",
+        "purchase_history",
     ],
 )
 def test_lines_are_priced_without_scattering_their_receipts(large, written, awkward_dir, job):
