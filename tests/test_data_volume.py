@@ -99,6 +99,7 @@ def test_a_refresh_joins_only_rows_that_may_have_changed(large, awkward_dir, tmp
         "purchase_intervals",
         "group_stability",
         "margin_at_sale_price",
+        "check_offer_last_receipts",
     ],
 )
 def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, awkward_dir, monkeypatch, job):
