@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
+            # A test looks up the stages of its jobs; at the limit Spark forgets skipped ones first.
+            "spark.ui.retainedStages": "50000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
