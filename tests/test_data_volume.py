@@ -9,8 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, expected, vary
-from tillwise import session
-from tillwise.operators import purchases
+from tillwise import RetailData, session
+from tillwise.operators import groups, offers, purchases
 from tillwise.operators.similarity import _candidates
 from tillwise.plans import all_jobs
 from tillwise.schema import RECEIPTS
@@ -64,6 +64,24 @@ def test_a_whole_run_writes_down_its_history_once(spark, sliced, written, awkwar
     assert len(re.findall(BY_LOT, _plan(histories[0]))) == 1
 
 
+def test_a_whole_run_joins_receipts_to_cards_once(large, written, awkward_dir):
+    all_jobs()["files_to_offers"](large, awkward_dir)
+    plans = "\n".join(map(_plan, written))
+    assert len(re.findall(r"Join \[customer_card_id#\w+\], \S+, Inner", plans)) == 1
+    metrics = next(each for each in written if "group_affinity_index" in each.columns)
+    assert "group_summ" not in metrics.columns
+
+
+def test_offers_from_a_stored_history_shuffle_only_the_chosen_pairs(large, awkward_dir):
+    data = purchases.with_known_holders(RetailData.read(large, awkward_dir))
+    history = materialize(purchases.receipt_history(data))
+    metrics = materialize(groups.pair_metrics(data, history, stored=True).drop("group_summ"))
+    terms = (offers.MULTIPLIER, offers.REWARD_LIMITS)
+    made = offers.offer_list(offers.whole_history_offers(data, metrics, *terms, history=history))
+    assert re.search(r"WindowGroupLimit .*Partial", _plan(made))
+    assert_same(made, expected(awkward_dir, "check_offer_period"))
+
+
 def test_a_replay_never_shuffles_the_rows_that_it_repeats_per_month(large, written, awkward_dir):
     replayed = all_jobs()["offer_backtest"](large, awkward_dir)
     assert not replayed.isEmpty()
