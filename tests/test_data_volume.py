@@ -148,6 +148,22 @@ def test_lines_are_priced_without_scattering_their_receipts(large, written, awkw
     assert_same(result, expected(awkward_dir, job))
 
 
+@pytest.mark.parametrize(
+    ("job", "for_targets"),
+    [
+        ("check_offer_last_receipts", set()),
+    ],
+)
+def test_offers_total_only_the_amounts_that_they_read(
+    large, written, awkward_dir, job, for_targets
+):
+    made = all_jobs()[job](large, awkward_dir)
+    history = next(each for each in written if "transaction_id" in each.columns)
+    amounts = {name for name, kind in history.dtypes if kind.startswith("decimal")}
+    assert amounts == {"paid_over_list", "least_positive_discount"} | for_targets
+    assert_same(made, expected(awkward_dir, job))
+
+
 def test_a_launch_writes_down_only_the_measures_that_it_reads(spark, written, awkward_dir):
     all_jobs()["launch_campaign"](spark, awkward_dir)
     metrics = next(each for each in written if "group_affinity_index" in each.columns)

@@ -128,7 +128,7 @@ def check_offer_last_receipts(
 ) -> DataFrame:
     """Personal offers with targets from each customer's own ``count`` latest receipts."""
     data = RetailData.read(spark, data_dir)
-    made = offers.last_receipts_offers(data, groups.pair_metrics(data), count, multiplier, limits)
+    made = offers.last_receipts_offers(data, offers.reward_metrics(data), count, multiplier, limits)
     return offers.offer_list(made, "receipts_used")
 
 
