@@ -152,6 +152,7 @@ def test_lines_are_priced_without_scattering_their_receipts(large, written, awkw
     ("job", "for_targets"),
     [
         ("check_offer_last_receipts", set()),
+        ("check_offer_period", {"group_summ"}),
     ],
 )
 def test_offers_total_only_the_amounts_that_they_read(

@@ -85,8 +85,8 @@ def check_offer_period(
         raise ValueError(f"a period goes with method {offers.TARGET_BY_PERIOD}, not {method}")
     offers.parse_period(period)
     data = RetailData.read(spark, data_dir)
-    made = offers.whole_history_offers(data, groups.pair_metrics(data), multiplier, limits)
-    return offers.offer_list(made)
+    metrics = offers.reward_metrics(data, "group_summ")
+    return offers.offer_list(offers.whole_history_offers(data, metrics, multiplier, limits))
 
 
 def check_offer_recent(
