@@ -43,6 +43,11 @@ def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(TABLES[name].schema))
 
 
+def nullable(table: pa.Table) -> pa.Table:
+    """The same rows, in a form that can be written with nulls in required columns."""
+    return table.cast(pa.schema(field.with_nullable(True) for field in table.schema))
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the given rows, and no rows in the other tables."""
     folder.mkdir(parents=True, exist_ok=True)

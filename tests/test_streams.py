@@ -12,6 +12,7 @@ from tests.support import (
     arrow_table,
     assert_same,
     expected,
+    nullable,
     read_table,
     rows_of,
     settings,
@@ -21,6 +22,7 @@ from tests.support import (
 )
 from tillwise import RetailData
 from tillwise.plans import streams
+from tillwise.sources.tables import Table
 from tillwise.streaming import history, visits
 from tillwise.streaming.job import table_feed
 
@@ -102,6 +104,40 @@ def test_a_small_batch_reads_only_around_its_own_ids(spark, tmp_path):
     assert job.result().count() == size + 1
 
 
+def test_the_history_reads_each_feed_once(spark, awkward_dir, tmp_path):
+    names = ("receipts", "receipt_lines")
+    feeds = [table_feed(spark, awkward_dir, name) for name in names]
+    job = history.purchase_history(*feeds, RetailData.read(spark, awkward_dir), str(tmp_path))
+    (query := job.start(availableNow=True)).awaitTermination()
+    delivered = sum(len(read_table(awkward_dir, name)) for name in names)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == delivered
+
+
+def test_the_history_with_null_ids_repeats_and_an_empty_batch(spark, tmp_path):
+    # Made-up rows: receipt 2 comes twice, 3 comes late, 4 never comes, and some have no id.
+    owner = {"customers": [(1, None, None, None, None)], "cards": [(1, 1)], "skus": [(1, "Tea", 1)]}
+    data = RetailData.read(spark, write_tables(tmp_path / "data", **owner))
+    output = tmp_path / "out"
+
+    def arrive(number, receipt_ids, line_ids):
+        rows = {
+            "receipts": [(key, 1, 10, None, 1) for key in receipt_ids],
+            "receipt_lines": [(key, 1, 1, 10, 10, 0) for key in line_ids],
+        }
+        for name in rows:
+            (folder := tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(nullable(arrow_table(name, rows[name])), folder / f"{number}.parquet")
+        feeds = [table_feed(spark, str(tmp_path), name) for name in rows]
+        result = history.purchase_history(*feeds, data, str(output)).catch_up()
+        waiting = Table(spark, f"{output}/waiting_lines").read().select("transaction_id")
+        return rows_of(result.select("transaction_id", "group_summ")), rows_of(waiting)
+
+    first = arrive(0, [1, 2, 2, None], [1, 1, 1, 2, 3, 3, 4, None])
+    assert first == ([(1, 30), (2, 20)], [(3,), (3,), (4,), (None,)])
+    assert arrive(1, [], []) == first
+    assert arrive(2, [3], [1]) == ([(1, 40), (2, 20), (3, 20)], [(4,), (None,)])
+
+
 def test_offer_hits_in_batches_with_one_repeated(spark, awkward_dir, tmp_path):
     feed_dir, output = vary(awkward_dir, tmp_path / "feed"), str(tmp_path / "out")
     for third in range(3):

stream_purchase_history: read each batch's feeds once

Symptom: A batch of 6.7 million receipts and lines cost 65.1 million rows read, and every line was shuffled once more just to find those without a receipt.
Evidence: The plan scanned the batch 9 times, each time with all columns of both feeds, because Spark cannot prune a stream's batch; the search for early lines shuffled 130 MB.
Fix: Write the batch to scratch once and read single feeds and columns from it, find missing receipts from distinct ids, and narrow only the stored receipts to the batch's lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1255 -> 1156 s, shuffle 4.44 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 2.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6095 -> 5536 s, shuffle 31.44 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 43.97 -> 16.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1256 -> 1140 s, shuffle 4.39 -> 3.02 GB, spill 0.24 -> 0.07 GB, read 7.08 -> 2.66 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1020 -> 948 MB.

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.operators import purchases
 from tillwise.schema import ID, RECEIPT_LINES, RECEIPTS, TEXT, TableSpec
-from tillwise.skew.keyed import stack
+from tillwise.skew.keyed import attach, stack
 from tillwise.sources.dataset import RetailData
 from tillwise.sources.ranges import near_keys
 from tillwise.sources.scratch import materialize
@@ -21,6 +21,17 @@ _HISTORY = (
 )
 
 
+def _without_receipt(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The lines whose receipt is missing, including those without an id.
+
+    The missing ids are written down, so Spark knows how few they are and needn't shuffle the lines.
+    """
+    wanted = lines.select("transaction_id").distinct()
+    missing = materialize(wanted.join(receipts, "transaction_id", "left_anti"))
+    nearby = near_keys(missing, "transaction_id") | F.col("transaction_id").isNull()
+    return attach(lines.where(nearby), missing, ["transaction_id"], "left_semi")
+
+
 def purchase_history(
     receipt_feed: DataFrame, line_feed: DataFrame, data: RetailData, folder: str
 ) -> StreamJob:
@@ -42,15 +53,20 @@ def purchase_history(
     ]
 
     def write_batch(batch: DataFrame, tag: str) -> None:
+        # Every use of a stream's batch would read all columns of both feeds again.
+        batch = materialize(batch)
+
         def arrived(spec: TableSpec) -> DataFrame:
             return batch.where(F.col("feed") == spec.name).select(*spec.columns)
 
-        touched = near_keys(batch, "transaction_id")
-        receipts = seen_receipts.read(touched).union(arrived(RECEIPTS))
+        has_state = waiting_lines.current() or seen_receipts.current()
+        touched = near_keys(batch, "transaction_id") if has_state else None
+        seen = seen_receipts.read(touched)
         due = waiting_lines.read(touched).join(arrived(RECEIPTS), "transaction_id", "left_semi")
         lines = due.select(*RECEIPT_LINES.columns).union(arrived(RECEIPT_LINES))
-        known = purchases.only_lines(data.replace(receipts=receipts), lines)
-        early = arrived(RECEIPT_LINES).join(receipts, "transaction_id", "left_anti")
+        known = purchases.only_lines(data.replace(receipts=seen), lines)
+        known = known.replace(receipts=known.receipts.union(arrived(RECEIPTS)))
+        early = _without_receipt(arrived(RECEIPT_LINES), seen.union(arrived(RECEIPTS)))
         early = early.withColumns({"batch": F.lit(tag), "serial": F.monotonically_increasing_id()})
         # Each write reads only tables that are written no earlier, so a batch can resume midway.
         matched = purchases.purchases(known, priced=True).select(*schema.names)
