@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, expected, vary
+from tests.support import arrow_table, assert_same, expected, nullable, vary
 from tillwise import RetailData, session
 from tillwise.operators import groups, offers, purchases
 from tillwise.operators.similarity import _candidates
@@ -72,6 +72,48 @@ def test_a_whole_run_joins_receipts_to_cards_once(large, written, awkward_dir):
     assert "group_summ" not in metrics.columns
 
 
+def test_a_whole_run_repeats_no_pass_for_its_padding(large, written, awkward_dir):
+    large.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    all_jobs()["changes_to_reports"](large, awkward_dir)
+    plans = "\n".join(map(_plan, written))
+    assert len(re.findall(r"Join \[customer_card_id#\w+\], \S+, LeftAnti", plans)) == 1
+    periods = next(each for each in written if "group_frequency" in each.columns)
+    scanned = " ".join(re.findall(r"ReadSchema: (\S+)", _plan(periods)))
+    assert "last_group_purchase_date" in scanned and "transaction_datetime" not in scanned
+
+
+def test_a_merge_skips_the_receipts_that_no_change_has_touched(large, written, awkward_dir):
+    large.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    all_jobs()["apply_receipt_changes"](large, awkward_dir)
+    assert re.search(r"PushedFilters: .*IsNotNull\(change_id\)", _plan(written[-1]))
+
+
+def test_a_whole_run_pads_its_reports_like_the_single_jobs(spark, awkward_dir, tmp_path):
+    # Unused, repeated and ownerless cards; empty, undated and repeated receipts; unknown products.
+    dated = [(1, 1, 10), (2, 1, 15), (3, 1, 25), (3, 1, 25), (5, 2, 12), (None, 2, 20), (7, 7, 11)]
+    rows = {
+        "customers": [(key, None, None, None, None) for key in (1, 2, 3, 4, 5, 5, None)],
+        "cards": [(1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 1), (6, 1), (7, None), (None, 2)],
+        "receipts": [
+            (key, card, 10, day and f"2025-01-{day}", 1)
+            for key, card, day in [*dated, (4, 1, None), (6, 3, None)]
+        ],
+        "receipt_lines": [
+            (key, sku, 1, 10, 9, 1)
+            for key, sku in [(1, 1), (1, 9), (1, 9), (2, None), (4, 9), (6, 9), (7, 1), (None, 1)]
+        ],
+        "skus": [(1, "Tea", 1)],
+        "receipt_changes": [],
+        "price_changes": [],
+    }
+    odd = {name: nullable(arrow_table(name, each)) for name, each in rows.items()}
+    data_dir = vary(awkward_dir, tmp_path, **odd)
+    all_jobs()["changes_to_reports"](spark, data_dir)
+    data = RetailData.read(spark, data_dir)
+    assert_same(spark.table("group_periods"), groups.group_periods(data))
+    assert_same(spark.table("purchase_history"), purchases.purchase_history(data))
+
+
 def test_offers_from_a_stored_history_shuffle_only_the_chosen_pairs(large, awkward_dir):
     data = purchases.with_known_holders(RetailData.read(large, awkward_dir))
     history = materialize(purchases.receipt_history(data))

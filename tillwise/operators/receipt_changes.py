@@ -60,7 +60,9 @@ def deciding_changes(judged: DataFrame, states: DataFrame) -> DataFrame:
     """The new state of each receipt whose latest accepted change is newer than its state."""
     accepted = judged.where(F.col("reason").isNull())
     latest = first_per_key(accepted, ["transaction_id"], [F.desc("change_id")])
-    applied = states.select("transaction_id", F.col("change_id").alias("applied_id")).dropna()
+    # Unlike dropna, this filter reaches the scan, which then skips the untouched receipts.
+    changed = states.where(F.col("change_id").isNotNull())
+    applied = changed.select("transaction_id", F.col("change_id").alias("applied_id"))
     deleted = F.col("change_kind") == "delete"
     values = [name for name in RECEIPTS.columns if name not in RECEIPTS.key]
     return (
