@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same, expected, nullable, vary
+from tests.support import arrow_table, assert_same, expected, nullable, read_table, vary
 from tillwise import RetailData, session
 from tillwise.operators import groups, offers, purchases
 from tillwise.operators.similarity import _candidates
@@ -215,6 +216,27 @@ def test_a_launch_writes_down_only_the_measures_that_it_reads(spark, written, aw
     assert re.search(BY_LOT, _plan(baskets))
 
 
+def test_a_launch_joins_receipts_to_cards_once_even_odd_ones(spark, written, awkward_dir, tmp_path):
+    added = {
+        "cards": arrow_table("cards", [(None, 1), (900_001, None)]),
+        "receipts": arrow_table(
+            "receipts", [(900_001, 900_001, 10, None, 1), (900_001, None, 10, "2025-01-01", 1)]
+        ),
+        "receipt_lines": read_table(awkward_dir, "receipt_lines").slice(0, 200),
+        "offer_log": read_table(awkward_dir, "offer_log"),
+    }
+    odd = {
+        name: pa.concat_tables(map(nullable, (read_table(awkward_dir, name), rows)))
+        for name, rows in added.items()
+    }
+    data_dir = vary(awkward_dir, tmp_path, **odd)
+    launched = all_jobs()["launch_campaign"](spark, data_dir)
+    assert {row.offer_kind for row in launched.collect()} == {"check", "cross_sell"}
+    assert_same(launched.drop("held_back"), expected(data_dir, "campaign_decisions"))
+    plans = "\n".join(map(_plan, written))
+    assert len(re.findall(r"Join \[customer_card_id#\w+\], \S+, Inner", plans)) == 1
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.6])
 def test_sets_that_meet_by_chance_are_ruled_out_in_their_bucket(spark, threshold):
     sets = {n: set(range(4 * n, 4 * n + (12, 16, 24)[n // 100])) for n in range(300)}

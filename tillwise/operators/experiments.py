@@ -35,9 +35,10 @@ def best_offers(
     totals = ["group_summ", "receipt_count", "paid_over_list", "least_positive_discount"]
     metrics = groups.pair_metrics(data, history)
     metrics = materialize(metrics.select(*groups.METRIC_COLUMNS, *totals))
+    regular = materialize(cross_sell.regular_pairs(metrics.drop(*totals), products))
     kinds = {
         "check": offers.whole_history_offers(data, metrics, multiplier, reward),
-        "cross_sell": cross_sell.best_sku_offers(data, metrics, products).join(metrics, PAIR),
+        "cross_sell": cross_sell.best_sku_offers(data, regular, products).join(regular, PAIR),
     }
     candidates = stack(rows.withColumn("offer_kind", F.lit(kind)) for kind, rows in kinds.items())
     order = [*groups.by_affinity(), "offer_kind"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import experiments
+from tillwise.operators import experiments, purchases
 from tillwise.operators.cross_sell import PRIMARY_STORE_LIMITS, CrossSellLimits
 from tillwise.operators.offers import MULTIPLIER, REWARD_LIMITS, RewardLimits
 from tillwise.sources.dataset import RetailData, build_on
@@ -30,8 +30,9 @@ def launch_campaign(
     """
     data, folder = RetailData.read(spark, data_dir), output_dir or scratch_folder(spark)
     build_on(spark, folder, data_dir)
-    chosen = experiments.best_offers(data, multiplier, reward, cross_sell)
-    return experiments.launch(chosen, data, folder, one_in, seed).select(
+    held = purchases.with_known_holders(data)
+    chosen = experiments.best_offers(held, multiplier, reward, cross_sell)
+    return experiments.launch(chosen, held, folder, one_in, seed).select(
         "customer_id",
         "offer_kind",
         "group_id",
